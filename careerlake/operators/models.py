@@ -4,13 +4,13 @@ Every model learns from earlier players and is measured on later ones. Nothing a
 not even the range of its features, reaches the fit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlake.functions.values import constant
@@ -92,7 +92,7 @@ def _non_negative_minimum(curvature: np.ndarray, slope: np.ndarray) -> np.ndarra
 
 
 def _with_features(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add the vector `features`, and count the train rows.
+    """Add the array `x` of the features, and count the train rows.
 
     Each feature is clipped to the central range of the train rows, centered on their median and
     scaled by that range. A missing value becomes the median.
@@ -106,13 +106,23 @@ def _with_features(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame,
         return f"({clipped} - {median}D) / {most - least or 1.0}D"
 
     terms = (scaled(feature, *(found or [0.0] * 3)) for feature, found in zip(features, ranges))
-    vector = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-    return rows.withColumn("features", vector), train_rows
+    return rows.selectExpr("*", f"array({', '.join(terms)}) AS x"), train_rows
+
+
+def _examples(rows: DataFrame, label: Column) -> DataFrame:
+    """The train rows in the form that Spark's estimators take."""
+    return rows.where(IS_TRAIN).select(array_to_vector("x").alias("features"), label.alias("label"))
+
+
+def _linear(coefficients: Iterable[float], intercept: float) -> str:
+    """A fitted linear model as SQL over `x`, which runs in generated code unlike `transform`."""
+    terms = (f"x[{at}] * {float(weight)}D" for at, weight in enumerate(coefficients))
+    return f"(double('{float(intercept)}') + {' + '.join(terms)})"
 
 
 def _split_by_start(known: str) -> str:
-    return f"""CASE WHEN {known} IS NULL THEN 'fill' WHEN start_year < {FIRST_TEST_YEAR} THEN 'train'
-        ELSE 'test' END AS split"""
+    return f"""CASE WHEN {known} IS NULL THEN 'fill'
+        WHEN start_year < {FIRST_TEST_YEAR} THEN 'train' ELSE 'test' END AS split"""
 
 
 def impute_box_plus_minus(silver: DataFrame) -> DataFrame:
@@ -120,15 +130,13 @@ def impute_box_plus_minus(silver: DataFrame) -> DataFrame:
     players = silver.dropna(subset=["start_year", "player_efficiency_rating", "win_shares_per_48"])
     players = players.selectExpr("*", "box_plus_minus AS actual", _split_by_start("box_plus_minus"))
     rows, train_rows = _with_features(players, BOX_PLUS_MINUS_FEATURES)
+    predicted = "double(NULL)"
     if train_rows:
-        train = rows.where(IS_TRAIN)
-        low, high = train.approxQuantile("actual", list(CLIP_FRACTIONS), 1e-4)
-        clipped = train.withColumn("label", F.expr(f"greatest({low}D, least({high}D, actual))"))
-        regression = LinearRegression(solver="normal", regParam=1e-3, predictionCol="predicted")
-        rows = regression.fit(clipped).transform(rows)
-    else:
-        rows = rows.withColumn("predicted", F.lit(None).cast("double"))
-    return rows.select("player_id", "split", "actual", "predicted")
+        low, high = players.where(IS_TRAIN).approxQuantile("actual", CLIP_FRACTIONS, 1e-4)
+        examples = _examples(rows, F.expr(f"greatest({low}D, least({high}D, actual))"))
+        model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+        predicted = _linear(model.coefficients.toArray(), model.intercept)
+    return rows.selectExpr("player_id", "split", "actual", f"{predicted} AS predicted")
 
 
 def predict_position(silver: DataFrame) -> DataFrame:
@@ -138,18 +146,16 @@ def predict_position(silver: DataFrame) -> DataFrame:
     players = (
         silver.dropna(subset=needed)
         .withColumn("label", F.when(F.col("position").isin(*POSITIONS), F.col("position")))
-        .withColumn("class", F.array_position(positions, F.col("label")) - 1)
         .selectExpr("*", _split_by_start("label"))
     )
     rows, train_rows = _with_features(players, POSITION_FEATURES)
+    predicted = F.lit(None).cast("string")
     if train_rows:
-        classifier = LogisticRegression(
-            labelCol="class", family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4
-        )
-        rows = classifier.fit(rows.where(IS_TRAIN)).transform(rows)
-        predicted = positions[F.col("prediction").cast("int")]
-    else:
-        predicted = F.lit(None).cast("string")
+        examples = _examples(rows, F.array_position(positions, F.col("label")) - 1)
+        model = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4).fit(examples)
+        logits = map(_linear, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        rows = rows.selectExpr("*", f"array({', '.join(logits)}) AS logits")
+        predicted = positions[F.expr("int(array_position(logits, array_max(logits))) - 1")]
     return rows.select("player_id", "split", "label", predicted.alias("predicted"))
 
 
@@ -180,15 +186,13 @@ def all_star_likelihood(lines: DataFrame, official: DataFrame) -> DataFrame:
     """The `probability` of a later All-Star selection, by logistic regression on early seasons."""
     careers = materialize(early_careers(lines, official), "careers")
     rows, train_rows = _with_features(careers, list(EARLY_CAREER_FEATURES))
-    probability = F.lit(0.5)
+    logit = "0D"
     if train_rows:
-        classifier = LogisticRegression(
-            labelCol="class", probabilityCol="odds", family="binomial", regParam=0.01, tol=1e-4
-        )
-        train = rows.where(IS_TRAIN).withColumn("class", F.col("label").cast("int"))
-        rows = classifier.fit(train).transform(rows)
-        probability = vector_to_array("odds")[1]
-    return rows.select("player_id", "debut", "split", "label", probability.alias("probability"))
+        examples = _examples(rows, F.col("label").cast("int"))
+        model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
+        logit = _linear(model.coefficients.toArray(), model.intercept)
+    probability = f"1 / (1 + exp(-{logit})) AS probability"
+    return rows.selectExpr("player_id", "debut", "split", "label", probability)
 
 
 def regression_errors(predictions: DataFrame) -> dict:
