@@ -4,15 +4,13 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlake.functions.values import DECIMALS
 from careerlake.operators.ranking import rank_by_score
 from careerlake.operators.scoring import with_scores, with_zscores, z_name
-from careerlake.schemas import AWARDS, EMBEDDING_SIZE, METRICS
+from careerlake.schemas import AWARDS, METRICS
 from careerlake.sources.inputs import escape_glob
 from careerlake.sources.scratch import materialize
 
@@ -69,17 +67,27 @@ def career_descriptions(silver: DataFrame) -> DataFrame:
     )
 
 
-def embed_by_terms(texts: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """Add a unit-length `embedding` without any model: hashed TF-IDF of each description's clauses."""
-    clauses = texts.withColumn("terms", F.split("description", ", "))
-    counts = HashingTF(numFeatures=size, inputCol="terms", outputCol="counts").transform(clauses)
-    weighted = IDF(inputCol="counts", outputCol="rarity").fit(counts).transform(counts)
-    # Adding the plain counts keeps a text whose every clause is common from becoming all zeros.
-    smoothed = F.zip_with(vector_to_array("rarity"), vector_to_array("counts"), lambda a, b: a + b)
-    scaled = Normalizer(inputCol="smoothed", outputCol="unit").transform(
-        weighted.withColumn("smoothed", array_to_vector(smoothed))
+def embed_by_terms(texts: DataFrame) -> DataFrame:
+    """Add a unit-length `embedding` without any model, by random projection of TF-IDF.
+
+    The 64 bits of a clause's hash are the signs of a vector that is nearly orthogonal to those of
+    other clauses. A description is the sum of its clauses' vectors, with rare ones weighing more.
+    """
+    clauses = texts.withColumn("clause", F.explode(F.split("description", ", ")))
+    rarity = F.log(1 + texts.agg(F.count("*")).scalar() / F.col("count"))
+    vocabulary = clauses.groupBy("clause").count().select("clause", rarity.alias("rarity"))
+    terms = F.expr("sort_array(collect_list(struct(xxhash64(clause) AS bits, rarity))) AS terms")
+    sums = """transform(sequence(0, 63), bit -> aggregate(
+        terms, 0D, (total, term) -> total + term.rarity * (2 * getbit(term.bits, bit) - 1)
+    )) AS sums"""
+    return (
+        lookup(clauses, vocabulary, ["clause"])
+        .groupBy(*texts.columns)
+        .agg(terms)
+        .selectExpr("*", sums)
+        .selectExpr("*", "array_repeat(sqrt(aggregate(sums, 0D, (t, x) -> t + x * x)), 64) AS length")
+        .selectExpr(*texts.columns, "zip_with(sums, length, (x, by) -> float(x / by)) AS embedding")
     )
-    return scaled.select(*texts.columns, vector_to_array("unit", "float32").alias("embedding"))
 
 
 def embed_by_model(texts: DataFrame, model_dir: str, max_tokens: int = 256) -> DataFrame:

@@ -42,7 +42,7 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 def frame(spark, schema: str, rows) -> DataFrame:
     """A DataFrame with a schema string, or with the schema of the named input table."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
 def write_inputs(folder: Path, **tables) -> str:
