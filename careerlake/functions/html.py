@@ -1,13 +1,15 @@
 """Find tables, rows, cells and their text in HTML.
 
-The patterns step over a tag as a whole, so markup inside an attribute value is never taken for
-structure. All their repetitions are possessive: the JVM then matches them in a loop instead of by
-recursion, and a huge table can neither overflow the stack nor cause runaway backtracking.
+Every repeated group in these patterns is possessive. The JVM then matches it in a loop instead of
+by recursion, so a huge table can neither overflow the stack nor cause runaway backtracking.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from careerlake.functions.text import SPACE, byte_slice, first_match, non_empty
+from careerlake.functions.values import let
+
 # How many characters before and after a marker its table may reach.
 MAX_CHARS_BEFORE = 49_999
 MAX_CHARS_AFTER = 99_999
@@ -15,78 +17,97 @@ MAX_CHARS_AFTER = 99_999
 SECTIONS = ("thead", "tbody", "tfoot")
 
 # The entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
-ENTITIES = {"&nbsp;": "\u00a0", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+ENTITIES = {"&nbsp;": "\xa0", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
-SPACE = r"\p{IsWhite_Space}"
+_SECTION = "|".join(SECTIONS)
+_CELL = "t[dh]"
 _NAME_END = r"(?=[\s/>])"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_REST = rf"[^>=]*+(?:=\s*+{_QUOTED}?+[^>=]*+)*+>"
-_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
+_QUOTED = r"""(?:"[^"]*"|'[^']*')"""
+_TAG = rf"<[A-Za-z/!?](?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)>"
 
 
 def _until(names: str) -> str:
     """A pattern for everything up to the next opening or closing tag with one of these names."""
-    return rf"[^<]*+(?:(?!</?(?:{names}){_NAME_END})(?:{_TAG}|<)[^<]*+)*+"
+    return rf"[^<]*(?:<(?!/?(?:{names})[\s/>])[^<]*)*+"
 
 
-def _element(names: str) -> str:
+def _element(name: str, ended_by: str) -> str:
     """A pattern for an opening tag and its content. The closing tag may be missing."""
-    return rf"<(?:{names}){_NAME_END}{_TAG_REST}{_until(names)}"
+    return rf"(?i)<{name}{_NAME_END}{_until(ended_by)}"
+
+
+def marker_spelling(html: Column, marker: Column) -> Column:
+    """`data-stat="<marker>"` if the page has it, else the single-quoted form if so, else null."""
+    double, single = (F.concat(F.lit(f"data-stat={quote}"), marker, F.lit(quote)) for quote in "\"'")
+    return F.when(html.contains(double), double).when(html.contains(single), single)
 
 
-def _skip_to(names: str) -> str:
-    """A pattern for everything before the next opening tag with one of these names."""
-    return rf"[^<]*+(?:(?!<(?:{names}){_NAME_END})(?:{_TAG}|<)[^<]*+)*+"
+def _at_most(text: Column, characters: int) -> Column:
+    def if_short(found: Column) -> Column:
+        return F.when((F.octet_length(found) <= characters) | (F.length(found) <= characters), found)
 
+    return let(text, if_short)
 
-def _elements(html: Column, names: str) -> Column:
-    return F.regexp_extract_all(html, F.lit(rf"(?i)\G{_skip_to(names)}({_element(names)})"))
 
+def _from_last_opening(text: Column) -> Column:
+    # The last opening in any case cannot come before the last in lower case, which is quick to find.
+    reach = F.octet_length(F.substring_index(text, "<table", -1)) + len("<table")
+    return first_match(byte_slice(text, -reach), r"(?is)\A.*(<table.*)")
 
-def first_match(text: Column, pattern: str) -> Column:
-    """Group 1 of a pattern that is anchored with `\\A`, or null if it does not match."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
+def _through_first_closing(text: Column) -> Column:
+    def through(sides: Column) -> Column:
+        length = F.octet_length(sides[0]) + len("</table>")
+        return F.when(F.size(sides) == 2, byte_slice(text, F.lit(1), length))
 
-def non_empty(text: Column) -> Column:
-    """Null in place of empty text. Unlike `nullif`, it never evaluates its argument twice."""
-    return F.get(F.array_remove(F.array(text), ""), 0)
+    return let(F.split(text, "</(?i:table)>", 2), through)
 
 
-def strip(text: Column) -> Column:
-    """Text without Unicode white space at its two ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+def table_halves(html: Column, marker: Column) -> Column:
+    """The table around a marker as two texts: up to the marker, and from it through `</table>`.
 
+    A half is null if that end of the table is missing or out of reach.
+    """
+
+    def halves(before: Column) -> Column:
+        head = _from_last_opening(before)
+        tail = let(byte_slice(html, F.octet_length(before) + 1), _through_first_closing)
+        return F.array(_at_most(head, MAX_CHARS_BEFORE), _at_most(tail, MAX_CHARS_AFTER))
 
-def marker_position(html: Column, marker: Column) -> Column:
-    """Where `data-stat="<marker>"` first occurs, else its single-quoted form, else null."""
-    spellings = (F.format_string(f"data-stat={quote}%s{quote}", marker) for quote in "\"'")
-    found = (F.get(F.array_remove(F.array(F.instr(html, text)), 0), 0) for text in spellings)
-    return F.coalesce(*found)
+    before = F.call_function("substring_index", html, marker_spelling(html, marker), F.lit(1))
+    return let(before, halves)
 
 
-def table_head(html: Column, position: Column) -> Column:
-    """The text from the nearest `<table` within reach up to `position`, or null."""
-    start = F.greatest(position - MAX_CHARS_BEFORE, F.lit(1))
-    return first_match(F.substring(html, start, position - start), r"(?is)\A.*(<table.*)")
+def table_around(html: Column, marker: Column) -> Column:
+    """The table around a marker, or null, with comment marks deleted so that hidden parts count."""
 
+    def uncommented(table: Column) -> Column:
+        deleted = F.replace(F.replace(table, F.lit("<!--")), F.lit("-->"))
+        return F.when(table.contains("--"), deleted).otherwise(table)
 
-def table_tail(html: Column, position: Column) -> Column:
-    """The text from `position` through the first `</table>` within reach, or null."""
-    through_close = r"(?i)\A([^<]*+(?:<(?!/table>)[^<]*+)*+</table>)"
-    return first_match(F.substring(html, position, MAX_CHARS_AFTER), through_close)
+    return let(let(table_halves(html, marker), lambda both: F.concat(both[0], both[1])), uncommented)
 
 
-def table_at(html: Column, position: Column) -> Column:
-    """The table around `position`, with comment marks deleted so that hidden parts count."""
-    table = F.concat(table_head(html, position), table_tail(html, position))
-    return F.replace(F.replace(table, F.lit("<!--")), F.lit("-->"))
+def unambiguous(table: Column) -> Column:
+    """A table in which whatever looks like a row, cell or section tag really is one.
+
+    The functions below need this to find elements by a plain search. Only the rare table with such
+    markup inside an attribute value is taken apart tag by tag, to escape it there.
+    """
+    look_alike = "<(?=/?[tT])"
+
+    def escaped(markup: Column) -> Column:
+        tokens = F.regexp_extract_all(markup, F.lit(f"{_TAG}|<?[^<]*"), 0)
+        safe = F.transform(tokens, lambda tag: F.regexp_replace(tag, rf"(?!\A){look_alike}", "&lt;"))
+        in_value = "|".join(rf"{q}(?>[^{q}<]*(?:(?!{look_alike})<[^{q}<]*)*+)<" for q in "\"'")
+        return F.when(markup.rlike(rf"=\s*(?:{in_value})"), F.array_join(safe, "")).otherwise(markup)
+
+    return let(table, escaped)
 
 
 def table_parts(table: Column) -> Column:
     """A table cut before every opening and closing section tag, as an array."""
-    names = "|".join(SECTIONS)
-    return F.regexp_extract_all(table, F.lit(rf"(?i)\G(?:{_TAG}|<){_until(names)}"), 0)
+    return F.regexp_extract_all(table, F.lit(f"(?i)<{_until(_SECTION)}"), 0)
 
 
 def section_of(part: Column) -> Column:
@@ -95,22 +116,33 @@ def section_of(part: Column) -> Column:
     return F.when(name.isin(*SECTIONS), name)
 
 
-def rows_of(html: Column) -> Column:
+def first_section(table: Column, name: str) -> Column:
+    """The markup of a table's first section of that name, empty if it has none."""
+    return F.regexp_extract(table, _element(name, _SECTION), 0)
+
+
+def rows_of(markup: Column) -> Column:
     """The markup of each `tr`, as an array."""
-    return _elements(html, "tr")
+    return F.regexp_extract_all(markup, F.lit(_element("tr", "t(?:r|head|body|foot)")), 0)
 
 
 def cells_of(row: Column) -> Column:
     """The markup of each `td` and `th`, as an array."""
-    return _elements(row, "t[dh]")
+    return F.regexp_extract_all(row, F.lit(_element(_CELL, _CELL)), 0)
+
+
+def data_cells_of(row: Column) -> Column:
+    """The markup of each `td`, as an array."""
+    return F.regexp_extract_all(row, F.lit(_element("td", _CELL)), 0)
 
 
 def first_cell(row: Column) -> Column:
-    return first_match(row, rf"(?i)\A{_skip_to('t[dh]')}({_element('t[dh]')})")
+    """The markup of a row's first cell, empty if it has none."""
+    return F.regexp_extract(row, _element(_CELL, _CELL), 0)
 
 
 def has_data_cell(row: Column) -> Column:
-    return row.rlike(rf"(?i)\A{_skip_to('td')}<td")
+    return row.rlike(f"(?i)<td{_NAME_END}")
 
 
 def cell_tag(cell: Column) -> Column:
@@ -120,39 +152,33 @@ def cell_tag(cell: Column) -> Column:
 
 def first_heading(html: Column) -> Column:
     """The markup of the page's first `h1`, or null if there is none or it is never closed."""
-    heading = rf"<h1{_NAME_END}{_TAG_REST}[^<]*+(?:(?!</h1\s*>)(?:{_TAG}|<)[^<]*+)*+"
-    return first_match(html, rf"(?i)\A[^<]*+(?:<(?!h1{_NAME_END})[^<]*+)*+({heading})</h1")
-
-
-def attribute(element: Column, name: str, tag: str = "[a-z0-9]++") -> Column:
-    """The value of an attribute of an element's opening tag, or null.
-
-    It is null as well if the element's name does not match the pattern `tag`.
-    """
-    others = rf"(?:[\s/]++|(?!{name}[\s=/>])[^\s=/>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+)*+"
-    value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return first_match(element, rf"(?i)\A<{tag}{others}{name}{value}")
+    heading = rf"<h1{_NAME_END}(?>[^<]*(?:(?!</h1\s*>)(?:{_TAG}|<)[^<]*)*+)"
+    return first_match(html, rf"(?i)\A(?>[^<]*(?:<(?!h1{_NAME_END})[^<]*)*+)({heading})</h1")
 
 
-def _decode(text: Column) -> Column:
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+def attribute(element: Column, name: str) -> Column:
+    """The value of an attribute of an element's opening tag, or null."""
+    other = rf"(?!{name}[\s=/>])[^\s=/>]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?"
+    value = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    return first_match(element, rf"(?i)\A<\w++(?:[\s/]*+{other})*+[\s/]*+{name}{value}")
 
 
-def _without(html: Column, pattern: str) -> Column:
+def _decoded_without(markup: Column, pattern: str) -> Column:
     """Delete a pattern and decode entities, but none that only the deletion put together."""
     known = "|".join(entity[1:] for entity in ENTITIES)
-    guarded = F.regexp_replace(html, f"&(?!{known})", "&amp;")
-    return _decode(F.regexp_replace(guarded, pattern, ""))
+    spaced = F.replace(markup, F.lit("&nbsp;"), F.lit(ENTITIES["&nbsp;"]))
+    text = F.regexp_replace(F.regexp_replace(spaced, f"&(?!{known})", "&amp;"), pattern, "")
+    for entity, character in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return F.when(markup.contains("&"), text).otherwise(F.regexp_replace(markup, pattern, ""))
 
 
 def inner_text(element: Column) -> Column:
     """All text inside an element, with entities decoded and white space kept."""
-    return _without(element, _TAG)
+    return _decoded_without(element, _TAG)
 
 
 def compact_text(element: Column) -> Column:
     """An element's pieces of text, each decoded and stripped, joined with nothing, or null."""
-    spaced = F.replace(element, F.lit("&nbsp;"), F.lit(ENTITIES["&nbsp;"]))
-    return non_empty(_without(spaced, rf"{_TAG}{SPACE}*+|{SPACE}(?<!{SPACE}{{2}}){SPACE}*+(?={_TAG}|\z)"))
+    trailing_space = rf"{SPACE}(?<!{SPACE}{{2}}){SPACE}*+(?={_TAG}|\z)"
+    return non_empty(_decoded_without(element, f"{_TAG}{SPACE}*|{trailing_space}"))

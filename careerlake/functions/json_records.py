@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careerlake.functions.values import finite_sql
+from careerlake.functions.values import finite_sql, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -55,7 +55,7 @@ def parse_object(content: Column, types: Mapping[str, str]) -> Column:
         is_sealed = F.get(items, 1)[_SEAL].try_cast("bigint") == digest
         return F.when(document["_error"].isNull() & is_sealed, F.get(items, 0))
 
-    return F.get(F.transform(F.array(parsed), only_object), 0)
+    return let(parsed, only_object)
 
 
 def typed_value(variant: str, kind: str) -> Column:

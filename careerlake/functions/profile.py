@@ -6,7 +6,8 @@ Where a field has several patterns, their order outranks the place of a match in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careerlake.functions.html import SPACE, first_match, non_empty, strip
+from careerlake.functions.text import SPACE, first_match, non_empty, strip
+from careerlake.functions.values import constant, let
 
 # What may follow `Position:`, in order of preference.
 POSITION_PATTERNS = (
@@ -27,6 +28,8 @@ AWARD_TITLES = {
     "all_star_selections": ("NBA All-Star", "All-Star"),
     "all_nba_selections": ("All-NBA",),
 }
+# Every title holds one of these, so a page with none of them need not be searched.
+TITLE_WORDS = ("NBA", "MVP", "All-Star")
 
 
 def position(html: Column) -> Column:
@@ -46,21 +49,27 @@ def years_active(html: Column) -> Column:
     return F.regexp_replace(F.coalesce(*map(non_empty, spans)), SPACE, "")
 
 
-def _mention(title: str) -> str:
-    times = f"([0-9](?<![0-9]{{2}})[0-9]*+){SPACE}*+[×x]{SPACE}*+"
-    return f"{times}(?:{title.replace(' ', SPACE + '++')})"
+def _times(*titles: str) -> str:
+    """A pattern for the part of a mention that follows its number."""
+    return f"[×x]{SPACE}*+(?:{'|'.join(titles).replace(' ', SPACE + '++')})"
 
 
-def award_mentions(html: Column) -> Column:
-    """All mentions such as `4× NBA MVP`, in page order, as one short text.
+def award_counts(html: Column) -> Column:
+    """A struct with the N of each award's first `N× <title>`: 0 without one, null beyond 64 bits.
 
-    This is the only pass over the page. Each award is then counted from the short text.
+    The page is searched for the mentions of all awards together, and each award is then counted
+    from that short list.
     """
-    any_title = "|".join(title for titles in AWARD_TITLES.values() for title in titles)
-    return F.concat_ws(";", F.regexp_extract_all(html, F.lit(_mention(any_title)), 0))
-
-
-def award_count(mentions: Column, award: str) -> Column:
-    """The multiplier of an award's first mention: 0 without one, and null beyond 64 bits."""
-    found = (F.regexp_extract(mentions, _mention(title), 1) for title in AWARD_TITLES[award])
-    return F.coalesce(*map(non_empty, found), F.lit("0")).try_cast("bigint")
+    number = f"([0-9](?![^0-9×x{SPACE}])(?<![0-9]{{2}})[0-9]*+){SPACE}*+"
+    any_award = _times(*(title for titles in AWARD_TITLES.values() for title in titles))
+    may_mention = F.exists(constant(TITLE_WORDS, "array<string>"), lambda word: html.contains(word))
+    found = F.when(may_mention, F.regexp_extract_all(html, F.lit(number + any_award), 0))
+
+    def count(mentions: Column, award: str) -> Column:
+        firsts = (F.regexp_extract(mentions, number + _times(t), 1) for t in AWARD_TITLES[award])
+        return F.coalesce(*map(non_empty, firsts), F.lit("0")).try_cast("bigint").alias(award)
+
+    return let(
+        F.concat_ws(";", found),
+        lambda mentions: F.struct(*(count(mentions, award) for award in AWARD_TITLES)),
+    )

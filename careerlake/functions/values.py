@@ -1,6 +1,7 @@
 """Numbers, arrays and constants."""
 
 import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,22 @@ NUMBER_SHAPES = {
 }
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly `value` once per row, however often and wherever `use` refers to it.
+
+    Spark shares repeated expressions neither between branches nor between calls of a lambda.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def unrepeated(value: Column) -> Column:
+    """A costly top-level column that later filters and projections use instead of recomputing.
+
+    The optimizer copies an ordinary column's expression into them, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(number: str) -> Column:
     """A column, or a SQL expression, with NaN and the infinities turned into null."""
     return F.expr(finite_sql(number))
@@ -31,9 +48,13 @@ def parse_number(text: str, kind: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{NUMBER_SHAPES[kind]}', {finite_sql(number)}, NULL)")
 
 
-def highest_first(score: str) -> Column:
-    """An ascending sort key that puts high scores first and ignores rounding noise."""
-    return F.expr(f"0 - round({score}, {DECIMALS})")
+def highest_first(score: Column | str) -> Column:
+    """An ascending sort key that puts high scores first: the score, rounded and negated.
+
+    It rounds in binary, as Spark's `round` takes each value through a decimal string.
+    """
+    value = F.col(score) if isinstance(score, str) else score
+    return 0 - F.rint(value * 10.0**DECIMALS) / 10.0**DECIMALS
 
 
 def constant(value, kind: str) -> Column:
@@ -41,6 +62,12 @@ def constant(value, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def linear_sql(array: str, weights: Iterable[float], intercept: float) -> str:
+    """SQL for a weighted sum of the elements of an array column, plus a constant."""
+    terms = (f"{array}[{at}] * double('{float(weight)}')" for at, weight in enumerate(weights))
+    return f"(double('{float(intercept)}') + {' + '.join(terms)})"
+
+
 def count_at_most(ordered: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array of at most `length` are not above `value`.
 
@@ -48,11 +75,14 @@ def count_at_most(ordered: Column, length: int, value: Column) -> Column:
     """
     steps = [2**power for power in reversed(range(length.bit_length()))]
 
-    def advance(found: Column, step: Column) -> Column:
-        further = found + step
-        return F.when(F.try_element_at(ordered, further) <= value, further).otherwise(found)
+    def search(sought: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            further = found + step
+            return F.when(F.try_element_at(ordered, further) <= sought, further).otherwise(found)
+
+        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
-    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+    return let(value, search)
 
 
 def names_where(conditions: dict[str, str]) -> Column:

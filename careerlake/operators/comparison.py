@@ -39,11 +39,11 @@ def compare_as_of(requests: DataFrame, records: DataFrame, changes: DataFrame) -
     points = finite_sql("points_per_game")
     history = changes.selectExpr(
         "player_id", "changed_at AS at", "change_id AS id", f"IF(deleted, NULL, {points}) AS points"
-    ).distinct()
+    )
     states = history.unionByName(
         records.selectExpr("player_id", f"{points} AS points"), allowMissingColumns=True
     ).selectExpr("*", "struct(id AS change_id, points) AS state")
-    sides = requests.distinct().selectExpr(
+    sides = requests.selectExpr(
         "compare_id AS id",
         "requested_at AS at",
         "stack(2, 'left', left_id, 'right', right_id) AS (side, player_id)",

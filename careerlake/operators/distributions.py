@@ -80,15 +80,9 @@ def _era_values(silver: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def era_percentiles(silver: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Each value's exact percentile among the player's `peers`, with equal values counting half."""
     values = _era_values(silver, metrics)
-    # At most one row for each era and metric.
-    peers = F.broadcast(values.groupBy(*ERA_METRIC).agg(F.count("*").alias("peers")))
-    standing = (
-        value_counts(values, ERA_METRIC, "value")
-        .join(peers, ERA_METRIC)
-        .selectExpr(*ERA_METRIC, "value", "peers", "100 * (below + equal / 2) / peers AS percentile")
-    )
-    placed = lookup(values, standing, [*ERA_METRIC, "value"])
-    return placed.select("player_id", "metric", "era", "peers", "percentile")
+    placed = lookup(values, value_counts(values, ERA_METRIC, "value"), [*ERA_METRIC, "value"])
+    percentile = "100 * (below + equal / 2) / total AS percentile"
+    return placed.selectExpr("player_id", "metric", "era", "total AS peers", percentile)
 
 
 def estimated_era_quantiles(

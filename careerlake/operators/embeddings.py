@@ -9,8 +9,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careerlake.functions.values import linear_sql
 from careerlake.operators.matrices import moments
-from careerlake.operators.scoring import complete_profiles, z_name
+from careerlake.operators.scoring import complete_profiles
 from careerlake.schemas import PERFORMANCE_METRICS
 from careerlake.sources.scratch import materialize
 
@@ -26,14 +27,12 @@ def principal_components(
     Each axis is signed so that its largest entry is positive, which makes reruns agree.
     """
     profiles = complete_profiles(silver, metrics)
-    columns = [z_name(metric) for metric in metrics]
-    _, means, products = moments(profiles, columns)
+    _, means, products = moments(profiles, "z", len(metrics))
     _, eigenvectors = np.linalg.eigh(products - np.outer(means, means))
 
     def projection(axis: np.ndarray) -> str:
         axis = axis * np.sign(axis[np.abs(axis).argmax()])
-        terms = zip(columns, means.tolist(), axis.tolist())
-        return " + ".join(f"({column} - {mean}D) * {weight}D" for column, mean, weight in terms)
+        return linear_sql("z", axis, -means @ axis)
 
     axes = enumerate(eigenvectors.T[::-1][:components], start=1)
     return profiles.selectExpr("player_id", *(f"{projection(axis)} AS pc{n}" for n, axis in axes))

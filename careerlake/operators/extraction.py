@@ -1,17 +1,17 @@
 """From pages to tables, cells, career rows and typed records.
 
-Everything here is a chain of projections over a DataFrame with an `html` column, so pages are
-parsed in the tasks that read them. Each costly step is a projection of its own, which Spark
-evaluates once per page and drops altogether if no output needs it.
+Everything here is a projection of a DataFrame with an `html` column, so pages are parsed in the
+JVM by the tasks that read them, and an extractor whose fields nobody uses is never run.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careerlake.functions import html, profile
-from careerlake.functions.values import constant, names_where, parse_number
+from careerlake.functions import html, profile, stat_tables
+from careerlake.functions.values import constant, let, names_where, parse_number
 from careerlake.schemas import (
     ADVANCED_STATS,
     AWARDS,
@@ -30,13 +30,17 @@ ADVANCED_MARKER = "per"
 CAREER_TABLES = {PER_GAME_MARKER: PER_GAME_STATS, ADVANCED_MARKER: ADVANCED_STATS}
 MARKERS = tuple(CAREER_TABLES)
 
-# The text of a career row, and the label of a season row.
-CAREER_TEXT = rf"\A{html.SPACE}*+[0-9]++{html.SPACE}++Yrs|Career"
-SEASON_LABEL = r"\A[0-9]{4}-[0-9]{2}\z"
+# The figures that are kept of a season row in each table.
+SEASON_PER_GAME = ("g", "pts_per_g", "trb_per_g", "ast_per_g")
+SEASON_ADVANCED = ("per", "ws")
 
-# The stats that are kept of a season row in each table, with their types.
-SEASON_PER_GAME = {"g": "bigint", "pts_per_g": "double", "trb_per_g": "double", "ast_per_g": "double"}
-SEASON_ADVANCED = {"per": "double", "ws": "double"}
+
+def _other_columns(rows: DataFrame, *dropped: str) -> list[str]:
+    return [name for name in rows.columns if name not in dropped]
+
+
+def _table(marker: str) -> Column:
+    return html.table_around(F.col("html"), F.lit(marker))
 
 
 def with_urls(roster: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -46,38 +50,20 @@ def with_urls(roster: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     return roster.withColumn("url", F.when(F.col("player_id") != "", url))
 
 
-def per_marker(pages: DataFrame, markers: Sequence[str] = MARKERS) -> DataFrame:
-    """One row for each page and `marker`."""
+def _per_marker(pages: DataFrame, markers: Sequence[str]) -> DataFrame:
     return pages.withColumn("marker", F.explode(constant(list(markers), "array<string>")))
 
 
-def with_table(pages: DataFrame, marker: Column) -> DataFrame:
-    """Add the markup of the table around a marker as `table_html`, null on a page without one."""
-    page = F.col("html")
-    located = pages.withColumn("_marker_at", html.marker_position(page, marker))
-    table = html.table_at(page, F.col("_marker_at"))
-    return located.withColumn("table_html", table).drop("_marker_at")
-
-
 def tables_by_marker(pages: DataFrame, markers: Sequence[str] = MARKERS) -> DataFrame:
-    """One row for each page and marker, with `table_html` in place of the page."""
-    return with_table(per_marker(pages, markers), F.col("marker")).drop("html")
-
-
-def _sectioned_rows(parts: Column) -> Column:
-    """Every row of a table in order, as structs of `section` and `markup`."""
-
-    def rows_in(part: Column) -> Column:
-        section = html.section_of(part).alias("section")
-        return F.transform(html.rows_of(part), lambda row: F.struct(section, row.alias("markup")))
-
-    return F.flatten(F.transform(parts, rows_in))
+    """One row for each page and `marker`, with `table_html`, or null, in place of the page."""
+    table = html.table_around(F.col("html"), F.col("marker"))
+    return _per_marker(pages, markers).withColumn("table_html", table).drop("html")
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
     """One row for each cell of each `table_html`, with its place, tag, stat name and text."""
-    kept = tables.drop("table_html").columns
-    all_rows = _sectioned_rows(html.table_parts(F.col("table_html")))
+    kept = _other_columns(tables, "table_html")
+    all_rows = stat_tables.sectioned_rows(F.col("table_html"))
     rows = tables.select(*kept, F.posexplode(all_rows).alias("row_at", "row"))
     cells = rows.select("*", F.posexplode(html.cells_of(F.col("row.markup"))).alias("at", "cell"))
     cell = F.col("cell")
@@ -92,100 +78,39 @@ def table_cells(tables: DataFrame) -> DataFrame:
     )
 
 
-def _career_row(parts: Column) -> Column:
-    """The summary row of a table, as a struct of `found_by` and `markup`, or null.
-
-    The first footer is tried, then the first body, then the class of every row. A later step runs
-    only if the earlier ones fail, so the season rows of a usual page are never looked into.
-    """
-
-    def reads_as_career(row: Column) -> Column:
-        return html.has_data_cell(row) & html.inner_text(row).rlike(CAREER_TEXT)
-
-    def has_career_class(row: Column) -> Column:
-        return html.attribute(row, "class").rlike("(?i)career")
-
-    def rows_of_first(section: str) -> Column:
-        matching = F.filter(parts, lambda part: html.section_of(part) == section)
-        return html.rows_of(F.get(matching, 0))
-
-    def first_row(found_by: str, rows: Column, test: Callable[[Column], Column]) -> Column:
-        def found(row: Column) -> Column:
-            return F.struct(F.lit(found_by).alias("found_by"), row.alias("markup"))
-
-        return F.get(F.transform(F.filter(rows, test), found), 0)
-
-    return F.coalesce(
-        first_row("footer", rows_of_first("tfoot"), reads_as_career),
-        first_row("body", rows_of_first("tbody"), reads_as_career),
-        first_row("class", F.flatten(F.transform(parts, html.rows_of)), has_career_class),
-    )
-
-
-def _with_career_row(tables: DataFrame) -> DataFrame:
-    """Add the `parts` of `table_html`, and its summary row as `career`."""
-    parted = tables.withColumn("parts", html.table_parts(F.col("table_html")))
-    return parted.withColumn("career", _career_row(F.col("parts")))
-
-
 def career_rows(tables: DataFrame) -> DataFrame:
     """Each table's summary row, if it has one: how it was found, its number and its label."""
-    kept = tables.drop("table_html").columns
+    table, career = F.col("table_html"), F.col("career")
     # A filter here would be pushed below the parsing and repeat it. A generator is not.
-    found = _with_career_row(tables).selectExpr(*kept, "parts", "inline(array_compact(array(career)))")
-    sections = F.expr("CASE found_by WHEN 'footer' THEN 'tfoot' WHEN 'body' THEN 'tbody' END")
-    is_picked = F.transform(
-        _sectioned_rows(F.col("parts")),
-        lambda row: (row["markup"] == F.col("markup"))
-        & (sections.isNull() | (row["section"] == sections)),
-    )
-    return found.select(
-        *kept,
-        "found_by",
-        F.array_position(is_picked, True).cast("int").alias("row_no"),
-        html.compact_text(html.first_cell(F.col("markup"))).alias("label"),
+    found = F.explode(F.array_compact(F.array(stat_tables.career_row(table))))
+    return tables.withColumn("career", found).select(
+        *_other_columns(tables, "table_html"),
+        "career.found_by",
+        stat_tables.career_row_no(table, career).alias("row_no"),
+        let(html.first_cell(career["markup"]), html.compact_text).alias("label"),
     )
 
 
-def _named_cells(row: Column) -> Column:
-    """The cells of a row as structs of `stat` and `markup`. Only a `td` has a stat."""
-
-    def named(cell: Column) -> Column:
-        return F.struct(html.attribute(cell, "data-stat", "td").alias("stat"), cell.alias("markup"))
-
-    return F.transform(html.cells_of(row), named)
-
-
-def _stat_texts(cells: Column, stats: Iterable[str]) -> Column:
-    """The text of the first of the named cells for each stat, as an array in the given order."""
-
-    def text_of(stat: Column) -> Column:
-        first = F.get(F.filter(cells, lambda cell: cell["stat"] == stat), 0)
-        return html.compact_text(first["markup"])
+@cache
+def _career_texts(marker: str, stats: tuple[str, ...]) -> Column:
+    return stat_tables.stat_texts(stat_tables.career_row(_table(marker))["markup"], stats)
 
-    return F.transform(constant(list(stats), "array<string>"), text_of)
 
-
-def _with_career_text(tables: DataFrame, stats: Mapping[str, str]) -> DataFrame:
-    texts = (
-        _with_career_row(tables)
-        .withColumn("cells", _named_cells(F.col("career.markup")))
-        .withColumn("texts", _stat_texts(F.col("cells"), stats.values()))
-    )
-    fields = (f"texts[{index}] AS {field}" for index, field in enumerate(stats))
-    return texts.selectExpr(*tables.columns, *fields)
-
-
-def with_career_stats(pages: DataFrame, marker: str, stats: Mapping[str, str]) -> DataFrame:
-    """Add a text column for each field of `stats`, from the career row of the marker's table."""
-    return _with_career_text(with_table(pages, F.lit(marker)), stats).drop("table_html")
+def with_career_stats(
+    pages: DataFrame, tables: Mapping[str, Mapping[str, str]] = CAREER_TABLES
+) -> DataFrame:
+    """Add text columns from career rows. `tables` maps each marker to its fields and their stats."""
+    texts, fields = {}, []
+    for number, (marker, stats) in enumerate(tables.items()):
+        texts[f"_texts{number}"] = _career_texts(marker, tuple(stats.values()))
+        fields += [f"_texts{number}[{at}] AS {field}" for at, field in enumerate(stats)]
+    return pages.withColumns(texts).selectExpr(*pages.columns, *fields)
 
 
 def with_award_counts(pages: DataFrame) -> DataFrame:
     """Add the four award counts, 0 where the page mentions none."""
-    mentioned = pages.withColumn("mentions", profile.award_mentions(F.col("html")))
-    counts = {award: profile.award_count(F.col("mentions"), award) for award in AWARDS}
-    return mentioned.withColumns(counts).drop("mentions")
+    counted = pages.withColumn("_awards", profile.award_counts(F.col("html")))
+    return counted.selectExpr(*pages.columns, "_awards.*")
 
 
 def coerce(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -200,98 +125,84 @@ def coerce(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def with_metrics(pages: DataFrame) -> DataFrame:
     """Add the 14 typed metrics and `failed_fields`. An award that was never won is null."""
-    for marker, stats in CAREER_TABLES.items():
-        pages = with_career_stats(pages, marker, stats)
-    typed = coerce(pages, {field: RECORD_TYPES[field] for field in PERFORMANCE_METRICS})
-    won = {award: F.expr(f"IF({award} != 0, {award}, NULL)") for award in AWARDS}
-    return with_award_counts(typed).withColumns(won)
+    won = {award: F.expr(f"nullif({award}, 0)") for award in AWARDS}
+    texts = with_career_stats(with_award_counts(pages).withColumns(won))
+    return coerce(texts, {field: RECORD_TYPES[field] for field in PERFORMANCE_METRICS})
 
 
 def extract_fields(pages: DataFrame) -> DataFrame:
     """Replace `html` by the 16 record fields that a page supplies."""
     page = F.col("html")
     biography = {"position": profile.position(page), "years_active": profile.years_active(page)}
-    kept = [name for name in pages.columns if name != "html"]
-    return with_metrics(pages).withColumns(biography).selectExpr(*kept, *PAGE_FIELDS)
+    extracted = with_metrics(pages.withColumns(biography))
+    return extracted.selectExpr(*_other_columns(pages, "html"), *PAGE_FIELDS)
 
 
 def player_records(roster: DataFrame, pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """One record for each roster player with a page, followed by any other columns of `pages`.
 
-    Pages are reduced to fields before the join, so no markup is ever shuffled.
+    Pages are reduced to fields before the join, so the join moves no markup.
     """
     players = with_urls(roster.select("player_id", "name"), base_url)
-    others = [name for name in pages.columns if name not in ("url", "html")]
-    return extract_fields(pages).join(players, "url").selectExpr(*RECORD_FIELDS, *others)
-
-
-def _season_texts(table: Column, stats: Iterable[str]) -> Column:
-    """The season rows of a table, as structs of `row_no`, `label` and the `texts` of `stats`."""
+    records = extract_fields(pages).join(players, "url")
+    return records.selectExpr(*RECORD_FIELDS, *_other_columns(pages, "url", "html"))
 
-    def labelled(row: Column, index: Column) -> Column:
-        label = html.compact_text(html.first_cell(row))
-        return F.struct((index + 1).alias("row_no"), label.alias("label"), _named_cells(row).alias("cells"))
 
-    def read(row: Column) -> Column:
-        texts = _stat_texts(row["cells"], stats)
-        return F.struct(row["row_no"].alias("row_no"), row["label"].alias("label"), texts.alias("texts"))
+def season_rows(pages: DataFrame) -> DataFrame:
+    """One typed row for each season row of the per-game table, with its advanced figures."""
+    basic = stat_tables.season_texts(_table(PER_GAME_MARKER), ["team_id", *SEASON_PER_GAME])
 
-    rows = F.transform(html.rows_of(table), labelled)
-    return F.transform(F.filter(rows, lambda row: row["label"].rlike(SEASON_LABEL)), read)
+    def paired_with(advanced: Column) -> Column:
+        def pair(row: Column) -> Column:
+            same_season = F.get(F.filter(advanced, lambda other: other["label"] == row["label"]), 0)
+            return row.withField("advanced", same_season["texts"])
 
+        return F.transform(basic, pair)
 
-def season_rows(pages: DataFrame) -> DataFrame:
-    """One typed row for each season row of the per-game table, with its advanced figures."""
-    kept = [name for name in pages.columns if name != "html"]
-    table = F.col("table_html")
-    pages = with_table(pages, F.lit(PER_GAME_MARKER))
-    pages = pages.withColumn("basic", _season_texts(table, ["team_id", *SEASON_PER_GAME]))
-    pages = with_table(pages, F.lit(ADVANCED_MARKER))
-    pages = pages.withColumn("advanced", _season_texts(table, SEASON_ADVANCED))
-    paired = pages.withColumn("labels", F.col("advanced.label")).selectExpr(
-        *kept,
-        """inline(transform(basic, row -> struct(
-            row.row_no, row.label, row.texts AS basic,
-            get(advanced, int(array_position(labels, row.label)) - 1).texts AS advanced
-        ))) AS (row_no, label, basic, advanced)""",
-    )
-    raw = paired.selectExpr(
+    kept = _other_columns(pages, "html")
+    seasons = let(stat_tables.season_texts(_table(ADVANCED_MARKER), SEASON_ADVANCED), paired_with)
+    raw = pages.select(*kept, F.inline(seasons)).selectExpr(
         *kept,
         "row_no",
         "int(left(label, 4)) AS season",
-        "basic[0] AS team",
-        *(f"basic[{index}] AS {stat}" for index, stat in enumerate(SEASON_PER_GAME, start=1)),
-        *(f"advanced[{index}] AS {stat}" for index, stat in enumerate(SEASON_ADVANCED)),
+        *(f"texts[{at}] AS {name}" for at, name in enumerate(("team", *SEASON_PER_GAME))),
+        *(f"advanced[{at}] AS {name}" for at, name in enumerate(SEASON_ADVANCED)),
     )
-    return coerce(raw, SEASON_PER_GAME | SEASON_ADVANCED).drop("failed_fields")
+    types = dict.fromkeys(SEASON_PER_GAME + SEASON_ADVANCED, "double") | {"g": "bigint"}
+    return coerce(raw, types).drop("failed_fields")
 
 
 def career_beside_seasons(pages: DataFrame) -> DataFrame:
     """Games and points of each season row (`g`, `pts_per_g`) beside those of its career row."""
-    kept = [name for name in pages.columns if name != "html"]
-    career = {"career_games": "g", "career_points": "pts_per_g"}
-    tables = _with_career_text(with_table(pages, F.lit(PER_GAME_MARKER)), career)
-    tables = coerce(tables, {"career_games": "bigint", "career_points": "double"})
-    seasons = F.inline(_season_texts(F.col("table_html"), career.values()))
-    raw = tables.select(*kept, *career, seasons).selectExpr(
-        *kept, *career, "texts[0] AS g", "texts[1] AS pts_per_g"
-    )
-    return coerce(raw, {"g": "bigint", "pts_per_g": "double"}).drop("failed_fields")
+    stats = ("g", "pts_per_g")
+
+    def seasons_of(table: Column) -> Column:
+        def beside(career: Column) -> Column:
+            seasons = stat_tables.season_texts(table, stats)
+            return F.transform(seasons, lambda row: F.concat(row["texts"], career))
+
+        return let(stat_tables.stat_texts(stat_tables.career_row(table)["markup"], stats), beside)
+
+    kept = _other_columns(pages, "html")
+    types = {"g": "bigint", "pts_per_g": "double", "career_games": "bigint", "career_points": "double"}
+    rows = pages.select(*kept, F.explode(let(_table(PER_GAME_MARKER), seasons_of)).alias("texts"))
+    raw = rows.selectExpr(*kept, *(f"texts[{at}] AS {name}" for at, name in enumerate(types)))
+    return coerce(raw, types).drop("failed_fields")
 
 
 def extraction_stages(pages: DataFrame, markers: Sequence[str] = MARKERS) -> DataFrame:
     """For each page and marker, the `stage` at which extraction fails or finds the career row."""
-    kept = [name for name in pages.columns if name != "html"]
-    page, position = F.col("html"), F.col("marker_at")
-    located = per_marker(pages, markers).withColumn(
-        "marker_at", html.marker_position(page, F.col("marker"))
-    )
-    parsed = _with_career_row(located.withColumn("table_html", html.table_at(page, position)))
-    stage = (
-        F.when(F.col("table_html").isNotNull(), F.expr("nvl(career.found_by, 'no_career_row')"))
-        .when(F.expr("nvl(html, '') = ''"), "no_html")
-        .when(position.isNull(), "no_marker")
-        .when(html.table_head(page, position).isNull(), "no_table_start")
-        .otherwise("no_table_end")
-    )
-    return parsed.select(*kept, "marker", stage.alias("stage"))
+    page, marker = F.col("html"), F.col("marker")
+
+    def stage(table: Column) -> Column:
+        found_by = F.coalesce(stat_tables.career_row(table)["found_by"], F.lit("no_career_row"))
+        return (
+            F.when(table.isNotNull(), found_by)
+            .when(page.isNull() | (page == ""), "no_html")
+            .when(html.marker_spelling(page, marker).isNull(), "no_marker")
+            .when(html.table_halves(page, marker)[0].isNull(), "no_table_start")
+            .otherwise("no_table_end")
+        )
+
+    reached = let(html.table_around(page, marker), stage)
+    return _per_marker(pages, markers).withColumn("stage", reached).drop("html")

@@ -34,14 +34,15 @@ def as_of_join(
 
     Both sides need the columns `key`, `time` and `tie_break`. Of states with equal times the one
     with the greatest `tie_break` counts, and a state with a null time is older than all others.
-    The two sides are sorted into one timeline, so a busy key never multiplies them.
+    Repeated rows count once. The two sides are sorted into one timeline, so a busy key never
+    multiplies them.
     """
     timeline = requests.withColumn("_is_request", F.lit(True)).unionByName(
         states.select(key, time, tie_break, value, F.lit(False).alias("_is_request")),
         allowMissingColumns=True,
     )
     window = SplitWindow(timeline, [key], [time, "_is_request", tie_break])
-    answered = window.over(timeline, _state=previous(F.col(value))).where("_is_request")
+    answered = window.over(timeline.distinct(), _state=previous(F.col(value))).where("_is_request")
     return answered.select(*requests.columns, F.col("_state").alias(value))
 
 

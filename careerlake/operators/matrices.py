@@ -1,6 +1,6 @@
 """Reduce a tall table to a small matrix: sums of products, and correlations between columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,14 @@ def sum_over_batches(
     return result
 
 
-def moments(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """The row count, the mean of each complete column, and the mean product of each two."""
+def moments(rows: DataFrame, values: str, size: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The row count, the mean of each position of an array column, and their mean products."""
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = as_matrix(batch["values"])
-        return matrix.T @ matrix
+        with_ones = np.insert(as_matrix(batch[values]), 0, 1.0, axis=1)
+        return with_ones.T @ with_ones
 
-    with_ones = rows.selectExpr(f"array(1D, {', '.join(columns)}) AS values")
-    sums = sum_over_batches(with_ones, (len(columns) + 1,) * 2, products)
+    sums = sum_over_batches(rows.select(values), (size + 1, size + 1), products)
     means = sums / max(sums[0, 0], 1)
     return round(sums[0, 0]), means[0, 1:], means[1:, 1:]
 

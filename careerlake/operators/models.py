@@ -1,10 +1,11 @@
 """Models that learn score weights, fill gaps in the records and judge unfinished careers.
 
 Every model learns from earlier players and is measured on later ones. Nothing about a `test` row,
-not even the range of its features, reaches the fit.
+not even the range of its features, reaches the fit. The fitted models are linear, and are applied
+as SQL expressions so that predicting stays in generated code.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -13,12 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careerlake.functions.values import constant
+from careerlake.functions.values import constant, linear_sql
 from careerlake.operators.joins import lookup
 from careerlake.operators.matrices import moments
 from careerlake.operators.quality import award_name
 from careerlake.operators.ranking import value_counts
-from careerlake.operators.scoring import complete_profiles, z_name
+from careerlake.operators.scoring import complete_profiles
 from careerlake.operators.seasons import distinct_lines
 from careerlake.schemas import PERFORMANCE_METRICS
 from careerlake.sources.scratch import materialize
@@ -71,7 +72,7 @@ def learn_weights(
     that only through the mean products of their z-scores, which one pass collects.
     """
     columns = [*metrics, target]
-    players, _, products = moments(complete_profiles(silver, columns), [*map(z_name, columns)])
+    players, _, products = moments(complete_profiles(silver, columns), "z", len(columns))
     curvature = products[:-1, :-1] + penalty * np.eye(len(metrics))
     weights = _non_negative_minimum(curvature, products[:-1, -1])
     learned = constant(dict(zip(metrics, weights.tolist())), "map<string, double>")
@@ -114,12 +115,6 @@ def _examples(rows: DataFrame, label: Column) -> DataFrame:
     return rows.where(IS_TRAIN).select(array_to_vector("x").alias("features"), label.alias("label"))
 
 
-def _linear(coefficients: Iterable[float], intercept: float) -> str:
-    """A fitted linear model as SQL over `x`, which runs in generated code unlike `transform`."""
-    terms = (f"x[{at}] * {float(weight)}D" for at, weight in enumerate(coefficients))
-    return f"(double('{float(intercept)}') + {' + '.join(terms)})"
-
-
 def _split_by_start(known: str) -> str:
     return f"""CASE WHEN {known} IS NULL THEN 'fill'
         WHEN start_year < {FIRST_TEST_YEAR} THEN 'train' ELSE 'test' END AS split"""
@@ -135,7 +130,7 @@ def impute_box_plus_minus(silver: DataFrame) -> DataFrame:
         low, high = players.where(IS_TRAIN).approxQuantile("actual", CLIP_FRACTIONS, 1e-4)
         examples = _examples(rows, F.expr(f"greatest({low}D, least({high}D, actual))"))
         model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-        predicted = _linear(model.coefficients.toArray(), model.intercept)
+        predicted = linear_sql("x", model.coefficients.toArray(), model.intercept)
     return rows.selectExpr("player_id", "split", "actual", f"{predicted} AS predicted")
 
 
@@ -153,7 +148,8 @@ def predict_position(silver: DataFrame) -> DataFrame:
     if train_rows:
         examples = _examples(rows, F.array_position(positions, F.col("label")) - 1)
         model = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4).fit(examples)
-        logits = map(_linear, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        classes = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        logits = (linear_sql("x", weights, intercept) for weights, intercept in classes)
         rows = rows.selectExpr("*", f"array({', '.join(logits)}) AS logits")
         predicted = positions[F.expr("int(array_position(logits, array_max(logits))) - 1")]
     return rows.select("player_id", "split", "label", predicted.alias("predicted"))
@@ -190,7 +186,7 @@ def all_star_likelihood(lines: DataFrame, official: DataFrame) -> DataFrame:
     if train_rows:
         examples = _examples(rows, F.col("label").cast("int"))
         model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
-        logit = _linear(model.coefficients.toArray(), model.intercept)
+        logit = linear_sql("x", model.coefficients.toArray(), model.intercept)
     probability = f"1 / (1 + exp(-{logit})) AS probability"
     return rows.selectExpr("player_id", "debut", "split", "label", probability)
 

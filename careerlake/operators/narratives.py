@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careerlake.functions.values import DECIMALS
+from careerlake.functions.kernels import unit_rows
+from careerlake.functions.values import constant
+from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import rank_by_score
-from careerlake.operators.scoring import with_scores, with_zscores, z_name
+from careerlake.operators.scoring import contributions, with_scores, with_zscores
 from careerlake.schemas import AWARDS, METRICS
 from careerlake.sources.inputs import escape_glob
-from careerlake.sources.scratch import materialize
 
 # What each metric is called in a sentence.
 METRIC_WORDS = {
@@ -45,7 +46,8 @@ def _counted(count: str, plural: str) -> str:
 
 
 def _graded(metric: str) -> str:
-    cases = (f"WHEN {z_name(metric)} >= double('{z}') THEN '{word}'" for word, z in GRADES.items())
+    own = f"z[{DESCRIBED_METRICS.index(metric)}]"
+    cases = (f"WHEN {own} >= double('{least}') THEN '{word}'" for word, least in GRADES.items())
     return f"CASE {' '.join(cases)} END || ' {METRIC_WORDS[metric]}'"
 
 
@@ -73,21 +75,23 @@ def embed_by_terms(texts: DataFrame) -> DataFrame:
     The 64 bits of a clause's hash are the signs of a vector that is nearly orthogonal to those of
     other clauses. A description is the sum of its clauses' vectors, with rare ones weighing more.
     """
+
+    def project(batches):
+        for batch in batches:
+            terms = batch["terms"]
+            hashes, rarities = (field.to_numpy() for field in terms.flatten().flatten())
+            signs = 2.0 * np.unpackbits(hashes.view(np.uint8)).reshape(len(hashes), -1) - 1
+            starts = terms.offsets.to_numpy()[:-1] - terms.offsets[0].as_py()
+            units = unit_rows(np.add.reduceat(signs * rarities[:, None], starts))
+            vectors = pa.array(list(units.astype(np.float32)), pa.list_(pa.float32()))
+            yield batch.drop_columns(["terms"]).append_column("embedding", vectors)
+
     clauses = texts.withColumn("clause", F.explode(F.split("description", ", ")))
-    rarity = F.log(1 + texts.agg(F.count("*")).scalar() / F.col("count"))
+    rarity = F.log(1 + F.lit(texts.count()) / F.col("count"))
     vocabulary = clauses.groupBy("clause").count().select("clause", rarity.alias("rarity"))
-    terms = F.expr("sort_array(collect_list(struct(xxhash64(clause) AS bits, rarity))) AS terms")
-    sums = """transform(sequence(0, 63), bit -> aggregate(
-        terms, 0D, (total, term) -> total + term.rarity * (2 * getbit(term.bits, bit) - 1)
-    )) AS sums"""
-    return (
-        lookup(clauses, vocabulary, ["clause"])
-        .groupBy(*texts.columns)
-        .agg(terms)
-        .selectExpr("*", sums)
-        .selectExpr("*", "array_repeat(sqrt(aggregate(sums, 0D, (t, x) -> t + x * x)), 64) AS length")
-        .selectExpr(*texts.columns, "zip_with(sums, length, (x, by) -> float(x / by)) AS embedding")
-    )
+    terms = F.expr("collect_list(struct(xxhash64(clause), rarity)) AS terms")
+    described = lookup(clauses, vocabulary, ["clause"]).groupBy(*texts.columns).agg(terms)
+    return described.mapInArrow(project, f"{texts.schema.toDDL()}, embedding array<float>")
 
 
 def embed_by_model(texts: DataFrame, model_dir: str, max_tokens: int = 256) -> DataFrame:
@@ -139,14 +143,10 @@ def embed_by_model(texts: DataFrame, model_dir: str, max_tokens: int = 256) -> D
 
 
 def _traits(weights: Mapping[str, float]) -> Column:
-    """A player's notable metrics, from the one that costs the score most to the one that adds most."""
-    traits = (
-        f"""struct(round({z_name(metric)} * {weights.get(metric, 0)}D, {DECIMALS}) AS pull,
-            '{words}' AS words, {z_name(metric)} AS z)"""
-        for metric, words in METRIC_WORDS.items()
-    )
-    notable = f"trait -> trait.pull != 0 AND abs(trait.z) >= {NOTABLE_Z}"
-    return F.expr(f"sort_array(filter(array({', '.join(traits)}), {notable}))")
+    """A player's notable metrics as `words` and `z`, from the one that adds most to the score."""
+    words = constant(METRIC_WORDS, "map<string, string>")
+    notable = F.filter(contributions(weights), lambda part: F.abs(part["z"]) >= NOTABLE_Z)
+    return F.transform(notable, lambda part: part.withField("words", words[part["metric"]]))
 
 
 def player_insights(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -156,11 +156,10 @@ def player_insights(silver: DataFrame, weights: Mapping[str, float]) -> DataFram
         "name",
         "era",
         "score",
-        "slice(reverse(filter(traits, trait -> trait.z > 0)), 1, 2) AS strengths",
-        "get(filter(traits, trait -> trait.z < 0), 0) AS weakness",
+        "slice(filter(traits, trait -> trait.z > 0), 1, 2) AS strengths",
+        "try_element_at(filter(traits, trait -> trait.z < 0), -1) AS weakness",
         f"nullif(concat_ws(', ', {', '.join(_HONOURS)}), '') AS honours",
     )
-    facts = materialize(facts, "facts")
     # At most `warehouse.MAX_ERAS` rows.
     eras = F.broadcast(facts.groupBy("era").agg(F.count("score").alias("era_players")))
     placed = rank_by_score(facts, ["era"], name="era_place").join(eras, "era", "left")

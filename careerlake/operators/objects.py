@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlake.functions import json_records
+from careerlake.functions.values import unrepeated
 from careerlake.operators.ranking import number_rows
 from careerlake.schemas import IDENTITY_FIELDS, PAGE_FIELDS, RECORD_TYPES
 from careerlake.sources.files import in_folder
@@ -81,8 +82,7 @@ def record_files(objects: DataFrame) -> DataFrame:
 def decode_records(files: DataFrame) -> DataFrame:
     """Replace `content` by a `status` of `ok` or `corrupt` and the 19 record fields."""
     kept = [name for name in files.columns if name != "content"]
-    # As a generator, the parse stays above any later filter instead of being repeated inside it.
-    parsed = F.explode(F.array(json_records.parse_object(F.col("content"), RECORD_TYPES)))
+    parsed = unrepeated(json_records.parse_object(F.col("content"), RECORD_TYPES))
     return files.select(*kept, parsed.alias("record")).select(
         *kept,
         F.expr("nvl2(record, 'ok', 'corrupt') AS status"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careerlake.functions.values import highest_first
 from careerlake.operators.joins import lookup
 from careerlake.operators.windows import SLICE, SplitWindow, sum_before
+from careerlake.sources.scratch import materialize
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,11 +46,11 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null `value`: how many rows are `equal` to it and `below` it."""
+    """Per group and distinct non-null `value`: the rows `equal` to it, `below` it, and in `total`."""
     present = rows.where(F.col(value).isNotNull())
-    counts = present.groupBy(*by, value).agg(F.count("*").alias("equal"))
-    window = SplitWindow(present, by, [value])
-    return window.over(counts, below=sum_before(F.col("equal"))).drop(SLICE)
+    counts = materialize(present.groupBy(*by, value).agg(F.count("*").alias("equal")), "counts")
+    running = SplitWindow(counts, by, [value]).over(counts, below=sum_before(F.col("equal")))
+    return lookup(running.drop(SLICE), counts.groupBy(*by).agg(F.sum("equal").alias("total")), by)
 
 
 def rank_by_score(
@@ -57,10 +58,23 @@ def rank_by_score(
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows with a higher score. A null score gets null.
 
-    `rows` is read several times, so pass a table and not a long computation.
+    Equal scores are counted together and then ranked within bands one point wide. However the
+    scores crowd, rounding leaves a band at most a million distinct ones, and a scale from 0 to 100
+    has 101 bands. `rows` is read twice.
     """
     keyed = rows.withColumn("_standing", highest_first(score))
-    places = value_counts(keyed, by, "_standing").selectExpr(*by, "_standing", f"below + 1 {name}")
+    counts = keyed.dropna(subset=score).groupBy(*by, "_standing").count()
+    counts = counts.withColumn("band", F.floor("_standing"))
+    bands = counts.groupBy(*by, "band").agg(F.sum("count").alias("count"))
+
+    def ahead(*within: str, order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    places = lookup(
+        counts.withColumn("in_band", ahead(*by, "band", order="_standing")),
+        bands.select(*by, "band", ahead(*by, order="band").alias("in_higher_bands")),
+        [*by, "band"],
+    ).selectExpr(*by, "_standing", f"in_higher_bands + in_band + 1 AS {name}")
     return lookup(keyed, places, [*by, "_standing"]).drop("_standing")
 
 
@@ -68,11 +82,10 @@ def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """One column per named fraction, interpolated linearly between the sorted non-null values."""
-    sizes = rows.groupBy(*by).agg(F.count(value).alias("size"))
-    counts = lookup(value_counts(rows, by, value), sizes, by)
+    counts = value_counts(rows, by, value)
 
     def quantile(fraction: float) -> Column:
-        spot = f"{fraction!r}D * (size - 1)"
+        spot = f"{fraction!r}D * (total - 1)"
         lower, upper = (
             f"max(IF({side}({spot}) BETWEEN below AND below + equal - 1, {value}, NULL))"
             for side in ("floor", "ceil")

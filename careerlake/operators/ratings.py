@@ -111,32 +111,33 @@ def teammate_rank(
     rated = distinct_lines(lines, "mp", "per").where("mp > 0 AND per IS NOT NULL").drop("mp")
     # Each line appears once to receive and once to give. At equal efficiency the receivers sort
     # first, so that ties exchange nothing.
-    ballots = materialize(rated, "lines").selectExpr(
-        "*", "-per AS weakness", "explode(array(false, true)) AS gives"
+    ballots = materialize(rated, "lines").selectExpr("*", "explode(array(false, true)) AS gives")
+    window = SplitWindow(ballots, TEAM_SEASON, ["per", "gives", "player_id"])
+
+    def from_weaker(rows: DataFrame, amount: str) -> DataFrame:
+        given = sum_before(F.expr(f"IF(gives, {amount}, NULL)"))
+        return window.over(rows, inflow=given).where("NOT gives")
+
+    # A giver follows all lines that it does not vote for, and a receiver all that vote for it.
+    counted = window.over(
+        ballots,
+        weaker=sum_before(F.expr("int(gives)")),
+        not_better=sum_before(F.expr("int(NOT gives)")),
     )
-    upward = SplitWindow(ballots, TEAM_SEASON, ["per", "gives", "player_id"])
-    downward = SplitWindow(ballots, TEAM_SEASON, ["weakness", "gives", "player_id"])
-
-    one_each = sum_before(F.col("gives").cast("int"))
-    tallies = upward.over(ballots, received=one_each).unionByName(
-        downward.over(ballots, cast=one_each), allowMissingColumns=True
-    )
-    players = tallies.groupBy("player_id").agg(
-        F.expr("sum(received) FILTER (WHERE NOT gives) AS votes_received"),
-        F.expr("sum(`cast`) FILTER (WHERE NOT gives) AS votes_cast"),
+    teams = ballots.where("gives").groupBy(*TEAM_SEASON).agg(F.count("*").alias("team_lines"))
+    players = lookup(counted, teams, TEAM_SEASON).groupBy("player_id").agg(
+        F.expr("sum(IF(gives, 0, weaker)) AS votes_received"),
+        F.expr("sum(IF(gives, team_lines - not_better, 0)) AS votes_cast"),
         F.expr("1D AS weight"),
     )
 
     # `weight` is a rating times the number of players, so its mean is always 1.
     players, count, idle_share = _store_players(players)
     for _ in range(iterations):
-        given = F.expr("IF(gives, try_divide(weight, votes_cast), NULL)")
-        passed = upward.over(ballots.join(players, "player_id", "left"), inflow=sum_before(given))
-        inflow = F.expr("sum(inflow) FILTER (WHERE NOT gives)")
+        received = from_weaker(ballots.join(players, "player_id", "left"), "try_divide(weight, votes_cast)")
+        weight = 1 - damping + damping * (F.sum("inflow") + idle_share)
         players, count, idle_share = _store_players(
-            passed.groupBy("player_id", "votes_received", "votes_cast").agg(
-                (1 - damping + damping * (inflow + idle_share)).alias("weight")
-            )
+            received.groupBy("player_id", "votes_received", "votes_cast").agg(weight.alias("weight"))
         )
     rating = F.col("weight") / max(count, 1)
     return players.select("player_id", "votes_received", rating.alias("rating"))

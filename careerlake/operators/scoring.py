@@ -1,11 +1,11 @@
 """Era normalization, and the 0 to 100 score that user-defined weights give each player."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from careerlake.functions.values import constant, finite, highest_first
+from careerlake.functions.values import constant, finite, highest_first, let, unrepeated
 from careerlake.operators.joins import for_each_portion
 from careerlake.schemas import METRICS
 
@@ -15,42 +15,56 @@ SCENARIOS_PER_SCAN = 256
 # Raw scores that lie closer together than this count as all equal, and get the middle of the scale.
 FLAT_RANGE = 1e-9
 
+_WEIGHTS_TYPE = "array<struct<at int, metric string, weight double>>"
 
-def z_name(metric: str) -> str:
-    return f"z_{metric}"
 
+def _figures(metrics: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({metric})' for metric in metrics)})")
 
-def with_zscores(silver: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Add `z_<metric>`: deviations from the mean of the player's era, 0 if the era has no spread.
 
-    Players are not shuffled. Their tasks pre-aggregate into at most `warehouse.MAX_ERAS` rows of
-    statistics, which are broadcast back.
-    """
+def _era_norms(silver: DataFrame, metrics: Sequence[str]) -> Column:
+    """A literal map from each era to the mean and spread of each metric in it."""
     statistics = (
-        f"struct(avg({m}) AS mean, IF(min({m}) < max({m}), stddev_pop({m}), 0) AS spread) AS _{m}"
-        for m in metrics
-    )
-    eras = silver.where("era IS NOT NULL").groupBy("era").agg(*map(F.expr, statistics))
-    zscores = (
-        f"""CASE WHEN _{m}.spread > 0 THEN ({m} - _{m}.mean) / _{m}.spread
-            WHEN {m} IS NOT NULL AND era IS NOT NULL THEN 0 END AS {z_name(m)}"""
-        for m in metrics
+        silver.where("era IS NOT NULL")
+        .select("era", F.posexplode(_figures(metrics)).alias("at", "x"))
+        .groupBy("era", "at")
+        .agg(F.avg("x"), F.expr("IF(min(x) < max(x), stddev_pop(x), 0)"))
     )
-    return silver.join(F.broadcast(eras), "era", "left").selectExpr(*silver.columns, *zscores)
+    norms = {}
+    for era, _, mean, spread in sorted(statistics.collect()):
+        norms.setdefault(era, []).append({"mean": mean, "spread": spread})
+    per_era = "array<struct<mean double, spread double>>"
+    return constant(norms, f"map<string, {per_era}>").cast(f"map<int, {per_era}>")
+
+
+def with_zscores(silver: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Add the array `z`: each metric in deviations from the mean of the player's era.
+
+    An era without spread gives 0, and a missing value or era gives null. The eras are measured
+    once, into at most `warehouse.MAX_ERAS` entries. What is returned is then a mere projection,
+    which shuffles no player and gives the same numbers however often it is evaluated.
+    """
+
+    def deviations(figure: Column, norm: Column) -> Column:
+        gap = figure - norm["mean"]
+        return F.when(norm["spread"] > 0, gap / norm["spread"]).when(gap.isNotNull(), 0.0)
+
+    norms = _era_norms(silver, metrics)[F.col("era")]
+    return silver.withColumn("z", unrepeated(F.zip_with(_figures(metrics), norms, deviations)))
 
 
 def zscore_rows(silver: DataFrame) -> DataFrame:
     """One row for each player and metric, with the `metric_value` and its `z` within the era."""
-    triples = ", ".join(f"'{m}', double({m}), {z_name(m)}" for m in METRICS)
-    stacked = f"stack({len(METRICS)}, {triples}) AS (metric, metric_value, z)"
-    rows = with_zscores(silver).selectExpr("player_id", "era", stacked)
-    return rows.select("player_id", "metric", "era", "metric_value", "z")
+    figures = F.posexplode(_figures(METRICS)).alias("at", "metric_value")
+    rows = with_zscores(silver).select("player_id", "era", "z", figures)
+    metric = constant(METRICS, "array<string>")[F.col("at")].alias("metric")
+    return rows.select("player_id", metric, "era", "metric_value", F.expr("z[at] AS z"))
 
 
 def complete_profiles(silver: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """`player_id`, `era` and the z-scores of the players who have an era and all of `metrics`."""
+    """`player_id`, `era` and `z` of the players who have an era and all of `metrics`."""
     complete = with_zscores(silver, metrics).dropna(subset=["era", *metrics])
-    return complete.select("player_id", "era", *map(z_name, metrics))
+    return complete.select("player_id", "era", "z")
 
 
 def usable_weights(weight_sets: DataFrame) -> DataFrame:
@@ -65,37 +79,40 @@ def scenario_weights(weight_sets: DataFrame, scenario: str = BASELINE) -> dict[s
     return dict(sorted(chosen.select("metric", "weight").collect()))
 
 
-def _relative(weights: Mapping[str, float]) -> list[float]:
-    """Weights in the order of `METRICS`, scaled to a maximum of 1 so that no sum can overflow."""
+def _weight_list(weights: Mapping[str, float]) -> list[dict]:
+    """The positive weights with their places in `z`, scaled down so that no sum can overflow."""
     if unknown := set(weights) - set(METRICS):
         raise ValueError(f"Unknown metrics: {sorted(unknown)}")
-    if not all(weight >= 0 for weight in weights.values()):
-        raise ValueError("Weights must be numbers and not negative")
-    heaviest = max(weights.values(), default=0) or 1
-    return [weights.get(metric, 0) / heaviest for metric in METRICS]
+    if not all(0 <= weight < float("inf") for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative")
+    return [
+        {"at": at, "metric": metric, "weight": weights[metric] / max(weights.values())}
+        for at, metric in enumerate(METRICS)
+        if weights.get(metric)
+    ]
 
 
-def _weighed(terms: str) -> str:
-    """The sum over all metrics of a SQL template in a metric's `{z}` and its `{weight}`."""
-    return " + ".join(
-        terms.format(z=z_name(metric), weight=f"weights[{at}]") for at, metric in enumerate(METRICS)
-    )
+def _scored(zscores: DataFrame, weight_sets: Sequence[Mapping[str, float]]) -> DataFrame:
+    """One row for each player and `number` of a weight set, with `raw_score` and `score`."""
+    z = F.col("z")
 
+    def weighted_mean(weights: Column) -> Column:
+        def total(term: Callable[[Column], Column]) -> Column:
+            return F.aggregate(
+                weights, F.lit(0.0), lambda so_far, w: so_far + w["weight"] * term(z[w["at"]])
+            )
 
-_TOTAL_WEIGHT = _weighed("nvl2({z}, {weight}, 0)")
-_RAW_SCORE = f"try_divide({_weighed('nvl({z} * {weight}, 0)')}, {_TOTAL_WEIGHT}) AS raw_score"
-_RANGE = "struct(min(raw_score) AS low, max(raw_score) - min(raw_score) AS width) AS range"
+        return F.try_divide(total(F.zeroifnull), total(lambda x: x.isNotNull().cast("double")))
 
+    lists = constant([_weight_list(weights) for weights in weight_sets], f"array<{_WEIGHTS_TYPE}>")
+    means = F.posexplode(F.transform(lists, weighted_mean)).alias("number", "raw_score")
+    raw = zscores.select("*", means)
 
-def _scaled() -> Column:
-    return F.expr(
-        f"""CASE WHEN raw_score IS NULL THEN NULL WHEN range.width < {FLAT_RANGE} THEN 50
-            ELSE greatest(0, least(100, 100 * (raw_score - range.low) / range.width)) END"""
-    )
-
-
-def _with_weights(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    return with_zscores(silver).withColumn("weights", constant(_relative(weights), "array<double>"))
+    ranges = raw.groupBy("number").agg(F.min("raw_score"), F.max("raw_score")).collect()
+    ends = F.get(constant([row[1:] for row in sorted(ranges)], "array<array<double>>"), "number")
+    low, width, value = ends[0], ends[1] - ends[0], F.col("raw_score")
+    score = F.when(width >= FLAT_RANGE, (value - low) / width * 100).when(value.isNotNull(), 50.0)
+    return raw.withColumn("score", score)
 
 
 def with_scores(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -103,9 +120,7 @@ def with_scores(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
 
     A metric that a player lacks leaves both the sum and the total weight.
     """
-    raw = _with_weights(silver, weights).selectExpr("*", _RAW_SCORE)
-    ranged = raw.withColumn("range", raw.selectExpr(_RANGE).scalar())
-    return ranged.withColumn("score", _scaled()).drop("weights", "range")
+    return _scored(with_zscores(silver), [weights]).drop("number")
 
 
 def scenario_scores(silver: DataFrame, weight_sets: DataFrame) -> DataFrame:
@@ -113,30 +128,43 @@ def scenario_scores(silver: DataFrame, weight_sets: DataFrame) -> DataFrame:
     zscores = with_zscores(silver)
 
     def score(portion: Sequence[Row]) -> DataFrame:
-        sets = [{"scenario": row.scenario, "weights": _relative(row.weights)} for row in portion]
-        scenarios = constant(sets, "array<struct<scenario string, weights array<double>>>")
-        raw = zscores.select("*", F.inline(scenarios)).selectExpr("scenario", "player_id", _RAW_SCORE)
-        # One row for each scenario of the portion, so at most SCENARIOS_PER_SCAN.
-        ranges = F.broadcast(raw.groupBy("scenario").agg(F.expr(_RANGE)))
-        scored = raw.where("raw_score IS NOT NULL").join(ranges, "scenario")
-        return scored.select("scenario", "player_id", _scaled().alias("score"))
+        scenario = F.get(constant([row.scenario for row in portion], "array<string>"), "number")
+        scored = _scored(zscores, [row.weights for row in portion]).where("raw_score IS NOT NULL")
+        return scored.select(scenario.alias("scenario"), "player_id", "score")
 
     by_metric = F.expr("map_from_entries(collect_list(struct(metric, weight))) AS weights")
     scenarios = usable_weights(weight_sets).groupBy("scenario").agg(by_metric)
     return for_each_portion(scenarios, SCENARIOS_PER_SCAN, score)
 
 
+def contributions(weights: Mapping[str, float]) -> Column:
+    """What each weighted metric with a value in `z` adds to the raw score, greatest first.
+
+    It is an array of structs with `metric`, `z`, `weight_share` and `contribution`.
+    """
+    z = F.col("z")
+    known = F.filter(constant(_weight_list(weights), _WEIGHTS_TYPE), lambda w: z[w["at"]].isNotNull())
+
+    def parts(total: Column) -> Column:
+        def part(w: Column) -> Column:
+            share = w["weight"] / total
+            return F.struct(
+                highest_first(share * z[w["at"]]).alias("order"),
+                w["metric"].alias("metric"),
+                z[w["at"]].alias("z"),
+                share.alias("weight_share"),
+                (share * z[w["at"]]).alias("contribution"),
+            )
+
+        return F.sort_array(F.transform(known, part))
+
+    return let(F.aggregate(known, F.lit(0.0), lambda total, w: total + w["weight"]), parts)
+
+
 def score_breakdown(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """What each weighted metric adds to each player's raw score, numbered from the strongest."""
-    triples = ", ".join(f"'{m}', weights[{at}], {z_name(m)}" for at, m in enumerate(METRICS))
-    parts = (
-        _with_weights(silver, weights)
-        .selectExpr("*", f"{_TOTAL_WEIGHT} AS total")
-        .selectExpr("player_id", "total", f"stack({len(METRICS)}, {triples}) AS (metric, weight, z)")
-        .where("weight > 0 AND z IS NOT NULL")
-        .selectExpr(
-            "player_id", "metric", "weight / total AS weight_share", "weight / total * z AS contribution"
-        )
+    parts = F.posexplode(contributions(weights)).alias("at", "part")
+    rows = with_zscores(silver).select("player_id", parts)
+    return rows.selectExpr(
+        "player_id", "part.metric", "part.weight_share", "part.contribution", "at + 1 AS strength_no"
     )
-    strongest_first = Window.partitionBy("player_id").orderBy(highest_first("contribution"), "metric")
-    return parts.withColumn("strength_no", F.row_number().over(strongest_first))

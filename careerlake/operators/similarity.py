@@ -9,13 +9,12 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from careerlake.functions.kernels import as_matrix, best_columns, unit_rows
 from careerlake.functions.values import highest_first
 from careerlake.operators.joins import for_each_portion
 from careerlake.operators.ranking import top_k
-from careerlake.operators.scoring import complete_profiles, z_name
+from careerlake.operators.scoring import complete_profiles
 from careerlake.schemas import EMBEDDING_SIZE
 
 NEIGHBORS = 10
@@ -86,8 +85,7 @@ def cross_era_matches(
     silver: DataFrame, wanted: DataFrame, metrics: Sequence[str] = PROFILE_METRICS
 ) -> DataFrame:
     """For each `wanted` player and every other era, the player there with the closest z-scores."""
-    profile = F.array(*map(z_name, metrics)).alias("profile")
-    profiles = complete_profiles(silver, metrics).select("player_id", "era", profile)
+    profiles = complete_profiles(silver, metrics)
     probes = profiles.join(wanted.select("player_id"), "player_id", "left_semi")
     return for_each_portion(probes, PROBES_PER_SCAN, lambda some: _closest_per_era(profiles, some))
 
@@ -95,12 +93,12 @@ def cross_era_matches(
 def _closest_per_era(profiles: DataFrame, probes: Sequence[Row]) -> DataFrame:
     probe_ids = pa.array([probe.player_id for probe in probes], pa.string())
     probe_eras = np.array([probe.era for probe in probes])
-    targets = np.array([probe.profile for probe in probes])
+    targets = np.array([probe.z for probe in probes])
 
     def search(batches):
         for batch in batches:
             batch = batch.sort_by("player_id")
-            eras, points = batch["era"].to_numpy(), as_matrix(batch["profile"])
+            eras, points = batch["era"].to_numpy(), as_matrix(batch["z"])
             for era in np.unique(eras):
                 (members,) = np.nonzero(eras == era)
                 gaps = (np.subtract.outer(a, b) for a, b in zip(targets.T, points[members].T))
@@ -118,5 +116,5 @@ def _closest_per_era(profiles: DataFrame, probes: Sequence[Row]) -> DataFrame:
     candidates = (profiles if probes else profiles.limit(0)).mapInArrow(
         search, "player_id string, other_era int, match_id string, distance double"
     )
-    closest_first = [highest_first("-distance"), "match_id"]
+    closest_first = [-highest_first("distance"), "match_id"]
     return top_k(candidates, ["player_id", "other_era"], closest_first, 1).drop("place")

@@ -125,7 +125,7 @@ def estimated_percentiles(scores: DataFrame) -> DataFrame:
     A sketch of each scenario gives evenly spaced cut points, and a player's standing is the share
     of them below their score, with those equal to it counting half.
     """
-    rounded = F.round("score", DECIMALS)
+    rounded = -highest_first("score")
     fractions = ", ".join(f"{(at + 0.5) / CUT_POINTS}D" for at in range(CUT_POINTS))
     sketch = F.percentile_approx(rounded, F.expr(f"array({fractions})"), SKETCH_ACCURACY)
     located = lookup(scores, scores.groupBy("scenario").agg(sketch.alias("cuts")), ["scenario"])

@@ -22,7 +22,7 @@ from careerlake.functions.kernels import (
     nearest_centers,
     unit_rows,
 )
-from careerlake.functions.values import DECIMALS, highest_first
+from careerlake.functions.values import DECIMALS
 from careerlake.operators.components import component_roots
 from careerlake.operators.joins import lookup
 from careerlake.operators.matrices import sum_over_batches
@@ -192,26 +192,29 @@ def approximate_neighbors(
     def search(tile: pa.Table) -> pa.Table:
         members = tile.filter(pc.field("is_member")).sort_by("player_id")
         visitors = tile.filter(~pc.field("is_member"))
+        member_ids = members["player_id"].combine_chunks()
         directions = unit_rows(as_matrix(members["embedding"]))
         cosines = unit_rows(as_matrix(visitors["embedding"])) @ directions.T
         visitor, member = best_columns(cosines, k + 1)
-        return pa.table(
-            {
-                "searcher": visitors["player_id"].take(visitor),
-                "neighbor_id": members["player_id"].take(member),
-                "similarity": cosines[visitor, member],
-            }
+        similarity = cosines[visitor, member]
+        found = pa.StructArray.from_arrays(
+            [0 - similarity.round(DECIMALS), member_ids.take(member), similarity],
+            ["order", "neighbor_id", "similarity"],
         )
+        offsets = np.searchsorted(visitor, np.arange(len(visitors) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, found)
+        return pa.table({"searcher": visitors["player_id"], "found": lists})
 
     # Ties go by id, so beyond its first k + 1 copies a vector is nobody's neighbour.
     points = _first_copies(vectors, k + 1)
     index = fit_index(points.where("searches"), k, recall)
-    candidates = _tiles(points.drop("fingerprint"), index, tile_rows).applyInArrow(
-        search, "searcher string, neighbor_id string, similarity double"
+    per_tile = _tiles(points.drop("fingerprint"), index, tile_rows).applyInArrow(
+        search,
+        "searcher string, found array<struct<order double, neighbor_id string, similarity double>>",
     )
-    best = top_k(candidates, ["searcher"], [highest_first("similarity"), "neighbor_id"], k + 1)
-    found = F.expr("sort_array(collect_list(struct(place, neighbor_id, similarity))) AS found")
-    lists = materialize(best.groupBy("searcher").agg(found), "neighbors")
+    # A searcher has one short list for each tile that it visited.
+    best = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k + 1}) AS found")
+    lists = materialize(per_tile.groupBy("searcher").agg(best), "neighbors")
 
     players = lookup(_with_searcher(vectors, points), lists, ["searcher"])
     is_served = F.expr(f"nvl(size(found), 0) > {k}")

@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from careerlake.functions.values import count_at_most
+from careerlake.functions.values import unrepeated
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 32
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -82,23 +87,36 @@ class SplitWindow:
         self._group = F.struct(*by) if by else F.lit(0)
         self._key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
         keys = like.select(self._key.alias("key"))
-        cuts = _choose_cuts(keys)
-        self.cut_count = len(cuts)
-        cuts_type = ArrayType(keys.schema["key"].dataType)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
+        self._key_type = keys.schema["key"].dataType
+        self._cuts = _choose_cuts(keys)
+
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _EXACT_TIMES)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts at or below each row, unless the rows have it already.
+
+        It is a binary search with one projection for each bit, which keeps it in generated code.
+        """
+        if not self._cuts or SLICE in rows.columns:
+            return rows
+        rows, found = rows.withColumn("_key", self._key), F.lit(0)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middle = F.get(self._literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)]), "_found")
+            rows = rows.withColumn("_found", found)
+            found = 2 * F.col("_found") + F.when(middle <= F.col("_key"), 1).otherwise(0)
+        return rows.withColumn(SLICE, unrepeated(found)).drop("_key", "_found")
 
     def over(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 
-        The result keeps a `_slice` column, so that a second call on it needs no second shuffle.
+        The result stays `sliced`, so that a second call on it needs no second shuffle.
         """
-        is_split = self.cut_count > 0
-        if is_split and SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, count_at_most(self._cuts, self.cut_count, self._key))
-        parts = [*self.by, SLICE] if is_split else self.by
+        rows = self.sliced(rows)
+        parts = [*self.by, SLICE] if self._cuts else self.by
         window = Window.partitionBy(*parts).orderBy(*self.order)
         scanned = rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})
-        if not is_split:
+        if not self._cuts:
             return scanned
 
         # At most two groups touch the ends of a slice, so this has at most 2 * MAX_SLICES rows.
@@ -113,7 +131,8 @@ class SplitWindow:
 
     def _other_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a group that is cut: every measure over the group's other slices."""
-        ends = (F.get(self._cuts, F.col(SLICE) - back)["group"] for back in (0, 1))
+        cut_groups = self._literal(self._cuts)["group"]
+        ends = (F.get(cut_groups, F.col(SLICE) - back) for back in (0, 1))
         order = F.struct(*self.order)
         summaries = (
             rows.where(self._group.isin(*ends))
@@ -137,7 +156,7 @@ def _choose_cuts(keys: DataFrame) -> list[str]:
         keys.sample(fraction=wanted / max(keys.count(), wanted), seed=0)
         .orderBy("key")
         .limit(2 * wanted)
-        .selectExpr("xxhash64(to_json(struct(key.group))) AS group", "to_json(key) AS key")
+        .select("key.group", F.to_json("key", _EXACT_TIMES).alias("key"))
         .collect()
     )
     steps = sample[::SAMPLES_PER_SLICE]

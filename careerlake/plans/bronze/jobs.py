@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careerlake.functions.times import DEFAULT_AS_OF, moment
 from careerlake.operators import changes, crawl, extraction, objects, quality
 from careerlake.operators.extraction import BASE_URL
-from careerlake.sources.inputs import Inputs, read_pages, read_table
+from careerlake.sources.inputs import Inputs, read_pages, read_table, spread
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 
@@ -30,7 +30,8 @@ def ingest_roster_to_bronze(
     layer = store.bronze(initial=read_table(spark, inputs, "bronze_players"))
     before = layer.read().selectExpr("player_id", "true AS was_stored")
 
-    pages = crawl.newest_pages(read_table(spark, inputs, "fetch_log"))
+    fetch_log = read_table(spark, inputs, "fetch_log")
+    pages = spread(crawl.newest_pages(fetch_log), like=fetch_log)
     saved = layer.upsert(extraction.player_records(roster, pages, base_url))
 
     successful = saved.count()

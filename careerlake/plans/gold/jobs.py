@@ -29,8 +29,7 @@ EXTRACT_COLUMNS = (
 
 
 def _ranked(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    scores = scoring.with_scores(silver, weights).select("player_id", "era", "score")
-    return rank_by_score(materialize(scores, "scores"))
+    return rank_by_score(scoring.with_scores(silver, weights).select("player_id", "era", "score"))
 
 
 def weekly_refresh(
@@ -97,6 +96,6 @@ def dashboard_extract(
     spark: SparkSession, inputs: Inputs, store_root: str | None = None, scenario: str = BASELINE
 ) -> DataFrame:
     """Write the scored players as CSV to `gold/dashboard_extract`, and return them as read back."""
-    scores = materialize(read_scored(spark, inputs, scenario).select(*EXTRACT_COLUMNS), "scores")
+    scores = read_scored(spark, inputs, scenario).select(*EXTRACT_COLUMNS)
     extract = Store(spark, store_root).table("gold/dashboard_extract", file_format=CSV)
     return extract.replace(rank_by_score(scores, ["era"], name="era_place"))

@@ -33,13 +33,13 @@ def career_row(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def per_game_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Read career games, points, rebounds and assists as unconverted text."""
     pages = read_pages(spark, inputs)
-    return extraction.with_career_stats(pages, PER_GAME_MARKER, PER_GAME_STATS).drop("html")
+    return extraction.with_career_stats(pages, {PER_GAME_MARKER: PER_GAME_STATS}).drop("html")
 
 
 def advanced_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Read the six advanced career figures as unconverted text."""
     pages = read_pages(spark, inputs)
-    return extraction.with_career_stats(pages, ADVANCED_MARKER, ADVANCED_STATS).drop("html")
+    return extraction.with_career_stats(pages, {ADVANCED_MARKER: ADVANCED_STATS}).drop("html")
 
 
 def player_position(spark: SparkSession, inputs: Inputs) -> DataFrame:

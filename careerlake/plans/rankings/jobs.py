@@ -11,7 +11,7 @@ from careerlake.sources.scratch import materialize
 
 def _scenario_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     weight_sets = read_table(spark, inputs, "weight_sets")
-    return materialize(scoring.scenario_scores(read_silver(spark, inputs), weight_sets), "scores")
+    return scoring.scenario_scores(read_silver(spark, inputs), weight_sets)
 
 
 def _scenario_places(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -50,7 +50,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a scan that would leave most cores idle over all of them, ahead of costly work.
 
     A scan of any real size has enough splits and is returned as it is, without a shuffle. A stream
-    has no splits to count, so it is judged by `like`, the same table at rest.
+    or a computed result has no splits to count, and is judged by the table `like` that it is from.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if like is None else like).rdd.getNumPartitions()

@@ -116,7 +116,7 @@ def test_a_field_is_the_text_of_the_first_data_cell_of_its_stat(spark):
     template = f"<table>{HEAD}<tfoot><tr><td>Career</td>%s</tr></tfoot></table>"
 
     def per_game(pages):
-        return extraction.with_career_stats(pages, "pts_per_g", PER_GAME_STATS)
+        return extraction.with_career_stats(pages, {"pts_per_g": PER_GAME_STATS})
 
     check(spark, {template % cells: text for cells, text in cases.items()}, per_game, "games_played")
 
