@@ -63,7 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("careerlake").setLevel(logging.INFO)
 
     job = catalog.jobs()[options.job]
-    inputs = {name: table_path(options.inputs, name) for name in INPUT_SCHEMAS} | dict(options.table)
+    inputs = {name: table_path(options.inputs, name) for name in INPUT_SCHEMAS}
+    inputs.update(options.table)
     arguments = {p.name: getattr(options, p.name) for p in _job_parameters(job)}
     result = job(build_session(dict(options.conf)), inputs, **arguments)
     if options.output:

@@ -23,7 +23,7 @@ _SECTION = "|".join(SECTIONS)
 _CELL = "t[dh]"
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
-_TAG = rf"<[A-Za-z/!?](?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)>"
+_TAG = rf"<[A-Za-z/!?](?>[^<>=]*(?:=\s*{_QUOTED}?[^<>=]*)*+)>"
 
 
 def _until(names: str) -> str:
@@ -38,19 +38,20 @@ def _element(name: str, ended_by: str) -> str:
 
 def marker_spelling(html: Column, marker: Column) -> Column:
     """`data-stat="<marker>"` if the page has it, else the single-quoted form if so, else null."""
-    double, single = (F.concat(F.lit(f"data-stat={quote}"), marker, F.lit(quote)) for quote in "\"'")
+    double, single = (F.concat(F.lit(f"data-stat={q}"), marker, F.lit(q)) for q in "\"'")
     return F.when(html.contains(double), double).when(html.contains(single), single)
 
 
 def _at_most(text: Column, characters: int) -> Column:
     def if_short(found: Column) -> Column:
-        return F.when((F.octet_length(found) <= characters) | (F.length(found) <= characters), found)
+        surely_short = F.octet_length(found) <= characters
+        return F.when(surely_short | (F.length(found) <= characters), found)
 
     return let(text, if_short)
 
 
 def _from_last_opening(text: Column) -> Column:
-    # The last opening in any case cannot come before the last in lower case, which is quick to find.
+    # The last opening in any case is no earlier than the last in lower case, which is found fast.
     reach = F.octet_length(F.substring_index(text, "<table", -1)) + len("<table")
     return first_match(byte_slice(text, -reach), r"(?is)\A.*(<table.*)")
 
@@ -85,7 +86,8 @@ def table_around(html: Column, marker: Column) -> Column:
         deleted = F.replace(F.replace(table, F.lit("<!--")), F.lit("-->"))
         return F.when(table.contains("--"), deleted).otherwise(table)
 
-    return let(let(table_halves(html, marker), lambda both: F.concat(both[0], both[1])), uncommented)
+    whole = let(table_halves(html, marker), lambda halves: F.concat(halves[0], halves[1]))
+    return let(whole, uncommented)
 
 
 def unambiguous(table: Column) -> Column:
@@ -95,12 +97,15 @@ def unambiguous(table: Column) -> Column:
     markup inside an attribute value is taken apart tag by tag, to escape it there.
     """
     look_alike = "<(?=/?[tT])"
+    in_value = "|".join(rf"{q}(?>[^{q}<]*(?:(?!{look_alike})<[^{q}<]*)*+)<" for q in "\"'")
+
+    def escape_inside(token: Column) -> Column:
+        return F.regexp_replace(token, rf"(?!\A){look_alike}", "&lt;")
 
     def escaped(markup: Column) -> Column:
         tokens = F.regexp_extract_all(markup, F.lit(f"{_TAG}|<?[^<]*"), 0)
-        safe = F.transform(tokens, lambda tag: F.regexp_replace(tag, rf"(?!\A){look_alike}", "&lt;"))
-        in_value = "|".join(rf"{q}(?>[^{q}<]*(?:(?!{look_alike})<[^{q}<]*)*+)<" for q in "\"'")
-        return F.when(markup.rlike(rf"=\s*(?:{in_value})"), F.array_join(safe, "")).otherwise(markup)
+        rebuilt = F.array_join(F.transform(tokens, escape_inside), "")
+        return F.when(markup.rlike(rf"=\s*(?:{in_value})"), rebuilt).otherwise(markup)
 
     return let(table, escaped)
 

@@ -45,7 +45,8 @@ def position(html: Column) -> Column:
 
 def years_active(html: Column) -> Column:
     """The first `YYYY-YYYY` on the page, else the first `YYYY-Present`, without white space."""
-    spans = (F.regexp_extract(html, f"[0-9]{{4}}{SPACE}*+-{SPACE}*+{end}", 0) for end in CAREER_ENDS)
+    start = f"[0-9]{{4}}{SPACE}*+-{SPACE}*+"
+    spans = (F.regexp_extract(html, start + end, 0) for end in CAREER_ENDS)
     return F.regexp_replace(F.coalesce(*map(non_empty, spans)), SPACE, "")
 
 

@@ -23,5 +23,5 @@ def strip(text: Column) -> Column:
 
 
 def byte_slice(text: Column, start: Column, length: Column | None = None) -> Column:
-    """`substring` in bytes, which spares a walk over the text. Both ends must fall between characters."""
+    """`substring` in bytes, which spares a walk over the text. It must not split a character."""
     return F.substr(text.cast("binary"), start, length).cast("string")

@@ -23,7 +23,7 @@ def moment(value: datetime | str) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one timestamp to another, rounded down."""
-    return F.floor((later - earlier).cast("decimal(18, 6)"))
+    return F.floor((later - earlier).cast("decimal(18, 6)")).cast("bigint")
 
 
 def _period_start(timestamp: str, seconds: int) -> Column:

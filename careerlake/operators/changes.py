@@ -31,9 +31,8 @@ def fingerprint(changes: DataFrame, label: str = "") -> str:
 def record_versions(changes: DataFrame) -> DataFrame:
     """One row for each stretch of time in which a player's record stayed the same."""
     content = ", ".join(field for field in RECORD_FIELDS if field != "player_id")
-    states = changes.drop("received_at").distinct().selectExpr(
-        "player_id", *CHANGE_ORDER, f"struct(deleted, {content}) AS state"
-    )
+    once_each = changes.drop("received_at").distinct()
+    states = once_each.selectExpr("player_id", *CHANGE_ORDER, f"struct(deleted, {content}) state")
     window = SplitWindow(changes, ["player_id"], CHANGE_ORDER)
     versions = runs(window, states, "state", "changed_at", counted=~F.col("state.deleted"))
     return versions.select("*", "state.*").selectExpr(
@@ -69,4 +68,5 @@ def _metric_change(metric: str) -> str:
     old, new = f"old.{metric}", f"new.{metric}"
     kind = f"""CASE WHEN {new} <=> {old} THEN NULL WHEN {new} IS NULL THEN 'lost'
         WHEN {old} IS NULL THEN 'gained' WHEN {new} > {old} THEN 'up' ELSE 'down' END"""
-    return f"struct(double({old}) AS old_value, double({new}) AS new_value, {kind} AS kind) {metric}"
+    values = f"double({old}) AS old_value, double({new}) AS new_value"
+    return f"struct({values}, {kind} AS kind) AS {metric}"

@@ -17,11 +17,13 @@ def compare_pairs(
 ) -> DataFrame:
     """For each request and metric: both players' values, their difference and who leads."""
     pairs = requests.select("compare_id", "left_id", "right_id").distinct()
+    figures = F.expr(f"struct({', '.join(metrics)})")
     for side in SIDES:
-        figures = silver.selectExpr(f"player_id AS {side}_id", f"struct({', '.join(metrics)}) _{side}")
-        pairs = lookup(pairs, figures, [f"{side}_id"])
+        players = silver.select(F.col("player_id").alias(f"{side}_id"), figures.alias(f"_{side}"))
+        pairs = lookup(pairs, players, [f"{side}_id"])
     triples = ", ".join(f"'{m}', double(_left.{m}), double(_right.{m})" for m in metrics)
-    values = pairs.selectExpr("*", f"stack({len(metrics)}, {triples}) (metric, left_value, right_value)")
+    stacked = f"stack({len(metrics)}, {triples}) AS (metric, left_value, right_value)"
+    values = pairs.selectExpr("*", stacked)
     return values.select(
         "compare_id",
         "metric",

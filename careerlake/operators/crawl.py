@@ -5,14 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlake.functions.times import WEEK_SECONDS, moment, week_start
+from careerlake.functions.times import WEEK_SECONDS, moment, seconds_between, week_start
+from careerlake.functions.values import names_where
 from careerlake.operators.extraction import BASE_URL, with_urls
+from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import latest
 from careerlake.operators.windows import SplitWindow, runs
 
 MAX_ATTEMPTS = 3
+OUTCOMES = ("ok", "not_found", "exhausted")
 RELIABILITY_TARGET = 0.995
 
+# The seconds that a fetcher waits: always the minimum, and after a failure the back-off, which
+# doubles with every attempt.
+MIN_DELAY, ERROR_BACKOFF, BLOCKED_BACKOFF = 3, 1, 2
+
 # Conditions on one line of the log. A null status, which is a transport error, meets none.
 SUCCEEDED = "status BETWEEN 200 AND 399"
 NOT_FOUND = "status = 404"
@@ -34,8 +41,9 @@ def request_outcomes(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     counts = f"attempt BETWEEN 1 AND {max_attempts}"
     decides = f"{counts} AND ({SUCCEEDED} OR {NOT_FOUND})"
     # Deciding lines come first, earliest first, and then the other counted lines, latest first.
-    precedence = f"CASE WHEN {decides} THEN attempt WHEN {counts} THEN {2 * max_attempts + 1} - attempt END"
-    lines = fetch_log.selectExpr("*", "bigint(length(html)) AS length", f"{precedence} AS precedence")
+    precedence = f"""CASE WHEN {decides} THEN attempt
+        WHEN {counts} THEN {2 * max_attempts + 1} - attempt END AS precedence"""
+    lines = fetch_log.selectExpr("*", "bigint(length(html)) AS length", precedence)
     final = lines.groupBy("request_id", "url").agg(
         *(
             F.expr(f"min_by({name}, precedence) AS {name}")
@@ -93,7 +101,7 @@ def weekly_reliability(outcomes: DataFrame, target: float = RELIABILITY_TARGET)
         .groupBy(week_start("finished_at"))
         .agg(
             F.count("*").alias("requests"),
-            *(F.expr(f"count_if(outcome = '{o}') AS {o}") for o in ("ok", "not_found", "exhausted")),
+            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES),
             F.expr("count_if(outcome = 'ok' AND attempts > 1) AS rescued"),
         )
     )
@@ -101,6 +109,34 @@ def weekly_reliability(outcomes: DataFrame, target: float = RELIABILITY_TARGET)
     return rated.withColumn("meets_target", F.col("reliability") >= target)
 
 
+def retry_violations(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One row for each attempt and each way in which it broke the retry policy."""
+    lines = fetch_log.select(*LINE_KEY, "url", "status", "fetched_at").distinct()
+    backoff = f"IF({BLOCKED}, {BLOCKED_BACKOFF}, {ERROR_BACKOFF}) * pow(2, attempt - 1L)"
+    earlier = lines.selectExpr(
+        "request_id",
+        "try_add(attempt, 1) AS attempt",
+        "fetched_at AS previous_at",
+        f"greatest({MIN_DELAY}, {backoff}) AS due_seconds",
+    )
+    answered = fetch_log.where(f"{SUCCEEDED} OR {NOT_FOUND}").groupBy("request_id")
+    finals = answered.agg(F.min("attempt").alias("final_attempt"))
+    broken = names_where(
+        {
+            "after_final_answer": "attempt > final_attempt",
+            "beyond_limit": f"attempt > {max_attempts}",
+            "previous_not_logged": "attempt > 1 AND previous_at IS NULL",
+            "too_soon": "waited_seconds < due_seconds",
+        }
+    )
+    waited = seconds_between(F.col("previous_at"), F.col("fetched_at"))
+    return (
+        lookup(lines.join(earlier, LINE_KEY, "left"), finals, ["request_id"])
+        .withColumn("waited_seconds", waited)
+        .select(*LINE_KEY, F.explode(broken).alias("violation"), "url", "waited_seconds")
+    )
+
+
 def due_for_fetch(
     roster: DataFrame,
     records: DataFrame,

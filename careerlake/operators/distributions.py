@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careerlake.functions.values import constant, finite
 from careerlake.operators.joins import lookup
 from careerlake.operators.matrices import pairwise_correlations
-from careerlake.operators.ranking import exact_quantiles, value_counts
+from careerlake.operators.ranking import exact_quantiles, latest, value_counts
 from careerlake.operators.warehouse import metric_rows
 from careerlake.schemas import DOUBLE_METRICS, METRICS
 
@@ -95,8 +94,9 @@ def estimated_era_quantiles(
         .groupBy(*ERA_METRIC)
         .agg(F.count("*").alias("players"), sketch.alias("cuts"))
     )
-    bands = groups.select("*", F.posexplode(constant(list(percents), "array<int>")).alias("at", "pct"))
-    return bands.selectExpr(*ERA_METRIC, "pct", "players", "cuts[at] AS estimate")
+    bands = F.posexplode(constant(list(percents), "array<int>")).alias("at", "pct")
+    rows = groups.select("*", bands)
+    return rows.selectExpr(*ERA_METRIC, "pct", "players", "cuts[at] AS estimate")
 
 
 def clipped_baselines(
@@ -111,34 +111,34 @@ def clipped_baselines(
     row for each era and metric: at most `warehouse.MAX_ERAS` times the number of metrics. A pass is
     one scan that aggregates the groups still shrinking, and shuffles no values.
     """
-    spark = silver.sparkSession
-    values = _era_values(silver, metrics)
-
-    def describe(kept: DataFrame, passes: int) -> pa.Table:
-        reach = f"({deviations!r}D * std_dev + {CLIP_SLACK})"
+    spark, values = silver.sparkSession, _era_values(silver, metrics)
+    reach = F.stddev_pop("value") * deviations + CLIP_SLACK
+    lowest, highest = F.min("value"), F.max("value")
+    low, high = F.greatest(lowest, F.avg("value") - reach), F.least(highest, F.avg("value") + reach)
+    narrows = (lowest < highest) & ((lowest < low) | (high < highest))
+    is_kept = "low IS NULL OR value BETWEEN low AND high"
+
+    kept, intervals = values, []
+    for passes in range(1, max_passes + 1):
         groups = kept.groupBy(*ERA_METRIC).agg(
-            F.expr("count(*) AS kept"),
-            F.expr("nvl(max(size), count(*)) AS size"),
+            low.alias("low"), high.alias("high"), F.when(narrows, passes).alias("rounds")
+        )
+        intervals.append(groups.where("rounds IS NOT NULL").toArrow())
+        if not intervals[-1].num_rows:
+            break
+        narrowed = F.broadcast(spark.createDataFrame(intervals[-1]))
+        kept = values.join(narrowed, ERA_METRIC).where(is_kept)
+
+    final = latest(spark.createDataFrame(pa.concat_tables(intervals)), ERA_METRIC, ["rounds"])
+    return (
+        values.join(F.broadcast(final), ERA_METRIC, "left")
+        .withColumn("value", F.expr(f"IF({is_kept}, value, NULL)"))
+        .groupBy(*ERA_METRIC)
+        .agg(
+            F.expr("count(value) AS kept"),
+            F.expr("count(*) - count(value) AS dropped"),
+            F.expr("nvl(max(rounds), 0) AS rounds"),
             F.expr("avg(value) AS mean"),
             F.expr("stddev_pop(value) AS std_dev"),
-            F.expr("min(value) AS lowest"),
-            F.expr("max(value) AS highest"),
         )
-        return groups.selectExpr(
-            "*",
-            f"{passes} AS rounds",
-            f"greatest(lowest, mean - {reach}) AS low",
-            f"least(highest, mean + {reach}) AS high",
-            f"{passes} < {max_passes} AND lowest < highest AND (lowest < low OR high < highest)"
-            " AS shrinks",
-        ).toArrow()
-
-    states = [describe(values.withColumn("size", F.lit(None).cast("bigint")), 0)]
-    while pc.any(states[-1]["shrinks"]).as_py():
-        bounds = states[-1].filter(pc.field("shrinks")).select([*ERA_METRIC, "size", "low", "high"])
-        bounded = values.join(F.broadcast(spark.createDataFrame(bounds)), ERA_METRIC)
-        states.append(describe(bounded.where("value BETWEEN low AND high"), len(states)))
-    settled = spark.createDataFrame(pa.concat_tables(states, promote_options="default"))
-    return settled.where("NOT shrinks").selectExpr(
-        *ERA_METRIC, "kept", "size - kept AS dropped", "rounds", "mean", "std_dev"
     )

@@ -33,7 +33,7 @@ def dominance_tiers(
     schema = points.withColumn("tier", F.lit(0)).schema
 
     def leading(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates(metrics)
+        block = block[["era", *metrics]].drop_duplicates()
         tier = pareto_tiers(block[metrics].to_numpy(), tiers)
         return block.assign(tier=tier)[tier > 0]
 
@@ -48,9 +48,7 @@ def dominance_tiers(
         if most_blocks > max(1, before / 2):
             tiered = _peel_across_blocks(blocked, metrics, tiers)
             break
-        tiered = blocked.drop("blocks").groupBy("era", "block").applyInPandas(
-            lambda block: leading(block.drop(columns="block")), schema
-        )
+        tiered = blocked.groupBy("era", "block").applyInPandas(leading, schema)
         if most_blocks <= 1:
             break
         candidates, before = tiered, most_blocks
@@ -72,15 +70,12 @@ def _peel_across_blocks(points: DataFrame, metrics: list[str], tiers: int) -> Da
         loses = is_dominated(own[metrics].to_numpy(), rivals[metrics].to_numpy())
         return own[loses].drop(columns="other")
 
-    peeled = []
+    keys, peeled = ["era", "block", "other"], []
     for tier in range(1, tiers + 1):
         copies = points.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        rivals = copies.selectExpr(
-            "era AS era", "other AS block", "block AS other", *(f"{m} AS {m}" for m in metrics)
-        )
-        keys = ["era", "block", "other"]
-        losers = copies.groupBy(*keys).cogroup(rivals.groupBy(*keys)).applyInPandas(beaten, points.schema)
-        rest = materialize(losers.distinct(), "beaten")
+        rivals = copies.select("era", "other", "block", *metrics).toDF(*keys, *metrics)
+        meetings = copies.groupBy(*keys).cogroup(rivals.groupBy(*keys))
+        rest = materialize(meetings.applyInPandas(beaten, points.schema).distinct(), "beaten")
         peeled.append(points.subtract(rest).withColumn("tier", F.lit(tier)))
         points = rest
     return union_all(peeled).drop("block", "blocks")

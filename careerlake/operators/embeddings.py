@@ -27,7 +27,7 @@ def principal_components(
     Each axis is signed so that its largest entry is positive, which makes reruns agree.
     """
     profiles = complete_profiles(silver, metrics)
-    _, means, products = moments(profiles, "z", len(metrics))
+    means, products = moments(profiles, "z", len(metrics))
     _, eigenvectors = np.linalg.eigh(products - np.outer(means, means))
 
     def projection(axis: np.ndarray) -> str:

@@ -99,7 +99,7 @@ def _career_texts(marker: str, stats: tuple[str, ...]) -> Column:
 def with_career_stats(
     pages: DataFrame, tables: Mapping[str, Mapping[str, str]] = CAREER_TABLES
 ) -> DataFrame:
-    """Add text columns from career rows. `tables` maps each marker to its fields and their stats."""
+    """Add text columns from career rows. `tables` maps a marker to its fields and their stats."""
     texts, fields = {}, []
     for number, (marker, stats) in enumerate(tables.items()):
         texts[f"_texts{number}"] = _career_texts(marker, tuple(stats.values()))
@@ -184,7 +184,7 @@ def career_beside_seasons(pages: DataFrame) -> DataFrame:
         return let(stat_tables.stat_texts(stat_tables.career_row(table)["markup"], stats), beside)
 
     kept = _other_columns(pages, "html")
-    types = {"g": "bigint", "pts_per_g": "double", "career_games": "bigint", "career_points": "double"}
+    types = dict(zip((*stats, "career_games", "career_points"), ("bigint", "double") * 2))
     rows = pages.select(*kept, F.explode(let(_table(PER_GAME_MARKER), seasons_of)).alias("texts"))
     raw = rows.selectExpr(*kept, *(f"texts[{at}] AS {name}" for at, name in enumerate(types)))
     return coerce(raw, types).drop("failed_fields")

@@ -33,8 +33,8 @@ def sum_over_batches(
     return result
 
 
-def moments(rows: DataFrame, values: str, size: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The row count, the mean of each position of an array column, and their mean products."""
+def moments(rows: DataFrame, values: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each position of an array column, and the mean product of each two."""
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         with_ones = np.insert(as_matrix(batch[values]), 0, 1.0, axis=1)
@@ -42,7 +42,7 @@ def moments(rows: DataFrame, values: str, size: int) -> tuple[int, np.ndarray, n
 
     sums = sum_over_batches(rows.select(values), (size + 1, size + 1), products)
     means = sums / max(sums[0, 0], 1)
-    return round(sums[0, 0]), means[0, 1:], means[1:, 1:]
+    return means[0, 1:], means[1:, 1:]
 
 
 def pairwise_correlations(rows: DataFrame, values: str) -> DataFrame:
@@ -87,6 +87,6 @@ def pairwise_correlations(rows: DataFrame, values: str) -> DataFrame:
         F.expr("sum(xy + dx * y + dy * x + n * dx * dy) AS xy"),
     )
     ratio = F.expr("try_divide(xy - x * y / n, sqrt(xx - x * x / n) * sqrt(yy - y * y / n))")
-    return totals.withColumn("r", ratio).selectExpr(
-        "int(a) AS a", "int(b) AS b", "bigint(n) AS shared", "r / greatest(abs(r), 1) AS correlation"
-    )
+    correlation = (ratio / F.greatest(F.abs(ratio), F.lit(1.0))).alias("correlation")
+    pair = (F.col(side).cast("int") for side in ("a", "b"))
+    return totals.select(*pair, F.expr("bigint(n) AS shared"), correlation)

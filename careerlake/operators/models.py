@@ -50,10 +50,10 @@ POSITION_FEATURES = (
 )
 EARLY_CAREER_FEATURES = {
     "seasons": "count(DISTINCT season)",
-    "minutes": "sum(greatest(mp, 0))",
+    "minutes": "nvl(sum(mp), 0)",
     "win_shares": "nvl(sum(ws), 0)",
-    "efficiency": "try_divide(sum(greatest(mp, 0) * per), sum(nvl2(per, greatest(mp, 0), 0)))",
-    "scoring": "try_divide(sum(greatest(g, 0) * pts_per_g), sum(nvl2(pts_per_g, greatest(g, 0), 0)))",
+    "efficiency": "try_divide(sum(mp * per), sum(nvl2(per, mp, 0)))",
+    "scoring": "try_divide(sum(g * pts_per_g), sum(nvl2(pts_per_g, g, 0)))",
     "age": "min(age)",
 }
 
@@ -71,14 +71,13 @@ def learn_weights(
     They minimize the mean squared error plus `penalty` times their own squares. The players enter
     that only through the mean products of their z-scores, which one pass collects.
     """
-    columns = [*metrics, target]
-    players, _, products = moments(complete_profiles(silver, columns), "z", len(columns))
+    profiles = complete_profiles(silver, [*metrics, target])
+    _, products = moments(profiles, "z", len(metrics) + 1)
     curvature = products[:-1, :-1] + penalty * np.eye(len(metrics))
     weights = _non_negative_minimum(curvature, products[:-1, -1])
     learned = constant(dict(zip(metrics, weights.tolist())), "map<string, double>")
-    return silver.sparkSession.range(1, numPartitions=1).select(
-        F.explode(learned).alias("metric", "weight"), F.lit(players).cast("bigint").alias("players")
-    )
+    trained_on = profiles.agg(F.count("*").alias("players"))
+    return trained_on.select(F.explode(learned).alias("metric", "weight"), "players")
 
 
 def _non_negative_minimum(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
@@ -134,8 +133,25 @@ def impute_box_plus_minus(silver: DataFrame) -> DataFrame:
     return rows.selectExpr("player_id", "split", "actual", f"{predicted} AS predicted")
 
 
+def _discriminants(train: DataFrame, size: int, labels: Sequence[str]) -> list[str]:
+    """SQL over `x` for each label's log odds, if all labels share one normal spread.
+
+    It takes one pass: with a 0-or-1 column for each label beside the features, the mean products
+    hold the labels' shares, their centers and the spread around those.
+    """
+    indicators = ", ".join(f"double(label = '{label}')" for label in labels)
+    extended = train.selectExpr(f"concat(x, array({indicators})) AS x")
+    means, products = moments(extended, "x", size + len(labels))
+    shares = np.maximum(means[size:], np.finfo(float).tiny)
+    centers = products[size:, :size] / shares[:, None]
+    spread = products[:size, :size] - centers.T * shares @ centers + 1e-6 * np.eye(size)
+    weights = np.linalg.solve(spread, centers.T).T
+    intercepts = np.log(shares) - (weights * centers).sum(axis=1) / 2
+    return [linear_sql("x", *fitted) for fitted in zip(weights, intercepts)]
+
+
 def predict_position(silver: DataFrame) -> DataFrame:
-    """Predict one of the five `POSITIONS` for every player by multinomial logistic regression."""
+    """Predict one of the five `POSITIONS` for every player by linear discriminant analysis."""
     positions = constant(POSITIONS, "array<string>")
     needed = ["start_year", "points_per_game", "rebounds_per_game", "assists_per_game"]
     players = (
@@ -146,17 +162,14 @@ def predict_position(silver: DataFrame) -> DataFrame:
     rows, train_rows = _with_features(players, POSITION_FEATURES)
     predicted = F.lit(None).cast("string")
     if train_rows:
-        examples = _examples(rows, F.array_position(positions, F.col("label")) - 1)
-        model = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4).fit(examples)
-        classes = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
-        logits = (linear_sql("x", weights, intercept) for weights, intercept in classes)
+        logits = _discriminants(rows.where(IS_TRAIN), len(POSITION_FEATURES), POSITIONS)
         rows = rows.selectExpr("*", f"array({', '.join(logits)}) AS logits")
         predicted = positions[F.expr("int(array_position(logits, array_max(logits))) - 1")]
     return rows.select("player_id", "split", "label", predicted.alias("predicted"))
 
 
 def early_careers(lines: DataFrame, official: DataFrame) -> DataFrame:
-    """Each player's first seasons in figures, with `label`: whether an All-Star selection followed."""
+    """Each player's first seasons in figures, and as `label` whether they became an All-Star."""
     debuts = lines.groupBy("player_id").agg(F.min("season").alias("debut"))
     lines = distinct_lines(lines, "age", "g", "mp", "pts_per_g", "per", "ws")
     careers = (
@@ -213,8 +226,8 @@ def classification_accuracy(predictions: DataFrame) -> dict:
 def area_under_curve(predictions: DataFrame) -> dict:
     """The exact area under the ROC curve on the test rows, with ties counting half."""
     tested = predictions.where(IS_TEST)
-    ranked = lookup(tested, value_counts(tested, ["split"], "probability"), ["split", "probability"])
-    sums = ranked.selectExpr(
+    counts = value_counts(tested, ["split"], "probability")
+    sums = lookup(tested, counts, ["split", "probability"]).selectExpr(
         "count(*) AS test_rows",
         "double(count_if(label)) AS positives",
         "sum(IF(label, below + equal / 2, 0)) AS outranked",

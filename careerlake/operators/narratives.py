@@ -13,7 +13,7 @@ from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import rank_by_score
 from careerlake.operators.scoring import contributions, with_scores, with_zscores
 from careerlake.schemas import AWARDS, METRICS
-from careerlake.sources.inputs import escape_glob
+from careerlake.sources.filesystem import escape_glob
 
 # What each metric is called in a sentence.
 METRIC_WORDS = {

@@ -40,9 +40,9 @@ def as_pages(objects: DataFrame) -> DataFrame:
     )
 
 
-def inventory(objects: DataFrame, folder: str = "") -> DataFrame:
-    """The keys under a folder, numbered in sorted order, with size and time."""
-    listed = objects.where(in_folder(folder)).selectExpr(
+def inventory(objects: DataFrame) -> DataFrame:
+    """The keys, numbered in sorted order, with size and time."""
+    listed = objects.selectExpr(
         "object_key", "bigint(length(content)) AS size_bytes", "modified_at"
     )
     numbered = number_rows(listed, ["object_key"], "key_no")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from careerlake.functions.times import WEEK_SECONDS, moment, seconds_between
 from careerlake.functions.values import DECIMALS, finite_sql, names_where
 from careerlake.operators.changes import writes
-from careerlake.schemas import DOUBLE_METRICS, PAGE_FIELDS
+from careerlake.operators.warehouse import YEARS_ACTIVE
+from careerlake.schemas import AWARDS, DOUBLE_METRICS, PAGE_FIELDS
 
 ACCURACY_TARGET = 0.995
 COMPLETENESS_TARGET = 0.98
@@ -43,6 +44,32 @@ RECORD_RULES = {
     "true_shooting_range": within("true_shooting_pct", 0.3, 0.7),
     "box_plus_minus_range": within("box_plus_minus", -10, 15),
 }
+
+_FIRST_YEAR = "try_cast(left(years_active, 4) AS int)"
+_LAST_YEAR = "try_cast(substring(years_active, 6) AS int)"
+_SEASONS = f"(1L + {_LAST_YEAR} - {_FIRST_YEAR})"
+
+# A record that breaks one of these further rules is suspect, but is still loaded.
+PLAUSIBILITY_RULES = {
+    **RECORD_RULES,
+    "name_filled": "trim(name) != ''",
+    "url_names_player": "endswith(url, '/' || player_id || '.html')",
+    "position_format": matches("position", "[A-Z][a-z]+([ -][A-Z][a-z]+)?"),
+    "years_format": f"years_active RLIKE r'{YEARS_ACTIVE}'",
+    "first_year_range": within(_FIRST_YEAR, 1946, 2100),
+    "career_length_range": within(_SEASONS, 1, 30),
+    "games_range": within("games_played", 1, 2000),
+    "points_range": within("points_per_game", 0, 55),
+    "rebounds_range": within("rebounds_per_game", 0, 30),
+    "assists_range": within("assists_per_game", 0, 20),
+    "efficiency_range": within("player_efficiency_rating", -20, 40),
+    "win_shares_range": within("win_shares", -20, 350),
+    "win_shares_per_48_range": within("win_shares_per_48", -0.5, 0.5),
+    "value_over_replacement_range": within("value_over_replacement", -20, 200),
+    "awards_positive": f"least({', '.join(AWARDS)}) > 0",
+    "awards_fit_career": f"greatest({', '.join(AWARDS)}) <= {_SEASONS}",
+}
+
 SCORE_RULE = within(f"round(score, {DECIMALS})", 0, 100)
 
 IS_VALID = "size(failed_rules) = 0"
@@ -81,13 +108,14 @@ def orphans(child: DataFrame, parent: DataFrame, key: str = "player_id") -> Data
     return used.join(known, key, "left").where("known IS NULL").drop("known")
 
 
-def star_key_faults(facts: DataFrame, dimension: DataFrame, key: str, one_to_one: bool) -> DataFrame:
+def key_faults(facts: DataFrame, dimension: DataFrame, key: str, one_to_one: bool) -> DataFrame:
     """Keys that are repeated where they must be unique, or that find no dimension row."""
-    sides = facts.selectExpr(key, "1 AS facts", "0 AS members").unionByName(
-        dimension.selectExpr(key, "0 AS facts", "1 AS members")
-    )
-    counts = sides.where(f"{key} IS NOT NULL").groupBy(key).agg(
-        F.sum("facts").alias("facts"), F.sum("members").alias("members")
+    counts = (
+        facts.selectExpr(key, "1 AS facts", "0 AS members")
+        .unionByName(dimension.selectExpr(key, "0 AS facts", "1 AS members"))
+        .dropna(subset=key)
+        .groupBy(key)
+        .agg(F.sum("facts").alias("facts"), F.sum("members").alias("members"))
     )
     faulty = counts.where("members != 1 OR facts > 1" if one_to_one else "members != 1")
     return faulty.selectExpr(f"'{key}' AS key", f"string({key}) AS value", "facts", "members")
@@ -98,26 +126,37 @@ def award_name() -> Column:
     return F.lower(F.trim("award"))
 
 
-def reconcile_awards(records: DataFrame, official: DataFrame) -> DataFrame:
-    """For each player and award field: the stored count, the official one, and their `status`."""
-    fields = OFFICIAL_AWARD_FIELDS
-    wins = official.select("player_id", "season", award_name().alias("award")).dropna()
-    counts = (
-        wins.where(F.col("award").isin(*fields))
-        .distinct()
-        .groupBy("player_id")
-        .agg(*(F.expr(f"count_if(award = '{award}') AS won_{award}") for award in fields))
-    )
-    stored = records.selectExpr("player_id", *(f"nvl({f}, 0) AS {f}" for f in fields.values()))
-    sides = ", ".join(f"'{field}', {field}, nvl(won_{award}, 0)" for award, field in fields.items())
-    compared = stored.join(counts, "player_id", "full").selectExpr(
-        "player_id", f"stack({len(fields)}, {sides}) AS (field, stored, official)"
+def reconcile_records(
+    records: DataFrame, official: DataFrame, key: str, fields: Sequence[str]
+) -> DataFrame:
+    """For each key of either table and each count field: `stored`, `official` and their `status`.
+
+    A null count is 0, and so is the official count of a key that is not listed.
+    """
+    stored = records.selectExpr(key, *(f"nvl({f}, 0) AS stored_{f}" for f in fields))
+    sides = ", ".join(f"'{f}', stored_{f}, nvl({f}, 0)" for f in fields)
+    compared = stored.join(official, key, "full").selectExpr(
+        key, f"stack({len(fields)}, {sides}) AS (field, stored, official)"
     )
     status = """CASE WHEN stored IS NULL THEN 'missing' WHEN stored = official THEN 'match'
         WHEN official = 0 THEN 'extra' ELSE 'mismatch' END"""
     return compared.withColumn("status", F.expr(status))
 
 
+def reconcile_awards(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Reconcile stored award counts with a list of winners, where a season counts once."""
+    fields = OFFICIAL_AWARD_FIELDS
+    official = (
+        winners.select("player_id", "season", award_name().alias("award"))
+        .dropna()
+        .where(F.col("award").isin(*fields))
+        .distinct()
+        .groupBy("player_id")
+        .agg(*(F.expr(f"count_if(award = '{award}') AS {fields[award]}") for award in fields))
+    )
+    return reconcile_records(records, official, "player_id", list(fields.values()))
+
+
 def _usable(field: str, table: str) -> str:
     return finite_sql(f"{table}.{field}") if field in DOUBLE_METRICS else f"{table}.{field}"
 
@@ -127,6 +166,23 @@ def _rows_from_columns(totals: DataFrame, name: str) -> DataFrame:
     return totals.unpivot([], totals.columns, name, "counts").select(name, "counts.*")
 
 
+def rule_report(rows: DataFrame, rules: Mapping[str, str], key: str = "player_id") -> DataFrame:
+    """For every rule: the rows that it applies to, those that break it, and the least such key."""
+    verdicts = rows.selectExpr(key, *(f"{rule} AS {name}" for name, rule in rules.items()))
+    totals = verdicts.selectExpr(
+        *(
+            f"""struct(
+                count({name}) AS checked,
+                count_if(NOT {name}) AS failures,
+                min(IF(NOT {name}, {key}, NULL)) AS example
+            ) AS {name}"""
+            for name in rules
+        )
+    )
+    report = _rows_from_columns(totals, "rule_name")
+    return report.withColumn("failure_share", F.try_divide("failures", "checked"))
+
+
 def field_accuracy(
     stored: DataFrame,
     source: DataFrame,
@@ -169,8 +225,9 @@ def completeness(
             for field in PAGE_FIELDS
         ),
     )
-    rated = _rows_from_columns(totals, "item").withColumn("share", F.try_divide("present", "expected"))
-    return rated.withColumn("meets_target", F.col("share") >= target)
+    share = F.try_divide("present", "expected")
+    items = _rows_from_columns(totals, "item")
+    return items.withColumns({"share": share, "meets_target": share >= target})
 
 
 def record_updates(records: DataFrame, changes: DataFrame) -> DataFrame:
@@ -187,8 +244,9 @@ def freshness(
 ) -> DataFrame:
     """How old each group's latest `updated_at` was at `as_of`, and whether that is too old."""
     now, updated_at = moment(as_of), F.col("updated_at")
-    newest = updates.where(updated_at <= now).groupBy(*by).agg(F.max(updated_at).alias("updated_at"))
-    aged = newest.withColumn("age_seconds", seconds_between(updated_at, now).cast("bigint"))
+    past = updates.where(updated_at <= now)
+    newest = past.groupBy(*by).agg(F.max(updated_at).alias("updated_at"))
+    aged = newest.withColumn("age_seconds", seconds_between(updated_at, now))
     return aged.withColumn("is_stale", F.col("age_seconds") > max_age_seconds)
 
 

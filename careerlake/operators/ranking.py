@@ -46,7 +46,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null `value`: the rows `equal` to it, `below` it, and in `total`."""
+    """Per group and distinct non-null `value`: the rows `equal` to it, `below` it, in `total`."""
     present = rows.where(F.col(value).isNotNull())
     counts = materialize(present.groupBy(*by, value).agg(F.count("*").alias("equal")), "counts")
     running = SplitWindow(counts, by, [value]).over(counts, below=sum_before(F.col("equal")))

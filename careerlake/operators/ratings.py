@@ -28,11 +28,12 @@ def season_adjusted_scoring(
     minutes-weighted means. Returns the players with `raw_rate` and `adjusted_rate`, and the seasons
     with their `effect`.
     """
+    scored = F.sum(RATE_MINUTES * F.col("pts_per_g") * F.col("g"))
     stints = materialize(
         distinct_lines(lines, "g", "mp", "pts_per_g")
         .where("g > 0 AND mp > 0 AND pts_per_g IS NOT NULL")
         .groupBy("player_id", "season")
-        .agg(F.sum("mp").alias("minutes"), F.expr(f"sum({RATE_MINUTES} * pts_per_g * g) AS scored")),
+        .agg(F.sum("mp").alias("minutes"), scored.alias("scored")),
         "stints",
     )
     found = stints.select("season").distinct().limit(max_matrix_seasons + 1).toArrow()
@@ -61,9 +62,9 @@ def _effects_by_matrix(
 ) -> tuple[DataFrame, DataFrame]:
     """The season effects before and after the last iteration, from one pass over the players.
 
-    An iteration is linear in the effects: `minutes * new = surplus + overlap @ old`, where `overlap`
-    says how much two seasons share their players and `surplus` is what a season's players scored
-    above their career rates. Both are sums over players, so no iteration needs to see them again.
+    An iteration is linear in the effects: `minutes * new = surplus + overlap @ old`, where
+    `overlap` says how much two seasons share their players and `surplus` is what a season's players
+    scored above their career rates. Both are sums over players, which no iteration has to repeat.
     """
 
     def overlap_and_surplus(batch: pa.RecordBatch) -> np.ndarray:
@@ -114,37 +115,42 @@ def teammate_rank(
     ballots = materialize(rated, "lines").selectExpr("*", "explode(array(false, true)) AS gives")
     window = SplitWindow(ballots, TEAM_SEASON, ["per", "gives", "player_id"])
 
-    def from_weaker(rows: DataFrame, amount: str) -> DataFrame:
-        given = sum_before(F.expr(f"IF(gives, {amount}, NULL)"))
-        return window.over(rows, inflow=given).where("NOT gives")
-
-    # A giver follows all lines that it does not vote for, and a receiver all that vote for it.
-    counted = window.over(
-        ballots,
-        weaker=sum_before(F.expr("int(gives)")),
-        not_better=sum_before(F.expr("int(NOT gives)")),
-    )
-    teams = ballots.where("gives").groupBy(*TEAM_SEASON).agg(F.count("*").alias("team_lines"))
-    players = lookup(counted, teams, TEAM_SEASON).groupBy("player_id").agg(
-        F.expr("sum(IF(gives, 0, weaker)) AS votes_received"),
-        F.expr("sum(IF(gives, team_lines - not_better, 0)) AS votes_cast"),
-        F.expr("1D AS weight"),
-    )
-
     # `weight` is a rating times the number of players, so its mean is always 1.
-    players, count, idle_share = _store_players(players)
+    start = _vote_counts(window, ballots).withColumn("weight", F.lit(1.0))
+    players, count, idle_share = _store_players(start)
+    inflow = sum_before(F.expr("IF(gives, try_divide(weight, votes_cast), NULL)"))
     for _ in range(iterations):
-        received = from_weaker(ballots.join(players, "player_id", "left"), "try_divide(weight, votes_cast)")
         weight = 1 - damping + damping * (F.sum("inflow") + idle_share)
         players, count, idle_share = _store_players(
-            received.groupBy("player_id", "votes_received", "votes_cast").agg(weight.alias("weight"))
+            window.over(ballots.join(players, "player_id", "left"), inflow=inflow)
+            .where("NOT gives")
+            .groupBy("player_id", "votes_received", "votes_cast")
+            .agg(weight.alias("weight"))
         )
     rating = F.col("weight") / max(count, 1)
     return players.select("player_id", "votes_received", rating.alias("rating"))
 
 
+def _vote_counts(window: SplitWindow, ballots: DataFrame) -> DataFrame:
+    """A receiver follows all lines that vote for it, and a giver all that it does not vote for."""
+    counted = window.over(
+        ballots,
+        givers=sum_before(F.expr("int(gives)")),
+        receivers=sum_before(F.expr("int(NOT gives)")),
+    )
+    teams = ballots.where("gives").groupBy(*TEAM_SEASON).agg(F.count("*").alias("team_lines"))
+    return (
+        lookup(counted, teams, TEAM_SEASON)
+        .groupBy("player_id")
+        .agg(
+            F.expr("sum(IF(gives, 0, givers)) AS votes_received"),
+            F.expr("sum(IF(gives, team_lines - receivers, 0)) AS votes_cast"),
+        )
+    )
+
+
 def _store_players(players: DataFrame) -> tuple[DataFrame, int, float]:
-    """Write one iteration's players, measuring their count and the rating of those who cast none."""
+    """Write one iteration's players, and measure their count and the rating of non-voters."""
     totals = Observation()
     idle = F.expr("nvl(avg(IF(votes_cast = 0, weight, 0)), 0) AS idle")
     stored = materialize(players.observe(totals, F.count("*").alias("count"), idle), "ratings")

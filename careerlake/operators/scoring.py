@@ -142,8 +142,8 @@ def contributions(weights: Mapping[str, float]) -> Column:
 
     It is an array of structs with `metric`, `z`, `weight_share` and `contribution`.
     """
-    z = F.col("z")
-    known = F.filter(constant(_weight_list(weights), _WEIGHTS_TYPE), lambda w: z[w["at"]].isNotNull())
+    z, listed = F.col("z"), constant(_weight_list(weights), _WEIGHTS_TYPE)
+    known = F.filter(listed, lambda w: z[w["at"]].isNotNull())
 
     def parts(total: Column) -> Column:
         def part(w: Column) -> Column:
@@ -164,7 +164,7 @@ def contributions(weights: Mapping[str, float]) -> Column:
 def score_breakdown(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """What each weighted metric adds to each player's raw score, numbered from the strongest."""
     parts = F.posexplode(contributions(weights)).alias("at", "part")
-    rows = with_zscores(silver).select("player_id", parts)
+    rows = with_zscores(silver).select("player_id", parts).select("player_id", "at", "part.*")
     return rows.selectExpr(
-        "player_id", "part.metric", "part.weight_share", "part.contribution", "at + 1 AS strength_no"
+        "player_id", "metric", "weight_share", "contribution", "at + 1 AS strength_no"
     )

@@ -87,10 +87,11 @@ def all_time_leaders(lines: DataFrame, places: int = LEADERS) -> DataFrame:
     )
     best_first = [-F.col("career_ws"), "player_id"]
     calendar = lines.where(f"{finite_sql('ws')} IS NOT NULL").agg(F.collect_set("season")).scalar()
+    in_span = "season -> season >= since AND (until IS NULL OR season < until)"
     contenders = (
         top_k(totals, ["since", "until"], best_first, places)
-        .withColumn("season", F.explode(calendar))
-        .where("season >= since AND (until IS NULL OR season < until)")
+        .withColumn("calendar", calendar)
+        .withColumn("season", F.explode(F.expr(f"filter(calendar, {in_span})")))
     )
     return top_k(contenders.drop("place"), ["season"], best_first, places).selectExpr(
         "season", "place", "player_id", "career_ws", "season = since AS played"

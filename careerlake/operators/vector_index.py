@@ -70,7 +70,8 @@ def fit_index(vectors: DataFrame, k: int = NEIGHBORS, recall: float = RECALL) ->
     if size <= k + 1:
         return CellIndex(unit_rows(np.array([row.embedding for row in drawn[:1]] or [[1.0]])), 1)
     training = vectors.sample(fraction=min(1.0, TRAINING_ROWS_PER_CELL * cells / size), seed=1)
-    centers = _move_to_means(training, unit_rows(np.array([row.embedding for row in drawn[:cells]])))
+    seeds = unit_rows(np.array([row.embedding for row in drawn[:cells]]))
+    centers = _move_to_means(training, seeds)
     return CellIndex(centers, _visits_needed(vectors, drawn[cells:], centers, k, recall))
 
 
@@ -254,9 +255,8 @@ def near_duplicate_groups(
     radius = math.sqrt(2 * (1 - threshold + 10.0**-DECIMALS))
     tiles = _tiles(points.drop("fingerprint"), fit_index(points, recall=recall), tile_rows, radius)
     roots = component_roots(tiles.applyInArrow(spanning_links, "node string, root string"))
-    members = lookup(
-        _with_searcher(vectors, points), roots.withColumnRenamed("node", "searcher"), ["searcher"]
-    )
-    groups = materialize(members.selectExpr("player_id", "nvl(root, searcher) AS group_id"), "groups")
+    members = lookup(_with_searcher(vectors, points), roots.toDF("searcher", "root"), ["searcher"])
+    group_id = F.coalesce("root", "searcher").alias("group_id")
+    groups = materialize(members.select("player_id", group_id), "groups")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(groups, sizes, ["group_id"])

@@ -28,7 +28,12 @@ MEASURES = {
     "championships": "try_sum(championships)",
     "mvp_awards": "try_sum(mvp_awards)",
 }
-GRAINS = {"all": (), "era": ("era",), "position": ("position",), "era_position": ("era", "position")}
+GRAINS = {
+    "all": (),
+    "era": ("era",),
+    "position": ("position",),
+    "era_position": ("era", "position"),
+}
 
 
 def to_silver(records: DataFrame, kept: Sequence[str] = ("scraped_at",)) -> DataFrame:
@@ -71,7 +76,10 @@ def fact_career(silver: DataFrame) -> DataFrame:
 
 
 def star_join(facts: DataFrame, players: DataFrame, eras: DataFrame) -> DataFrame:
-    """The career facts with both dimensions. A player without an era stays."""
+    """The career facts with both dimensions. A player without an era stays.
+
+    The era dimension is broadcast, as it has at most `MAX_ERAS` rows.
+    """
     joined = facts.join(players, "player_id").join(F.broadcast(eras), "era", "left")
     return joined.selectExpr("player_id", *PLAYER_ATTRIBUTES, *eras.columns, *METRICS)
 

@@ -188,9 +188,9 @@ def runs(
     )
     edges = edges.where("_starts OR _ends").drop("_before", "_after")
     opens = F.col("_starts") if counted is None else F.col("_starts") & counted
-    paired = window.over(edges, _runs=sum_before(opens.cast("int")), _next=following(F.col("_edge")))
     return (
-        paired.where(opens)
+        window.over(edges, _runs=sum_before(opens.cast("int")), _next=following(F.col("_edge")))
+        .where(opens)
         .withColumn("_end", F.expr("IF(_ends, _edge, _next)"))
         .selectExpr(
             *rows.columns,

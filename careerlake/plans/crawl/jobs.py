@@ -7,7 +7,7 @@ from careerlake.operators import crawl
 from careerlake.operators.crawl import MAX_ATTEMPTS
 from careerlake.operators.extraction import BASE_URL
 from careerlake.operators.ranking import number_rows
-from careerlake.sources.inputs import Inputs, read_table
+from careerlake.sources.inputs import Inputs, read_table, read_tables
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 
@@ -44,6 +44,13 @@ def weekly_fetch_reliability(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return crawl.weekly_reliability(_outcomes(spark, inputs))
 
 
+def retry_policy_audit(
+    spark: SparkSession, inputs: Inputs, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """List the attempts that came too soon, too often or needlessly, which gets a crawl blocked."""
+    return crawl.retry_violations(read_table(spark, inputs, "fetch_log"), max_attempts)
+
+
 def refetch_queue(
     spark: SparkSession,
     inputs: Inputs,
@@ -55,7 +62,7 @@ def refetch_queue(
 
     Writes the queue to `crawl/queue`.
     """
-    roster, records = (read_table(spark, inputs, name) for name in ("roster", "bronze_players"))
+    roster, records = read_tables(spark, inputs, "roster", "bronze_players")
     due = crawl.due_for_fetch(roster, records, _outcomes(spark, inputs), as_of, base_url)
     queue = number_rows(materialize(due, "due"), ["last_success", "player_id"], "queue_no")
     return Store(spark, store_root).table("crawl/queue").replace(queue)

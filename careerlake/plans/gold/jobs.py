@@ -82,9 +82,10 @@ def pages_to_leaderboard(
     bronze = store.bronze().replace(quality.valid_rows(checked))
     silver = store.silver().replace(warehouse.to_silver(bronze))
     scored = scoring.with_scores(silver, read_weights(spark, inputs, scenario))
+    scored = scored.select("player_id", "name", "era", "score")
 
     with store.release("gold/rankings").create() as folder:
-        scores = PARQUET.write(scored.select("player_id", "name", "era", "score"), f"{folder}/scores")
+        scores = PARQUET.write(scored, f"{folder}/scores")
         if examples := scores.where(f"NOT {quality.SCORE_RULE}").take(5):
             raise quality.QualityError(f"Scores must lie within 0 to 100: {examples}")
         best = standings.top_players(scores, places)

@@ -1,11 +1,15 @@
-"""List, read, encode and move the objects of a key-value store."""
+"""List, read, encode and move the objects of a key-value store.
+
+The store is the `lake_objects` table or, where a job is given `files_root`, a tree of files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careerlake.operators import objects
+from careerlake.operators.objects import RECORD_FOLDER
 from careerlake.operators.quality import QualityError
-from careerlake.sources.files import in_folder, read_files, write_files
-from careerlake.sources.inputs import Inputs, read_table, spread
+from careerlake.sources.files import write_files
+from careerlake.sources.inputs import Inputs, read_objects, read_table, spread
 from careerlake.sources.scratch import scratch_path
 from careerlake.sources.store import Store
 
@@ -15,23 +19,24 @@ def lake_scan(
 ) -> DataFrame:
     """Read the saved pages in a folder tree as rows, with size, checksum and text.
 
-    `files_root` names a tree that already exists. Without it, the folder's objects are first
-    unpacked from the object table into a scratch tree.
+    Without a `files_root`, the folder's objects are first unpacked into a scratch tree.
     """
     if files_root is None:
         files_root = scratch_path(spark, "files")
-        write_files(read_table(spark, inputs, "lake_objects").where(in_folder(folder)), files_root)
-    return objects.as_pages(read_files(spark, files_root, folder))
+        write_files(read_objects(spark, inputs, folder), files_root)
+    return objects.as_pages(read_objects(spark, inputs, folder, files_root))
 
 
-def lake_inventory(spark: SparkSession, inputs: Inputs, folder: str = "bronze") -> DataFrame:
+def lake_inventory(
+    spark: SparkSession, inputs: Inputs, folder: str = "bronze", files_root: str | None = None
+) -> DataFrame:
     """List the keys under a folder in sorted order, with size and time."""
-    return objects.inventory(read_table(spark, inputs, "lake_objects"), folder)
+    return objects.inventory(read_objects(spark, inputs, folder, files_root))
 
 
-def bronze_scan(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def bronze_scan(spark: SparkSession, inputs: Inputs, files_root: str | None = None) -> DataFrame:
     """Decode the file-per-player JSON records into the full schema, marking corrupt files."""
-    files = objects.record_files(read_table(spark, inputs, "lake_objects"))
+    files = objects.record_files(read_objects(spark, inputs, RECORD_FOLDER, files_root))
     return objects.decode_records(spread(files.drop("modified_at")))
 
 
@@ -40,22 +45,25 @@ def records_json(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return objects.encode_records(read_table(spark, inputs, "bronze_players"))
 
 
-def keys_exist(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def keys_exist(spark: SparkSession, inputs: Inputs, files_root: str | None = None) -> DataFrame:
     """Say for each roster player whether a record file is stored."""
     roster = read_table(spark, inputs, "roster")
     wanted = roster.select("player_id", objects.record_key().alias("object_key"))
-    return objects.with_is_stored(wanted, read_table(spark, inputs, "lake_objects"))
+    return objects.with_is_stored(wanted, read_objects(spark, inputs, RECORD_FOLDER, files_root))
 
 
 def store_migration(
-    spark: SparkSession, inputs: Inputs, target_root: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    target_root: str | None = None,
+    files_root: str | None = None,
 ) -> DataFrame:
     """Copy every object to the store at `target_root`, and verify each by its checksum.
 
     Only what the target lacks is copied, so running again writes no object twice. Raises
     `QualityError` if the target then differs from the source in any key.
     """
-    source = read_table(spark, inputs, "lake_objects")
+    source = read_objects(spark, inputs, files_root=files_root)
     target = Store(spark, target_root).objects()
     pending = objects.not_yet_copied(source, target.read()) if target.exists() else source
     target.upsert(pending.sortWithinPartitions("object_key"))

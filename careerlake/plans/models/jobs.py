@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careerlake.operators import models
 from careerlake.plans.common import read_silver
-from careerlake.sources.inputs import Inputs, read_table
+from careerlake.sources.inputs import Inputs, read_tables
 from careerlake.sources.store import Store
 
 
@@ -49,7 +49,7 @@ def all_star_likelihood(
 ) -> DataFrame:
     """Estimate from the first three seasons the chance of an All-Star selection later on."""
     store = Store(spark, store_root)
-    lines, official = (read_table(spark, inputs, t) for t in ("season_lines", "official_awards"))
+    lines, official = read_tables(spark, inputs, "season_lines", "official_awards")
     chances = models.all_star_likelihood(lines, official)
     stored = store.table("gold/all_star_likelihood").replace(chances)
     store.report("all_star_likelihood", **models.area_under_curve(stored))

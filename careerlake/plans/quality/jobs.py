@@ -8,7 +8,7 @@ from careerlake.operators.extraction import BASE_URL
 from careerlake.operators.joins import union_all
 from careerlake.operators.scoring import BASELINE
 from careerlake.plans.common import read_scored
-from careerlake.sources.inputs import Inputs, read_pages, read_table
+from careerlake.sources.inputs import Inputs, read_pages, read_table, read_tables
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 
@@ -36,6 +36,12 @@ def validate_rules(spark: SparkSession, inputs: Inputs, store_root: str | None =
     return violations
 
 
+def plausibility_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count the suspect records under a wider set of rules than those that block a load."""
+    records = read_table(spark, inputs, "bronze_players")
+    return quality.rule_report(records, quality.PLAUSIBILITY_RULES)
+
+
 def referential_integrity(
     spark: SparkSession, inputs: Inputs, store_root: str | None = None
 ) -> DataFrame:
@@ -59,7 +65,7 @@ def reconcile_awards(
     Writes `quality/awards`, and reports the share of stored counts that match against the target.
     """
     store = Store(spark, store_root)
-    records, official = (read_table(spark, inputs, t) for t in ("bronze_players", "official_awards"))
+    records, official = read_tables(spark, inputs, "bronze_players", "official_awards")
     compared = store.table("quality/awards").replace(quality.reconcile_awards(records, official))
     summary = compared.where("status != 'missing'").selectExpr(
         "count(*) AS compared",
@@ -80,13 +86,13 @@ def source_accuracy(spark: SparkSession, inputs: Inputs, base_url: str = BASE_UR
 
 def completeness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how much of the roster has a record, and how full each field is."""
-    roster, records = (read_table(spark, inputs, name) for name in ("roster", "bronze_players"))
+    roster, records = read_tables(spark, inputs, "roster", "bronze_players")
     return quality.completeness(roster, records)
 
 
 def freshness(spark: SparkSession, inputs: Inputs, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Show how old each player's newest data was at `as_of`, and who had missed a weekly update."""
-    records, changes = (read_table(spark, inputs, t) for t in ("bronze_players", "record_changes"))
+    records, changes = read_tables(spark, inputs, "bronze_players", "record_changes")
     return quality.freshness(quality.record_updates(records, changes), as_of)
 
 
@@ -99,7 +105,7 @@ def quality_test_run(
     whether all tests passed, and the command line exits with 1 if any did not.
     """
     store = Store(spark, store_root)
-    tables = (read_table(spark, inputs, t) for t in ("bronze_players", "roster", "official_awards"))
+    tables = read_tables(spark, inputs, "bronze_players", "roster", "official_awards")
     results = quality.warehouse_test_results(*tables, read_scored(spark, inputs, scenario))
     results = materialize(results, "results")
     failures = results.where("failed").select("player_id", "test_name")

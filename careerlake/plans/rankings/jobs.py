@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careerlake.operators import comparison, dominance, narratives, scoring, standings
 from careerlake.operators.scoring import BASELINE
 from careerlake.plans.common import read_scored, read_silver, read_weights
-from careerlake.sources.inputs import Inputs, read_table
+from careerlake.sources.inputs import Inputs, read_table, read_tables
 from careerlake.sources.scratch import materialize
 
 
@@ -82,5 +82,5 @@ def compare_players(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def compare_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reproduce each comparison with the records as they stood when it was requested."""
-    tables = ("compare_requests", "bronze_players", "record_changes")
-    return comparison.compare_as_of(*(read_table(spark, inputs, name) for name in tables))
+    tables = read_tables(spark, inputs, "compare_requests", "bronze_players", "record_changes")
+    return comparison.compare_as_of(*tables)

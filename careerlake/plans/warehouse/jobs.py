@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.operators import objects, quality, warehouse
-from careerlake.sources.inputs import Inputs, read_table, spread
+from careerlake.sources.inputs import Inputs, read_objects, read_table, spread
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 from careerlake.sources.tables import PARQUET
@@ -17,7 +17,10 @@ def silver_players(spark: SparkSession, inputs: Inputs, store_root: str | None =
 
 
 def json_store_to_silver(
-    spark: SparkSession, inputs: Inputs, store_root: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    store_root: str | None = None,
+    files_root: str | None = None,
 ) -> DataFrame:
     """Load the file-per-player JSON records into `silver/players`.
 
@@ -25,7 +28,8 @@ def json_store_to_silver(
     that reason in `quarantine/record_files`.
     """
     store = Store(spark, store_root)
-    files = spread(objects.record_files(read_table(spark, inputs, "lake_objects")))
+    stored = read_objects(spark, inputs, objects.RECORD_FOLDER, files_root)
+    files = spread(objects.record_files(stored))
     decoded = materialize(objects.with_rejection(objects.decode_records(files)), "decoded")
     rejected = decoded.where("reason IS NOT NULL").select("object_key", "reason")
     store.table("quarantine/record_files").replace(rejected)
@@ -47,8 +51,8 @@ def player_marts(spark: SparkSession, inputs: Inputs, store_root: str | None = N
         players = PARQUET.write(warehouse.dim_player(silver), f"{folder}/dim_player")
         eras = PARQUET.write(warehouse.dim_era(silver), f"{folder}/dim_era")
         facts = PARQUET.write(warehouse.fact_career(silver), f"{folder}/fact_career")
-        faults = quality.star_key_faults(facts, players, "player_id", one_to_one=True).union(
-            quality.star_key_faults(facts, eras, "era", one_to_one=False)
+        faults = quality.key_faults(facts, players, "player_id", one_to_one=True).union(
+            quality.key_faults(facts, eras, "era", one_to_one=False)
         )
         if examples := faults.take(5):
             raise quality.QualityError(f"The marts have repeated or unmatched keys: {examples}")

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share many stages, and the default of 100 compiled classes is less than one job needs.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Loading the ICU case tables takes seconds in every JVM, and the built-in ones serve as well.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -31,5 +33,6 @@ def local_session(
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     return build_session({**local, **(settings or {})})

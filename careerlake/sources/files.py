@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.schemas import INPUT_SCHEMAS
-from careerlake.sources.filesystem import Folder
-from careerlake.sources.inputs import escape_glob
+from careerlake.sources.filesystem import Folder, escape_glob
 from careerlake.sources.tables import PARQUET
 
 MAX_NAME_BYTES = 255

@@ -1,12 +1,12 @@
 """Read the input tables, at rest or as streams, with their declared schemas."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careerlake.schemas import INPUT_SCHEMAS
+from careerlake.sources.files import in_folder, read_files
 
 # Either a folder that holds `<table>.parquet` for each table, or a path for each table name.
 Inputs = str | Mapping[str, str]
@@ -17,15 +17,23 @@ def table_path(inputs: Inputs, table: str) -> str:
     return str(path).rstrip("/")
 
 
-def escape_glob(path: str) -> str:
-    """Protect the characters that Spark would otherwise read as a pattern in a path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(inputs, table))
 
 
+def read_tables(spark: SparkSession, inputs: Inputs, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, inputs, table) for table in tables]
+
+
+def read_objects(
+    spark: SparkSession, inputs: Inputs, folder: str = "", files_root: str | None = None
+) -> DataFrame:
+    """The objects under a folder: the files below `files_root` if given, else `lake_objects`."""
+    if files_root:
+        return read_files(spark, files_root, folder)
+    return read_table(spark, inputs, "lake_objects").where(in_folder(folder))
+
+
 def read_stream(
     spark: SparkSession,
     inputs: Inputs,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careerlake.sources.filesystem import Folder
+from careerlake.sources.filesystem import Folder, escape_glob
 
 COMMIT_MARKER = "_COMMITTED"
 FULL, CHANGES = "full", "changes"
@@ -30,7 +30,8 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
-        return spark.read.load(list(paths), self.name, schema, **self.read_options)
+        literal_paths = [escape_glob(path) for path in paths]
+        return spark.read.load(literal_paths, self.name, schema, **self.read_options)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write to a path that does not exist yet, and return the rows as read back from it."""
@@ -48,13 +49,19 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Null is written as nothing and empty text as "". The reader keeps the two apart only if its
-# token for null is something other than empty text, so it gets one that no value can equal.
-_CSV_NULL_TOKEN = "\ufffe\uffffnull\uffff\ufffe"
+# token for null is something other than empty text, so it gets one of Unicode non-characters.
+_CSV_NULL = "\ufffe\uffffnull\uffff\ufffe"
 
 PARQUET = FileFormat("parquet")
-JSON_LINES = FileFormat("json", {**_JSON_OPTIONS, "ignoreNullFields": "true"}, _JSON_OPTIONS)
+JSON_LINES = FileFormat(
+    "json",
+    write_options={**_JSON_OPTIONS, "ignoreNullFields": "true"},
+    read_options={**_JSON_OPTIONS, "mode": "FAILFAST"},
+)
 CSV = FileFormat(
-    "csv", _CSV_OPTIONS, {**_CSV_OPTIONS, "multiLine": "true", "nullValue": _CSV_NULL_TOKEN}
+    "csv",
+    write_options=_CSV_OPTIONS,
+    read_options={**_CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "true", "nullValue": _CSV_NULL},
 )
 
 

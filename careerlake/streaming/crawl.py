@@ -105,12 +105,13 @@ def stream_url_status(
     statuses = store.keyed_table("monitoring/url_status", URL_STATUS_SCHEMA, ["url"])
 
     def save(batch: DataFrame, _: int) -> None:
-        remembered = open_lines.read().join(batch.select("url").distinct(), "url", "left_semi")
+        remembered = lookup(open_lines.read(), batch.select("url").distinct(), ["url"], "semi")
         with cached(_mark_outdated(remembered.unionByName(batch).distinct())) as lines:
             open_lines.merge(lines)
             statuses.upsert(_url_statuses(lines.where("NOT deleted")))
 
-    stream = read_stream(spark, inputs, "fetch_log", files_per_batch, [*LINE_ORDER, "url", "status"])
+    used = [*LINE_ORDER, "url", "status"]
+    stream = read_stream(spark, inputs, "fetch_log", files_per_batch, used)
     run_stream(stream, store, "url_status", save, every)
     return statuses.read()
 

@@ -29,7 +29,9 @@ WEEKS_SCHEMA = "week_start timestamp_ntz, last_batch bigint, " + ", ".join(
 
 CONTENDER_SCHEMA = "player_id string, era int, win_shares double"
 BOARD_SCHEMA = "era int, place int, player_id string, win_shares double"
-SPELL_SCHEMA = "player_id string, spell_start timestamp_ntz, fresh_until timestamp_ntz, writes bigint"
+SPELL_SCHEMA = (
+    "player_id string, spell_start timestamp_ntz, fresh_until timestamp_ntz, writes bigint"
+)
 _FRESH_FOR = f"INTERVAL {WEEK_SECONDS} SECONDS"
 
 
@@ -146,7 +148,7 @@ def stream_fresh_spells(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep `monitoring/fresh_spells` current: the periods when a player's data was under a week old.
+    """Keep `monitoring/fresh_spells` current: when each player's data was at most a week old.
 
     Writes of the same week always belong to the same spell, so the stream reduces them to one row
     for each player and week. Spells are chained from those rows, however busy the player is.

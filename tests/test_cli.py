@@ -12,7 +12,8 @@ def test_a_job_takes_its_parameters_and_tables_as_options(tiny, tmp_path):
     arguments = ["player_urls", "--inputs", tiny, "--base-url", "http://site"]
     arguments += ["--table", f"roster={other}/roster.parquet", "--output", str(tmp_path / "out")]
     assert cli.main(arguments) == 0
-    assert tuples(pq.read_table(tmp_path / "out")) == [("Ab01", "A B", "http://site/players/a/Ab01.html")]
+    written = pq.read_table(tmp_path / "out")
+    assert tuples(written) == [("Ab01", "A B", "http://site/players/a/Ab01.html")]
 
 
 @pytest.mark.parametrize(("player_id", "status"), [("ab01", 0), ("AB01", 1)])

@@ -7,6 +7,7 @@ from tests.support import tuples, write_inputs
 
 FIXED_ROWS = {
     "ingest_summary": 1,
+    "plausibility_report": 19,
     "source_accuracy": 16,
     "completeness": 17,
     "quality_test_run": 7,

@@ -40,7 +40,8 @@ def per_game_tables(pages):
 
 
 def test_urls_lower_only_the_initial(spark):
-    roster = frame(spark, "roster", [(i, "n") for i in ("vrelusk01", "Vrelusk01", "Žab 1 ", "😀x", "")])
+    ids = ["vrelusk01", "Vrelusk01", "Žab 1 ", "😀x", ""]
+    roster = frame(spark, "roster", [(player_id, "n") for player_id in ids])
     assert [r[2] for r in tuples(extraction.with_urls(roster, "http://site/"))] == [
         "http://site/players/v/vrelusk01.html",
         "http://site/players/v/Vrelusk01.html",
@@ -79,10 +80,10 @@ def test_a_table_may_reach_a_fixed_number_of_characters_from_its_marker(spark):
 
 
 def test_the_career_row_is_sought_in_footer_then_body_then_by_class(spark):
-    season, career = row("1999-00", g=1), row("Career", g=2)
+    season, career, years = row("1999-00", g=1), row("Career", g=2), row("15 Yrs", g=3)
     by_class = row("Total", ' class="x CareerTotal"')
     cases = {
-        f"<tbody>{career}</tbody><tfoot>{row('15 Yrs', g=3)}{career}</tfoot>": ("footer", 3, "15 Yrs"),
+        f"<tbody>{career}</tbody><tfoot>{years}{career}</tfoot>": ("footer", 3, "15 Yrs"),
         f"<tbody>{career}</tbody><tfoot>{career}</tfoot>": ("footer", 3, "Career"),
         f"<tbody>{season}{career}</tbody><tfoot>{row('Career')}</tfoot>": ("body", 3, "Career"),
         f"<tfoot>{row(' 2&nbsp;<b>Yrs</b>', g=1)}</tfoot>": ("footer", 2, "2Yrs"),
@@ -118,14 +119,15 @@ def test_a_field_is_the_text_of_the_first_data_cell_of_its_stat(spark):
     def per_game(pages):
         return extraction.with_career_stats(pages, {"pts_per_g": PER_GAME_STATS})
 
-    check(spark, {template % cells: text for cells, text in cases.items()}, per_game, "games_played")
+    pages = {template % cells: text for cells, text in cases.items()}
+    check(spark, pages, per_game, "games_played")
 
 
 def test_position(spark):
     cases = {
         "Position: Point Guard • Shoots: Right": "Point Guard",
         "Position: Center and Power Forward": "Center",
-        "Position: Center. Position: Point\n Guard": "Point\n Guard",
+        "Position: Center. Position:\u00a0Point\n Guard": "Point\n Guard",
         "Position: Center Position: <strong> guard ▪ Left</strong>": "guard",
         "Position: <strong>• x</strong> Position: <strong>y</strong> Position: Wing": "Wing",
         f"Position: <strong>{'😀' * 29}</strong>": "😀" * 29,
@@ -140,7 +142,7 @@ def test_position(spark):
 def test_years_active(spark):
     cases = {
         "2003-2023": "2003-2023",
-        "2003-Present, and later 2000 - 2024": "2000-2024",
+        "2003-Present, and later 2000 -\u00a02024": "2000-2024",
         "1999 - Present 2001-Present": "1999-Present",
         "1999-2001-Present": "1999-2001",
         "55501-20417": "5501-2041",
@@ -153,7 +155,7 @@ def test_years_active(spark):
 def test_award_counts(spark):
     cases = {
         "<li>4× NBA MVP</li><li>19× NBA All-Star</li><li>18× All-NBA</li>": (0, 4, 19, 18),
-        "2x MVP< 5x NBA MVP 7 x NBA  Most Valuable\nPlayer": (0, 7, 0, 0),
+        "2x MVP< 5x NBA MVP 7 x\u00a0NBA  Most Valuable\nPlayer": (0, 7, 0, 0),
         "3x All-Star 1x NBA All-Star 9x NBA All-Star": (0, 0, 1, 0),
         "006x NBA champion 2x NBA Champ 3x MVP\n": (6, 3, 0, 0),
         "6x Finals MVP 14x All Star 4&times; NBA MVP 2X All-NBA 2x MVPs 2x MVP": (0, 0, 0, 0),
@@ -181,10 +183,11 @@ def test_a_bad_number_costs_only_its_own_field(spark):
 
 
 def test_a_whole_page_becomes_one_record(spark):
+    advanced = career_table(per=27.1, ts_pct=".586", bpm=8.8, ws=251.9, ws_per_48=0.244, vorp=145.2)
     page = f"""<p>Position: Small Forward</p><p>2003-Present</p>
         <li>4× NBA MVP</li><li>19× NBA All-Star</li>
         {career_table(g=1421, pts_per_g=27.2, trb_per_g=7.5, ast_per_g=7.3)}
-        <!-- {career_table(per=27.1, ts_pct=".586", bpm=8.8, ws=251.9, ws_per_48=".244", vorp=145.2)} -->"""
+        <!-- {advanced} -->"""
     roster = frame(spark, "roster", [("full01", "A"), ("bare01", "B"), ("none01", "C"), ("", "D")])
     pages = [(url_of("full01"), page), (url_of("bare01"), None), (url_of("other01"), page)]
     figures = (1421, 27.2, 7.5, 7.3, 0.586, 27.1, 8.8, 251.9, 0.244, 145.2, None, 4, 19, None)
@@ -198,24 +201,26 @@ def test_a_whole_page_becomes_one_record(spark):
 
 
 def test_season_rows_take_advanced_figures_from_the_first_row_of_the_same_season(spark):
-    basic = row("1997-98", team_id="A", g=10, pts_per_g=2) + row("1997-98", g="x") + row("1998-99", g=30, pts_per_g=6)
+    basic = row("1997-98", team_id="A", g=10, pts_per_g=2) + row("1997-98", g="x")
+    basic += row("1998-99", g=30, pts_per_g=6) + row("1998-999", g=1)
     advanced = row("1997-99", per=1) + row("1997-98", per=15.5, ws="?") + row("1997-98", per=9)
     career = row("Career", g=40, pts_per_g=5.1)
-    page = f"<table><tbody>{basic}{row('1998-999', g=1)}{career}</tbody></table><table>{advanced}</table>"
+    page = f"<table><tbody>{basic}{career}</tbody></table><table>{advanced}</table>"
     pages = pages_of(spark, [page])
     assert tuples(extraction.season_rows(pages).drop("url", "trb_per_g", "ast_per_g")) == [
         (1, 1997, "A", 10, 2.0, 15.5, None),
         (2, 1997, None, None, None, 15.5, None),
         (3, 1998, None, 30, 6.0, None, None),
     ]
-    assert tuples(page_checks.career_row_agreement(pages)) == [("00000", 40, 40, True, 5.0, 5.1, True)]
+    agreement = page_checks.career_row_agreement(pages)
+    assert tuples(agreement) == [("00000", 40, 40, True, 5.0, 5.1, True)]
 
 
 def test_names_that_differ_only_in_spelling_are_variants(spark):
     headings = {
         "<h1>Zoë O&#39;Neil</h1>": "same",
         "<H1 class='a>b'> <span>ZOE</span> oneil </H1>": "variant",
-        "<h1>Zoë O'Neil</h1><h1>Other</h1>": "variant",
+        "<h1>Zoe\u0308 O'Neil</h1><h1>Other</h1>": "variant",
         "<h1>Zoë O'Neil 2</h1>": "different",
         "<h1>Zoë O'Neil": "no_name",
         "<h1> </h1><h1>Zoë O'Neil</h1>": "no_name",
@@ -262,9 +267,11 @@ class CellReader(HTMLParser):
 
 
 def random_table(draw: random.Random) -> str:
-    noise = ['tip="<td> > </tr>"', "x='data-stat=\"no\"'", "hidden", "n = 3", 'xdata-stat="no"', 'q="it\'s"']
+    noise = ['tip="<td> > </tr>"', "x='data-stat=\"no\"'", "hidden", "n = 3"]
+    noise += ['xdata-stat="no"', 'q="it\'s"']
     stats = ['data-stat="g"', "DATA-STAT='a>b'", 'data-stat = ""', "data-stat=ws", ""]
-    texts = ["1", " ", "\n", "&nbsp;", " ", "&amp;", "&lt;i&gt;", "&amp;nbsp;", "😀", "a b", " < ", ">", "'"]
+    texts = ["1", " ", "\n", "&nbsp;", "\u2003", "&amp;", "&lt;i&gt;", "&amp;nbsp;"]
+    texts += ["😀", "a b", " < ", ">", "'"]
     inline = ["<b>", "</b>", "<br/>", '<a href="x>y">', "<track>", "<thing>"]
 
     def element(name: str, content: str, *attributes: str) -> str:
@@ -280,7 +287,8 @@ def random_table(draw: random.Random) -> str:
         return element(draw.choice(["td", "th"]), content, draw.choice(stats))
 
     def section() -> str:
-        name, rows = draw.choice(["thead", "tbody", "tfoot", None]), several(lambda: element("tr", several(cell)))
+        name = draw.choice(["thead", "tbody", "tfoot", None])
+        rows = several(lambda: element("tr", several(cell)))
         return element(name, rows) if name else rows
 
     return f"<table {MARK}>{several(section)}</table>"
@@ -298,8 +306,9 @@ def test_cells_agree_with_an_html_parser_on_random_tables(spark):
     assert_same_rows(extraction.table_cells(per_game_tables(pages_of(spark, tables))), expected)
 
 
-FRAGMENTS = ["<table>", "</table>", MARK, 'data-stat="per"', "<tfoot>", "<tr", "<td ", "</td>", "Career"]
-FRAGMENTS += [">", "<", '"', "=", "<!--", "1999-00", "9" * 30, "x NBA MVP", "Position: ", "&"]
+FRAGMENTS = ["<table>", "</table>", MARK, 'data-stat="per"', "<tfoot>", "<tr", "<td ", "</td>"]
+FRAGMENTS += [">", "<", '"', "=", "<!--"]
+FRAGMENTS += ["Career", "1999-00", "9" * 30, "x NBA MVP", "Position: ", "&"]
 
 
 def assert_survives(spark, texts) -> None:

@@ -9,7 +9,7 @@ from careerlake.plans.models import jobs
 from careerlake.plans.rankings.jobs import weighted_score
 from careerlake.plans.similarity.jobs import stat_embeddings
 from careerlake.schemas import PERFORMANCE_METRICS
-from careerlake.sources.inputs import read_table
+from careerlake.sources.inputs import read_tables
 from careerlake.sources.store import Store
 from tests import brute_force
 from tests.support import NAN, assert_same_rows, dicts, duck, record, tuples, write_inputs
@@ -55,7 +55,8 @@ def test_stat_embeddings_are_the_principal_components(spark, dataset):
 def expected_splits(dataset, known: str, needed: str) -> list[tuple]:
     sql = f"""
         SELECT player_id,
-               CASE WHEN known IS NULL THEN 'fill' WHEN start_year < 2010 THEN 'train' ELSE 'test' END,
+               CASE WHEN known IS NULL THEN 'fill'
+                    WHEN start_year < 2010 THEN 'train' ELSE 'test' END,
                known
         FROM (SELECT *, {known} AS known FROM ({catalog.plain_sql("silver_players")}))
         WHERE start_year + {needed} IS NOT NULL"""
@@ -99,7 +100,8 @@ def test_later_all_stars_are_told_from_the_rest(spark, dataset, tmp_path):
     assert_same_rows(result.drop("probability"), duck(dataset, sql))
     rows = dicts(result)
     assert all(0 <= row["probability"] <= 1 for row in rows)
-    area = brute_force.area_under_curve(*(split_of(rows, "test", c) for c in ("label", "probability")))
+    labels, chances = (split_of(rows, "test", column) for column in ("label", "probability"))
+    area = brute_force.area_under_curve(labels, chances)
     assert area >= 0.85
     report = Store(spark, str(tmp_path)).read_report("all_star_likelihood")
     assert report["area_under_curve"] == pytest.approx(area)
@@ -119,7 +121,7 @@ def test_the_answers_of_test_rows_change_no_prediction(spark, tiny, model, answe
 
 
 def test_seasons_after_the_third_change_no_probability(spark, tiny):
-    lines, official = (read_table(spark, tiny, t) for t in ("season_lines", "official_awards"))
+    lines, official = read_tables(spark, tiny, "season_lines", "official_awards")
     is_late = "season >= min(season) OVER (PARTITION BY player_id) + 3"
     altered = lines.withColumn("ws", F.expr(f"IF({is_late}, 50D, ws)"))
     assert_same_rows(*(models.all_star_likelihood(rows, official) for rows in (lines, altered)))

@@ -15,8 +15,9 @@ def silver(spark):
         figures = {"points_per_game": points, "assists_per_game": assists}
         return record(player_id, years_active="1991-Present", **figures, **others)
 
+    honours = {"mvp_awards": 1, "championships": 3}
     records = [
-        player("star", 30.0, 1.0, name="Ann Star", position="Point\n Guard", mvp_awards=1, championships=3),
+        player("star", 30.0, 1.0, name="Ann Star", position="Point\n Guard", **honours),
         player("mid", 20.0, 2.0),
         player("low", 10.0, 3.0, name=" "),
         record("lost", points_per_game=NAN, position=""),
@@ -69,7 +70,8 @@ def test_the_nearest_text_embedding_shares_most_clauses(spark, dataset):
 
 def protobuf(*fields: tuple[int, int | str | bytes]) -> bytes:
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        rest, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(rest) if rest else bytes([low])
 
     def field(number: int, value) -> bytes:
         if isinstance(value, int):

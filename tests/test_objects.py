@@ -6,11 +6,15 @@ import random
 
 import pytest
 
+from careerlake.functions.times import moment
 from careerlake.operators import objects
 from careerlake.operators.quality import QualityError
+from careerlake.operators.warehouse import to_silver
 from careerlake.plans.lake import jobs
+from careerlake.plans.warehouse.jobs import json_store_to_silver
 from careerlake.schemas import RECORD_TYPES
 from careerlake.sources.files import read_files, write_files
+from careerlake.sources.inputs import read_table
 from careerlake.sources.store import Store
 from tests.support import MONDAY, assert_same_rows, dicts, frame, read_input, tuples, write_inputs
 
@@ -44,7 +48,8 @@ def assert_decoded_like_python(spark, contents: list[bytes]) -> None:
 
 
 def test_a_field_needs_its_own_json_type(spark):
-    values = ["82", "-0", "82.0", "1e2", "0.1", "1e999", "1E-400", "0.30000000000000004", '"82"', '""']
+    values = ["82", "-0", "82.0", "1e2", "0.1", "1e999", "1E-400", "0.30000000000000004"]
+    values += ['"82"', '""']
     values += ['"NaN"', "NaN", "Infinity", "-Infinity", "null", "true", "[1]", '{"name": "x"}']
     values += [str(2**63 - 1), str(2**63), str(-(2**63)), "9" * 45, r'"é\n\"😀 NaN"']
     template = '{"name": %s, "games_played": %s, "win_shares": %s, "url": "kept"}'
@@ -52,11 +57,12 @@ def test_a_field_needs_its_own_json_type(spark):
 
 
 def test_a_file_must_be_exactly_one_json_object(spark):
-    texts = ["", " ", "{}", " \n{}\r\n\t", "[]", "[{}]", "null", "3", '"a"', "{} {}", "{},{}", "{}]}"]
-    texts += ["{}x", "{},", "﻿{}", "{'name': 'a'}", '{"a": 01}', '{"a": 1,}', "{a: 1}", "NaN"]
-    texts += ['{"a": +Infinity}', '{"a": -NaN}', '{"a": INF}', '{"a": "\n"}', '{"a": "\\x"}', "{/**/}"]
+    texts = ["", " ", "{}", " \n{}\r\n\t", "[]", "[{}]", "null", "3", '"a"']
+    texts += ["{} {}", "{},{}", "{}]}", "{/**/}"]
+    texts += ["{}x", "{},", "\ufeff{}", "{'name': 'a'}", '{"a": 01}', '{"a": 1,}', "{a: 1}", "NaN"]
+    texts += ['{"a": +Infinity}', '{"a": -NaN}', '{"a": INF}', '{"a": "\n"}', '{"a": "\\x"}']
     texts += ['{"Name": "a", "source": {"name": "b", "x": 1, "x": 2}}', '{"url": "a", "url": "a"}']
-    texts += ['{"_seal": 1, "_error": "e", "items": []}', '{},{"_seal": 1}]}', "{} ", "{}\0"]
+    texts += ['{"_seal": 1, "_error": "e", "items": []}', '{},{"_seal": 1}]}', "{}\u00a0", "{}\0"]
     others = [b'{"name": "\xe9"}', '{"name": "a"}'.encode("utf-16")]
     assert_decoded_like_python(spark, [text.encode() for text in texts] + others)
 
@@ -103,10 +109,10 @@ def test_files_come_back_with_their_keys_and_bytes(spark, tmp_path):
 
 
 def test_a_page_is_text_only_if_it_is_valid_utf8(spark, tmp_path):
-    pages = {"raw/pages/a": "﻿ é\r\n".encode(), "raw/pages/b": b"\xe9", "raw/Pages/c": b"c"}
+    pages = {"raw/pages/a": "\ufeff é\r\n".encode(), "raw/pages/b": b"\xe9", "raw/Pages/c": b"c"}
     found = jobs.lake_scan(spark, write_inputs(tmp_path, lake_objects=stored(pages)))
     assert sorted(tuples(found.drop("sha256"))) == [
-        ("raw/pages/a", 8, "﻿ é\r\n"),
+        ("raw/pages/a", 8, "\ufeff é\r\n"),
         ("raw/pages/b", 1, None),
     ]
 
@@ -125,3 +131,11 @@ def test_a_migration_refuses_a_target_that_holds_other_keys(spark, tiny, tmp_pat
     Store(spark, str(tmp_path)).objects().replace(frame(spark, "lake_objects", stored({"x": b""})))
     with pytest.raises(QualityError):
         jobs.store_migration(spark, tiny, str(tmp_path))
+
+
+def test_records_exported_as_one_file_each_are_read_back_by_the_jobs(spark, tiny, tmp_path):
+    records = read_table(spark, tiny, "bronze_players")
+    write_files(objects.record_objects(records, moment(MONDAY)), str(tmp_path))
+    loaded = json_store_to_silver(spark, tiny, files_root=str(tmp_path))
+    assert_same_rows(loaded.drop("scraped_at"), to_silver(records, kept=()))
+    assert jobs.store_migration(spark, tiny, files_root=str(tmp_path)).count() == records.count()

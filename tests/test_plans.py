@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from careerlake import catalog
 from careerlake.operators import extraction
 from careerlake.operators.joins import lookup
-from careerlake.sources.inputs import read_table, spread
+from careerlake.sources.inputs import read_tables, spread
 from tests.support import assert_matches_sql
 
 
@@ -38,7 +38,7 @@ def plan_of(spark, capsys):
 
 
 def test_pages_are_parsed_once_in_the_jvm_and_never_shuffled(spark, tiny, plan_of):
-    roster, pages = (read_table(spark, tiny, name) for name in ("roster", "player_pages"))
+    roster, pages = read_tables(spark, tiny, "roster", "player_pages")
     plan = plan_of(extraction.player_records(roster, pages), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert len(shuffled) == 2 and not any("html" in columns for columns in shuffled)
@@ -72,7 +72,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny, plan_of, name):
 
 
 def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, plan_of):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(rand(0) < 0.6, 0, id) AS k", "uuid()")
+    rows = spark.range(60_000).selectExpr("IF(rand(0) < 0.6, 0, id) AS k", "uuid()")
     small_sizes = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -84,7 +84,15 @@ def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["weekly_fetch_reliability", "freshness", "refetch_queue", "bronze_upsert", "stream_fetch_health"]
+    "name",
+    [
+        "weekly_fetch_reliability",
+        "freshness",
+        "refetch_queue",
+        "bronze_upsert",
+        "player_records",
+        "stream_fetch_health",
+    ],
 )
 def test_results_depend_on_neither_time_zone_nor_ansi_mode(spark, tiny, name):
     other = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}

@@ -6,7 +6,7 @@ from careerlake.operators import ratings
 from careerlake.plans.seasons.jobs import season_adjusted_scoring, teammate_rank
 from careerlake.sources.store import Store
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows, dicts, frame, read_input
+from tests.support import INF, NAN, assert_same_rows, frame, read_input
 
 
 def lopsided_league() -> list[dict]:
@@ -14,7 +14,8 @@ def lopsided_league() -> list[dict]:
     draw, lines = random.Random(3), {}
     for at in range(600):
         player_id = "busy" if at % 3 == 0 else f"p{draw.randrange(300)}"
-        team_id, season = (0, 2000) if at % 3 == 1 else (draw.randrange(40), draw.randrange(1990, 2000))
+        anywhere = draw.randrange(40), draw.randrange(1990, 2000)
+        team_id, season = (0, 2000) if at % 3 == 1 else anywhere
         lines[player_id, season, team_id] = {
             "player_id": player_id,
             "season": season,
@@ -36,7 +37,8 @@ def test_season_adjusted_scoring_matches_alternating_means(spark, dataset, tmp_p
 @pytest.mark.parametrize("max_matrix_seasons", [2, 100])
 def test_season_effects_are_the_same_by_matrix_and_by_joins(spark, max_matrix_seasons):
     lines = lopsided_league()
-    found = ratings.season_adjusted_scoring(frame(spark, "season_lines", lines), 3, max_matrix_seasons)
+    table = frame(spark, "season_lines", lines)
+    found = ratings.season_adjusted_scoring(table, 3, max_matrix_seasons)
     for rows, expected in zip(found, brute_force.season_adjusted(lines, 3)):
         assert_same_rows(rows, expected)
 
@@ -44,7 +46,7 @@ def test_season_effects_are_the_same_by_matrix_and_by_joins(spark, max_matrix_se
 def test_a_single_season_needs_no_adjustment(spark):
     lines = [line for line in lopsided_league() if line["season"] == 2000]
     players, _ = ratings.season_adjusted_scoring(frame(spark, "season_lines", lines))
-    assert all(row["adjusted_rate"] == pytest.approx(row["raw_rate"], abs=1e-9) for row in dicts(players))
+    assert_same_rows(*(players.select("player_id", rate) for rate in ("adjusted_rate", "raw_rate")))
 
 
 def test_teammate_rank_matches_counting_every_vote(spark, dataset):

@@ -6,7 +6,7 @@ from careerlake.operators import scoring, warehouse
 from careerlake.plans.common import read_silver
 from careerlake.plans.rankings.jobs import what_if_rankings
 from careerlake.schemas import METRICS
-from tests.support import assert_matches_sql, assert_same_rows, frame, record, tuples
+from tests.support import NAN, assert_matches_sql, assert_same_rows, frame, record, tuples
 
 
 def scores(silver, weights) -> list[tuple]:
@@ -39,7 +39,7 @@ def test_a_missing_metric_leaves_the_mean_and_a_flat_field_scores_fifty(spark):
     assert_same_rows(flat, [("a", 0.0, 50.0), ("b", None, None), ("c", None, None)])
 
 
-@pytest.mark.parametrize("weights", [{"steals": 1}, {"win_shares": -1}, {"win_shares": float("nan")}])
+@pytest.mark.parametrize("weights", [{"steals": 1}, {"win_shares": -1}, {"win_shares": NAN}])
 def test_unusable_weights_given_in_code_are_refused(spark, tiny, weights):
     with pytest.raises(ValueError):
         scoring.with_scores(read_silver(spark, tiny), weights)

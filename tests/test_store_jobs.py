@@ -44,7 +44,8 @@ def test_a_resumed_ingest_has_nothing_left_to_save(spark, tiny, store):
     second = bronze.ingest_resume(spark, tiny, store.root)
     finished = counts["skipped"] + counts["repaired"] + counts["written"]
     assert finished > counts["skipped"]
-    assert store.read_report("ingest_resume") == counts | {"skipped": finished, "repaired": 0, "written": 0}
+    nothing_new = counts | {"skipped": finished, "repaired": 0, "written": 0}
+    assert store.read_report("ingest_resume") == nothing_new
     assert_same_rows(second.drop("action"), first.drop("action"))
     assert_same_rows(store.objects().read(), saved)
 
@@ -108,7 +109,7 @@ def test_every_grain_has_a_view_with_the_same_totals(spark, tiny):
     assert len(totals) == 1
 
 
-def test_a_refresh_that_stopped_after_the_merge_still_shows_who_moved(spark, tiny, store, monkeypatch):
+def test_a_refresh_stopped_after_the_merge_still_shows_who_moved(spark, tiny, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(standings, "movements", lambda *_: 1 / 0)
         gold.weekly_refresh(spark, tiny, store.root)

@@ -108,7 +108,8 @@ def test_a_late_write_joins_two_spells(spark, tmp_path):
     feed.deliver(change(1, "a"), change(2, "a", hours=14 * 24))
     assert feed.run(spark, records.stream_fresh_spells).count() == 2
     feed.deliver(change(3, "a", hours=7 * 24))
-    assert tuples(feed.run(spark, records.stream_fresh_spells)) == [("a", after(), after(days=21), 3)]
+    spells = feed.run(spark, records.stream_fresh_spells)
+    assert tuples(spells) == [("a", after(), after(days=21), 3)]
 
 
 def test_a_late_success_shortens_a_run_of_failures(spark, tmp_path):
@@ -117,7 +118,8 @@ def test_a_late_success_shortens_a_run_of_failures(spark, tmp_path):
 
     feed = Feed(tmp_path, "fetch_log", write_inputs(tmp_path))
     feed.deliver(line(1, 500), line(3, 403), line(4, None))
-    assert tuples(feed.run(spark, crawl.stream_url_status)) == [("u", None, after(hours=4), None, 3)]
+    expected = [("u", None, after(hours=4), None, 3)]
+    assert tuples(feed.run(spark, crawl.stream_url_status)) == expected
     feed.deliver(line(2, 200), line(1, 500))
     expected = [("u", None, after(hours=4), after(hours=2), 2)]
     assert tuples(feed.run(spark, crawl.stream_url_status)) == expected
@@ -133,4 +135,5 @@ def test_each_write_lands_once_in_the_valid_table_or_the_quarantine(spark, tmp_p
     accepted = store.batch_log("validated/writes", records.WRITE_SCHEMA).read()
     rejected = store.batch_log("quarantine/writes", records.QUARANTINE_SCHEMA).read()
     assert tuples(accepted.select("change_id")) == [(1,)]
-    assert tuples(rejected.select("failed_rules")) == [(["box_plus_minus_range", "player_id_format"],)]
+    broken_rules = ["box_plus_minus_range", "player_id_format"]
+    assert tuples(rejected.select("change_id", "failed_rules")) == [(2, broken_rules)]

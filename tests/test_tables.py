@@ -20,9 +20,9 @@ def store(spark, tmp_path):
 
 def awkward_texts() -> list[str | None]:
     draw = random.Random(0)
-    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "a", "'", " ", "\0"]
+    pieces = [*",\"'\\ #aé😀", "\n", "\r", "\r\n", "\t", "\u2028", "\0"]
     mixed = ("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(2000))
-    return [None, "", "null", "NULL", "\\N", '""', "NaN", "﻿a", *pieces, *mixed]
+    return [None, "", "null", "NULL", "\\N", '""', "NaN", "\ufeffa", *pieces, *mixed]
 
 
 @pytest.mark.parametrize("file_format", [tables.JSON_LINES, tables.CSV], ids=lambda f: f.name)
@@ -69,7 +69,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, store):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store, write):
     table = store.keyed_table("t", SCHEMA, ["k"], tables.JSON_LINES)
     table.replace(frame(spark, SCHEMA, [("0", 1)]))
-    failing = spark.range(4).selectExpr("string(id) AS k", "IF(id < 3, 7, raise_error('stop')) AS v")
+    failing = spark.range(4).selectExpr("string(id) AS k", "IF(id < 3, 7, raise_error('no')) AS v")
     with pytest.raises(PySparkException):
         getattr(table, write)(failing)
     assert tuples(table.read()) == [("0", 1)]

@@ -27,8 +27,9 @@ def rows(spark):
 
 
 def test_measures_match_a_plain_window(rows):
+    rare = F.col("rare")
     found = SplitWindow(rows, ["team"], ["at", "id"]).over(
-        rows, total=sum_before(F.col("rare")), seen=previous(F.col("rare")), then=following(F.col("id"))
+        rows, total=sum_before(rare), seen=previous(rare), then=following(F.col("id"))
     )
     earlier = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     expected = rows.selectExpr(
@@ -49,12 +50,13 @@ def test_runs_continue_across_slices(rows):
     found = runs(SplitWindow(rows, ["team"], ["id"]), rows, "state", "id")
     by_id = "OVER (PARTITION BY team ORDER BY id)"
     expected = (
-        rows.selectExpr("*", f"NOT state <=> lag(state) {by_id} AS new", f"lead(id) {by_id} AS next")
-        .selectExpr("*", f"count_if(new) {by_id} AS run_no")
+        rows.selectExpr("*", f"NOT state <=> lag(state) {by_id} AS new")
+        .selectExpr("*", f"count_if(new) {by_id} AS run_no", f"lead(id) {by_id} AS next")
         .groupBy("team", "run_no")
         .agg(F.min("id"), F.count("*"), F.max("id"), F.max_by("next", "id"))
     )
-    assert_same_rows(found.select("team", "run_no", "id", "run_rows", "last_at", "ended_at"), expected)
+    columns = ["team", "run_no", "id", "run_rows", "last_at", "ended_at"]
+    assert_same_rows(found.select(columns), expected)
 
 
 @pytest.mark.parametrize("by", [[], ["team"]])
