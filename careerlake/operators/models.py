@@ -30,8 +30,10 @@ FIRST_TEST_YEAR = 2010
 FIRST_TEST_DEBUT, LAST_TEST_DEBUT = 2000, 2014
 EARLY_SEASONS = 3
 
-# Misread figures are clipped to this central range of the training values.
+# Features are clipped to this central range of the training values, and an answer that lies this
+# many interquartile ranges beyond the quartiles is taken as misread and not learned from.
 CLIP_FRACTIONS = (0.01, 0.99)
+MISREAD_DISTANCE = 3
 
 BOX_PLUS_MINUS_FEATURES = (
     "player_efficiency_rating",
@@ -126,8 +128,9 @@ def impute_box_plus_minus(silver: DataFrame) -> DataFrame:
     rows, train_rows = _with_features(players, BOX_PLUS_MINUS_FEATURES)
     predicted = "double(NULL)"
     if train_rows:
-        low, high = players.where(IS_TRAIN).approxQuantile("actual", CLIP_FRACTIONS, 1e-4)
-        examples = _examples(rows, F.expr(f"greatest({low}D, least({high}D, actual))"))
+        q1, q3 = players.where(IS_TRAIN).approxQuantile("actual", [0.25, 0.75], 1e-4)
+        actual, reach = F.col("actual"), MISREAD_DISTANCE * (q3 - q1)
+        examples = _examples(rows.where(actual.between(q1 - reach, q3 + reach)), actual)
         model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
         predicted = linear_sql("x", model.coefficients.toArray(), model.intercept)
     return rows.selectExpr("player_id", "split", "actual", f"{predicted} AS predicted")

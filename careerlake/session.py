@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Loading the ICU case tables takes seconds in every JVM, and the built-in ones serve as well.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The streams never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

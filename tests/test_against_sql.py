@@ -3,7 +3,8 @@
 import pytest
 
 from careerlake import catalog
-from tests.support import assert_matches_sql
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, write_inputs
 
 STATED_JOBS = [name for name in catalog.jobs() if name in catalog.sql_files()]
 
@@ -11,3 +12,13 @@ STATED_JOBS = [name for name in catalog.jobs() if name in catalog.sql_files()]
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(spark, dataset, name):
     assert_matches_sql(catalog.jobs()[name](spark, dataset), name, dataset)
+
+
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0))
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql_on_ties_and_extremes(spark, awkward, name):
+    assert_matches_sql(catalog.jobs()[name](spark, awkward), name, awkward)
