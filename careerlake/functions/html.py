@@ -165,7 +165,10 @@ def attribute(element: Column, name: str) -> Column:
     """The value of an attribute of an element's opening tag, or null."""
     other = rf"(?!{name}[\s=/>])[^\s=/>]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?"
     value = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return first_match(element, rf"(?i)\A<\w++(?:[\s/]*+{other})*+[\s/]*+{name}{value}")
+    anywhere = first_match(element, rf"(?i)\A<\w++(?:[\s/]*+{other})*+[\s/]*+{name}{value}")
+    # Mostly it is the tag's first attribute and in double quotes, which is much cheaper to cut out.
+    first_quoted = F.substring_index(F.substring_index(element, '"', 2), '"', -1)
+    return F.when(element.rlike(rf'\A<\w+ {name}="'), first_quoted).otherwise(anywhere)
 
 
 def _decoded_without(markup: Column, pattern: str) -> Column:
@@ -186,4 +189,7 @@ def inner_text(element: Column) -> Column:
 def compact_text(element: Column) -> Column:
     """An element's pieces of text, each decoded and stripped, joined with nothing, or null."""
     trailing_space = rf"{SPACE}(?<!{SPACE}{{2}}){SPACE}*+(?={_TAG}|\z)"
-    return non_empty(_decoded_without(element, f"{_TAG}{SPACE}*|{trailing_space}"))
+    cleaned = _decoded_without(element, f"{_TAG}{SPACE}*|{trailing_space}")
+    # Mostly it is one tag and a bare figure, which needs no cleaning.
+    is_bare = element.rlike(r'\A<[a-z]+(?: [a-z-]+="[^"]*")*+>[\w.-]*\z')
+    return non_empty(F.when(is_bare, F.substring_index(element, ">", -1)).otherwise(cleaned))

@@ -4,6 +4,7 @@ The module travels inside each task, so executors do not need this package insta
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from careerlake.functions.values import DECIMALS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_MATRIX_ENTRIES = 2**22
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles, with NaN for null."""
@@ -26,13 +29,28 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column indexes of each row's `k` highest scores, rounded, with ties to the left."""
-    rows, columns = scores.shape
-    k = min(k, columns)
+def products_in_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of `left @ right.T`, a bounded number at a time, with the index of the first."""
+    step = max(1, MAX_MATRIX_ENTRIES // len(right))
+    for start in range(0, len(left), step):
+        yield start, left[start : start + step] @ right.T
+
+
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's `k` highest scores, rounded, with ties to the left. Unordered."""
+    columns = scores.shape[1]
     keys = np.rint(scores * -(10.0**DECIMALS))
     keys += np.arange(columns) / (2 * columns)
-    return np.repeat(np.arange(rows), k), np.argpartition(keys, k - 1, axis=1)[:, :k].ravel()
+    return np.argpartition(keys, min(k, columns) - 1, axis=1)[:, :k].copy()
+
+
+def best_products(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of `left`, the `best_columns` of its products with `right`, and their values."""
+    indexes, values = [], []
+    for _, products in products_in_chunks(left, right):
+        indexes.append(best_columns(products, k))
+        values.append(np.take_along_axis(products, indexes[-1], axis=1))
+    return np.concatenate(indexes), np.concatenate(values)
 
 
 def nearest_centers(
@@ -40,9 +58,7 @@ def nearest_centers(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each point's `count` centers with the highest dot product, best first, and those products."""
     nearest, products = [], []
-    step = max(1, 2**22 // len(centers))
-    for start in range(0, len(points), step):
-        negated = points[start : start + step] @ -centers.T
+    for _, negated in products_in_chunks(points, -centers):
         if count == 1:
             chosen = negated.argmin(axis=1, keepdims=True)
         else:
@@ -54,15 +70,13 @@ def nearest_centers(
     return np.concatenate(nearest), np.concatenate(products)
 
 
-def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of `size` nodes, the least node that the edges `left` - `right` connect it to."""
-    root = np.arange(size)
-    while len(left):
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the least node that each node is connected to, add the edges `left` - `right`."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = root[left[apart]], root[right[apart]], root.copy()
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root != root[root]).any():
             root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
     return root
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from careerlake.functions.values import constant, linear_sql
 from careerlake.operators.joins import lookup
 from careerlake.operators.matrices import moments
 from careerlake.operators.quality import award_name
-from careerlake.operators.ranking import value_counts
 from careerlake.operators.scoring import complete_profiles
 from careerlake.operators.seasons import distinct_lines
 from careerlake.schemas import PERFORMANCE_METRICS
@@ -229,11 +229,8 @@ def classification_accuracy(predictions: DataFrame) -> dict:
 def area_under_curve(predictions: DataFrame) -> dict:
     """The exact area under the ROC curve on the test rows, with ties counting half."""
     tested = predictions.where(IS_TEST)
-    counts = value_counts(tested, ["split"], "probability")
-    sums = lookup(tested, counts, ["split", "probability"]).selectExpr(
-        "count(*) AS test_rows",
-        "double(count_if(label)) AS positives",
-        "sum(IF(label, below + equal / 2, 0)) AS outranked",
-    )
-    area = "try_divide(outranked - positives * positives / 2, positives * (test_rows - positives))"
-    return sums.selectExpr("test_rows", f"{area} AS area_under_curve").first().asDict()
+    rows, positives = tested.selectExpr("count(*)", "count_if(label)").first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    scored = tested.selectExpr("probability", "double(label) AS label")
+    area = evaluator.evaluate(scored) if 0 < positives < rows else None
+    return {"test_rows": rows, "area_under_curve": area}

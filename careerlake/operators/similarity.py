@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from careerlake.functions.kernels import as_matrix, best_columns, unit_rows
+from careerlake.functions.kernels import as_matrix, best_columns, best_products, unit_rows
 from careerlake.functions.values import highest_first
 from careerlake.operators.joins import for_each_portion
 from careerlake.operators.ranking import top_k
@@ -48,13 +48,12 @@ def closest_to_probes(vectors: DataFrame, probes: Sequence[Row], k: int) -> Data
     def search(batches):
         for batch in batches:
             batch = batch.sort_by("player_id")
-            cosines = directions @ unit_rows(as_matrix(batch["embedding"])).T
-            probe, found = best_columns(cosines, k)
+            found, cosines = best_products(directions, unit_rows(as_matrix(batch["embedding"])), k)
             yield pa.record_batch(
                 {
-                    "player_id": probe_ids.take(probe),
-                    "neighbor_id": batch["player_id"].take(found),
-                    "similarity": cosines[probe, found],
+                    "player_id": probe_ids.take(np.arange(len(found)).repeat(found.shape[1])),
+                    "neighbor_id": batch["player_id"].take(found.ravel()),
+                    "similarity": cosines.ravel(),
                 }
             )
 
@@ -103,13 +102,13 @@ def _closest_per_era(profiles: DataFrame, probes: Sequence[Row]) -> DataFrame:
                 (members,) = np.nonzero(eras == era)
                 gaps = (np.subtract.outer(a, b) for a, b in zip(targets.T, points[members].T))
                 distances = np.sqrt(sum(gap * gap for gap in gaps))
-                probe, found = best_columns(-distances, 1)
+                found = best_columns(-distances, 1).ravel()
                 yield pa.record_batch(
                     {
                         "player_id": probe_ids,
-                        "other_era": np.full(len(probe), era),
+                        "other_era": np.full(len(found), era),
                         "match_id": batch["player_id"].take(members[found]),
-                        "distance": distances[probe, found],
+                        "distance": distances[np.arange(len(found)), found],
                     }
                 ).filter(probe_eras != era)
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from careerlake.functions.kernels import (
     as_matrix,
-    best_columns,
-    least_connected,
+    best_products,
+    merge_roots,
     nearest_centers,
+    products_in_chunks,
     unit_rows,
 )
 from careerlake.functions.values import DECIMALS
@@ -40,11 +41,11 @@ DUPLICATE_COSINE = 0.995
 
 # The centers are the only thing broadcast: at most 32 MB with 64 dimensions.
 MAX_CELLS = 65_536
-TRAINING_ROWS_PER_CELL = 64
+MIN_ROWS_PER_CELL = 64
 CALIBRATION_PROBES = 256
 
-# A task compares about this many vectors with about this many others at a time.
-TILE_ROWS = 2048
+# A task holds about this many members of a cell, and as many visitors, at a time.
+TILE_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ class CellIndex:
 def fit_index(vectors: DataFrame, k: int = NEIGHBORS, recall: float = RECALL) -> CellIndex:
     """Choose cells for distinct vectors, and enough visits to find `recall` of `k` neighbours."""
     size = vectors.count()
-    cells = min(MAX_CELLS, size, math.ceil(math.sqrt(size)))
+    # Finding a vector's cells and searching them cost about the same at this many cells.
+    cells = math.ceil(min(4 * math.sqrt(size), size / MIN_ROWS_PER_CELL, MAX_CELLS))
     wanted = cells + CALIBRATION_PROBES
     drawn = (
         vectors.sample(fraction=min(1.0, 2 * wanted / max(size, 1)), seed=0)
@@ -69,7 +71,7 @@ def fit_index(vectors: DataFrame, k: int = NEIGHBORS, recall: float = RECALL) ->
     )
     if size <= k + 1:
         return CellIndex(unit_rows(np.array([row.embedding for row in drawn[:1]] or [[1.0]])), 1)
-    training = vectors.sample(fraction=min(1.0, TRAINING_ROWS_PER_CELL * cells / size), seed=1)
+    training = vectors.sample(fraction=min(1.0, MIN_ROWS_PER_CELL * cells / size), seed=1)
     seeds = unit_rows(np.array([row.embedding for row in drawn[:cells]]))
     centers = _move_to_means(training, seeds)
     return CellIndex(centers, _visits_needed(vectors, drawn[cells:], centers, k, recall))
@@ -193,16 +195,14 @@ def approximate_neighbors(
     def search(tile: pa.Table) -> pa.Table:
         members = tile.filter(pc.field("is_member")).sort_by("player_id")
         visitors = tile.filter(~pc.field("is_member"))
-        member_ids = members["player_id"].combine_chunks()
-        directions = unit_rows(as_matrix(members["embedding"]))
-        cosines = unit_rows(as_matrix(visitors["embedding"])) @ directions.T
-        visitor, member = best_columns(cosines, k + 1)
-        similarity = cosines[visitor, member]
+        directions = (unit_rows(as_matrix(side["embedding"])) for side in (visitors, members))
+        best, cosines = best_products(*directions, k + 1)
+        neighbor_ids = members["player_id"].combine_chunks().take(best.ravel())
         found = pa.StructArray.from_arrays(
-            [0 - similarity.round(DECIMALS), member_ids.take(member), similarity],
+            [0 - cosines.ravel().round(DECIMALS), neighbor_ids, cosines.ravel()],
             ["order", "neighbor_id", "similarity"],
         )
-        offsets = np.searchsorted(visitor, np.arange(len(visitors) + 1)).astype(np.int32)
+        offsets = np.arange(0, best.size + 1, best.shape[1], dtype=np.int32)
         lists = pa.ListArray.from_arrays(offsets, found)
         return pa.table({"searcher": visitors["player_id"], "found": lists})
 
@@ -244,9 +244,10 @@ def near_duplicate_groups(
         ids, node = np.unique(tile["player_id"].to_numpy(), return_inverse=True)
         is_member = tile["is_member"].to_numpy()
         directions = unit_rows(as_matrix(tile["embedding"]))
-        cosines = directions[~is_member] @ directions[is_member].T
-        visitor, member = np.nonzero(cosines.round(DECIMALS) >= threshold)
-        root = least_connected(len(ids), node[~is_member][visitor], node[is_member][member])
+        visitors, members, root = node[~is_member], node[is_member], np.arange(len(ids))
+        for start, cosines in products_in_chunks(directions[~is_member], directions[is_member]):
+            visitor, member = np.nonzero(cosines.round(DECIMALS) >= threshold)
+            root = merge_roots(root, visitors[start + visitor], members[member])
         (linked,) = np.nonzero(root != np.arange(len(ids)))
         names = pa.array(ids, pa.string())
         return pa.table({"node": names.take(linked), "root": names.take(root[linked])})

@@ -93,7 +93,7 @@ class SplitWindow:
     def _literal(self, cuts: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _EXACT_TIMES)
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
+    def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cuts at or below each row, unless the rows have it already.
 
         It is a binary search with one projection for each bit, which keeps it in generated code.
@@ -110,9 +110,9 @@ class SplitWindow:
     def over(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 
-        The result stays `sliced`, so that a second call on it needs no second shuffle.
+        The result may keep a `_slice` column, so that a second call on it needs no second shuffle.
         """
-        rows = self.sliced(rows)
+        rows = self._sliced(rows)
         parts = [*self.by, SLICE] if self._cuts else self.by
         window = Window.partitionBy(*parts).orderBy(*self.order)
         scanned = rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})

@@ -56,14 +56,15 @@ def ingest_resume(
         files.replace(read_table(spark, inputs, "lake_objects"))
 
     def stored_figures(stored: DataFrame, name: str) -> DataFrame:
-        decoded = objects.decode_records(objects.record_files(stored))
+        decoded = objects.decode_records(stored)
         return decoded.select("object_key", F.struct("status", *figures).alias(name))
 
     roster = read_table(spark, inputs, "roster").withColumn("object_key", objects.record_key())
-    progress = materialize(
-        roster.join(stored_figures(files.read(), "old"), "object_key", "left"), "progress"
-    )
-    unfinished = progress.where("old.status IS DISTINCT FROM 'ok'")
+    found = stored_figures(objects.record_files(files.read()), "old")
+    progress = materialize(roster.join(found, "object_key", "left"), "progress")
+    # As a table of its own its size is known, so a short list is broadcast and no page is shuffled.
+    unfinished = progress.where("old.status IS DISTINCT FROM 'ok'").select("player_id", "name")
+    unfinished = materialize(unfinished, "unfinished")
     pages = read_pages(spark, inputs).join(
         extraction.with_urls(unfinished, base_url), "url", "left_semi"
     )

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,19 +27,29 @@ SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. The master and the resources come from `spark-submit`."""
+    """Get or create a session. The master and the resources come from `spark-submit`.
+
+    On a single machine, a shuffle has one partition per core unless the settings say otherwise.
+    """
     options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("careerlake").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("careerlake").config(map=options).getOrCreate()
+    context = spark.sparkContext
+    if is_single_machine(context.master) and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
+
+
+def is_single_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a single-machine session with one shuffle partition per core."""
+    """Get or create a single-machine session."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
     return build_session({**local, **(settings or {})})

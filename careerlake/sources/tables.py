@@ -118,7 +118,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. With a declared schema, a table never written is empty."""
-        return self.file_format.read(self.spark, self.schema, *self.versions.current())
+        paths = self.versions.current()
+        if not paths and not self.schema:
+            raise FileNotFoundError(f"No table has been written to {self.versions.folder.uri}")
+        return self.file_format.read(self.spark, self.schema, *paths)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""

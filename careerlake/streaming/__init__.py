@@ -2,4 +2,5 @@
 
 Lines arrive twice and many days late, and every one of them must count once. The jobs therefore
 set no watermark, which would drop late rows, and give the same result for any order and batching.
+Those that remember every line they have seen take `forget_after` to trade that for bounded state.
 """

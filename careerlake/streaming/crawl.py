@@ -18,7 +18,7 @@ from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import latest
 from careerlake.sources.inputs import Inputs, read_stream, read_table, spread
 from careerlake.sources.store import Store
-from careerlake.streaming.runner import cached, run_stream
+from careerlake.streaming.runner import cached, once_each, run_stream
 
 HEALTH_MEASURES = {
     "attempts": "count(*)",
@@ -72,13 +72,14 @@ def stream_fetch_health(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep `monitoring/fetch_health` current: each hour's errors, blocks, speed and late lines."""
     store = Store(spark, store_root)
     used = [*LINE_ORDER, "status", "elapsed_ms", "logged_at"]
+    lines = read_stream(spark, inputs, "fetch_log", files_per_batch, used)
     hours = (
-        read_stream(spark, inputs, "fetch_log", files_per_batch, used)
-        .dropDuplicates(LINE_KEY)
+        once_each(lines, LINE_KEY, "logged_at", forget_after)
         .groupBy(hour_start("fetched_at"))
         .agg(*(F.expr(measure).alias(name) for name, measure in HEALTH_MEASURES.items()))
     )

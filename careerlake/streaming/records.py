@@ -10,7 +10,7 @@ from careerlake.operators.standings import GROUP_PLACES
 from careerlake.schemas import BRONZE_SCHEMA, INPUT_SCHEMAS
 from careerlake.sources.inputs import Inputs, read_stream, read_table
 from careerlake.sources.store import Store
-from careerlake.streaming.runner import cached, run_stream
+from careerlake.streaming.runner import cached, once_each, run_stream
 
 WRITE_SCHEMA = INPUT_SCHEMAS["record_changes"]
 QUARANTINE_SCHEMA = f"{WRITE_SCHEMA}, failed_rules array<string>"
@@ -61,6 +61,7 @@ def stream_validation(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Validate writes as they arrive, and count each week's violations by rule.
 
@@ -79,7 +80,8 @@ def stream_validation(
             weeks.replace(_add_counts(weeks.read(), checked, batch_id))
 
     writes = changes.writes(read_stream(spark, inputs, "record_changes", files_per_batch))
-    run_stream(writes.dropDuplicates(["change_id"]), store, "validation", save, every)
+    new_writes = once_each(writes, ["change_id"], "received_at", forget_after)
+    run_stream(new_writes, store, "validation", save, every)
     return weeks.read().drop("last_batch")
 
 
@@ -147,6 +149,7 @@ def stream_fresh_spells(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep `monitoring/fresh_spells` current: when each player's data was at most a week old.
 
@@ -154,10 +157,10 @@ def stream_fresh_spells(
     for each player and week. Spells are chained from those rows, however busy the player is.
     """
     store = Store(spark, store_root)
-    used = ["change_id", "changed_at", "deleted", "player_id"]
+    used = ["change_id", "changed_at", "received_at", "deleted", "player_id"]
+    writes = changes.writes(read_stream(spark, inputs, "record_changes", files_per_batch, used))
     weekly = (
-        changes.writes(read_stream(spark, inputs, "record_changes", files_per_batch, used))
-        .dropDuplicates(["change_id"])
+        once_each(writes, ["change_id"], "received_at", forget_after)
         .groupBy("player_id", week_start("changed_at"))
         .agg(
             F.min("changed_at").alias("first_at"),

@@ -1,9 +1,10 @@
 """Run a stream into the store."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careerlake.sources.store import Store
 
@@ -35,6 +36,21 @@ def run_stream(
         query.stop()
 
 
+def once_each(
+    stream: DataFrame, key: Sequence[str], arrived_at: str, forget_after: str | None = None
+) -> DataFrame:
+    """Drop the repeats of a `key`, which by default is remembered forever.
+
+    `forget_after`, such as `30 days`, bounds that memory. A row whose `arrived_at` is that far
+    behind the newest is then ignored, so use it only for a log that is read in order of arrival.
+    """
+    if not forget_after:
+        return stream.dropDuplicates(list(key))
+    timed = stream.withColumn("_arrived", F.col(arrived_at).cast("timestamp"))
+    recent = timed.withWatermark("_arrived", forget_after)
+    return recent.dropDuplicates([*key, "_arrived"]).drop("_arrived")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch at hand while it is written to several tables."""

@@ -54,7 +54,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return f"<table><tbody>{body}</tbody><tfoot>{row(pick(['2 Yrs', '1 Yr']))}</tfoot></table>"
 
     def page() -> str | None:
-        biography = f"<h1>{pick(TEXTS)}</h1>Position: {pick(TEXTS)}. {pick(YEARS)} {pick('02')}x MVP"
+        biography = f"<h1>{pick(TEXTS)}</h1>Position: {pick(TEXTS)}. {pick(YEARS)}"
+        biography += f" {pick('02')}x MVP"
         whole = biography + table(PER_GAME_STATS.values()) + table(ADVANCED_STATS.values())
         return pick([None, "", biography, whole, whole, whole, whole])
 
@@ -92,6 +93,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return pick([vector] * 6 + [None, vector[1:], [0.0] * 64, [NAN, *vector[1:]]])
 
     requests = [(request_id, url_of(skewed_id())) for request_id in range(250)]
+    awards = [None, " MVP ", "championship", "x"]
     weights = [None, NAN, INF, -1.0, 0.0, 0.5, 2.0, 2.0]
     return {
         "roster": [(player_id, pick(TEXTS)) for player_id in some_ids()],
@@ -105,7 +107,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "record_changes": with_copies([change(change_id) for change_id in range(-5, 500)]),
         "season_lines": with_copies([*map(season_line, sorted({line_key() for _ in range(500)}))]),
         "official_awards": [
-            (pick([None, skewed_id()]), pick([None, 1, 2]), pick([None, " MVP ", "championship", "x"]))
+            (pick([None, skewed_id()]), pick([None, 1, 2]), pick(awards))
             for _ in range(300)
         ],
         "weight_sets": [

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from careerlake.functions import kernels
 from careerlake.operators import similarity, vector_index
 from careerlake.operators.components import component_roots
 from careerlake.plans.similarity import jobs
@@ -72,7 +73,8 @@ def test_approximate_neighbors_are_mostly_the_true_ones(spark, dataset, tmp_path
     assert_same_rows(Store(spark, str(tmp_path)).table("gold/similar_players").read(), rows)
 
 
-def test_approximate_neighbors_among_copies_with_cells_cut_into_tiles(spark):
+def test_approximate_neighbors_among_copies_with_cells_cut_into_tiles(spark, monkeypatch):
+    monkeypatch.setattr(kernels, "MAX_MATRIX_ENTRIES", 300)
     players = crowded_players()
     found = vector_index.approximate_neighbors(usable(spark, players), tile_rows=40)
     assert neighbor_recall(tuples(found), players) >= 0.93
@@ -84,7 +86,8 @@ def test_approximate_neighbors_visit_more_cells_when_vectors_have_no_clusters(sp
     assert neighbor_recall(tuples(found), players) >= 0.93
 
 
-def test_players_whose_cells_are_too_small_still_get_full_lists(spark):
+def test_players_whose_cells_are_too_small_still_get_full_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "MIN_ROWS_PER_CELL", 8)
     players = as_players(np.random.default_rng(2).normal(size=(90, 64)))
     found = vector_index.approximate_neighbors(usable(spark, players), recall=0.01)
     assert neighbor_recall(tuples(found), players) > 0
@@ -109,13 +112,15 @@ def test_groups_hold_nearly_all_links(spark, dataset):
     assert link_recall(rows, read_input(dataset, "player_vectors")) >= 0.97
 
 
-def test_groups_of_many_copies_and_near_copies(spark):
+def test_groups_of_many_copies_and_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(kernels, "MAX_MATRIX_ENTRIES", 300)
     players = crowded_players()
     rows = tuples(vector_index.near_duplicate_groups(usable(spark, players), tile_rows=40))
     assert link_recall(rows, players) >= 0.99
 
 
-def test_a_long_chain_of_links_is_one_group(spark):
+def test_a_long_chain_of_links_is_one_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "MIN_ROWS_PER_CELL", 8)
     angles = np.random.default_rng(4).permutation(70) * 0.08
     players = as_players(np.pad(np.c_[np.cos(angles), np.sin(angles)], [(0, 0), (0, 62)]))
     rows = tuples(vector_index.near_duplicate_groups(usable(spark, players)))

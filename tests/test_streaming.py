@@ -79,6 +79,20 @@ def test_shuffled_repeated_and_interrupted_input(spark, tiny, tmp_path, monkeypa
     assert_matches_sql(feed.run(spark, job), name, tiny)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_fetch_health", "stream_validation", "stream_fresh_spells"]
+)
+def test_a_log_in_order_of_arrival_needs_only_a_short_memory(spark, tiny, tmp_path, name):
+    feed = Feed(tmp_path, SOURCES[name], tiny)
+    rows = read_input(tiny, feed.table)
+    rows.sort(key=lambda row: row.get("logged_at") or row["received_at"])
+    half = len(rows) // 2
+    for delivery in (rows[:half], rows):
+        feed.deliver(*delivery)
+        result = feed.run(spark, catalog.jobs()[name], forget_after="2 days")
+    assert_matches_sql(result, name, tiny)
+
+
 def test_a_late_write_does_not_bring_a_deleted_record_back(spark, tmp_path):
     stored = write_inputs(tmp_path, bronze_players=[record("a"), record("b")])
     feed = Feed(tmp_path, "record_changes", stored)
