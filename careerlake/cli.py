@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from careerlake import catalog
 from careerlake.schemas import INPUT_SCHEMAS
 from careerlake.session import build_session
-from careerlake.sources.inputs import table_path
+from careerlake.sources.inputs import read_stored, table_path
 from careerlake.sources.tables import CSV, JSON_LINES, PARQUET
 
 OUTPUT_FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON_LINES, CSV)}
@@ -30,8 +30,9 @@ def _job_parameters(job: Callable) -> list[inspect.Parameter]:
 def build_parser() -> argparse.ArgumentParser:
     repeated = {"action": "append", "default": [], "type": _assignment}
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--inputs", required=True, help="folder that holds <table>.parquet")
+    shared.add_argument("--inputs", default=".", help="folder that holds <table>.parquet")
     shared.add_argument("--table", metavar="NAME=PATH", help="read one table elsewhere", **repeated)
+    shared.add_argument("--stored", metavar="NAME=PATH", help="read one from a store", **repeated)
     shared.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeated)
     shared.add_argument("--output", help="new folder for the result; without it, rows are shown")
     shared.add_argument("--format", choices=OUTPUT_FORMATS, default=PARQUET.name)
@@ -57,16 +58,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its result has a `passed` column that holds a false."""
     parser = build_parser()
     options = parser.parse_args(argv)
-    if unknown := sorted(dict(options.table).keys() - INPUT_SCHEMAS.keys()):
+    if unknown := sorted(dict(options.table + options.stored).keys() - INPUT_SCHEMAS.keys()):
         parser.error(f"unknown tables {unknown}; the tables are {', '.join(INPUT_SCHEMAS)}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("careerlake").setLevel(logging.INFO)
 
-    job = catalog.jobs()[options.job]
+    job, spark = catalog.jobs()[options.job], build_session(dict(options.conf))
     inputs = {name: table_path(options.inputs, name) for name in INPUT_SCHEMAS}
     inputs.update(options.table)
+    inputs.update((name, read_stored(spark, name, path)) for name, path in options.stored)
     arguments = {p.name: getattr(options, p.name) for p in _job_parameters(job)}
-    result = job(build_session(dict(options.conf)), inputs, **arguments)
+    result = job(spark, inputs, **arguments)
     if options.output:
         OUTPUT_FORMATS[options.format].write(result, options.output)
     else:

@@ -21,9 +21,9 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return winners.withColumnRenamed("changed_at", "scraped_at")
 
 
-def fingerprint(changes: DataFrame, label: str = "") -> str:
-    """A name for a batch and a label, which is the same in whatever order the rows come."""
-    hashed = F.xxhash64(*CHANGE_ORDER, F.lit(label)).cast("decimal(38, 0)")
+def fingerprint(changes: DataFrame) -> str:
+    """A name for a batch, which is the same in whatever order the rows come."""
+    hashed = F.xxhash64(*CHANGE_ORDER).cast("decimal(38, 0)")
     total = changes.agg(F.sum(hashed)).first()[0] or 0
     return f"{int(total) & (2**64 - 1):016x}"
 

@@ -195,6 +195,7 @@ def weekly_coverage(fetch_log: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(xxhash64(url), {SKETCH_BITS}) AS tried"),
         F.expr(f"hll_sketch_agg(IF({SUCCEEDED}, xxhash64(url), NULL), {SKETCH_BITS}) AS got"),
     )
+    # The window is unpartitioned, and sees one row for each week.
     so_far = F.hll_union_agg("got").over(Window.orderBy("week_start"))
     return weeks.select(
         "week_start",

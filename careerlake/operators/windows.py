@@ -139,6 +139,7 @@ class SplitWindow:
             .groupBy(*self.by, SLICE)
             .agg(*(m.summarize(m.value, order).alias(f"_{name}") for name, m in measures.items()))
         )
+        # Even without any `by`, this window sees no more than one row for each slice.
         window = Window.partitionBy(*self.by).orderBy(SLICE)
         others = (m.scan(F.col(f"_{name}"), window).alias(name) for name, m in measures.items())
         return summaries.select(

@@ -37,7 +37,7 @@ def weekly_refresh(
 ) -> DataFrame:
     """Merge the `record_changes` batch into bronze, rebuild silver and scores, and show who moved.
 
-    The standings from before a batch are saved under the batch's fingerprint before bronze is
+    The players as they were are saved under the batch's fingerprint before bronze is
     touched, so a refresh that is stopped and run again reports the same movements. The new
     standings replace `gold/standings` only once they are complete.
     """
@@ -45,17 +45,12 @@ def weekly_refresh(
     layer = store.bronze(initial=read_table(spark, inputs, "bronze_players"))
     batch = read_table(spark, inputs, "record_changes")
 
-    before = store.table(
-        f"gold/standings_before/{changes.fingerprint(batch, scenario)}",
-        "player_id string, place bigint",
-    )
-    if not before.exists():
-        old_silver = materialize(warehouse.to_silver(layer.read()), "silver")
-        before.replace(_ranked(old_silver, weights).select("player_id", "place"))
+    before = store.table(f"snapshots/before_refresh/{changes.fingerprint(batch)}")
+    old = before.read() if before.exists() else before.replace(warehouse.to_silver(layer.read()))
 
     layer.merge(changes.winning_changes(batch))
     silver = store.silver().replace(warehouse.to_silver(layer.read()))
-    moved = standings.movements(_ranked(silver, weights), before.read())
+    moved = standings.movements(_ranked(silver, weights), _ranked(old, weights))
     return store.table("gold/standings").replace(moved)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from careerlake.schemas import INPUT_SCHEMAS
 from careerlake.sources.files import in_folder, read_files
+from careerlake.sources.tables import JSON_LINES, PARQUET, KeyedTable
 
-# Either a folder that holds `<table>.parquet` for each table, or a path for each table name.
-Inputs = str | Mapping[str, str]
+# A folder that holds `<table>.parquet` for each table, or a path or DataFrame for each table name.
+Inputs = str | Mapping[str, str | DataFrame]
 
 
 def table_path(inputs: Inputs, table: str) -> str:
@@ -18,9 +19,21 @@ def table_path(inputs: Inputs, table: str) -> str:
 
 
 def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
+    if isinstance(inputs, Mapping) and isinstance(inputs[table], DataFrame):
+        return inputs[table].to(StructType.fromDDL(INPUT_SCHEMAS[table]))
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(inputs, table))
 
 
+def read_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The current rows of a table that another job keeps in a store, to serve as an input."""
+    schema = INPUT_SCHEMAS[table]
+    file_format = JSON_LINES if table == "bronze_players" else PARQUET
+    stored = KeyedTable(spark, path, schema, StructType.fromDDL(schema).names[:1], file_format)
+    if not stored.exists():
+        raise FileNotFoundError(f"No table has been written to {path}")
+    return stored.read()
+
+
 def read_tables(spark: SparkSession, inputs: Inputs, *tables: str) -> list[DataFrame]:
     return [read_table(spark, inputs, table) for table in tables]
 

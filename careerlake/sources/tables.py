@@ -39,8 +39,9 @@ class FileFormat:
         return self.read(rows.sparkSession, rows.schema, path)
 
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_OPTIONS = {
+    **_EXACT_TIMES,
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -55,8 +56,8 @@ _CSV_NULL = "\ufffe\uffffnull\uffff\ufffe"
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat(
     "json",
-    write_options={**_JSON_OPTIONS, "ignoreNullFields": "true"},
-    read_options={**_JSON_OPTIONS, "mode": "FAILFAST"},
+    write_options={**_EXACT_TIMES, "ignoreNullFields": "true"},
+    read_options={**_EXACT_TIMES, "mode": "FAILFAST"},
 )
 CSV = FileFormat(
     "csv",

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from careerlake import catalog, cli
-from tests.support import record, tuples, write_inputs
+from tests.support import change, record, tuples, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -16,6 +16,15 @@ def test_a_job_takes_its_parameters_and_tables_as_options(tiny, tmp_path):
     assert tuples(written) == [("Ab01", "A B", "http://site/players/a/Ab01.html")]
 
 
+def test_one_job_reads_what_another_has_stored(tmp_path):
+    changes = [change(1, "a", deleted=True)]
+    inputs = write_inputs(tmp_path, bronze_players=map(record, "ab"), record_changes=changes)
+    cli.main(["delete_keys", "--inputs", inputs, "--store-root", f"{tmp_path}/store"])
+    layer = f"bronze_players={tmp_path}/store/bronze/players"
+    cli.main(["silver_players", "--stored", layer, "--output", f"{tmp_path}/out"])
+    assert pq.read_table(tmp_path / "out")["player_id"].to_pylist() == ["b"]
+
+
 @pytest.mark.parametrize(("player_id", "status"), [("ab01", 0), ("AB01", 1)])
 def test_the_exit_status_says_whether_all_tests_passed(tmp_path, player_id, status):
     inputs = write_inputs(tmp_path, roster=[(player_id, "n")], bronze_players=[record(player_id)])
