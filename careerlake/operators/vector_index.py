@@ -39,10 +39,14 @@ from careerlake.sources.scratch import materialize
 RECALL = 0.97
 DUPLICATE_COSINE = 0.995
 
-# The centers are the only thing broadcast: at most 32 MB with 64 dimensions.
+# Comparing a vector with this many others costs about as much as sending it to their cell.
+CELL_ROWS = 2048
+
+# The centers are broadcast, and this many take 32 MB with 64 dimensions.
 MAX_CELLS = 65_536
-MIN_ROWS_PER_CELL = 64
+TRAINING_ROWS_PER_CELL = 64
 CALIBRATION_PROBES = 256
+MIN_VISITS = 4
 
 # A task holds about this many members of a cell, and as many visitors, at a time.
 TILE_ROWS = 65_536
@@ -56,11 +60,14 @@ class CellIndex:
     visits: int
 
 
-def fit_index(vectors: DataFrame, k: int = NEIGHBORS, recall: float = RECALL) -> CellIndex:
-    """Choose cells for distinct vectors, and enough visits to find `recall` of `k` neighbours."""
+def fit_index(vectors: DataFrame, k: int, recall: float, close_enough: float) -> CellIndex:
+    """Choose cells for distinct vectors, and enough visits to find `recall` of `k` neighbours.
+
+    A vector whose neighbours all have a cosine of `close_enough` lies in a clump where one partner
+    is as good as another. It asks for no visits, so a huge clump is not compared all with all.
+    """
     size = vectors.count()
-    # Finding a vector's cells and searching them cost about the same at this many cells.
-    cells = math.ceil(min(4 * math.sqrt(size), size / MIN_ROWS_PER_CELL, MAX_CELLS))
+    cells = min(math.ceil(max(math.sqrt(size) / 2, size / CELL_ROWS)), MAX_CELLS)
     wanted = cells + CALIBRATION_PROBES
     drawn = (
         vectors.sample(fraction=min(1.0, 2 * wanted / max(size, 1)), seed=0)
@@ -71,10 +78,12 @@ def fit_index(vectors: DataFrame, k: int = NEIGHBORS, recall: float = RECALL) ->
     )
     if size <= k + 1:
         return CellIndex(unit_rows(np.array([row.embedding for row in drawn[:1]] or [[1.0]])), 1)
-    training = vectors.sample(fraction=min(1.0, MIN_ROWS_PER_CELL * cells / size), seed=1)
+    training = vectors.sample(fraction=min(1.0, TRAINING_ROWS_PER_CELL * cells / size), seed=1)
     seeds = unit_rows(np.array([row.embedding for row in drawn[:cells]]))
     centers = _move_to_means(training, seeds)
-    return CellIndex(centers, _visits_needed(vectors, drawn[cells:], centers, k, recall))
+    needed = _visits_needed(vectors, drawn[cells:], centers, k, close_enough)
+    enough = int(np.quantile(needed, recall, method="higher")) if needed else 0
+    return CellIndex(centers, min(max(enough, MIN_VISITS), len(centers)))
 
 
 def _move_to_means(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
@@ -92,20 +101,21 @@ def _move_to_means(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
 
 
 def _visits_needed(
-    vectors: DataFrame, probes: list[Row], centers: np.ndarray, k: int, recall: float
-) -> int:
-    """How many nearest cells hold the share `recall` of the probes' true neighbours."""
+    vectors: DataFrame, probes: list[Row], centers: np.ndarray, k: int, close_enough: float
+) -> list[int]:
+    """For each true neighbour of a probe outside any clump, the visits it takes to find it."""
     truth = neighbor_lists(closest_to_probes(vectors, probes, k + 1), k)
     neighbors = vectors.selectExpr("player_id AS neighbor_id", "embedding")
     # At most k rows for each of CALIBRATION_PROBES probes.
     pairs = neighbors.join(F.broadcast(truth), "neighbor_id").toArrow()
     homes = nearest_centers(unit_rows(as_matrix(pairs["embedding"])), centers, 1)[0][:, 0]
     closeness = {probe.player_id: centers @ np.array(probe.embedding) for probe in probes}
-    visits = [
+    unclumped = set(pairs.filter(pc.field("similarity") < close_enough)["player_id"].to_pylist())
+    return [
         np.count_nonzero(closeness[probe_id] >= closeness[probe_id][home])
         for probe_id, home in zip(pairs["player_id"].to_pylist(), homes)
+        if probe_id in unclumped
     ]
-    return int(np.quantile(visits, recall, method="higher"))
 
 
 def _routed(points: DataFrame, index: CellIndex, radius: float | None) -> DataFrame:
@@ -122,9 +132,10 @@ def _routed(points: DataFrame, index: CellIndex, radius: float | None) -> DataFr
             directions = unit_rows(as_matrix(batch["embedding"]))
             cells, closeness = nearest_centers(directions, centers, visits)
             wanted = np.ones(cells.shape, dtype=bool)
-            for rank in range(1, visits) if radius is not None else ():
-                span = np.linalg.norm(centers[cells[:, 0]] - centers[cells[:, rank]], axis=1)
-                wanted[:, rank] = closeness[:, 0] - closeness[:, rank] <= span * radius / 2
+            if radius is not None:
+                for rank in range(1, visits):
+                    span = np.linalg.norm(centers[cells[:, 0]] - centers[cells[:, rank]], axis=1)
+                    wanted[:, rank] = closeness[:, 0] - closeness[:, rank] <= span * radius / 2
             offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, cells[wanted].astype(np.int32))
             yield batch.append_column("cells", lists)
@@ -208,7 +219,7 @@ def approximate_neighbors(
 
     # Ties go by id, so beyond its first k + 1 copies a vector is nobody's neighbour.
     points = _first_copies(vectors, k + 1)
-    index = fit_index(points.where("searches"), k, recall)
+    index = fit_index(points.where("searches"), k, recall, close_enough=1 - 10.0**-DECIMALS / 2)
     per_tile = _tiles(points.drop("fingerprint"), index, tile_rows).applyInArrow(
         search,
         "searcher string, found array<struct<order double, neighbor_id string, similarity double>>",
@@ -254,7 +265,8 @@ def near_duplicate_groups(
 
     points = _first_copies(vectors, 1)
     radius = math.sqrt(2 * (1 - threshold + 10.0**-DECIMALS))
-    tiles = _tiles(points.drop("fingerprint"), fit_index(points, recall=recall), tile_rows, radius)
+    index = fit_index(points, NEIGHBORS, recall, close_enough=threshold)
+    tiles = _tiles(points.drop("fingerprint"), index, tile_rows, radius)
     roots = component_roots(tiles.applyInArrow(spanning_links, "node string, root string"))
     members = lookup(_with_searcher(vectors, points), roots.toDF("searcher", "root"), ["searcher"])
     group_id = F.coalesce("root", "searcher").alias("group_id")

@@ -192,7 +192,8 @@ class KeyedTable(Table):
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys. Unknown and repeated keys do no harm."""
-        removals = self._empty.unionByName(keys.select(*self.key).distinct(), True)
+        unique = keys.select(*self.key).distinct()
+        removals = self._empty.unionByName(unique, allowMissingColumns=True)
         self.merge(removals.withColumn("deleted", F.lit(True)))
 
     def compact(self) -> DataFrame:
@@ -211,11 +212,8 @@ class BatchLog:
         self.schema = schema
         self.folder = Folder(spark, path)
 
-    def batch(self, batch_id: int) -> Table:
-        return Table(self.spark, self.folder.child(f"batch-{batch_id:010d}"), self.schema)
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return self.batch(batch_id).replace(rows)
+        return Table(self.spark, self.folder.child(f"batch-{batch_id:010d}")).replace(rows)
 
     def read(self) -> DataFrame:
         batches = (Versions(self.spark, self.folder.child(name)) for name in self.folder.names())

@@ -87,7 +87,8 @@ def test_approximate_neighbors_visit_more_cells_when_vectors_have_no_clusters(sp
 
 
 def test_players_whose_cells_are_too_small_still_get_full_lists(spark, monkeypatch):
-    monkeypatch.setattr(vector_index, "MIN_ROWS_PER_CELL", 8)
+    monkeypatch.setattr(vector_index, "MIN_VISITS", 1)
+    monkeypatch.setattr(vector_index, "CELL_ROWS", 8)
     players = as_players(np.random.default_rng(2).normal(size=(90, 64)))
     found = vector_index.approximate_neighbors(usable(spark, players), recall=0.01)
     assert neighbor_recall(tuples(found), players) > 0
@@ -119,8 +120,17 @@ def test_groups_of_many_copies_and_near_copies(spark, monkeypatch):
     assert link_recall(rows, players) >= 0.99
 
 
+def test_a_clump_of_near_copies_is_one_group_after_few_visits(spark):
+    draw = np.random.default_rng(6)
+    clump = usable(spark, as_players(draw.normal(size=64) + 0.02 * draw.normal(size=(4000, 64))))
+    index = vector_index.fit_index(clump, 10, 0.97, close_enough=0.995)
+    assert index.visits == vector_index.MIN_VISITS < len(index.centers) / 4
+    groups = vector_index.near_duplicate_groups(clump).drop("player_id").distinct()
+    assert tuples(groups) == [("p00000", 4000)]
+
+
 def test_a_long_chain_of_links_is_one_group(spark, monkeypatch):
-    monkeypatch.setattr(vector_index, "MIN_ROWS_PER_CELL", 8)
+    monkeypatch.setattr(vector_index, "CELL_ROWS", 8)
     angles = np.random.default_rng(4).permutation(70) * 0.08
     players = as_players(np.pad(np.c_[np.cos(angles), np.sin(angles)], [(0, 0), (0, 62)]))
     rows = tuples(vector_index.near_duplicate_groups(usable(spark, players)))
