@@ -10,7 +10,8 @@ ODD_IDS = ["", "Ab01", "ab01 ", "ab01\n", "é01", "Ž01", "😀1", "￮1", "a'\"
 IDS = [*ODD_IDS, *(f"ab{number:02d}" for number in range(110))]
 TEXTS = ["", " a ", 'a,"b"\r\nc', "Center", "center", "Point Guard"]
 YEARS = ["1989-1999", "1980-Present", "1990-1980", "0005-0001", "9999-Present", "1980-1981\n", None]
-FIGURES = [None, NAN, INF, -INF, 0.0, -0.0, 0.3, 0.5, 0.7, -10.0, 15.0, 15.5, 1e6, 1e-7]
+FINITE = [0.0, -0.0, 0.3, 0.5, 0.7, -10.0, 15.0, 15.5, 1e6, 1e-7]
+FIGURES = [None, NAN, INF, -INF, *FINITE]
 CELLS = ["", "0", "+7", "12", "82", ".5", "0.4", "5.", "-3.5", "1e1", "1,204", "n/a"]
 MOMENTS = [
     after(days=days, microseconds=nudge)
@@ -34,12 +35,13 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return draw.sample(rows, len(rows))
 
     def record(player_id: str) -> dict:
+        figures = pick([FIGURES, FINITE])
         return {
             "player_id": player_id,
             "name": pick(TEXTS),
             "url": url_of(player_id),
             "games_played": pick([None, -1, 0, 82, 1500, 3 * 10**9]),
-            **{metric: pick(FIGURES) for metric in DOUBLE_METRICS},
+            **{metric: pick(figures) for metric in DOUBLE_METRICS},
             **{award: pick([None, None, 0, 1, 2]) for award in AWARDS},
             "position": pick([None, *TEXTS]),
             "years_active": pick(YEARS),

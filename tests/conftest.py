@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from careerlake.session import local_session
+from tests.awkward import awkward_tables
+from tests.support import write_inputs
 
-pytest.register_assert_rewrite("tests.support")
+SAMPLES = os.environ.get("TEST_DATASETS", "sf0.01").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -25,10 +27,18 @@ def tiny(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATASETS", "sf0.01,odd").split(","))
-def dataset(request, data_root) -> str:
-    """Each folder of input tables that whole jobs are checked on."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("this data folder has no copy of the tables with odd rows")
-    return str(folder)
+@pytest.fixture(params=SAMPLES)
+def sample(request, data_root) -> str:
+    """Each folder of lifelike input tables."""
+    return str(data_root / request.param)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0))
+
+
+@pytest.fixture(params=[*SAMPLES, "awkward"])
+def dataset(request, data_root, awkward) -> str:
+    """Each folder of lifelike input tables, and one of ties, extremes and repeats."""
+    return awkward if request.param == "awkward" else str(data_root / request.param)

@@ -63,10 +63,10 @@ def expected_splits(dataset, known: str, needed: str) -> list[tuple]:
     return tuples(duck(dataset, sql))
 
 
-def test_imputation_halves_the_error_of_guessing_the_mean(spark, dataset, tmp_path):
-    result = jobs.impute_box_plus_minus(spark, dataset, str(tmp_path))
+def test_imputation_halves_the_error_of_guessing_the_mean(spark, sample, tmp_path):
+    result = jobs.impute_box_plus_minus(spark, sample, str(tmp_path))
     needed = "player_efficiency_rating + win_shares_per_48"
-    assert_same_rows(result.drop("predicted"), expected_splits(dataset, "box_plus_minus", needed))
+    assert_same_rows(result.drop("predicted"), expected_splits(sample, "box_plus_minus", needed))
     rows = dicts(result)
     assert np.isfinite([row["predicted"] for row in rows]).all()
     actual = split_of(rows, "test", "actual")
@@ -76,11 +76,11 @@ def test_imputation_halves_the_error_of_guessing_the_mean(spark, dataset, tmp_pa
     assert report["mean_absolute_error"] == pytest.approx(error)
 
 
-def test_positions_of_later_players_are_predicted(spark, dataset, tmp_path):
-    result = jobs.predict_position(spark, dataset, str(tmp_path))
+def test_positions_of_later_players_are_predicted(spark, sample, tmp_path):
+    result = jobs.predict_position(spark, sample, str(tmp_path))
     label = f"if(position IN {models.POSITIONS}, position, NULL)"
     needed = "points_per_game + rebounds_per_game + assists_per_game"
-    assert_same_rows(result.drop("predicted"), expected_splits(dataset, label, needed))
+    assert_same_rows(result.drop("predicted"), expected_splits(sample, label, needed))
     rows = dicts(result)
     assert {row["predicted"] for row in rows} == set(models.POSITIONS)
     accuracy = np.mean(split_of(rows, "test", "label") == split_of(rows, "test", "predicted"))
@@ -89,15 +89,15 @@ def test_positions_of_later_players_are_predicted(spark, dataset, tmp_path):
     assert report["accuracy"] == pytest.approx(accuracy)
 
 
-def test_later_all_stars_are_told_from_the_rest(spark, dataset, tmp_path):
-    result = jobs.all_star_likelihood(spark, dataset, str(tmp_path))
+def test_later_all_stars_are_told_from_the_rest(spark, sample, tmp_path):
+    result = jobs.all_star_likelihood(spark, sample, str(tmp_path))
     sql = """
         SELECT player_id, debut,
                CASE WHEN debut < 2000 THEN 'train' WHEN debut < 2015 THEN 'test' ELSE 'recent' END,
                count(*) FILTER (lower(trim(award)) = 'all_star' AND season >= debut + 3) > 0
         FROM (SELECT player_id, min(season) AS debut FROM season_lines GROUP BY ALL)
         LEFT JOIN official_awards USING (player_id) GROUP BY ALL"""
-    assert_same_rows(result.drop("probability"), duck(dataset, sql))
+    assert_same_rows(result.drop("probability"), duck(sample, sql))
     rows = dicts(result)
     assert all(0 <= row["probability"] <= 1 for row in rows)
     labels, chances = (split_of(rows, "test", column) for column in ("label", "probability"))
