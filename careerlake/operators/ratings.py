@@ -110,9 +110,7 @@ def teammate_rank(
     sum over the lines before it, so a team costs as much as its lines and not as its pairs.
     """
     rated = distinct_lines(lines, "mp", "per").where("mp > 0 AND per IS NOT NULL").drop("mp")
-    # Each line appears once to receive and once to give. At equal efficiency the receivers sort
-    # first, so that ties exchange nothing.
-    ballots = materialize(rated, "lines").selectExpr("*", "explode(array(false, true)) AS gives")
+    ballots = materialize(_ballots(rated), "ballots")
     window = SplitWindow(ballots, TEAM_SEASON, ["per", "gives", "player_id"])
 
     # `weight` is a rating times the number of players, so its mean is always 1.
@@ -123,7 +121,7 @@ def teammate_rank(
         weight = 1 - damping + damping * (F.sum("inflow") + idle_share)
         players, count, idle_share = _store_players(
             window.over(ballots.join(players, "player_id", "left"), inflow=inflow)
-            .where("NOT gives")
+            .where("receives")
             .groupBy("player_id", "votes_received", "votes_cast")
             .agg(weight.alias("weight"))
         )
@@ -131,20 +129,34 @@ def teammate_rank(
     return players.select("player_id", "votes_received", rating.alias("rating"))
 
 
-def _vote_counts(window: SplitWindow, ballots: DataFrame) -> DataFrame:
-    """A receiver follows all lines that vote for it, and a giver all that it does not vote for."""
-    counted = window.over(
-        ballots,
-        givers=sum_before(F.expr("int(gives)")),
-        receivers=sum_before(F.expr("int(NOT gives)")),
+def _ballots(lines: DataFrame) -> DataFrame:
+    """A row `receives` from those before it in its team, and `gives` to those after it.
+
+    A line does both in one row, unless it is tied in efficiency. It is then two rows, and all the
+    receivers of a tie sort before its givers, so that tied lines exchange nothing.
+    """
+    level = [*TEAM_SEASON, "per"]
+    ties = lines.groupBy(*level).count().where("count > 1")
+    roles = "explode(nvl2(count, array('receiver', 'giver'), array('both'))) AS role"
+    return (
+        lookup(lines, ties, level)
+        .selectExpr("*", roles)
+        .selectExpr(*lines.columns, "role != 'giver' AS receives", "role != 'receiver' AS gives")
     )
-    teams = ballots.where("gives").groupBy(*TEAM_SEASON).agg(F.count("*").alias("team_lines"))
+
+
+def _vote_counts(window: SplitWindow, ballots: DataFrame) -> DataFrame:
+    """A line has the votes of the givers before it, and votes for the receivers after it."""
+    gives, receives = F.col("gives").cast("int"), F.col("receives").cast("int")
+    counted = window.over(ballots, givers=sum_before(gives), receivers=sum_before(receives))
+    teams = ballots.groupBy(*TEAM_SEASON).agg(F.sum(receives).alias("team_lines"))
+    receivers_after = F.col("team_lines") - F.col("receivers") - receives
     return (
         lookup(counted, teams, TEAM_SEASON)
         .groupBy("player_id")
         .agg(
-            F.expr("sum(IF(gives, 0, givers)) AS votes_received"),
-            F.expr("sum(IF(gives, team_lines - receivers, 0)) AS votes_cast"),
+            F.sum(receives * F.col("givers")).alias("votes_received"),
+            F.sum(gives * receivers_after).alias("votes_cast"),
         )
     )
 

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from careerlake.operators import comparison, dominance, narratives, scoring, standings
 from careerlake.operators.scoring import BASELINE
 from careerlake.plans.common import read_scored, read_silver, read_weights
-from careerlake.sources.inputs import Inputs, read_table, read_tables
+from careerlake.sources.inputs import Inputs, read_table, read_tables, spread
 from careerlake.sources.scratch import materialize
 
 
 def _scenario_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     weight_sets = read_table(spark, inputs, "weight_sets")
-    return scoring.scenario_scores(read_silver(spark, inputs), weight_sets)
+    scores = scoring.scenario_scores(spread(read_silver(spark, inputs)), weight_sets)
+    return materialize(scores, "scores")
 
 
 def _scenario_places(spark: SparkSession, inputs: Inputs) -> DataFrame:
