@@ -1,4 +1,4 @@
-"""Models that learn score weights, fill gaps in the records and judge unfinished careers.
+"""Models that learn score weights, fill gaps in the records and assess unfinished careers.
 
 Every model learns from earlier players and is measured on later ones. Nothing about a `test` row,
 not even the range of its features, reaches the fit. The fitted models are linear, and are applied

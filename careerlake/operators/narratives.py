@@ -151,7 +151,8 @@ def _traits(weights: Mapping[str, float]) -> Column:
 
 def player_insights(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """A few sentences for each player: their standing, what lifts it, and what holds it back."""
-    facts = with_scores(silver, weights).withColumn("traits", _traits(weights)).selectExpr(
+    scored = with_scores(silver, weights).withColumn("traits", _traits(weights))
+    facts = scored.selectExpr(
         "player_id",
         "name",
         "era",

@@ -100,7 +100,7 @@ def scenario_agreement(
 ) -> DataFrame:
     """For each two scenarios: the correlation of their places and the players in both tops.
 
-    Both are matrix products over the `place_vectors`, so no row is made for a player and a pair.
+    Both are sums of products over the `place_vectors`, so no row is made per player and pair.
     """
 
     def in_both_tops(batch: pa.RecordBatch):

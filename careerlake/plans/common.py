@@ -1,10 +1,14 @@
 """Inputs that jobs of several subjects start from."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careerlake.operators import scoring, warehouse
 from careerlake.sources.inputs import Inputs, read_table
 
+log = logging.getLogger(__name__)
+
 
 def read_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored records, cleaned as they are read."""
@@ -12,7 +16,10 @@ def read_silver(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def read_weights(spark: SparkSession, inputs: Inputs, scenario: str) -> dict[str, float]:
-    return scoring.scenario_weights(read_table(spark, inputs, "weight_sets"), scenario)
+    weights = scoring.scenario_weights(read_table(spark, inputs, "weight_sets"), scenario)
+    if not weights:
+        log.warning("Scenario %r has no usable weights, so no player gets a score", scenario)
+    return weights
 
 
 def read_scored(spark: SparkSession, inputs: Inputs, scenario: str) -> DataFrame:

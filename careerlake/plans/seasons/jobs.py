@@ -1,4 +1,4 @@
-"""Judge careers by their seasons: the league around them, their peak, and their teammates."""
+"""Weigh careers by their seasons: the league around them, their peak, and their teammates."""
 
 from pyspark.sql import DataFrame, SparkSession
 

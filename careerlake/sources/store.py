@@ -19,7 +19,7 @@ from careerlake.sources.tables import (
     Versions,
 )
 
-log = logging.getLogger("careerlake")
+log = logging.getLogger(__name__)
 
 
 class Store:
