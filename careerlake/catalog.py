@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,10 +26,16 @@ JOB_MODULES = (
     "streaming.records",
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules."""
-    modules = (import_module(f"careerlake.{name}") for name in JOB_MODULES)
+
+def jobs() -> Jobs:
+    """The jobs of all the job modules."""
+    return jobs_in(*(import_module(f"careerlake.{name}") for name in JOB_MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define."""
     return {
         name: member
         for module in modules

@@ -27,7 +27,7 @@ def _job_parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: catalog.Jobs | None = None) -> argparse.ArgumentParser:
     repeated = {"action": "append", "default": [], "type": _assignment}
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--inputs", default=".", help="folder that holds <table>.parquet")
@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="careerlake", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[shared], help=text.splitlines()[0], description=text
@@ -54,17 +54,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: catalog.Jobs | None = None,
+    tables: Sequence[str] = tuple(INPUT_SCHEMAS),
+) -> int:
     """Run one job. The exit status is 1 if its result has a `passed` column that holds a false."""
-    parser = build_parser()
+    jobs = jobs or catalog.jobs()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
-    if unknown := sorted(dict(options.table + options.stored).keys() - INPUT_SCHEMAS.keys()):
-        parser.error(f"unknown tables {unknown}; the tables are {', '.join(INPUT_SCHEMAS)}")
+    if unknown := sorted(dict(options.table + options.stored).keys() - set(tables)):
+        parser.error(f"unknown tables {unknown}; the tables are {', '.join(tables)}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("careerlake").setLevel(logging.INFO)
 
-    job, spark = catalog.jobs()[options.job], build_session(dict(options.conf))
-    inputs = {name: table_path(options.inputs, name) for name in INPUT_SCHEMAS}
+    job, spark = jobs[options.job], build_session(dict(options.conf))
+    inputs = {name: table_path(options.inputs, name) for name in tables}
     inputs.update(options.table)
     inputs.update((name, read_stored(spark, name, path)) for name, path in options.stored)
     arguments = {p.name: getattr(options, p.name) for p in _job_parameters(job)}

@@ -4,12 +4,16 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from careerlake.operators.windows import SplitWindow, previous
 from careerlake.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+ROW_BYTES = 64
+FILTER_WORD_BITS = 20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -27,6 +31,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(keyed, F.struct(*on) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 0) -> DataFrame:
+    """Measure a table, and have it broadcast only if it is within `MAX_BROADCAST_BYTES`.
+
+    `row_bytes` is the size of a row's texts and arrays. A larger table is returned as it is, and
+    is joined by a shuffle.
+    """
+    size = table.agg(F.sum(F.lit(ROW_BYTES) + F.zeroifnull(F.lit(row_bytes)))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the `rows` that match some row of `keys`, and a few others, without shuffling them.
+
+    It goes ahead of an exact join. The key columns need the same names and types on both sides.
+    The keys become a Bloom filter of at most `2 ** FILTER_WORD_BITS` 64-bit words however many
+    they are, and beyond some ten million keys it lets more and more of the other rows through.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 64 - FILTER_WORD_BITS)
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, 6 * nth).bitwiseAND(63).cast("int") for nth in range(4))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
 def as_of_join(
     requests: DataFrame, states: DataFrame, key: str, time: str, tie_break: str, value: str
 ) -> DataFrame:

@@ -64,6 +64,16 @@ def previous(value: Column) -> Measure:
     )
 
 
+def opening(value: Column) -> Measure:
+    """`value`, which must never be null, in the group's first row. That row itself gets null."""
+    return Measure(
+        value,
+        scan=lambda column, window: F.first(column).over(_earlier(window)),
+        summarize=F.min_by,
+        combine=lambda own, others: F.coalesce(others, own),
+    )
+
+
 def following(value: Column) -> Measure:
     """`value`, which must never be null, in the group's next row."""
     return Measure(

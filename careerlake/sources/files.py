@@ -1,11 +1,13 @@
 """Folder trees with one file per object, read as rows of `object_key` and `content` and back."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.schemas import INPUT_SCHEMAS
 from careerlake.sources.filesystem import Folder, escape_glob
 from careerlake.sources.tables import PARQUET
+from careerlake.sources.task_files import open_location
 
 MAX_NAME_BYTES = 255
 
@@ -59,14 +61,7 @@ def write_files(objects: DataFrame, root: str) -> int:
     target = Folder(objects.sparkSession, root).uri
 
     def write(batches):
-        import pyarrow as pa
-        from pyarrow import fs
-
-        scheme, _, location = target.partition(":")
-        if scheme == "file":
-            files, base = fs.LocalFileSystem(), location
-        else:
-            files, base = fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
+        files, base = open_location(target)
         for batch in batches:
             paths = [f"{base}/{key}" for key in batch["object_key"].to_pylist()]
             for parent in {path.rpartition("/")[0] for path in paths}:

@@ -34,9 +34,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and read from there, cutting the lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
