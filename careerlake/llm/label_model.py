@@ -1,7 +1,10 @@
 """Learn how far to trust each of several heuristic labellers, without any true labels.
 
-This is the two-class model of Dawid and Skene (1979), fitted by expectation-maximisation. It needs
-only how often each pattern of votes occurs, so its cost does not grow with the corpus.
+This is the latent class model of Dawid and Skene (1979), fitted by expectation-maximisation. Junk
+comes in kinds, and a labeller that is sharp on one is blind to another, so each kind is a class of
+its own. With one class for all junk, the labellers that catch the commonest kind would outvote
+those that catch the others. The fit needs only how often each pattern of votes occurs, so its cost
+does not grow with the corpus.
 """
 
 from dataclasses import dataclass
@@ -10,53 +13,62 @@ import numpy as np
 
 GOOD, ABSTAIN, JUNK = 1, 0, -1
 
-# What is believed before seeing data, and how many documents that belief is worth. It tells the
-# two classes apart, and settles them where a corpus is tiny or all of one kind.
-_PRIOR_GOOD_SHARE, _PRIOR_ACCURACY_ON_GOOD, _PRIOR_ACCURACY_ON_JUNK = 0.8, 0.99, 0.4
-_PRIOR_WEIGHT = 10
-_MAX_STEPS = 200
+# Imagined documents that are counted besides the real ones, and the labellers' accuracy on them.
+# They settle the classes where a corpus is tiny or all of one kind.
+_PRIOR_GOOD, _PRIOR_JUNK = 8, 2
+_PRIOR_ACCURACY_ON_GOOD, _PRIOR_ACCURACY_ON_JUNK = 0.99, 0.4
 
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+# The fit ends when a step changes the log likelihood of all votes by less than this.
+_SMALLEST_GAIN = 1e-4
+_MAX_STEPS = 5000
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller's vote is right on either class."""
+    """The `shares` of the classes, and how often each labeller's vote is right on each class.
+
+    Class 0 is the good documents, and the others are the kinds of junk.
+    """
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_junk: np.ndarray
+    shares: np.ndarray
+    accuracies: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """`votes` has a column for each labeller, and a row for each pattern with its count."""
-        good = 0.25 ** (votes == JUNK).sum(axis=1)
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, junk_kinds: int) -> "LabelModel":
+        """`votes` has a column for each labeller, and a row for each pattern with its count.
+
+        At the start, junk is what two labellers call junk, and the first of them gives its kind.
+        """
+        against = votes == JUNK
+        start = np.where(against.sum(axis=1) > 1, 1 + against.argmax(axis=1) % junk_kinds, 0)
+        classes, fit = np.eye(1 + junk_kinds)[start], -np.inf
         for _ in range(_MAX_STEPS):
-            model = cls._most_likely(votes, counts * good, counts * (1 - good))
-            good, earlier = model.posterior(votes), good
-            if np.allclose(good, earlier, rtol=0, atol=1e-9):
+            model = cls._most_likely(votes, counts * classes.T)
+            joint = model._joint(votes)
+            classes = joint / joint.sum(axis=1, keepdims=True)
+            fit, earlier = counts @ np.log(joint.sum(axis=1)), fit
+            if abs(fit - earlier) < _SMALLEST_GAIN:
                 break
         return model
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, good: np.ndarray, junk: np.ndarray) -> "LabelModel":
-        def rate(hits, trials, prior: float):
-            return (hits + _PRIOR_WEIGHT * prior) / (trials + _PRIOR_WEIGHT)
+    def _most_likely(cls, votes: np.ndarray, members: np.ndarray) -> "LabelModel":
+        """`members[class, pattern]` is the expected number of documents."""
+        kinds = len(members) - 1
+        imagined = np.array([_PRIOR_GOOD, *[_PRIOR_JUNK / kinds] * kinds])
+        believed = np.array([_PRIOR_ACCURACY_ON_GOOD, *[_PRIOR_ACCURACY_ON_JUNK] * kinds])
+        sizes = members.sum(axis=1) + imagined
+        right = np.vstack([members[:1] @ (votes == GOOD), members[1:] @ (votes == JUNK)])
+        cast = members @ (votes != ABSTAIN) + imagined[:, None]
+        return cls(sizes / sizes.sum(), (right + (imagined * believed)[:, None]) / cast)
 
-        voted = votes != ABSTAIN
-        return cls(
-            rate(good.sum(), good.sum() + junk.sum(), _PRIOR_GOOD_SHARE),
-            rate(good @ (votes == GOOD), good @ voted, _PRIOR_ACCURACY_ON_GOOD),
-            rate(junk @ (votes == JUNK), junk @ voted, _PRIOR_ACCURACY_ON_JUNK),
-        )
+    def _joint(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each row of votes together with each class."""
+        says_junk = np.vstack([1 - self.accuracies[:1], self.accuracies[1:]]).T
+        scores = (votes == JUNK) @ np.log(says_junk) + (votes == GOOD) @ np.log1p(-says_junk)
+        return self.shares * np.exp(scores)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document with each row of votes is good."""
-        on_good, on_junk = self.accuracy_on_good, self.accuracy_on_junk
-        return sigmoid(
-            np.log(self.good_share / (1 - self.good_share))
-            + (votes == GOOD) @ np.log(on_good / (1 - on_junk))
-            + (votes == JUNK) @ np.log((1 - on_good) / on_junk)
-        )
+        joint = self._joint(votes)
+        return joint[:, 0] / joint.sum(axis=1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careerlake.llm import arrays
 from careerlake.llm.corpus import uniform
-from careerlake.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel, sigmoid
+from careerlake.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel
 from careerlake.llm.text_features import FEATURE_BITS, SIGNALS, Words
 
 # SQL conditions on `SIGNALS`: when each labeller votes junk, and else when it votes good. They suit
@@ -39,6 +39,10 @@ _EPOCHS, _MIN_STEPS, _BATCH_ROWS, _LEARNING_RATE = 3, 300, 64, 1.0
 Labellers = Mapping[str, tuple[str, str]]
 
 
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The fitted label model, and the scorer's weight for each hash bucket and its bias."""
@@ -58,7 +62,7 @@ class QualityModel:
                 words = Words(texts[rows])
                 buckets, values, bounds = words.hashed_features()
                 log_odds = bias + arrays.row_sums(weights[buckets] * values, bounds, np.float64)
-                scores[rows] = sigmoid(log_odds) * (words.counts > 0)
+                scores[rows] = _sigmoid(log_odds) * (words.counts > 0)
             return pa.array(scores)
 
         return of_texts(text)
@@ -93,7 +97,7 @@ def fit_quality_model(
     patterns = sorted(patterns.collect())
     votes = np.array([row[0] for row in patterns]).reshape(-1, len(labellers))
     counts, words = np.array([row[1:] for row in patterns]).reshape(-1, 2).T
-    labels = LabelModel.fit(votes, counts)
+    labels = LabelModel.fit(votes, counts, junk_kinds=len(labellers))
 
     share = min(sample_rows / max(counts.sum(), 1), sample_words / max(words.sum(), 1))
     drawn = texts.withColumn("draw", uniform(seed, "text")).where(F.col("draw") < float(share))
@@ -149,7 +153,7 @@ def _fit_scorer(sample: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, floa
         used, amounts = buckets[rows[0] : rows[-1]], values[rows[0] : rows[-1]]
         rows = rows - rows[0]
         log_odds = weights[size] + arrays.row_sums(weights[used] * amounts, rows, np.float64)
-        errors = sigmoid(log_odds) - targets[start : start + _BATCH_ROWS]
+        errors = _sigmoid(log_odds) - targets[start : start + _BATCH_ROWS]
         gradient = np.bincount(used, amounts * np.repeat(errors, np.diff(rows)), size + 1)
         gradient[size] = errors.sum()
         squares += gradient**2
