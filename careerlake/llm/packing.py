@@ -41,7 +41,10 @@ def pack_documents(
     `end_id` alone, other columns are ignored, and no rows give no pieces. The result does not
     depend on partitioning: pieces of equal length are placed in order of `doc_id` and `start`.
     """
-    pieces = materialize(_cut(documents, tokenizer_path, end_id, window), "pieces", "zstd")
+    pieces = _cut(documents, tokenizer_path, end_id, window)
+    # The serial number lets even a crowd of repeated rows be split over tasks.
+    pieces = pieces.withColumn("serial", F.monotonically_increasing_id())
+    pieces = materialize(pieces, "pieces", "zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
@@ -77,7 +80,7 @@ def _place(pieces: DataFrame, runs: list[Run], window: int) -> DataFrame:
     columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
     # The plan's size is bounded by the window: a few combinations for each length.
     plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(columns), Run._fields)))
-    by_length = SplitWindow(pieces, ["length"], ["doc_id", "start", "doc_tokens"])
+    by_length = SplitWindow(pieces, ["length"], ["doc_id", "start", "doc_tokens", "serial"])
     position = "position + (nth DIV together) * stride + nth % together * length"
     sequences = f"sequence(at DIV {window}, (at + length - 1) DIV {window})"
     positioned = (
