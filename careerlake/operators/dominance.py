@@ -2,9 +2,11 @@
 
 A player's tier within any subset is at most their true tier, so every task can discard whoever is
 already beyond the last wanted tier among its own rows. Survivors are merged and thinned again until
-each era fits one block. If they stop thinning out first, blocks are checked against each other.
+each era fits one block. If they stop thinning out first, they are cut into blocks of nearby values,
+and a block meets only those whose bounds leave room for dominating it.
 """
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from careerlake.functions.kernels import is_dominated, pareto_tiers
 from careerlake.operators.joins import lookup, union_all
+from careerlake.operators.ranking import number_rows
 from careerlake.sources.scratch import materialize
 
 DOMINANCE_METRICS = ("points_per_game", "rebounds_per_game", "assists_per_game", "win_shares")
@@ -46,7 +49,7 @@ def dominance_tiers(
         candidates = materialize(candidates.drop("tier").distinct(), "candidates")
         blocked, most_blocks = _in_blocks(candidates, block_rows)
         if most_blocks > max(1, before / 2):
-            tiered = _peel_across_blocks(blocked, metrics, tiers)
+            tiered = _peel_across_blocks(in_ranges(candidates, metrics, block_rows), metrics, tiers)
             break
         tiered = blocked.groupBy("era", "block").applyInPandas(leading, schema)
         if most_blocks <= 1:
@@ -64,19 +67,43 @@ def _in_blocks(points: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     return blocked, eras.agg(F.max("blocks")).first()[0] or 0
 
 
+def in_ranges(points: DataFrame, metrics: list[str], block_rows: int) -> DataFrame:
+    """Add a `block` of at most `block_rows` points, by cutting slabs along each metric in turn."""
+    slabs = math.ceil((points.count() / block_rows) ** (1 / len(metrics)))
+    blocked = points.withColumn("block", F.lit(0))
+    for later in reversed(range(len(metrics))):
+        numbered = number_rows(blocked, metrics[later:] + metrics[:later], "n", ["era", "block"])
+        block = f"block * {slabs} + (n - 1) DIV {block_rows * slabs**later} AS block"
+        blocked = materialize(numbered.selectExpr(*points.columns, block), "blocks")
+    return blocked
+
+
+def threats(points: DataFrame, metrics: list[str]) -> DataFrame:
+    """Each `block` of an era with every `other` whose highest values all reach its lowest ones."""
+    blocks = points.groupBy("era", "block")
+    lowest = blocks.agg(*(F.min(metric).alias(f"low_{metric}") for metric in metrics))
+    highest = blocks.agg(*(F.max(metric).alias(f"high_{metric}") for metric in metrics))
+    reaches = " AND ".join(f"high_{metric} >= low_{metric}" for metric in metrics)
+    pairs = lowest.join(highest.withColumnRenamed("block", "other"), "era").where(reaches)
+    return pairs.select("era", "block", "other")
+
+
 def _peel_across_blocks(points: DataFrame, metrics: list[str], tiers: int) -> DataFrame:
     """Take off one tier at a time, with no more than two blocks in any task."""
 
-    def beaten(own: pd.DataFrame, rivals: pd.DataFrame) -> pd.DataFrame:
+    def beaten(meeting: pd.DataFrame) -> pd.DataFrame:
+        own, rivals = meeting[~meeting["is_rival"]], meeting[meeting["is_rival"]]
         loses = is_dominated(own[metrics].to_numpy(), rivals[metrics].to_numpy())
-        return own[loses].drop(columns="other")
+        return own[loses].drop(columns=["other", "is_rival"])
 
-    keys, peeled = ["era", "block", "other"], []
+    peeled = []
     for tier in range(1, tiers + 1):
-        copies = points.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        rivals = copies.select("era", "other", "block", *metrics).toDF(*keys, *metrics)
-        meetings = copies.groupBy(*keys).cogroup(rivals.groupBy(*keys))
-        rest = materialize(meetings.applyInPandas(beaten, points.schema).distinct(), "beaten")
+        pairs = materialize(threats(points, metrics), "threats")
+        own = points.join(pairs, ["era", "block"]).withColumn("is_rival", F.lit(False))
+        rivals = points.withColumnRenamed("block", "other").join(pairs, ["era", "other"])
+        meetings = own.unionByName(rivals.withColumn("is_rival", F.lit(True)))
+        losers = meetings.groupBy(pairs.columns).applyInPandas(beaten, points.schema)
+        rest = materialize(losers.distinct(), "beaten")
         peeled.append(points.subtract(rest).withColumn("tier", F.lit(tier)))
         points = rest
-    return union_all(peeled).drop("block", "blocks")
+    return union_all(peeled).drop("block")

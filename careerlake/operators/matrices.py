@@ -1,13 +1,14 @@
 """Reduce a tall table to a small matrix: sums of products, and correlations between columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlake.functions.kernels import as_matrix
+from careerlake.functions.kernels import add_moments, as_matrix, pair_moments
 
 
 def sum_over_batches(
@@ -51,42 +52,54 @@ def pairwise_correlations(rows: DataFrame, values: str) -> DataFrame:
     Each pair uses exactly the rows in which both its values are present, and counts them as
     `shared`. A pair with no such row is left out. `correlation` is null if a side never varies.
     """
+    whole = rows.selectExpr("0 AS first_a", "0 AS first_b", f"{values} AS xs", f"{values} AS ys")
+    return block_correlations(whole).drop("both_low")
 
-    def task_sums(batches):
-        """Per pair, sums of deviations from its first medians: exactly 0 for a constant."""
-        origins, sums = {}, {}
+
+def block_correlations(blocks: DataFrame, low: float = 0) -> DataFrame:
+    """`pairwise_correlations` for rows that are too wide to handle whole, given in pairs of blocks.
+
+    A row holds the values `xs` from position `first_a` on, and `ys` from `first_b` on. Within a
+    task, rows of the same two blocks should be together. `both_low` counts the rows in which
+    neither value is above `low`.
+    """
+
+    def by_blocks(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            columns = np.ascontiguousarray(as_matrix(batch[values]).T)
-            present = ~np.isnan(columns)
-            for a, b in zip(*np.triu_indices(len(columns), 1)):
-                both = present[a] & present[b]
-                if both.any():
-                    x, y = columns[a, both], columns[b, both]
-                    x0, y0 = origins.setdefault((a, b), (np.median(x), np.median(y)))
-                    x, y = x - x0, y - y0
-                    terms = np.array([len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y])
-                    sums[a, b] = sums.get((a, b), 0) + terms
-        if sums:
-            table = np.array([[*pair, *origins[pair], *sums[pair]] for pair in sums])
-            yield pa.record_batch(list(table.T), names=names)
-
-    names = ["a", "b", "x0", "y0", "n", "x", "y", "xx", "yy", "xy"]
-    per_task = rows.select(values).mapInArrow(task_sums, ", ".join(f"{n} double" for n in names))
-
-    # Move every task's sums to an origin that all tasks of the pair share, then add them up.
-    origin = F.max_by(F.struct("x0", "y0"), "n").over(Window.partitionBy("a", "b"))
+            firsts = np.stack([batch["first_a"], batch["first_b"]], axis=1)
+            for first in np.unique(firsts, axis=0):
+                alike = batch.filter((firsts == first).all(axis=1))
+                yield tuple(first), as_matrix(alike["xs"]), as_matrix(alike["ys"])
+
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (first_a, first_b), parts in groupby(by_blocks(batches), lambda part: part[0]):
+            total, both_low = None, 0
+            for _, xs, ys in parts:
+                moments = pair_moments(xs, ys)
+                total = moments if total is None else add_moments(total, moments)
+                both_low += (xs <= low).T.astype(float) @ (ys <= low)
+            a, b = np.indices(total[0].shape) + np.reshape([first_a, first_b], (2, 1, 1))
+            table = np.stack([a, b, *total, both_low])[:, (a < b) & (total[0] > 0)]
+            yield pa.record_batch(list(np.ascontiguousarray(table)), names=names)
+
+    names = ["a", "b", "n", "x", "y", "xx", "yy", "xy", "both_low"]
+    per_task = blocks.mapInArrow(task_moments, ", ".join(f"{name} double" for name in names))
+
+    # Move every task's means to an origin that all tasks of the pair share, then add them up.
+    origin = F.max_by(F.struct("x", "y"), "n").over(Window.partitionBy("a", "b"))
     shifted = per_task.withColumn("origin", origin).selectExpr(
-        "*", "x0 - origin.x0 AS dx", "y0 - origin.y0 AS dy"
+        "*", "x - origin.x AS dx", "y - origin.y AS dy"
     )
     totals = shifted.groupBy("a", "b").agg(
         F.expr("sum(n) AS n"),
-        F.expr("sum(x + n * dx) AS x"),
-        F.expr("sum(y + n * dy) AS y"),
-        F.expr("sum(xx + 2 * dx * x + n * dx * dx) AS xx"),
-        F.expr("sum(yy + 2 * dy * y + n * dy * dy) AS yy"),
-        F.expr("sum(xy + dx * y + dy * x + n * dx * dy) AS xy"),
+        F.expr("sum(n * dx) AS x"),
+        F.expr("sum(n * dy) AS y"),
+        F.expr("sum(xx + n * dx * dx) AS xx"),
+        F.expr("sum(yy + n * dy * dy) AS yy"),
+        F.expr("sum(xy + n * dx * dy) AS xy"),
+        F.expr("bigint(sum(both_low)) AS both_low"),
     )
     ratio = F.expr("try_divide(xy - x * y / n, sqrt(xx - x * x / n) * sqrt(yy - y * y / n))")
     correlation = (ratio / F.greatest(F.abs(ratio), F.lit(1.0))).alias("correlation")
     pair = (F.col(side).cast("int") for side in ("a", "b"))
-    return totals.select(*pair, F.expr("bigint(n) AS shared"), correlation)
+    return totals.select(*pair, F.expr("bigint(n) AS shared"), correlation, "both_low")

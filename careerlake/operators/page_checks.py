@@ -1,7 +1,5 @@
 """Checks on crawled pages that tell a changed site layout or a wrong page from missing data."""
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,19 +47,19 @@ def stat_census(pages: DataFrame) -> DataFrame:
 def _spelled_alike(left: Column, right: Column) -> Column:
     """Whether two names differ only in accents, case, spaces and punctuation.
 
-    Spark has no Unicode decomposition, so this one step runs in Python, on names alone.
+    Spark has no Unicode decomposition, so this one step runs in Python, on the names that differ.
     """
 
-    def letters(name: str) -> str:
-        decomposed = unicodedata.normalize("NFD", name).lower()
-        return "".join(char for char in decomposed if char.isalpha() or char.isdecimal())
+    def letters(names: pd.Series) -> pd.Series:
+        decomposed = names.dropna().astype(str).str.normalize("NFD").str.lower()
+        return decomposed.astype("string[pyarrow]").str.replace(r"[^\pL\p{Nd}]+", "", regex=True)
 
     @F.pandas_udf("boolean")
     def alike(lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        pairs = zip(lefts.fillna(""), rights.fillna(""))
-        return pd.Series([a == b or letters(a) == letters(b) for a, b in pairs], dtype=bool)
+        return (letters(lefts) == letters(rights)).reindex(lefts.index)
 
-    return alike(left, right)
+    differ = left != right
+    return ~differ | alike(F.when(differ, left), F.when(differ, right))
 
 
 def name_verdicts(

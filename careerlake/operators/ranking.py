@@ -58,24 +58,11 @@ def rank_by_score(
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows with a higher score. A null score gets null.
 
-    Equal scores are counted together and then ranked within bands one point wide. However the
-    scores crowd, rounding leaves a band at most a million distinct ones, and a scale from 0 to 100
-    has 101 bands. `rows` is read twice.
+    The rows are shuffled and sorted once, in ranges of the score, but read several times.
     """
-    keyed = rows.withColumn("_standing", highest_first(score))
-    counts = keyed.dropna(subset=score).groupBy(*by, "_standing").count()
-    counts = counts.withColumn("band", F.floor("_standing"))
-    bands = counts.groupBy(*by, "band").agg(F.sum("count").alias("count"))
-
-    def ahead(*within: str, order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
-
-    places = lookup(
-        counts.withColumn("in_band", ahead(*by, "band", order="_standing")),
-        bands.select(*by, "band", ahead(*by, order="band").alias("in_higher_bands")),
-        [*by, "band"],
-    ).selectExpr(*by, "_standing", f"in_higher_bands + in_band + 1 AS {name}")
-    return lookup(keyed, places, [*by, "_standing"]).drop("_standing")
+    keyed = rows.withColumn("_standing", F.coalesce(highest_first(score), F.lit(float("inf"))))
+    ranked = SplitWindow(keyed, by, ["_standing"]).rank(keyed, name).drop("_standing")
+    return ranked.withColumn(name, F.when(F.isnotnull(score), F.col(name)))
 
 
 def exact_quantiles(

@@ -1,13 +1,14 @@
 """Era normalization, and the 0 to 100 score that user-defined weights give each player."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from careerlake.functions.values import constant, finite, highest_first, let, unrepeated
-from careerlake.operators.joins import for_each_portion
+from careerlake.operators.joins import for_each_portion, lookup
 from careerlake.schemas import METRICS
+from careerlake.sources.scratch import materialize
 
 BASELINE = "baseline"
 SCENARIOS_PER_SCAN = 256
@@ -22,13 +23,22 @@ def _figures(metrics: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({metric})' for metric in metrics)})")
 
 
+def _spread(figure: str) -> Column:
+    return F.expr(f"IF(min({figure}) < max({figure}), stddev_pop({figure}), 0) AS spread")
+
+
+def _deviations(figure: Column, norm: Column) -> Column:
+    gap = figure - norm["mean"]
+    return F.when(norm["spread"] > 0, gap / norm["spread"]).when(gap.isNotNull(), 0.0)
+
+
 def _era_norms(silver: DataFrame, metrics: Sequence[str]) -> Column:
     """A literal map from each era to the mean and spread of each metric in it."""
     statistics = (
         silver.where("era IS NOT NULL")
         .select("era", F.posexplode(_figures(metrics)).alias("at", "x"))
         .groupBy("era", "at")
-        .agg(F.avg("x"), F.expr("IF(min(x) < max(x), stddev_pop(x), 0)"))
+        .agg(F.avg("x"), _spread("x"))
     )
     norms = {}
     for era, _, mean, spread in sorted(statistics.collect()):
@@ -44,13 +54,8 @@ def with_zscores(silver: DataFrame, metrics: Sequence[str] = METRICS) -> DataFra
     once, into at most `warehouse.MAX_ERAS` entries. What is returned is then a mere projection,
     which shuffles no player and gives the same numbers however often it is evaluated.
     """
-
-    def deviations(figure: Column, norm: Column) -> Column:
-        gap = figure - norm["mean"]
-        return F.when(norm["spread"] > 0, gap / norm["spread"]).when(gap.isNotNull(), 0.0)
-
     norms = _era_norms(silver, metrics)[F.col("era")]
-    return silver.withColumn("z", unrepeated(F.zip_with(_figures(metrics), norms, deviations)))
+    return silver.withColumn("z", unrepeated(F.zip_with(_figures(metrics), norms, _deviations)))
 
 
 def zscore_rows(silver: DataFrame) -> DataFrame:
@@ -92,27 +97,32 @@ def _weight_list(weights: Mapping[str, float]) -> list[dict]:
     ]
 
 
-def _scored(zscores: DataFrame, weight_sets: Sequence[Mapping[str, float]]) -> DataFrame:
-    """One row for each player and `number` of a weight set, with `raw_score` and `score`."""
-    z = F.col("z")
+def _weight_vector(weights: Mapping[str, float]) -> list[float]:
+    listed = {entry["at"]: entry["weight"] for entry in _weight_list(weights)}
+    return [listed.get(at, 0.0) for at in range(len(METRICS))]
 
-    def weighted_mean(weights: Column) -> Column:
-        def total(term: Callable[[Column], Column]) -> Column:
-            return F.aggregate(
-                weights, F.lit(0.0), lambda so_far, w: so_far + w["weight"] * term(z[w["at"]])
-            )
 
-        return F.try_divide(total(F.zeroifnull), total(lambda x: x.isNotNull().cast("double")))
+def _raw_score() -> Column:
+    """The mean of `z` under `weights`, written out term by term to stay in generated code."""
+    places = range(len(METRICS))
+    total = " + ".join(f"weights[{at}] * nvl(z[{at}], 0)" for at in places)
+    weight = " + ".join(f"nvl2(z[{at}], weights[{at}], 0)" for at in places)
+    return unrepeated(F.expr(f"try_divide({total}, {weight})"))
+
 
-    lists = constant([_weight_list(weights) for weights in weight_sets], f"array<{_WEIGHTS_TYPE}>")
-    means = F.posexplode(F.transform(lists, weighted_mean)).alias("number", "raw_score")
-    raw = zscores.select("*", means)
+def _on_scale(low: Column, high: Column) -> Column:
+    width, value = high - low, F.col("raw_score")
+    return F.when(width >= FLAT_RANGE, (value - low) / width * 100).when(value.isNotNull(), 50.0)
 
+
+def _scored(zscores: DataFrame, weight_sets: Sequence[Mapping[str, float]]) -> DataFrame:
+    """One row for each player and `number` of a weight set, with `raw_score` and `score`."""
+    vectors = constant(list(map(_weight_vector, weight_sets)), "array<array<double>>")
+    weighted = zscores.select("*", F.posexplode(vectors).alias("number", "weights"))
+    raw = weighted.withColumn("raw_score", _raw_score()).drop("weights")
     ranges = raw.groupBy("number").agg(F.min("raw_score"), F.max("raw_score")).collect()
     ends = F.get(constant([row[1:] for row in sorted(ranges)], "array<array<double>>"), "number")
-    low, width, value = ends[0], ends[1] - ends[0], F.col("raw_score")
-    score = F.when(width >= FLAT_RANGE, (value - low) / width * 100).when(value.isNotNull(), 50.0)
-    return raw.withColumn("score", score)
+    return raw.withColumn("score", _on_scale(ends[0], ends[1]))
 
 
 def with_scores(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -123,6 +133,22 @@ def with_scores(silver: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     return _scored(with_zscores(silver), [weights]).drop("number")
 
 
+def scores_within(silver: DataFrame, group: str, weights: Mapping[str, float]) -> DataFrame:
+    """`group`, `player_id`, `era` and `score`, as if each group were all the players there are."""
+    norms = (F.struct(F.avg(F.col(m).cast("double")).alias("mean"), _spread(m)) for m in METRICS)
+    silver = materialize(silver.select(group, "player_id", "era", *METRICS), "figures")
+    eras = silver.dropna(subset="era").groupBy(group, "era").agg(F.array(*norms).alias("norms"))
+    raw = (
+        lookup(silver, materialize(eras, "norms"), [group, "era"])
+        .withColumn("z", unrepeated(F.zip_with(_figures(METRICS), "norms", _deviations)))
+        .withColumn("weights", constant(_weight_vector(weights), "array<double>"))
+        .select(group, "player_id", "era", _raw_score().alias("raw_score"))
+    )
+    ends = raw.groupBy(group).agg(F.min("raw_score").alias("low"), F.max("raw_score").alias("high"))
+    score = _on_scale(F.col("low"), F.col("high")).alias("score")
+    return lookup(raw, materialize(ends, "ends"), [group]).select(group, "player_id", "era", score)
+
+
 def scenario_scores(silver: DataFrame, weight_sets: DataFrame) -> DataFrame:
     """Every player's non-null `score` under every `scenario`, each on its own scale."""
     zscores = with_zscores(silver)

@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlake.functions.kernels import as_matrix
-from careerlake.functions.values import DECIMALS, constant, count_at_most, highest_first
+from careerlake.functions.values import DECIMALS, count_at_most, highest_first
 from careerlake.operators.joins import lookup
-from careerlake.operators.matrices import pairwise_correlations, sum_over_batches
-from careerlake.operators.ranking import rank_by_score, top_k
+from careerlake.operators.matrices import block_correlations
+from careerlake.operators.ranking import number_rows, rank_by_score, top_k
 from careerlake.operators.scoring import BASELINE
+from careerlake.sources.scratch import materialize
 
 OVERALL_PLACES = 100
 GROUP_PLACES = 10
-MAX_COMPARED_SCENARIOS = 1000
+SCENARIOS_PER_BLOCK = 256
 
 # An estimated percentile is off by at most 50 / CUT_POINTS + 100 / SKETCH_ACCURACY points.
 CUT_POINTS = 127
@@ -61,10 +60,10 @@ def against_baseline(places: DataFrame, baseline: str = BASELINE) -> DataFrame:
     return compared.withColumn("places_gained", F.expr("baseline_place - place"))
 
 
-def movements(current: DataFrame, previous: DataFrame) -> DataFrame:
+def movements(current: DataFrame, previous: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each current player's `previous_place` and the `places_gained` since."""
-    before = previous.selectExpr("player_id", "place AS previous_place")
-    moved = current.join(before, "player_id", "left")
+    before = previous.selectExpr(*by, "player_id", "place AS previous_place")
+    moved = current.join(before, [*by, "player_id"], "left")
     return moved.withColumn("places_gained", F.expr("previous_place - place"))
 
 
@@ -79,43 +78,38 @@ def rank_stability(places: DataFrame) -> DataFrame:
     )
 
 
-def comparable_scenarios(weight_sets: DataFrame) -> list[str]:
-    """The sorted scenario names, if they are few enough to compare each with each."""
-    names = weight_sets.select("scenario").distinct().limit(MAX_COMPARED_SCENARIOS + 1).collect()
-    if len(names) > MAX_COMPARED_SCENARIOS:
-        raise ValueError(f"At most {MAX_COMPARED_SCENARIOS} scenarios can be compared at a time")
-    return sorted(row.scenario for row in names)
-
-
-def place_vectors(places: DataFrame, scenarios: Sequence[str]) -> DataFrame:
-    """One row for each player, with their `places` in the order of `scenarios`, null for none."""
-    by_name = F.expr("map_from_entries(collect_list(struct(scenario, double(place)))) AS by_name")
-    names = constant(list(scenarios), "array<string>")
-    ordered = F.transform(names, lambda name: F.col("by_name")[name])
-    return places.groupBy("player_id").agg(by_name).select(ordered.alias("places"))
-
-
-def scenario_agreement(
-    vectors: DataFrame, scenarios: Sequence[str], top: int = OVERALL_PLACES
-) -> DataFrame:
+def scenario_agreement(places: DataFrame, top: int = OVERALL_PLACES) -> DataFrame:
     """For each two scenarios: the correlation of their places and the players in both tops.
 
-    Both are sums of products over the `place_vectors`, so no row is made per player and pair.
+    Both are sums of products of each player's places, which are taken for two blocks of scenarios
+    at a time. No row is made per player and pair, and there may be any number of scenarios.
     """
-
-    def in_both_tops(batch: pa.RecordBatch):
-        is_top = (as_matrix(batch["places"]) <= top).astype(float)
-        return is_top.T @ is_top
-
-    leaders = vectors.where(F.array_min("places") <= top)
-    shared_top = sum_over_batches(leaders, (len(scenarios),) * 2, in_both_tops).astype(int)
-    names, a, b = constant(list(scenarios), "array<string>"), F.col("a"), F.col("b")
-    return pairwise_correlations(vectors, "places").select(
-        names[a].alias("scenario_a"),
-        names[b].alias("scenario_b"),
-        F.col("shared").alias("players"),
-        F.col("correlation").alias("place_correlation"),
-        constant(shared_top.tolist(), "array<array<bigint>>")[a][b].alias("shared_top"),
+    size, places = SCENARIOS_PER_BLOCK, materialize(places.drop("score"), "places")
+    scenarios = materialize(places.select("scenario").distinct(), "scenarios")
+    numbers = materialize(number_rows(scenarios, ["scenario"], "number"), "scenario-numbers")
+    last = f"least(first + {size - 1}, {scenarios.count()})"
+    in_order = f"transform(sequence(first, {last}), number -> by_number[number])"
+    blocks = (
+        lookup(places, numbers, ["scenario"])
+        .groupBy("player_id", F.expr(f"number - (number - 1) % {size} AS first"))
+        .agg(F.expr("map_from_entries(collect_list(struct(number, double(place)))) AS by_number"))
+        .selectExpr("player_id", "first AS first_a", f"{in_order} AS xs")
+    )
+    blocks = materialize(blocks, "place-blocks")
+    later = blocks.where("first_a > 1").toDF("player_id", "first_b", "ys")
+    pairs = blocks.selectExpr("*", "first_a AS first_b", "xs AS ys").union(
+        blocks.join(later, "player_id").where("first_a < first_b")
+    )
+    together = pairs.drop("player_id").sortWithinPartitions("first_a", "first_b")
+    sums = block_correlations(together, top)
+    for side in ("a", "b"):
+        sums = sums.join(numbers.toDF(f"scenario_{side}", side), side)
+    return sums.selectExpr(
+        "scenario_a",
+        "scenario_b",
+        "shared AS players",
+        "correlation AS place_correlation",
+        "both_low AS shared_top",
     )
 
 

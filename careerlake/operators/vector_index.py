@@ -1,13 +1,15 @@
 """Similarity among all players at once, without comparing all pairs.
 
-The vectors are divided into cells around centers drawn from the data, so that a dense region gets
-many cells. Each vector is compared only with the members of the few cells nearest to it. How many
-cells that takes is measured on a sample whose true neighbours are found exactly. Identical vectors
-search once for all their copies, and a cell that is still too large is cut into tiles.
+The vectors are divided into regions around centers drawn from the data, so that a dense part gets
+many. Once the regions would be too many to try them all, each is divided further into cells, and
+the cost of placing a vector grows only with the root of the number of cells. Each vector is
+compared only with the members of the few cells nearest to it. How many cells that takes is measured
+on a sample whose true neighbours are found exactly. Identical vectors search once for all their
+copies, and a cell that is still too large is cut into tiles.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,17 @@ from careerlake.functions.kernels import (
     as_matrix,
     best_products,
     merge_roots,
+    nearest_cells,
     nearest_centers,
     products_in_chunks,
     unit_rows,
 )
 from careerlake.functions.values import DECIMALS
 from careerlake.operators.components import component_roots
-from careerlake.operators.joins import lookup
+from careerlake.operators.joins import lookup, union_all
 from careerlake.operators.matrices import sum_over_batches
 from careerlake.operators.ranking import top_k
-from careerlake.operators.similarity import (
-    NEIGHBORS,
-    closest_to_probes,
-    exact_neighbors,
-    neighbor_lists,
-)
+from careerlake.operators.similarity import NEIGHBORS, closest_to_probes, neighbor_lists
 from careerlake.sources.scratch import materialize
 
 RECALL = 0.97
@@ -42,23 +40,35 @@ DUPLICATE_COSINE = 0.995
 # Comparing a vector with this many others costs about as much as sending it to their cell.
 CELL_ROWS = 2048
 
-# The centers are broadcast, and this many take 32 MB with 64 dimensions.
-MAX_CELLS = 65_536
-TRAINING_ROWS_PER_CELL = 64
+# Up to this many cells, each is a region of its own.
+SINGLE_LEVEL_CELLS = 1024
+TRAINING_ROWS_PER_REGION = 64
 CALIBRATION_PROBES = 256
 MIN_VISITS = 4
 
 # A task holds about this many members of a cell, and as many visitors, at a time.
 TILE_ROWS = 65_536
 
+_FOUND_SCHEMA = (
+    "searcher string, found array<struct<order double, neighbor_id string, similarity double>>"
+)
+
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Unit-length cell `centers`, and how many of the nearest cells each vector `visits`."""
+    """Regions' `centers`, the `directions` that divide each, and the cells a vector `visits`."""
 
     centers: np.ndarray
+    directions: np.ndarray
     visits: int
 
+    @property
+    def cells(self) -> int:
+        return len(self.centers) * len(self.directions)
+
+    def visiting(self, visits: int) -> "CellIndex":
+        return replace(self, visits=min(visits, self.cells))
+
 
 def fit_index(vectors: DataFrame, k: int, recall: float, close_enough: float) -> CellIndex:
     """Choose cells for distinct vectors, and enough visits to find `recall` of `k` neighbours.
@@ -67,8 +77,9 @@ def fit_index(vectors: DataFrame, k: int, recall: float, close_enough: float) ->
     is as good as another. It asks for no visits, so a huge clump is not compared all with all.
     """
     size = vectors.count()
-    cells = min(math.ceil(max(math.sqrt(size) / 2, size / CELL_ROWS)), MAX_CELLS)
-    wanted = cells + CALIBRATION_PROBES
+    cells = math.ceil(max(math.sqrt(size) / 2, size / CELL_ROWS, 1))
+    regions = min(cells, max(SINGLE_LEVEL_CELLS, math.isqrt(cells)))
+    wanted = regions + CALIBRATION_PROBES
     drawn = (
         vectors.sample(fraction=min(1.0, 2 * wanted / max(size, 1)), seed=0)
         .orderBy(F.xxhash64("player_id"))
@@ -76,14 +87,21 @@ def fit_index(vectors: DataFrame, k: int, recall: float, close_enough: float) ->
         .select("player_id", "embedding")
         .collect()
     )
+    sample = unit_rows(np.array([row.embedding for row in drawn] or [[1.0]]))
     if size <= k + 1:
-        return CellIndex(unit_rows(np.array([row.embedding for row in drawn[:1]] or [[1.0]])), 1)
-    training = vectors.sample(fraction=min(1.0, TRAINING_ROWS_PER_CELL * cells / size), seed=1)
-    seeds = unit_rows(np.array([row.embedding for row in drawn[:cells]]))
-    centers = _move_to_means(training, seeds)
-    needed = _visits_needed(vectors, drawn[cells:], centers, k, close_enough)
-    enough = int(np.quantile(needed, recall, method="higher")) if needed else 0
-    return CellIndex(centers, min(max(enough, MIN_VISITS), len(centers)))
+        return CellIndex(sample[:1], sample[:1], 1)
+    training = vectors.sample(fraction=min(1.0, TRAINING_ROWS_PER_REGION * regions / size), seed=1)
+    centers = _move_to_means(training, sample[:regions])
+    index = CellIndex(centers, _directions(sample, centers, math.ceil(cells / regions)), 1)
+    seekers, neighbors = _true_neighbors(vectors, drawn[regions:], k, close_enough)
+    return _calibrated(index.visiting(MIN_VISITS), seekers, neighbors, recall)
+
+
+def _directions(sample: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
+    """Random unit directions, among those in which vectors stray from their centers."""
+    strays = sample - centers[nearest_centers(sample, centers, 1)[0][:, 0]]
+    shape = np.linalg.qr(strays, mode="r")
+    return unit_rows(np.random.default_rng(0).normal(size=(count, len(shape))) @ shape + 1e-12)
 
 
 def _move_to_means(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
@@ -100,51 +118,60 @@ def _move_to_means(vectors: DataFrame, centers: np.ndarray) -> np.ndarray:
     return unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centers))
 
 
-def _visits_needed(
-    vectors: DataFrame, probes: list[Row], centers: np.ndarray, k: int, close_enough: float
-) -> list[int]:
-    """For each true neighbour of a probe outside any clump, the visits it takes to find it."""
+def _true_neighbors(
+    vectors: DataFrame, probes: list[Row], k: int, close_enough: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices that pair each probe outside any clump with each of its true neighbours."""
     truth = neighbor_lists(closest_to_probes(vectors, probes, k + 1), k)
     neighbors = vectors.selectExpr("player_id AS neighbor_id", "embedding")
     # At most k rows for each of CALIBRATION_PROBES probes.
-    pairs = neighbors.join(F.broadcast(truth), "neighbor_id").toArrow()
-    homes = nearest_centers(unit_rows(as_matrix(pairs["embedding"])), centers, 1)[0][:, 0]
-    closeness = {probe.player_id: centers @ np.array(probe.embedding) for probe in probes}
-    unclumped = set(pairs.filter(pc.field("similarity") < close_enough)["player_id"].to_pylist())
-    return [
-        np.count_nonzero(closeness[probe_id] >= closeness[probe_id][home])
-        for probe_id, home in zip(pairs["player_id"].to_pylist(), homes)
-        if probe_id in unclumped
-    ]
-
-
-def _routed(points: DataFrame, index: CellIndex, radius: float | None) -> DataFrame:
-    """Add the `cells` that each point visits, its own first.
-
-    With a `radius`, only partners within that distance matter. One of two such partners is within
-    half of it from the border between their cells, so a point skips any cell that is farther.
-    """
-    shared, visits = points.sparkSession.sparkContext.broadcast(index.centers), index.visits
+    pairs = neighbors.join(F.broadcast(truth), "neighbor_id").collect()
+    unclumped = {pair.player_id for pair in pairs if pair.similarity < close_enough}
+    pairs, embeddings = [pair for pair in pairs if pair.player_id in unclumped], dict(probes)
+    seekers = [embeddings[pair.player_id] for pair in pairs]
+    return np.array(seekers), np.array([pair.embedding for pair in pairs])
+
+
+def _calibrated(
+    index: CellIndex, seekers: np.ndarray, neighbors: np.ndarray, recall: float
+) -> CellIndex:
+    """Raise the visits until they take the share `recall` of seekers to their neighbour's cell."""
+
+    def cells(points: np.ndarray, count: int) -> np.ndarray:
+        return nearest_cells(unit_rows(points), index.centers, index.directions, count, math.inf)
+
+    if not len(seekers):
+        return index
+    homes, wider = cells(neighbors, 1), index
+    distinct, seeker = np.unique(seekers, axis=0, return_inverse=True)
+    while True:
+        wider = wider.visiting(4 * wider.visits)
+        reached = (cells(distinct, wider.visits)[seeker] == homes).sum(axis=0).cumsum()
+        if reached[-1] >= recall * len(homes):
+            enough = int(np.searchsorted(reached, recall * len(homes))) + 1
+            return index.visiting(max(enough, index.visits))
+
+
+def _routed(points: DataFrame, index: CellIndex, radius: float) -> DataFrame:
+    """Add the `cells` of each point: its own and, if it `searches`, the others that it visits."""
+    shared = points.sparkSession.sparkContext.broadcast((index.centers, index.directions))
+    visits = index.visits
 
     def route(batches):
-        centers = shared.value
         for batch in batches:
-            directions = unit_rows(as_matrix(batch["embedding"]))
-            cells, closeness = nearest_centers(directions, centers, visits)
-            wanted = np.ones(cells.shape, dtype=bool)
-            if radius is not None:
-                for rank in range(1, visits):
-                    span = np.linalg.norm(centers[cells[:, 0]] - centers[cells[:, rank]], axis=1)
-                    wanted[:, rank] = closeness[:, 0] - closeness[:, rank] <= span * radius / 2
-            offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, cells[wanted].astype(np.int32))
-            yield batch.append_column("cells", lists)
+            for searches, count in ((True, visits), (False, 1)):
+                if len(alike := batch.filter(pc.equal(batch["searches"], searches))):
+                    units = unit_rows(as_matrix(alike["embedding"]))
+                    cells = nearest_cells(units, *shared.value, count, radius)
+                    offsets = np.append(0, (cells >= 0).sum(axis=1).cumsum()).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(offsets, cells[cells >= 0])
+                    yield alike.append_column("cells", lists)
 
-    return points.mapInArrow(route, f"{points.schema.toDDL()}, cells array<int>")
+    return points.mapInArrow(route, f"{points.schema.toDDL()}, cells array<bigint>")
 
 
 def _tiles(
-    points: DataFrame, index: CellIndex, tile_rows: int, radius: float | None = None
+    points: DataFrame, index: CellIndex, tile_rows: int, radius: float = math.inf
 ) -> GroupedData:
     """Groups of bounded size in which every point that `searches` meets all members of its cells.
 
@@ -161,8 +188,8 @@ def _tiles(
         F.expr(f"ceil(count_if(is_member) / {tile_rows}) AS member_blocks"),
         F.expr(f"ceil(count_if(NOT is_member) / {tile_rows}) AS visitor_blocks"),
     )
-    # At most MAX_CELLS rows.
-    sized = present.join(F.broadcast(blocks.where("member_blocks * visitor_blocks > 0")), "cell")
+    visited = materialize(blocks.where("member_blocks * visitor_blocks > 0"), "cells")
+    sized = present.join(visited, "cell")
     copies = sized.selectExpr(
         *present.columns,
         "pmod(xxhash64(player_id), IF(is_member, member_blocks, visitor_blocks)) AS own",
@@ -200,7 +227,7 @@ def approximate_neighbors(
 ) -> DataFrame:
     """`k` similar players for every usable vector, about `recall` of them among the true best.
 
-    Similarities are true cosines. A player whose cells hold too few others is searched for exactly.
+    Similarities are true cosines. Players whose cells hold too few others search more widely.
     """
 
     def search(tile: pa.Table) -> pa.Table:
@@ -220,23 +247,26 @@ def approximate_neighbors(
     # Ties go by id, so beyond its first k + 1 copies a vector is nobody's neighbour.
     points = _first_copies(vectors, k + 1)
     index = fit_index(points.where("searches"), k, recall, close_enough=1 - 10.0**-DECIMALS / 2)
-    per_tile = _tiles(points.drop("fingerprint"), index, tile_rows).applyInArrow(
-        search,
-        "searcher string, found array<struct<order double, neighbor_id string, similarity double>>",
-    )
-    # A searcher has one short list for each tile that it visited.
-    best = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k + 1}) AS found")
-    lists = materialize(per_tile.groupBy("searcher").agg(best), "neighbors")
+    seekers, finished = points.drop("fingerprint"), []
+    while True:
+        # A searcher has one short list for each tile that it visited.
+        per_tile = _tiles(seekers, index, tile_rows).applyInArrow(search, _FOUND_SCHEMA)
+        best = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k + 1}) AS found")
+        lists = materialize(per_tile.groupBy("searcher").agg(best), "neighbors")
+        is_final = (F.size("found") > k) | (index.visits == index.cells)
+        finished.append(lists.where(is_final))
+        unserved = lists.where(~is_final).selectExpr("searcher AS player_id", "true AS searches")
+        if unserved.isEmpty():
+            break
+        seekers = points.select("player_id", "embedding").join(unserved, "player_id", "left")
+        seekers, index = seekers.fillna({"searches": False}), index.visiting(4 * index.visits)
 
-    players = lookup(_with_searcher(vectors, points), lists, ["searcher"])
-    is_served = F.expr(f"nvl(size(found), 0) > {k}")
     others = f"slice(filter(found, other -> other.neighbor_id != player_id), 1, {k})"
-    served = (
-        players.where(is_served)
+    return (
+        lookup(_with_searcher(vectors, points), union_all(finished), ["searcher"])
         .selectExpr("player_id", f"posexplode({others}) AS (at, other)")
         .selectExpr("player_id", "at + 1 AS place", "other.neighbor_id", "other.similarity")
     )
-    return served.unionByName(exact_neighbors(vectors, players.where(~is_served), k))
 
 
 def near_duplicate_groups(

@@ -7,7 +7,7 @@ Results are exact. The sample that chooses the ranges decides only how evenly wo
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ class Measure:
     scan: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    backwards: bool = False
+
+    def over(self, value: Column, by: Sequence[str], order: Sequence[str]) -> Column:
+        direction = F.desc if self.backwards else F.asc
+        return self.scan(value, Window.partitionBy(*by).orderBy(*map(direction, order)))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -54,6 +59,11 @@ def sum_before(value: Column) -> Measure:
     )
 
 
+def sum_after(value: Column) -> Measure:
+    """The sum of `value` over the group's later rows, 0 if there are none."""
+    return replace(sum_before(value), backwards=True)
+
+
 def previous(value: Column) -> Measure:
     """The last non-null `value` among the group's earlier rows."""
     return Measure(
@@ -124,36 +134,60 @@ class SplitWindow:
         """
         rows = self._sliced(rows)
         parts = [*self.by, SLICE] if self._cuts else self.by
-        window = Window.partitionBy(*parts).orderBy(*self.order)
-        scanned = rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})
+        scanned = rows.withColumns(
+            {name: m.over(m.value, parts, self.order) for name, m in measures.items()}
+        )
         if not self._cuts:
             return scanned
+        return self._corrected(scanned, rows, measures, SLICE)
 
-        # At most two groups touch the ends of a slice, so this has at most 2 * MAX_SLICES rows.
-        others = F.broadcast(self._other_slices(rows, measures))
-        same_piece = (F.col("_other_slice") == F.col(SLICE)) & (F.col("_group") == self._group)
+    def rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add 1 plus the number of the group's rows that come strictly earlier. Ties are welcome.
+
+        A large tie is sure to be one of the cuts. All its rows have one rank, so they are a piece
+        of their own that can be scattered over any number of tasks.
+        """
+        if not self._cuts:
+            window = Window.partitionBy(*self.by).orderBy(*self.order)
+            return rows.withColumn(name, F.rank().over(window).cast("bigint"))
+        on_cut = F.get(self._literal(self._cuts), F.col(SLICE) - 1).eqNullSafe(self._key)
+        pieces = self._sliced(rows).withColumn("_piece", 2 * F.col(SLICE) - on_cut.cast("int"))
+        salt = F.when(F.col("_piece") % 2 == 1, F.xxhash64(*rows.columns))
+        window = Window.partitionBy(*self.by, "_piece", salt).orderBy(*self.order)
+        scanned = pieces.withColumn(name, F.rank().over(window))
+        ranked = self._corrected(scanned, pieces, {name: sum_before(F.lit(1))}, "_piece")
+        return ranked.drop(SLICE, "_piece")
+
+    def _corrected(
+        self, scanned: DataFrame, rows: DataFrame, measures: dict[str, Measure], piece: str
+    ) -> DataFrame:
+        """Combine the measures within each `piece` of a group with those of its other pieces."""
+        # At most two groups touch the ends of a slice, so this has at most 3 * MAX_SLICES rows.
+        others = F.broadcast(self._other_pieces(rows, measures, piece))
+        same_piece = (F.col("_other_piece") == F.col(piece)) & (F.col("_group") == self._group)
         combined = {
             name: measure.combine(F.col(name), F.col(f"_others.{name}"))
             for name, measure in measures.items()
         }
         joined = scanned.join(others, same_piece, "left").withColumns(combined)
-        return joined.drop("_other_slice", "_group", "_others")
+        return joined.drop("_other_piece", "_group", "_others")
 
-    def _other_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice of a group that is cut: every measure over the group's other slices."""
+    def _other_pieces(self, rows: DataFrame, measures: dict[str, Measure], piece: str) -> DataFrame:
+        """For each piece of a group that is cut: every measure over the group's other pieces."""
         cut_groups = self._literal(self._cuts)["group"]
         ends = (F.get(cut_groups, F.col(SLICE) - back) for back in (0, 1))
         order = F.struct(*self.order)
         summaries = (
             rows.where(self._group.isin(*ends))
-            .groupBy(*self.by, SLICE)
+            .groupBy(*self.by, piece)
             .agg(*(m.summarize(m.value, order).alias(f"_{name}") for name, m in measures.items()))
         )
-        # Even without any `by`, this window sees no more than one row for each slice.
-        window = Window.partitionBy(*self.by).orderBy(SLICE)
-        others = (m.scan(F.col(f"_{name}"), window).alias(name) for name, m in measures.items())
+        # Even without any `by`, this window sees no more than one row for each piece.
+        others = (
+            m.over(F.col(f"_{name}"), self.by, [piece]).alias(name) for name, m in measures.items()
+        )
         return summaries.select(
-            F.col(SLICE).alias("_other_slice"),
+            F.col(piece).alias("_other_piece"),
             self._group.alias("_group"),
             F.struct(*others).alias("_others"),
         )

@@ -60,9 +60,7 @@ def rank_stability(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def scenario_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how far every two weight sets agree, on the whole ranking and on its top 100."""
-    scenarios = standings.comparable_scenarios(read_table(spark, inputs, "weight_sets"))
-    vectors = standings.place_vectors(_scenario_places(spark, inputs), scenarios)
-    return standings.scenario_agreement(materialize(vectors, "places"), scenarios)
+    return standings.scenario_agreement(_scenario_places(spark, inputs))
 
 
 def approx_score_percentiles(spark: SparkSession, inputs: Inputs) -> DataFrame:

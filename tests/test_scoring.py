@@ -2,11 +2,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from careerlake.operators import scoring, warehouse
+from careerlake.operators import scoring, standings, warehouse
 from careerlake.plans.common import read_silver
-from careerlake.plans.rankings.jobs import what_if_rankings
+from careerlake.plans.rankings.jobs import scenario_agreement, what_if_rankings
 from careerlake.schemas import METRICS
-from tests.support import NAN, assert_matches_sql, assert_same_rows, frame, record, tuples
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    record,
+    tuples,
+    write_inputs,
+)
 
 
 def scores(silver, weights) -> list[tuple]:
@@ -48,3 +56,24 @@ def test_unusable_weights_given_in_code_are_refused(spark, tiny, weights):
 def test_many_scenarios_are_scored_in_portions(spark, tiny, monkeypatch):
     monkeypatch.setattr(scoring, "SCENARIOS_PER_SCAN", 5)
     assert_matches_sql(what_if_rankings(spark, tiny), "what_if_rankings", tiny)
+
+
+def test_scenarios_are_compared_in_pairs_of_blocks(spark, awkward, monkeypatch):
+    monkeypatch.setattr(standings, "SCENARIOS_PER_BLOCK", 2)
+    assert_matches_sql(scenario_agreement(spark, awkward), "scenario_agreement", awkward)
+
+
+def test_more_than_a_thousand_scenarios_are_all_compared(spark, tmp_path):
+    def player(level: int) -> dict:
+        return record(f"p{level}", years_active="1990-1999", win_shares=level, games_played=-level)
+
+    metrics = ("win_shares", "games_played")
+    weights = [(f"s{number:04d}", metrics[number % 2], 1.0) for number in range(1001)]
+    inputs = write_inputs(tmp_path, bronze_players=map(player, range(3)), weight_sets=weights)
+    found = scenario_agreement(spark, inputs).selectExpr(
+        "(int(right(scenario_a, 4)) + int(right(scenario_b, 4))) % 2 AS opposed",
+        "round(place_correlation, 9) AS correlation",
+        "scenario_a < scenario_b AND players = 3 AND shared_top = 3 AS sound",
+    )
+    expected = [(0, 1.0, True, 500 * 500), (1, -1.0, True, 500 * 501)]
+    assert_same_rows(found.groupBy(found.columns).count(), expected)

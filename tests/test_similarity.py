@@ -86,6 +86,19 @@ def test_approximate_neighbors_visit_more_cells_when_vectors_have_no_clusters(sp
     assert neighbor_recall(tuples(found), players) >= 0.93
 
 
+def test_regions_are_divided_further_once_they_would_be_too_many(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "SINGLE_LEVEL_CELLS", 4)
+    monkeypatch.setattr(vector_index, "CELL_ROWS", 16)
+    draw = np.random.default_rng(7)
+    scattered = draw.normal(size=(1500, 5)) @ draw.normal(size=(5, 64))
+    players = as_players(np.vstack([scattered, scattered[:100] + 0.1 * draw.normal(size=64)]))
+    vectors = usable(spark, players)
+    index = vector_index.fit_index(vectors, 10, 0.97, close_enough=1)
+    assert (len(index.centers), len(index.directions)) == (10, 10) and index.visits < 40
+    assert neighbor_recall(tuples(vector_index.approximate_neighbors(vectors)), players) >= 0.93
+    assert link_recall(tuples(vector_index.near_duplicate_groups(vectors)), players) >= 0.97
+
+
 def test_players_whose_cells_are_too_small_still_get_full_lists(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "MIN_VISITS", 1)
     monkeypatch.setattr(vector_index, "CELL_ROWS", 8)

@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from careerlake.operators import ranking
-from careerlake.operators.windows import SLICE, SplitWindow, following, previous, runs, sum_before
+from careerlake.operators.windows import (
+    SLICE,
+    SplitWindow,
+    following,
+    opening,
+    previous,
+    runs,
+    sum_after,
+    sum_before,
+)
 from careerlake.sources.scratch import materialize
 from tests.support import assert_same_rows
 
@@ -29,7 +38,12 @@ def rows(spark):
 def test_measures_match_a_plain_window(rows):
     rare = F.col("rare")
     found = SplitWindow(rows, ["team"], ["at", "id"]).over(
-        rows, total=sum_before(rare), seen=previous(rare), then=following(F.col("id"))
+        rows,
+        total=sum_before(rare),
+        seen=previous(rare),
+        then=following(F.col("id")),
+        rest=sum_after(rare),
+        start=opening(F.col("id")),
     )
     earlier = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     expected = rows.selectExpr(
@@ -37,6 +51,8 @@ def test_measures_match_a_plain_window(rows):
         f"nvl(sum(rare) OVER ({earlier}), 0) AS total",
         f"last(rare, true) OVER ({earlier}) AS seen",
         f"lead(id) OVER ({IN_ORDER}) AS then",
+        f"nvl(sum(rare) OVER (PARTITION BY team), 0) - nvl(sum(rare) OVER ({IN_ORDER}), 0) AS rest",
+        f"first(id) OVER ({earlier}) AS start",
     )
     assert_same_rows(found.select(*expected.columns), expected)
 
