@@ -7,6 +7,7 @@ by recursion, so a huge table can neither overflow the stack nor cause runaway b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from careerlake.functions.entities import decode_except_markup, decode_markup
 from careerlake.functions.text import SPACE, byte_slice, first_match, non_empty
 from careerlake.functions.values import let
 
@@ -16,9 +17,6 @@ MAX_CHARS_AFTER = 99_999
 
 SECTIONS = ("thead", "tbody", "tfoot")
 
-# The entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
-ENTITIES = {"&nbsp;": "\xa0", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
-
 _SECTION = "|".join(SECTIONS)
 _CELL = "t[dh]"
 _NAME_END = r"(?=[\s/>])"
@@ -173,11 +171,7 @@ def attribute(element: Column, name: str) -> Column:
 
 def _decoded_without(markup: Column, pattern: str) -> Column:
     """Delete a pattern and decode entities, but none that only the deletion put together."""
-    known = "|".join(entity[1:] for entity in ENTITIES)
-    spaced = F.replace(markup, F.lit("&nbsp;"), F.lit(ENTITIES["&nbsp;"]))
-    text = F.regexp_replace(F.regexp_replace(spaced, f"&(?!{known})", "&amp;"), pattern, "")
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
+    text = decode_markup(F.regexp_replace(decode_except_markup(markup), pattern, ""))
     return F.when(markup.contains("&"), text).otherwise(F.regexp_replace(markup, pattern, ""))
 
 

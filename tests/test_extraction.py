@@ -1,6 +1,12 @@
-"""Extraction from single pages. All markup here, sound or broken, is made up for the tests."""
+"""Extraction from single pages.
+
+The markup, sound or broken, is made up for the tests. A few examples fill it with a real player's
+published career figures.
+"""
 
 import random
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 from hypothesis import given, settings
@@ -328,3 +334,12 @@ def test_long_repetitive_pages_neither_overflow_the_stack_nor_hang(spark):
     fillers = ["<b>", "<td>", "<tr>", "<tfoot>", " ", "9", "<", "<a ", "a=b ", '="', "&nbsp;"]
     template = f"<table {MARK}><tfoot><tr><td data-stat='g'>Career%s.</td></tr></tfoot></table>"
     assert_survives(spark, [template % (filler * (90_000 // len(filler))) for filler in fillers])
+
+
+def test_every_character_reference_is_decoded_once(spark):
+    numbers = [0, 9, 38, 60, 65, 128, 129, 159, 160, 233, 0xD800, 0xFEFF, 0x1F600, 0x110000, 10**30]
+    texts = [f"&{name}" for name in html5 if name.endswith(";")]
+    texts += [form.format(n) for n in numbers for form in ("&#{};", "&#x{:x};", "&#X00000000{:X};")]
+    texts += ["&#38;lt;", "&&#108;t;", "&#60;b&#62;", "&AMP;amp;", "&xyz;", "&#;", "&#x;", "&;"]
+    cases = {career_table(pts_per_g=f"({text})"): f"({unescape(text)})" for text in texts}
+    check(spark, cases, extraction.with_career_stats, "points_per_game")
