@@ -1,6 +1,7 @@
 """Careers in words: descriptions to embed for search, and short insights for reports."""
 
 from collections.abc import Mapping
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,13 @@ GRADES = {"elite": 1.5, "strong": 0.5, "average": -0.5, "weak": float("-inf")}
 NOTABLE_Z = 0.5
 
 MAX_MODEL_BYTES = 2**30
+PIECES_PER_MODEL_CALL = 64
+# A sentence model's input -> the part of a tokenizer's encoding that it takes.
+MODEL_INPUTS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
 
 
 def _counted(count: str, plural: str) -> str:
@@ -120,23 +128,28 @@ def embed_by_model(texts: DataFrame, model_dir: str, max_tokens: int = 256) -> D
         tokenizer.no_padding()
         tokenizer.enable_truncation(max_tokens)
 
-        def token_sum(piece) -> np.ndarray:
-            known = {
-                "input_ids": piece.ids,
-                "attention_mask": piece.attention_mask,
-                "token_type_ids": piece.type_ids,
+        def token_sums(pieces) -> np.ndarray:
+            feed = {
+                name: np.array([getattr(piece, MODEL_INPUTS[name]) for piece in pieces], np.int64)
+                for name in wanted
             }
-            feed = {name: np.array([known[name]], dtype=np.int64) for name in wanted}
-            return session.run(None, feed)[0][0].sum(axis=0)
-
-        def embed(text: str) -> np.ndarray:
-            first = tokenizer.encode(text)
-            total = sum(map(token_sum, (first, *first.overflowing)))
-            return total / np.linalg.norm(total)
+            return session.run(None, feed)[0].sum(axis=1)
+
+        def embed(descriptions: list[str]) -> np.ndarray:
+            """Pieces of equal length go through the model together, so none needs padding."""
+            encoded = enumerate(tokenizer.encode_batch(descriptions))
+            pieces = [(at, piece) for at, first in encoded for piece in (first, *first.overflowing)]
+            pieces.sort(key=lambda owned: len(owned[1]))
+            equally_long = groupby((piece for _, piece in pieces), len)
+            calls = (c for _, group in equally_long for c in batched(group, PIECES_PER_MODEL_CALL))
+            sums = np.concatenate(list(map(token_sums, calls)))
+            totals = np.zeros((len(descriptions), sums.shape[1]), np.float32)
+            np.add.at(totals, [at for at, _ in pieces], sums)
+            return unit_rows(totals)
 
         for batch in batches:
             distinct = batch["description"].dictionary_encode()
-            vectors = pa.array(map(embed, distinct.dictionary.to_pylist()), pa.list_(pa.float32()))
+            vectors = pa.array(list(embed(distinct.dictionary.to_pylist())), pa.list_(pa.float32()))
             yield batch.append_column("embedding", vectors.take(distinct.indices))
 
     return texts.mapInArrow(encode, f"{texts.schema.toDDL()}, embedding array<float>")

@@ -67,20 +67,30 @@ def stat_embeddings(
     return Store(spark, store_root).table("gold/stat_embeddings").replace(vectors)
 
 
+def term_embeddings(
+    spark: SparkSession, inputs: Inputs, store_root: str | None = None
+) -> DataFrame:
+    """Describe each career in words, and embed it by hashed TF-IDF. Writes `gold/term_embeddings`.
+
+    It needs no model, and the similarity jobs take the result as `player_vectors`.
+    """
+    texts = narratives.career_descriptions(read_silver(spark, inputs))
+    vectors = narratives.embed_by_terms(texts)
+    return Store(spark, store_root).table("gold/term_embeddings").replace(vectors)
+
+
 def text_embeddings(
     spark: SparkSession,
     inputs: Inputs,
     store_root: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Describe each career in words and embed the text. Writes `gold/text_embeddings`.
+    """Describe each career in words, and embed it with a model. Writes `gold/text_embeddings`.
 
-    `model_dir` names a pretrained sentence model in ONNX form. Without one, the embedding is a
-    hashed TF-IDF vector of the description, which the similarity jobs take as `player_vectors`.
+    `model_dir` must name a pretrained sentence model: `model.onnx` and its `tokenizer.json`.
     """
+    if not model_dir:
+        raise ValueError("Name a sentence model as model_dir, or run term_embeddings instead")
     texts = narratives.career_descriptions(read_silver(spark, inputs))
-    if model_dir:
-        vectors = narratives.embed_by_model(texts, model_dir)
-    else:
-        vectors = narratives.embed_by_terms(texts)
+    vectors = narratives.embed_by_model(texts, model_dir)
     return Store(spark, store_root).table("gold/text_embeddings").replace(vectors)

@@ -15,6 +15,8 @@ FIXED_ROWS = {
     "metric_correlations": 91,
     "learn_score_weights": 10,
 }
+# This job needs a model as well as tables, and is tried on empty ones where it is given one.
+NEEDS_MODEL = "text_embeddings"
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def nothing(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", catalog.jobs())
+@pytest.mark.parametrize("name", [name for name in catalog.jobs() if name != NEEDS_MODEL])
 def test_job_runs_on_empty_tables(spark, nothing, name):
     rows = tuples(catalog.jobs()[name](spark, nothing))
     assert len(rows) == FIXED_ROWS.get(name, 0)

@@ -4,9 +4,19 @@ import pytest
 from careerlake import catalog
 from careerlake.operators import narratives, warehouse
 from careerlake.plans.rankings.jobs import player_insights
-from careerlake.plans.similarity.jobs import text_embeddings
+from careerlake.plans.similarity.jobs import term_embeddings, text_embeddings
 from tests import brute_force
-from tests.support import NAN, assert_same_rows, dicts, duck, frame, read_input, record, tuples
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    dicts,
+    duck,
+    frame,
+    read_input,
+    record,
+    tuples,
+    write_inputs,
+)
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +64,8 @@ def test_insights_quote_the_published_standings(spark, dataset):
     assert_same_rows(insights.select("player_id", "score", "era_place"), duck(dataset, sql))
 
 
-def test_the_nearest_text_embedding_shares_most_clauses(spark, dataset):
-    rows = sorted(dicts(text_embeddings(spark, dataset)), key=lambda row: row["player_id"])
+def test_the_nearest_term_embedding_shares_most_clauses(spark, dataset):
+    rows = sorted(dicts(term_embeddings(spark, dataset)), key=lambda row: row["player_id"])
     _, units = brute_force.unit_vectors(rows)
     assert len(units) == len(read_input(dataset, "bronze_players"))
     assert units == pytest.approx(np.array([row["embedding"] for row in rows]), abs=1e-6)
@@ -97,15 +107,28 @@ def lookup_model(table: np.ndarray) -> bytes:
     return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
 
 
-def test_a_sentence_model_pools_every_token_of_a_long_text(spark, tmp_path):
+@pytest.fixture
+def model_dir(tmp_path) -> str:
     tokenizers = pytest.importorskip("tokenizers")
     pytest.importorskip("onnxruntime")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, "?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(3)))
+    return str(tmp_path)
 
+
+@pytest.mark.parametrize("records", [[], [record("x", position="a")]])
+def test_text_embeddings_need_a_sentence_model(spark, model_dir, tmp_path, records):
+    inputs = write_inputs(tmp_path / "inputs", bronze_players=records)
+    with pytest.raises(ValueError, match="model_dir"):
+        text_embeddings(spark, inputs)
+    embedded = tuples(text_embeddings(spark, inputs, model_dir=model_dir))
+    assert embedded == [("x", "a", [0, 1, 0])] * len(records)
+
+
+def test_a_sentence_model_pools_every_token_of_a_long_text(spark, model_dir):
     texts = frame(spark, "id int, description string", enumerate(["a a a b b b b", "x", "x"]))
-    embedded = sorted(tuples(narratives.embed_by_model(texts, str(tmp_path), max_tokens=2)))
+    embedded = sorted(tuples(narratives.embed_by_model(texts, model_dir, max_tokens=2)))
     expected = np.array([[0, 0.6, 0.8], [1, 0, 0], [1, 0, 0]])
     assert np.array([row[2] for row in embedded]) == pytest.approx(expected)
