@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlake.functions.values import DECIMALS, finite_sql
+from careerlake.functions.values import DECIMALS, finite_sql, names_where
 from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import top_k
+from careerlake.operators.windows import SplitWindow, sum_after, sum_before
 
 LINE_KEY = ["player_id", "season", "team_id"]
 TEAM_SEASON = ["team_id", "season"]
@@ -20,6 +21,25 @@ LEADERS = 10
 MIN_SPREAD = 1e-9
 
 
+def _weighted_mean(stat: str, weight: str) -> str:
+    return f"sum({weight} * {stat}) / sum(nvl2({stat}, {weight}, NULL))"
+
+
+# Career metric -> how it follows from a player's lines, where `minutes` is `mp` if that is above 0.
+CAREER_FROM_LINES = {
+    "games_played": "sum(g)",
+    "points_per_game": _weighted_mean("pts_per_g", "g"),
+    "rebounds_per_game": _weighted_mean("trb_per_g", "g"),
+    "assists_per_game": _weighted_mean("ast_per_g", "g"),
+    "true_shooting_pct": _weighted_mean("ts_pct", "minutes"),
+    "player_efficiency_rating": _weighted_mean("per", "minutes"),
+    "box_plus_minus": _weighted_mean("bpm", "minutes"),
+    "win_shares": "sum(ws)",
+    "win_shares_per_48": "48 * sum(nvl2(minutes, ws, NULL)) / sum(nvl2(ws, minutes, NULL))",
+    "value_over_replacement": "sum(vorp)",
+}
+
+
 def distinct_lines(lines: DataFrame, *stats: str) -> DataFrame:
     """Each line once, with the named stats, of which NaN and infinities are null."""
     return lines.selectExpr(*LINE_KEY, *(f"{finite_sql(s)} AS {s}" for s in stats)).distinct()
@@ -101,7 +121,8 @@ def all_time_leaders(lines: DataFrame, places: int = LEADERS) -> DataFrame:
 def teammate_context(lines: DataFrame) -> DataFrame:
     """For each line: how efficient the teammates were, and the player's share of the points.
 
-    The teammates' figures are the team's totals less the player's own, so no pairs are formed.
+    The teammates' figures are the sums over the team's lines before and after the player's own. No
+    pairs are formed, and not even the rounding of an extreme line of their own affects a player.
     """
     shares = distinct_lines(lines, "g", "mp", "pts_per_g", "per").selectExpr(
         *LINE_KEY,
@@ -109,13 +130,45 @@ def teammate_context(lines: DataFrame) -> DataFrame:
         "IF(mp > 0 AND per IS NOT NULL, mp * per, 0) AS production",
         "IF(g >= 0 AND pts_per_g >= 0, g * pts_per_g, NULL) AS points",
     )
-    teams = shares.groupBy(*TEAM_SEASON).agg(
-        F.count("*").alias("team_lines"),
-        *(F.sum(name).alias(f"team_{name}") for name in ("minutes", "production", "points")),
+    figures = ("lines", "minutes", "production", "points")
+    sums = {
+        f"{figure}_{side}": total(F.col(figure))
+        for side, total in (("before", sum_before), ("after", sum_after))
+        for figure in figures
+    }
+    team = SplitWindow(lines, TEAM_SEASON, ["player_id"])
+    others = team.over(shares.withColumn("lines", F.lit(1)), **sums).withColumns(
+        {f"other_{figure}": F.expr(f"{figure}_before + {figure}_after") for figure in figures}
     )
-    return lookup(shares, teams, TEAM_SEASON).selectExpr(
+    return others.selectExpr(
         *LINE_KEY,
-        "team_lines - 1 AS teammates",
-        "try_divide(team_production - production, team_minutes - minutes) AS teammate_per",
-        "try_divide(points, team_points) AS points_share",
+        "other_lines AS teammates",
+        "try_divide(other_production, other_minutes) AS teammate_per",
+        "try_divide(points, points + other_points) AS points_share",
+    )
+
+
+def completed_careers(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every player of either table, with each missing metric derived from their season lines.
+
+    A stored value is kept however implausible, unless it is NaN or infinite. `filled_fields` names
+    the metrics that gained a value.
+    """
+    stats = ("g", "mp", *BOX_SCORE_STATS, "ts_pct", "per", "bpm", "ws", "vorp")
+    played = lines.withColumns({stat: F.expr(f"IF(g > 0, {stat}, NULL)") for stat in stats})
+    derived = (
+        distinct_lines(played, *stats)
+        .withColumn("minutes", F.expr("IF(mp > 0, mp, NULL)"))
+        .groupBy("player_id")
+        .agg(*(F.expr(sql).alias(f"derived_{name}") for name, sql in CAREER_FROM_LINES.items()))
+    )
+    stored = records.selectExpr(
+        "player_id", "true AS has_record", *(f"{finite_sql(m)} AS {m}" for m in CAREER_FROM_LINES)
+    )
+    filled = names_where({m: f"{m} IS NULL AND derived_{m} IS NOT NULL" for m in CAREER_FROM_LINES})
+    return stored.join(derived, "player_id", "full").select(
+        "player_id",
+        F.isnotnull("has_record").alias("has_record"),
+        *(F.coalesce(metric, f"derived_{metric}").alias(metric) for metric in CAREER_FROM_LINES),
+        F.array_join(filled, ",").alias("filled_fields"),
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careerlake.operators import ratings, seasons
-from careerlake.sources.inputs import Inputs, read_table
+from careerlake.operators.quality import COMPLETENESS_TARGET
+from careerlake.sources.inputs import Inputs, read_table, read_tables
 from careerlake.sources.store import Store
 
 
@@ -35,6 +36,29 @@ def teammate_context(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return seasons.teammate_context(_lines(spark, inputs))
 
 
+def complete_careers(
+    spark: SparkSession, inputs: Inputs, store_root: str | None = None
+) -> DataFrame:
+    """Fill the gaps in stored records from the season lines. Writes `silver/completed_careers`.
+
+    Reports each metric's filled share before and after, and whether it then meets the target.
+    """
+    store = Store(spark, store_root)
+    records, lines = read_tables(spark, inputs, "bronze_players", "season_lines")
+    table = store.table("silver/completed_careers")
+    careers = table.replace(seasons.completed_careers(records, lines))
+
+    def shares(metric: str) -> str:
+        after = f"avg(int({metric} IS NOT NULL))"
+        before = f"avg(int({metric} IS NOT NULL AND find_in_set('{metric}', filled_fields) = 0))"
+        meets = f"{after} >= {COMPLETENESS_TARGET}D"
+        return f"struct({before} AS before, {after} AS after, {meets} AS meets_target) AS {metric}"
+
+    figures = careers.selectExpr(*map(shares, seasons.CAREER_FROM_LINES)).first()
+    store.report("complete_careers", target=COMPLETENESS_TARGET, **figures.asDict(recursive=True))
+    return careers
+
+
 def season_adjusted_scoring(
     spark: SparkSession,
     inputs: Inputs,
