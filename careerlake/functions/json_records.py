@@ -9,26 +9,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careerlake.functions.values import finite_sql, let
+from careerlake.functions.values import finite_sql, let, parse_number
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",
 }
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_BARE_NON_FINITE = rf"""(?s)\G((?:[^"NI-]++|{_STRING}|-(?!I))*+)(?:NaN|-?Infinity)"""
 _SEAL = "_seal"
 
+# Before parsing, the string "a" is respelled "a|" and the number 1 is respelled "|1". The parser
+# then converts nothing, so no field can fail the object, and a value's type shows in its text.
+_MARK = "|"
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity)(?!\s*+:)"
+_NEXT_SCALAR = rf'(?s)\G([^"0-9NI-]*+)(?:{_STRING}|{_NUMBER})'
+
 
 def _storable(field: str, kind: str) -> str:
     return finite_sql(field) if kind == "double" else field
 
 
-def encode(types: Mapping[str, str]) -> Column:
+def encode(types: Mapping[str, str], indented: bool = False) -> Column:
     """The named columns as one JSON object, without nulls, NaN or infinities."""
     fields = ", ".join(f"{_storable(field, kind)} AS {field}" for field, kind in types.items())
-    return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "true"})
+    options = {"ignoreNullFields": "true", "pretty": str(indented)}
+    return F.to_json(F.expr(f"struct({fields})"), options)
 
 
 def encoded_names(types: Mapping[str, str]) -> Column:
@@ -38,30 +44,30 @@ def encoded_names(types: Mapping[str, str]) -> Column:
 
 
 def parse_object(content: Column, types: Mapping[str, str]) -> Column:
-    """Bytes as a struct with one variant for each field, or null unless they are one JSON object.
+    """Bytes as a struct for `typed_value` to read, or null unless they are one JSON object.
 
-    The bare tokens `NaN`, `Infinity` and `-Infinity` are allowed, and read as null. To see that
-    nothing follows the object, it is parsed as the first item of a list whose second item holds a
-    digest of the bytes, which they cannot contain themselves.
+    The bare tokens `NaN`, `Infinity` and `-Infinity` are allowed. To see that nothing follows the
+    object, it is parsed as the first item of a list whose second item holds a digest of the bytes,
+    which they cannot contain themselves.
     """
-    text = F.regexp_replace(F.try_validate_utf8(content.cast("string")), _BARE_NON_FINITE, "$1null")
+    text = F.try_validate_utf8(content.cast("string"))
+    text = F.regexp_replace(text, _NEXT_SCALAR, f'$1"$2{_MARK}$3"')
     digest = F.xxhash64(content)
     sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":'), digest, F.lit("}]}"))
-    fields = ", ".join(f"{field} variant" for field in (*types, _SEAL))
+    fields = "".join(f"`{field}{_MARK}` string, " for field in types) + f"{_SEAL} bigint"
     parsed = F.from_json(sealed, f"items array<struct<{fields}>>, _error string", _STRICT)
 
     def only_object(document: Column) -> Column:
         items = document["items"]
-        is_sealed = F.get(items, 1)[_SEAL].try_cast("bigint") == digest
+        is_sealed = F.get(items, 1)[_SEAL] == digest
         return F.when(document["_error"].isNull() & is_sealed, F.get(items, 0))
 
     return let(parsed, only_object)
 
 
-def typed_value(variant: str, kind: str) -> Column:
-    """A variant as a `string`, `bigint` or finite `double`, or null if JSON gave another type."""
-    found = f"schema_of_variant({variant})"
-    if kind == "double":
-        is_number = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-        return F.expr(f"IF({is_number}, {finite_sql(f'double({variant})')}, NULL)")
-    return F.expr(f"IF({found} = '{kind.upper()}', {kind}({variant}), NULL)")
+def typed_value(parsed: str, field: str, kind: str) -> Column:
+    """A field as a `string`, `bigint` or finite `double`, or null if JSON gave another type."""
+    value = f"{parsed}.`{field}{_MARK}`"
+    if kind == "string":
+        return F.expr(f"IF(endswith({value}, '{_MARK}'), left({value}, length({value}) - 1), NULL)")
+    return F.when(F.col(value).startswith(_MARK), parse_number(f"substring({value}, 2)", kind))

@@ -1,9 +1,11 @@
 """The log of record writes and deletes: who wins, what versions it makes, and what it changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careerlake.functions.times import week_start
 from careerlake.functions.values import finite_sql
+from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import latest
 from careerlake.operators.windows import SplitWindow, previous, runs
 from careerlake.schemas import METRICS, RECORD_FIELDS
@@ -21,13 +23,49 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return winners.withColumnRenamed("changed_at", "scraped_at")
 
 
+def not_overtaken(winners: DataFrame, applied: DataFrame) -> DataFrame:
+    """The `winning_changes` whose player has no later change among those `applied` before."""
+    order = "struct(scraped_at, change_id)"
+    known = applied.dropna(subset="change_id").selectExpr("player_id AS id", f"{order} AS applied")
+    return winners.join(known, F.expr(f"player_id = id AND applied > {order}"), "left_anti")
+
+
 def fingerprint(changes: DataFrame) -> str:
-    """A name for a batch, which is the same in whatever order the rows come."""
-    hashed = F.xxhash64(*CHANGE_ORDER).cast("decimal(38, 0)")
-    total = changes.agg(F.sum(hashed)).first()[0] or 0
+    """A name for a batch, which is the same in whatever order and however often its rows come."""
+    hashed = F.xxhash64("change_id").cast("decimal(38, 0)")
+    total = changes.select("change_id").distinct().agg(F.sum(hashed)).first()[0] or 0
     return f"{int(total) & (2**64 - 1):016x}"
 
 
+def arrival_weeks(changes: DataFrame) -> DataFrame:
+    """The `week_start` of each refresh week in which a change arrived, and its `week` from 1."""
+    weeks = changes.select(week_start("received_at")).distinct()
+    # The window is unpartitioned, and sees one row for each week.
+    return weeks.withColumn("week", F.row_number().over(Window.orderBy("week_start")))
+
+
+def weekly_records(records: DataFrame, changes: DataFrame, weeks: DataFrame) -> DataFrame:
+    """All records as they stood after each `week` of `arrival_weeks`. Week 0 is `records` itself.
+
+    The log is first reduced to one change for each player and week, so the window over a player
+    stays small however busy they are. A change that arrives after a later one has no effect.
+    """
+    arrived = lookup(changes.select("*", week_start("received_at")), weeks, ["week_start"])
+    columns = ["week", *CHANGE_ORDER, "deleted", *RECORD_FIELDS]
+    events = latest(arrived.select(columns), ["player_id", "week"], CHANGE_ORDER).unionByName(
+        records.selectExpr("0 AS week", "false AS deleted", *RECORD_FIELDS),
+        allowMissingColumns=True,
+    )
+    history, order = Window.partitionBy("player_id").orderBy("week"), F.struct(*CHANGE_ORDER)
+    return (
+        events.withColumn("takes_effect", order == F.max(order).over(history))
+        .where("takes_effect")
+        .withColumn("until", F.lead("week", default=weeks.count() + 1).over(history))
+        .where("NOT deleted")
+        .selectExpr("explode(sequence(week, until - 1)) AS week", *RECORD_FIELDS)
+    )
+
+
 def record_versions(changes: DataFrame) -> DataFrame:
     """One row for each stretch of time in which a player's record stayed the same."""
     content = ", ".join(field for field in RECORD_FIELDS if field != "player_id")

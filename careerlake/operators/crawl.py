@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from careerlake.functions.times import WEEK_SECONDS, moment, seconds_between, week_start
 from careerlake.functions.values import names_where
-from careerlake.operators.extraction import BASE_URL, with_urls
-from careerlake.operators.joins import lookup
+from careerlake.operators.extraction import BASE_URL, extract_fields, with_urls
+from careerlake.operators.joins import lookup, prefilter
 from careerlake.operators.ranking import latest
-from careerlake.operators.windows import SplitWindow, runs
+from careerlake.operators.windows import SplitWindow, previous, runs
+from careerlake.schemas import RECORD_FIELDS
+from careerlake.sources.inputs import spread
+from careerlake.sources.scratch import materialize
 
 MAX_ATTEMPTS = 3
 OUTCOMES = ("ok", "not_found", "exhausted")
@@ -71,11 +74,22 @@ def fetched_pages(fetch_log: DataFrame, outcomes: DataFrame) -> DataFrame:
     return pages.dropDuplicates(LINE_KEY).join(deciding, LINE_KEY, "left_semi").drop("attempt")
 
 
-def newest_pages(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """For each URL, the page of its latest `ok` request and, as `scraped_at`, its time."""
-    successes = request_outcomes(fetch_log, max_attempts).where("outcome = 'ok'")
-    newest = latest(successes.drop("html_length"), ["url"], ["finished_at", "request_id"])
-    return fetched_pages(fetch_log, newest).selectExpr("url", "html", "fetched_at AS scraped_at")
+def newest_records(roster: DataFrame, fetch_log: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """Each roster player's record from their latest `ok` request, with its time as `scraped_at`.
+
+    The winning lines are chosen from the narrow columns. Their pages are then picked out and parsed
+    by the tasks that read them, so no markup is shuffled or sorted.
+    """
+    successes = request_outcomes(fetch_log).where("outcome = 'ok'").drop("html_length")
+    winners = (
+        latest(successes, ["url"], ["finished_at", "request_id"])
+        .join(with_urls(roster, base_url), "url")
+        .selectExpr("request_id", "attempts AS attempt", "url", "player_id", "name", "finished_at")
+    )
+    winners, line = materialize(winners, "winning-lines"), [*LINE_KEY, "url"]
+    pages = prefilter(fetch_log.where(SUCCEEDED).select(*line, "html"), winners.select(line))
+    fields = extract_fields(spread(pages, like=fetch_log)).dropDuplicates(line)
+    return fields.join(winners, line).selectExpr(*RECORD_FIELDS, "finished_at AS scraped_at")
 
 
 def ingest_tally(roster: DataFrame, outcomes: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -137,6 +151,30 @@ def retry_violations(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     )
 
 
+def fetcher_pacing(attempts: DataFrame, min_delay: float = MIN_DELAY) -> DataFrame:
+    """For each fetcher: its attempts, and how many started within `min_delay` of the one before.
+
+    `blocked_when_hasty` and `blocked_otherwise` are the shares of either kind that got a 403, which
+    shows whether haste is what the site punishes. Lines without a fetcher are left out.
+    """
+    order = ["started_at", *LINE_KEY]
+    lines = attempts.dropna(subset="fetcher_id").select("fetcher_id", *order, "status")
+    in_order = SplitWindow(lines, ["fetcher_id"], order)
+    paced = in_order.over(lines.distinct(), before=previous(F.col("started_at"))).selectExpr(
+        "fetcher_id",
+        "double(CAST(started_at - before AS DECIMAL(18, 6))) AS pause",
+        f"nvl(pause < {min_delay}D, false) AS is_hasty",
+        f"int(nvl({BLOCKED}, false)) AS blocked",
+    )
+    return paced.groupBy("fetcher_id").agg(
+        F.count("*").alias("attempts"),
+        F.count_if("is_hasty").alias("hasty"),
+        F.min("pause").alias("shortest_pause"),
+        F.expr("avg(blocked) FILTER (WHERE is_hasty) AS blocked_when_hasty"),
+        F.expr("avg(blocked) FILTER (WHERE NOT is_hasty) AS blocked_otherwise"),
+    )
+
+
 def due_for_fetch(
     roster: DataFrame,
     records: DataFrame,

@@ -43,11 +43,15 @@ def _table(marker: str) -> Column:
     return html.table_around(F.col("html"), F.lit(marker))
 
 
+def page_path(folder: str) -> Column:
+    """Where the page of `player_id` lies below a folder or an address. An empty id has none."""
+    path = F.expr("'/' || lower(left(player_id, 1)) || '/' || player_id || '.html'")
+    return F.when(F.col("player_id") != "", F.concat(F.lit(folder), path))
+
+
 def with_urls(roster: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Add each player's page address as `url`. An empty id has none."""
-    path = F.expr("'/players/' || lower(left(player_id, 1)) || '/' || player_id || '.html'")
-    url = F.concat(F.lit(base_url.rstrip("/")), path)
-    return roster.withColumn("url", F.when(F.col("player_id") != "", url))
+    return roster.withColumn("url", page_path(f"{base_url.rstrip('/')}/players"))
 
 
 def _per_marker(pages: DataFrame, markers: Sequence[str]) -> DataFrame:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from careerlake.functions import json_records
 from careerlake.functions.values import unrepeated
 from careerlake.operators.ranking import number_rows
-from careerlake.schemas import IDENTITY_FIELDS, PAGE_FIELDS, RECORD_TYPES
+from careerlake.schemas import IDENTITY_FIELDS, PAGE_FIELDS, RECORD_FOLDER, RECORD_TYPES
 from careerlake.sources.files import in_folder
 
-RECORD_FOLDER = "bronze/players"
-
 # The keys of a record file, in the order in which they are written.
 JSON_TYPES = {field: RECORD_TYPES[field] for field in ("name", "player_id", "url", *PAGE_FIELDS)}
 
@@ -33,18 +31,19 @@ def digests(objects: DataFrame) -> DataFrame:
     return with_digest(objects).select("object_key", "size_bytes", "sha256")
 
 
-def as_pages(objects: DataFrame) -> DataFrame:
-    """Objects with their digest and their text as `html`, which is null unless it is UTF-8."""
-    return with_digest(objects).selectExpr(
-        "object_key", "size_bytes", "sha256", "try_validate_utf8(string(content)) AS html"
+def as_pages(objects: DataFrame, *kept: str) -> DataFrame:
+    """Objects with their digest and their text as `html`, which is null unless it is UTF-8.
+
+    Empty objects, and those with a name or folder that starts with `_` or `.`, are not pages.
+    """
+    pages = objects.where("length(content) > 0 AND object_key NOT RLIKE '(^|/)[._]'")
+    return with_digest(pages).selectExpr(
+        "object_key", "size_bytes", "sha256", "try_validate_utf8(string(content)) AS html", *kept
     )
 
 
-def inventory(objects: DataFrame) -> DataFrame:
-    """The keys, numbered in sorted order, with size and time."""
-    listed = objects.selectExpr(
-        "object_key", "bigint(length(content)) AS size_bytes", "modified_at"
-    )
+def inventory(listed: DataFrame) -> DataFrame:
+    """Listed keys, numbered in sorted order, with size and time."""
     numbered = number_rows(listed, ["object_key"], "key_no")
     return numbered.select("object_key", "key_no", "size_bytes", "modified_at")
 
@@ -67,9 +66,11 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 
 def record_objects(records: DataFrame, modified_at: Column) -> DataFrame:
-    """Records as the objects of a store with one file for each player."""
-    return encode_records(records).select(
-        "object_key", F.expr("binary(record_json) AS content"), modified_at.alias("modified_at")
+    """Records as the objects of a store with one indented file for each player."""
+    return records.select(
+        record_key().alias("object_key"),
+        json_records.encode(JSON_TYPES, indented=True).cast("binary").alias("content"),
+        modified_at.alias("modified_at"),
     )
 
 
@@ -87,7 +88,7 @@ def decode_records(files: DataFrame) -> DataFrame:
         *kept,
         F.expr("nvl2(record, 'ok', 'corrupt') AS status"),
         *(
-            json_records.typed_value(f"record.{field}", kind).alias(field)
+            json_records.typed_value("record", field, kind).alias(field)
             for field, kind in RECORD_TYPES.items()
         ),
     )

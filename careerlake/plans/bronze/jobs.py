@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from careerlake.functions.times import DEFAULT_AS_OF, moment
 from careerlake.operators import changes, crawl, extraction, objects, quality
 from careerlake.operators.extraction import BASE_URL
-from careerlake.sources.inputs import Inputs, read_pages, read_table, spread
+from careerlake.operators.joins import prefilter
+from careerlake.schemas import RECORD_FOLDER
+from careerlake.sources.inputs import Inputs, read_pages, read_table
+from careerlake.sources.object_store import open_objects
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 
@@ -31,45 +34,40 @@ def ingest_roster_to_bronze(
     before = layer.read().selectExpr("player_id", "true AS was_stored")
 
     fetch_log = read_table(spark, inputs, "fetch_log")
-    pages = spread(crawl.newest_pages(fetch_log), like=fetch_log)
-    saved = layer.upsert(extraction.player_records(roster, pages, base_url))
+    saved = layer.upsert(crawl.newest_records(roster, fetch_log, base_url))
 
     successful = saved.count()
     store.report("ingest", successful=successful, failed=roster.count() - successful)
     actions = saved.join(before, "player_id", "left").selectExpr(
         "player_id", "IF(was_stored, 'replaced', 'inserted') AS action"
     )
-    return layer.read().join(actions, "player_id", "left").fillna({"action": "kept"})
+    return layer.records().join(actions, "player_id", "left").fillna({"action": "kept"})
 
 
 def ingest_resume(
     spark: SparkSession, inputs: Inputs, store_root: str | None = None, base_url: str = BASE_URL
 ) -> DataFrame:
-    """Finish a stopped file-per-player ingest: keep sound records, redo corrupt and missing ones.
+    """Finish a stopped ingest: keep sound records, and redo corrupt and missing ones.
 
-    The store itself says who is finished, and only the other players' pages are parsed. A store
-    without objects starts from the `lake_objects` input. Reports a count for each action.
+    The store itself, be it a bronze layer or a tree of files, says who is finished, and only the
+    other players' pages are parsed. A new store starts from the record files of `lake_objects`.
+    Reports a count for each action.
     """
-    store, figures = Store(spark, store_root), ["games_played", "points_per_game", "win_shares"]
-    files = store.objects()
-    if not files.exists():
-        files.replace(read_table(spark, inputs, "lake_objects"))
+    files = open_objects(spark, inputs, store_root, RECORD_FOLDER)
+    figures = ["games_played", "points_per_game", "win_shares"]
 
     def stored_figures(stored: DataFrame, name: str) -> DataFrame:
         decoded = objects.decode_records(stored)
         return decoded.select("object_key", F.struct("status", *figures).alias(name))
 
     roster = read_table(spark, inputs, "roster").withColumn("object_key", objects.record_key())
-    found = stored_figures(objects.record_files(files.read()), "old")
+    found = stored_figures(objects.record_files(files.read(RECORD_FOLDER)), "old")
     progress = materialize(roster.join(found, "object_key", "left"), "progress")
-    # As a table of its own its size is known, so a short list is broadcast and no page is shuffled.
     unfinished = progress.where("old.status IS DISTINCT FROM 'ok'").select("player_id", "name")
-    unfinished = materialize(unfinished, "unfinished")
-    pages = read_pages(spark, inputs).join(
-        extraction.with_urls(unfinished, base_url), "url", "left_semi"
-    )
+    wanted = extraction.with_urls(unfinished, base_url).select("url")
+    pages = prefilter(read_pages(spark, inputs), wanted)
     records = extraction.player_records(unfinished, pages, base_url)
-    saved = files.upsert(objects.record_objects(records, moment(datetime.now(UTC))))
+    saved = files.save_records(records.withColumn("scraped_at", moment(datetime.now(UTC))))
 
     outcome = progress.join(stored_figures(saved, "new"), "object_key", "left").selectExpr(
         "player_id",
@@ -77,7 +75,7 @@ def ingest_resume(
             WHEN old IS NULL THEN 'written' ELSE 'repaired' END AS action""",
         *(f"nvl(new, old).{figure} AS {figure}" for figure in figures),
     )
-    store.report("ingest_resume", **quality.tally(outcome, "action", RESUME_ACTIONS))
+    files.store.report("ingest_resume", **quality.tally(outcome, "action", RESUME_ACTIONS))
     return outcome
 
 
@@ -125,14 +123,14 @@ def bronze_upsert(spark: SparkSession, inputs: Inputs, store_root: str | None =
     layer = Store(spark, store_root).bronze(initial=read_table(spark, inputs, "bronze_players"))
     batch = changes.writes(read_table(spark, inputs, "record_changes"))
     layer.upsert(changes.winning_changes(batch))
-    return layer.read()
+    return layer.records()
 
 
 def delete_keys(spark: SparkSession, inputs: Inputs, store_root: str | None = None) -> DataFrame:
     """Remove every player whom a delete names, and return what remains of the layer."""
     layer = Store(spark, store_root).bronze(initial=read_table(spark, inputs, "bronze_players"))
     layer.delete(read_table(spark, inputs, "record_changes").where("deleted"))
-    return layer.read()
+    return layer.records()
 
 
 def record_history(spark: SparkSession, inputs: Inputs, store_root: str | None = None) -> DataFrame:

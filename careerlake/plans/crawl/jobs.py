@@ -51,6 +51,13 @@ def retry_policy_audit(
     return crawl.retry_violations(read_table(spark, inputs, "fetch_log"), max_attempts)
 
 
+def fetcher_pacing(
+    spark: SparkSession, inputs: Inputs, min_delay: float = crawl.MIN_DELAY
+) -> DataFrame:
+    """Count how often each fetcher broke the minimum delay, and whether that got it blocked."""
+    return crawl.fetcher_pacing(read_table(spark, inputs, "fetcher_attempts"), min_delay)
+
+
 def refetch_queue(
     spark: SparkSession,
     inputs: Inputs,

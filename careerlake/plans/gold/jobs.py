@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careerlake.functions.times import DEFAULT_AS_OF, moment
 from careerlake.operators import changes, extraction, quality, scoring, standings, warehouse
@@ -10,11 +11,13 @@ from careerlake.operators.extraction import BASE_URL
 from careerlake.operators.ranking import rank_by_score
 from careerlake.operators.scoring import BASELINE
 from careerlake.plans.common import read_scored, read_weights
-from careerlake.sources.inputs import Inputs, read_pages, read_table
+from careerlake.sources.inputs import Inputs, read_pages, read_table, read_tables
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 from careerlake.sources.tables import CSV, PARQUET
 
+DELETION_SCHEMA = "player_id string, scraped_at timestamp_ntz, change_id bigint"
+
 EXTRACT_COLUMNS = (
     "player_id",
     "name",
@@ -37,23 +40,49 @@ def weekly_refresh(
 ) -> DataFrame:
     """Merge the `record_changes` batch into bronze, rebuild silver and scores, and show who moved.
 
-    The players as they were are saved under the batch's fingerprint before bronze is
-    touched, so a refresh that is stopped and run again reports the same movements. The new
-    standings replace `gold/standings` only once they are complete.
+    A change that is older than one that an earlier batch applied to its player is ignored, so it
+    neither replaces a newer record nor brings a deleted one back. The players as they were are
+    saved before bronze is touched. If this same batch was the last to change bronze, as after a
+    stop, they are used again and the movements are the same. The new standings replace
+    `gold/standings` only once they are complete.
     """
     store, weights = Store(spark, store_root), read_weights(spark, inputs, scenario)
     layer = store.bronze(initial=read_table(spark, inputs, "bronze_players"))
+    deletions = store.keyed_table("snapshots/deletions", DELETION_SCHEMA, ["player_id"])
     batch = read_table(spark, inputs, "record_changes")
+    name, before = changes.fingerprint(batch), store.table("snapshots/before_refresh")
 
-    before = store.table(f"snapshots/before_refresh/{changes.fingerprint(batch)}")
-    old = before.read() if before.exists() else before.replace(warehouse.to_silver(layer.read()))
+    if not (layer.versions.newest_is_tagged(name) and before.versions.newest_is_tagged(name)):
+        before.replace(warehouse.to_silver(layer.read()), name)
+        deleted = deletions.read()
+        applied = deleted.union(layer.read().select(deleted.columns))
+        due = materialize(changes.not_overtaken(changes.winning_changes(batch), applied), "due")
+        deletions.upsert(due.where("deleted"))
+        layer.merge(due, name)
 
-    layer.merge(changes.winning_changes(batch))
     silver = store.silver().replace(warehouse.to_silver(layer.read()))
-    moved = standings.movements(_ranked(silver, weights), _ranked(old, weights))
+    moved = standings.movements(_ranked(silver, weights), _ranked(before.read(), weights))
     return store.table("gold/standings").replace(moved)
 
 
+def backfill_ranking_history(
+    spark: SparkSession, inputs: Inputs, store_root: str | None = None, scenario: str = BASELINE
+) -> DataFrame:
+    """Replay the change log as it arrived, and keep each week's ranking in `gold/ranking_history`.
+
+    Each week is scored on its own, as a `weekly_refresh` at its end would have, but all weeks are
+    computed at once. The table is replaced as a whole, and no other is touched.
+    """
+    records, log = read_tables(spark, inputs, "bronze_players", "record_changes")
+    weeks = materialize(changes.arrival_weeks(log), "weeks")
+    silver = warehouse.to_silver(changes.weekly_records(records, log, weeks), kept=["week"])
+    scores = scoring.scores_within(silver, "week", read_weights(spark, inputs, scenario))
+    places = materialize(rank_by_score(scores, ["week"]), "weekly-places")
+    moved = standings.movements(places, places.withColumn("week", F.col("week") + 1), ["week"])
+    history = lookup(moved, weeks, ["week"], "inner").select("week_start", *moved.columns[1:])
+    return Store(spark, store_root).table("gold/ranking_history").replace(history)
+
+
 def pages_to_leaderboard(
     spark: SparkSession,
     inputs: Inputs,
@@ -63,9 +92,10 @@ def pages_to_leaderboard(
     scraped_at: str = DEFAULT_AS_OF,
     places: int = standings.OVERALL_PLACES,
 ) -> DataFrame:
-    """Rebuild every layer from the saved pages, and return the all-time leaderboard.
+    """Take the saved pages through every layer, and return the all-time leaderboard.
 
-    Invalid records go to `quarantine/players` and play no part in the era statistics. `scores` and
+    Valid records are upserted into bronze, where no other player's record is removed, and they
+    alone are cleaned and scored. Invalid ones go to `quarantine/players`. `scores` and
     `leaderboard` form one release of `gold/rankings`, published only if all scores are in range.
     """
     store, roster = Store(spark, store_root), read_table(spark, inputs, "roster")
@@ -74,8 +104,8 @@ def pages_to_leaderboard(
     checked = materialize(quality.with_failed_rules(stamped), "checked")
 
     store.table("quarantine/players").replace(quality.invalid_rows(checked))
-    bronze = store.bronze().replace(quality.valid_rows(checked))
-    silver = store.silver().replace(warehouse.to_silver(bronze))
+    store.bronze().upsert(quality.valid_rows(checked))
+    silver = store.silver().replace(warehouse.to_silver(quality.valid_rows(checked)))
     scored = scoring.with_scores(silver, read_weights(spark, inputs, scenario))
     scored = scored.select("player_id", "name", "era", "score")
 

@@ -1,37 +1,48 @@
-"""List, read, encode and move the objects of a key-value store.
+"""List, read, save, delete and move the objects of a key-value store.
 
-The store is the `lake_objects` table or, where a job is given `files_root`, a tree of files.
+Jobs that only read take the `lake_objects` table or, given `files_root`, everything under that
+root: a tree of files, or a store that other jobs have written. Jobs that write take a `store_root`,
+and fill it from `lake_objects` if it is new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from careerlake.operators import objects
-from careerlake.operators.objects import RECORD_FOLDER
-from careerlake.operators.quality import QualityError
-from careerlake.sources.files import write_files
-from careerlake.sources.inputs import Inputs, read_objects, read_table, spread
-from careerlake.sources.scratch import scratch_path
+from pyspark.sql import functions as F
+
+from careerlake.operators import extraction, objects, quality
+from careerlake.operators.extraction import BASE_URL
+from careerlake.schemas import PAGE_FOLDER, RECORD_FIELDS, RECORD_FOLDER
+from careerlake.sources.files import read_files, read_listed, write_files
+from careerlake.sources.inputs import Inputs, read_table, spread
+from careerlake.sources.object_store import ObjectStore, list_objects, open_objects, read_objects
+from careerlake.sources.scratch import materialize, scratch_path
 from careerlake.sources.store import Store
 
+PAGE_ACTIONS = ("unmatched", "unreadable", "replaced", "inserted")
+
+
+def _unpacked(stored: DataFrame, folder: str) -> DataFrame:
+    """Lay objects out as files in a scratch tree, and read them from there."""
+    root = scratch_path(stored.sparkSession, "files")
+    write_files(stored, root)
+    return read_files(stored.sparkSession, root, folder)
+
 
 def lake_scan(
-    spark: SparkSession, inputs: Inputs, folder: str = "raw/pages", files_root: str | None = None
+    spark: SparkSession, inputs: Inputs, folder: str = PAGE_FOLDER, files_root: str | None = None
 ) -> DataFrame:
     """Read the saved pages in a folder tree as rows, with size, checksum and text.
 
     Without a `files_root`, the folder's objects are first unpacked into a scratch tree.
     """
-    if files_root is None:
-        files_root = scratch_path(spark, "files")
-        write_files(read_objects(spark, inputs, folder), files_root)
-    return objects.as_pages(read_objects(spark, inputs, folder, files_root))
+    stored = read_objects(spark, inputs, folder, files_root)
+    return objects.as_pages(stored if files_root else _unpacked(stored, folder))
 
 
 def lake_inventory(
     spark: SparkSession, inputs: Inputs, folder: str = "bronze", files_root: str | None = None
 ) -> DataFrame:
     """List the keys under a folder in sorted order, with size and time."""
-    return objects.inventory(read_objects(spark, inputs, folder, files_root))
+    return objects.inventory(list_objects(spark, inputs, folder, files_root))
 
 
 def bronze_scan(spark: SparkSession, inputs: Inputs, files_root: str | None = None) -> DataFrame:
@@ -49,7 +60,91 @@ def keys_exist(spark: SparkSession, inputs: Inputs, files_root: str | None = Non
     """Say for each roster player whether a record file is stored."""
     roster = read_table(spark, inputs, "roster")
     wanted = roster.select("player_id", objects.record_key().alias("object_key"))
-    return objects.with_is_stored(wanted, read_objects(spark, inputs, RECORD_FOLDER, files_root))
+    return objects.with_is_stored(wanted, list_objects(spark, inputs, RECORD_FOLDER, files_root))
+
+
+def saved_pages_to_records(
+    spark: SparkSession,
+    inputs: Inputs,
+    store_root: str | None = None,
+    folder: str = PAGE_FOLDER,
+    base_url: str = BASE_URL,
+) -> DataFrame:
+    """Extract records from the pages saved in a store, and save them in that same store.
+
+    A roster player's page is `<folder>/<initial>/<player_id>.html`. Returns each page with the
+    record as read back and the `action` taken: none if it is `unmatched` or `unreadable`, and else
+    whether the record was `inserted` or `replaced` one. Reports a count for each action.
+    """
+    stored, folder = open_objects(spark, inputs, store_root), folder.strip("/")
+    stored.unpack(folder)
+    roster = extraction.with_urls(read_table(spark, inputs, "roster"), base_url).select(
+        "*", extraction.page_path(folder).alias("page"), objects.record_key().alias("object_key")
+    )
+    roster = objects.with_is_stored(roster, stored.listing(RECORD_FOLDER))
+    pages = objects.as_pages(stored.read(folder), "modified_at").selectExpr(
+        "object_key AS page", "modified_at AS scraped_at", "html", "html IS NULL AS unreadable"
+    )
+    action = """CASE WHEN player_id IS NULL THEN 'unmatched' WHEN unreadable THEN 'unreadable'
+        WHEN is_stored THEN 'replaced' ELSE 'inserted' END"""
+    found = extraction.extract_fields(pages).join(roster, "page", "left")
+    found = materialize(found.withColumn("action", F.expr(action)), "extracted")
+
+    saved = stored.save_records(found.where("action IN ('replaced', 'inserted')"))
+    stored.store.report("saved_pages", **quality.tally(found, "action", PAGE_ACTIONS))
+    return (
+        found.select("page", "action", "player_id", "object_key")
+        .join(objects.decode_records(saved).drop("player_id"), "object_key", "left")
+        .selectExpr("page AS object_key", "action", *RECORD_FIELDS)
+    )
+
+
+def export_record_files(
+    spark: SparkSession, inputs: Inputs, store_root: str | None = None
+) -> DataFrame:
+    """Save the bronze layer as one indented JSON file for each player, for tools that read by key.
+
+    The layer is the store's own or, if it has none, `bronze_players`. Returns every record file as
+    read back, with its `action`: `inserted`, `replaced`, or `kept` as it was.
+    """
+    stored = open_objects(spark, inputs, store_root, RECORD_FOLDER)
+    stored.unpack(RECORD_FOLDER)
+    layer = stored.layer
+    records = layer.read() if layer.exists() else read_table(spark, inputs, "bronze_players")
+    exported = objects.record_objects(records, F.col("scraped_at"))
+    actions = objects.with_is_stored(exported, stored.files(RECORD_FOLDER)).selectExpr(
+        "object_key", "IF(is_stored, 'replaced', 'inserted') AS action"
+    )
+    write_files(spread(exported), stored.store.root)
+    files = read_listed(objects.record_files(stored.files(RECORD_FOLDER)), stored.store.root)
+    return (
+        objects.decode_records(files)
+        .join(actions, "object_key", "left")
+        .selectExpr("object_key", "nvl(action, 'kept') AS action", "status", *RECORD_FIELDS)
+    )
+
+
+def delete_objects(
+    spark: SparkSession, inputs: Inputs, store_root: str | None = None, keys: str | None = None
+) -> DataFrame:
+    """Delete objects by their exact keys, and account for every key that was stored or named.
+
+    `keys` is a Parquet table of `object_key`. Without it, the keys are those of the records that a
+    delete in `record_changes` names. A key's `action` is `deleted`, `absent` or `kept`, and its
+    size and checksum are those of what the store holds afterwards.
+    """
+    stored = open_objects(spark, inputs, store_root)
+    if keys:
+        named = spark.read.parquet(keys).select("object_key").dropna()
+    else:
+        deletes = read_table(spark, inputs, "record_changes").where("deleted")
+        named = deletes.select(objects.record_key().alias("object_key"))
+    named = materialize(named.distinct().withColumn("is_named", F.lit(True)), "keys")
+    before = stored.listing().selectExpr("object_key", "true AS was_stored")
+    stored.delete(named)
+    action = "IF(is_named, IF(was_stored, 'deleted', 'absent'), 'kept') AS action"
+    actions = before.join(named, "object_key", "full").selectExpr("object_key", action)
+    return actions.join(objects.digests(stored.read()), "object_key", "left")
 
 
 def store_migration(
@@ -63,11 +158,12 @@ def store_migration(
     Only what the target lacks is copied, so running again writes no object twice. Raises
     `QualityError` if the target then differs from the source in any key.
     """
-    source = read_objects(spark, inputs, files_root=files_root)
-    target = Store(spark, target_root).objects()
-    pending = objects.not_yet_copied(source, target.read()) if target.exists() else source
-    target.upsert(pending.sortWithinPartitions("object_key"))
+    source = read_objects(spark, inputs, root=files_root)
+    target = ObjectStore(Store(spark, target_root))
+    packed = target.packed
+    pending = objects.not_yet_copied(source, packed.read()) if packed.exists() else source
+    packed.upsert(pending.sortWithinPartitions("object_key"))
     copied = target.read()
     if differing := objects.differing_keys(source, copied).take(5):
-        raise QualityError(f"The copy differs from its source, for example in {differing}")
+        raise quality.QualityError(f"The copy differs from its source, for example in {differing}")
     return objects.digests(copied)

@@ -101,7 +101,7 @@ def quality_test_run(
 ) -> DataFrame:
     """Run all schema and business tests, and say for each whether it `passed`.
 
-    The failing rows go to `test_results`, with one partition for each test. The report says
+    The failing rows go to `test_results`, each with the name of its test. The report says
     whether all tests passed, and the command line exits with 1 if any did not.
     """
     store = Store(spark, store_root)
@@ -109,7 +109,7 @@ def quality_test_run(
     results = quality.warehouse_test_results(*tables, read_scored(spark, inputs, scenario))
     results = materialize(results, "results")
     failures = results.where("failed").select("player_id", "test_name")
-    stored = store.table("test_results").replace(failures, partition_by=["test_name"])
+    stored = store.table("test_results").replace(failures.sortWithinPartitions("test_name"))
     counts = quality.tally(stored, "test_name", quality.WAREHOUSE_TESTS)
     store.report("quality_test_run", all_passed=not any(counts.values()), failures=counts)
     return quality.summarize_tests(results)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.operators import objects, quality, warehouse
-from careerlake.sources.inputs import Inputs, read_objects, read_table, spread
+from careerlake.schemas import RECORD_FOLDER
+from careerlake.sources.inputs import Inputs, read_table, spread
+from careerlake.sources.object_store import read_objects
 from careerlake.sources.scratch import materialize
 from careerlake.sources.store import Store
 from careerlake.sources.tables import PARQUET
@@ -28,7 +30,7 @@ def json_store_to_silver(
     that reason in `quarantine/record_files`.
     """
     store = Store(spark, store_root)
-    stored = read_objects(spark, inputs, objects.RECORD_FOLDER, files_root)
+    stored = read_objects(spark, inputs, RECORD_FOLDER, files_root)
     files = spread(objects.record_files(stored))
     decoded = materialize(objects.with_rejection(objects.decode_records(files)), "decoded")
     rejected = decoded.where("reason IS NOT NULL").select("object_key", "reason")

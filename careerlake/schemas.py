@@ -43,6 +43,10 @@ RECORD_TYPES = {
 
 EMBEDDING_SIZE = 64
 
+# Where a store keeps the player records, and where it keeps saved pages.
+RECORD_FOLDER = "bronze/players"
+PAGE_FOLDER = "raw/pages"
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """Spell a mapping from column name to type as a schema string."""
@@ -60,6 +64,10 @@ INPUT_SCHEMAS = {
         "request_id bigint, url string, attempt int, status int, html string, elapsed_ms int, "
         "fetched_at timestamp_ntz, logged_at timestamp_ntz"
     ),
+    "fetcher_attempts": (
+        "request_id bigint, attempt int, fetcher_id bigint, url string, status int, "
+        "started_at timestamp_ntz, elapsed_ms int"
+    ),
     "lake_objects": "object_key string, content binary, modified_at timestamp_ntz",
     "bronze_players": BRONZE_SCHEMA,
     "record_changes": (

@@ -1,22 +1,23 @@
 """Folder trees with one file per object, read as rows of `object_key` and `content` and back."""
 
-import pyarrow as pa
+import math
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlake.schemas import INPUT_SCHEMAS
-from careerlake.sources.filesystem import Folder, escape_glob
-from careerlake.sources.tables import PARQUET
-from careerlake.sources.task_files import open_location
+from careerlake.sources import task_files
+from careerlake.sources.filesystem import Folder
+from careerlake.sources.scratch import materialize
 
 MAX_NAME_BYTES = 255
 
-# Hadoop's usual local file system takes a stray `.<name>.crc` for the checksum of `<name>` and
-# fails on names with a colon. The raw one does neither. Other schemes are unaffected.
-_RAW_LOCAL_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# A task that has listed this many entries leaves the remaining folders to other tasks.
+ENTRIES_PER_TASK = 20_000
+# A task reads this many bytes, and opening a file costs as much as reading the second number.
+BYTES_PER_TASK, BYTES_PER_OPENING = 2**27, 2**14
+
+_ENTRIES = "object_key string, size_bytes bigint, modified_at timestamp_ntz, is_file boolean"
 
 
 def in_folder(folder: str) -> Column:
@@ -32,25 +33,38 @@ def is_file_path() -> Column:
     return ~bad_segment & ~too_long
 
 
-def read_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Read every data file under a folder of `root`, with keys relative to `root`.
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The key, `size_bytes` and `modified_at` of every file under a folder of `root`.
 
-    Empty files, and anything whose name starts with `_` or `.`, are not data. A missing folder
-    gives no rows. File contents are only fetched if the `content` column is used.
+    The executors walk the tree themselves, as Spark's own listing hides empty files and many names.
+    No content is read, and a missing folder gives no rows.
     """
-    top = Folder(spark, root)
-    if not top.contains(folder):
-        return PARQUET.read(spark, INPUT_SCHEMAS["lake_objects"])
-    files = spark.read.load(
-        escape_glob(top.child(folder)), "binaryFile", recursiveFileLookup=True, **_RAW_LOCAL_FILES
-    )
-    root_prefix = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{top.depth()}}}/"
-    objects = files.select(
-        F.regexp_replace("path", root_prefix, "").alias("object_key"),
-        "content",
-        F.expr("convert_timezone('UTC', modificationTime) AS modified_at"),
-    )
-    return objects.where(~F.col("object_key").rlike("(^|/)[._]"))
+    walk = partial(task_files.list_entries, Folder(spark, root).uri, limit=ENTRIES_PER_TASK)
+    waiting = spark.range(1, numPartitions=1).select(F.lit(folder.strip("/")).alias("object_key"))
+    passes = []
+    while True:
+        passes.append(materialize(waiting.mapInArrow(walk, _ENTRIES), "listing"))
+        waiting = passes[-1].where("NOT is_file")
+        if waiting.isEmpty():
+            break
+        waiting = waiting.repartition(spark.sparkContext.defaultParallelism)
+    files = reduce(DataFrame.union, passes).where("is_file").drop("is_file")
+    return files.where(~in_folder(task_files.STAGING_FOLDER))
+
+
+def read_listed(listed: DataFrame, root: str) -> DataFrame:
+    """Read some files of a `list_files` result, as `object_key`, `content` and `modified_at`."""
+    spark = listed.sparkSession
+    cost = listed.agg(F.sum(F.col("size_bytes") + BYTES_PER_OPENING)).first()[0] or 0
+    tasks = max(math.ceil(cost / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    read = partial(task_files.read_contents, Folder(spark, root).uri)
+    files = listed.repartition(tasks).mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
+    return files.select("object_key", "content", "modified_at")
+
+
+def read_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Read every file under a folder of `root`, with keys relative to `root`."""
+    return read_listed(list_files(spark, root, folder), root)
 
 
 def write_files(objects: DataFrame, root: str) -> int:
@@ -58,19 +72,7 @@ def write_files(objects: DataFrame, root: str) -> int:
 
     Keys that cannot be file paths are left out. A retried task writes the same bytes again.
     """
-    target = Folder(objects.sparkSession, root).uri
-
-    def write(batches):
-        files, base = open_location(target)
-        for batch in batches:
-            paths = [f"{base}/{key}" for key in batch["object_key"].to_pylist()]
-            for parent in {path.rpartition("/")[0] for path in paths}:
-                files.create_dir(parent)
-            for path, content in zip(paths, batch["content"]):
-                with files.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_py())
-            yield pa.record_batch({"written": [len(paths)]})
-
+    write = partial(task_files.write_contents, Folder(objects.sparkSession, root).uri)
     writable = objects.where(is_file_path()).select("object_key", "content")
     counts = writable.mapInArrow(write, "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0

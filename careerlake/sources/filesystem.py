@@ -23,6 +23,7 @@ class Folder:
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString().rstrip("/")
+        self._claimed: set[str] = set()
 
     def child(self, name: str) -> str:
         """The full path of something inside the folder."""
@@ -41,6 +42,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Create one small file. It is an error if the file is already there."""
         stream = self._files.create(self._to_path(self.child(name)), False)
@@ -49,11 +54,22 @@ class Folder:
         finally:
             stream.close()
 
-    def make_temporary_child(self, name: str) -> str:
-        """Create a new sub-folder that is removed again when the application ends."""
+    def claim(self, name: str) -> str:
+        """The path for a sub-folder that the caller is about to make. It must not exist yet."""
         if self.contains(name):
             raise FileExistsError(self.child(name))
-        path = self._to_path(self.child(name))
+        self._claimed.add(self.child(name))
+        return self.child(name)
+
+    def remove_if_claimed(self, path: str) -> None:
+        """Remove a sub-folder that was made through this very object. Any other path is left."""
+        if path in self._claimed:
+            self._files.delete(self._to_path(path), True)
+            self._claimed.remove(path)
+
+    def make_temporary_child(self, name: str) -> str:
+        """Create a new sub-folder that is removed again when the application ends."""
+        path = self._to_path(self.claim(name))
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
         return self.child(name)

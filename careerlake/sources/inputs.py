@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careerlake.schemas import INPUT_SCHEMAS
-from careerlake.sources.files import in_folder, read_files
 from careerlake.sources.tables import JSON_LINES, PARQUET, KeyedTable
 
 # A folder that holds `<table>.parquet` for each table, or a path or DataFrame for each table name.
 Inputs = str | Mapping[str, str | DataFrame]
 
+# Spark skips a file that is this much older than the newest that it has seen, by default a week.
+MAX_FILE_AGE = "1000000d"
+
 
 def table_path(inputs: Inputs, table: str) -> str:
     path = inputs[table] if isinstance(inputs, Mapping) else f"{inputs}/{table}.parquet"
@@ -38,15 +40,6 @@ def read_tables(spark: SparkSession, inputs: Inputs, *tables: str) -> list[DataF
     return [read_table(spark, inputs, table) for table in tables]
 
 
-def read_objects(
-    spark: SparkSession, inputs: Inputs, folder: str = "", files_root: str | None = None
-) -> DataFrame:
-    """The objects under a folder: the files below `files_root` if given, else `lake_objects`."""
-    if files_root:
-        return read_files(spark, files_root, folder)
-    return read_table(spark, inputs, "lake_objects").where(in_folder(folder))
-
-
 def read_stream(
     spark: SparkSession,
     inputs: Inputs,
@@ -54,12 +47,13 @@ def read_stream(
     files_per_batch: int | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Follow a table as a stream: each Parquet file that appears in it is delivered once.
+    """Follow a table as a stream: each Parquet file that appears, however old, is delivered once.
 
     Spark does not prune columns through a stateful step, so name the `columns` that are needed.
     """
     schema = StructType.fromDDL(INPUT_SCHEMAS[table])
     reader = spark.readStream.schema(StructType([schema[name] for name in columns or schema.names]))
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a lone file only as a pattern, and the pattern fits a folder as well.

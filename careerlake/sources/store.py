@@ -5,8 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careerlake.schemas import BRONZE_SCHEMA, INPUT_SCHEMAS
+from careerlake.schemas import BRONZE_SCHEMA, RECORD_FOLDER
 from careerlake.sources.filesystem import Folder
 from careerlake.sources.scratch import scratch_path
 from careerlake.sources.tables import (
@@ -22,6 +23,26 @@ from careerlake.sources.tables import (
 log = logging.getLogger(__name__)
 
 
+class BronzeLayer(KeyedTable):
+    """The player records as sparse JSON lines, each with the `change_id` that wrote it, if any.
+
+    Every job opens the layer with this one schema, so none can lose a column by rewriting it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{BRONZE_SCHEMA}, change_id bigint"
+        super().__init__(spark, path, schema, ["player_id"], JSON_LINES)
+
+    def records(self) -> DataFrame:
+        """The layer with the columns of `bronze_players`."""
+        return self.read().drop("change_id")
+
+    def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
+        if "change_id" not in changes.columns:
+            changes = changes.withColumn("change_id", F.lit(None).cast("bigint"))
+        return super().merge(changes, tag)
+
+
 class Store:
     """Names the tables under one root.
 
@@ -32,6 +53,16 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
+        self._opened: list[Table] = []
+
+    def _open[T: Table](self, table: T) -> T:
+        self._opened.append(table)
+        return table
+
+    def prune(self, keep: int) -> None:
+        """Of the superseded versions written through this object, leave each table only `keep`."""
+        for table in self._opened:
+            table.versions.prune(keep)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -39,12 +70,12 @@ class Store:
     def table(
         self, name: str, schema: str | None = None, file_format: FileFormat = PARQUET
     ) -> Table:
-        return Table(self.spark, self.path(name), schema, file_format)
+        return self._open(Table(self.spark, self.path(name), schema, file_format))
 
     def keyed_table(
         self, name: str, schema: str, key: Sequence[str], file_format: FileFormat = PARQUET
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key, file_format)
+        return self._open(KeyedTable(self.spark, self.path(name), schema, key, file_format))
 
     def batch_log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), schema)
@@ -60,9 +91,9 @@ class Store:
             raise FileNotFoundError(f"Nothing has been released under {self.path(name)}")
         return self.spark.read.parquet(f"{current[0]}/{table}")
 
-    def bronze(self, initial: DataFrame | None = None, schema: str = BRONZE_SCHEMA) -> KeyedTable:
-        """The player records as sparse JSON lines. `initial` fills a layer that does not exist."""
-        layer = self.keyed_table("bronze/players", schema, ["player_id"], JSON_LINES)
+    def bronze(self, initial: DataFrame | None = None) -> BronzeLayer:
+        """The player records. `initial` fills a layer that does not exist."""
+        layer = self._open(BronzeLayer(self.spark, self.path(RECORD_FOLDER)))
         if initial is not None and not layer.exists():
             layer.replace(initial)
         return layer
@@ -71,10 +102,6 @@ class Store:
         """The cleaned players as Parquet."""
         return self.table("silver/players")
 
-    def objects(self) -> KeyedTable:
-        """Opaque objects by key, packed into Parquet so that small objects make no small files."""
-        return self.keyed_table("objects", INPUT_SCHEMAS["lake_objects"], ["object_key"])
-
     def report(self, job: str, **figures) -> None:
         """Log the headline figures of a run, and keep them under `reports/<job>`."""
         text = json.dumps(figures)

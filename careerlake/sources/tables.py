@@ -5,6 +5,7 @@ Readers therefore see a write wholly or not at all, a job may read the table tha
 and a stopped job can simply be run again. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,7 +19,12 @@ from careerlake.sources.filesystem import Folder, escape_glob
 
 COMMIT_MARKER = "_COMMITTED"
 FULL, CHANGES = "full", "changes"
+# A version's number, its kind and, for a merged change set, the oldest set that it stands for.
+VERSION_NAME = rf"([0-9]{{10}})-(?:{FULL}|{CHANGES}(?:-from-([0-9]{{10}}))?)"
+
 MAX_CHANGE_SETS = 8
+# The full version is rewritten only once the change sets have grown to this share of its size.
+REWRITE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,12 @@ CSV = FileFormat(
 )
 
 
+def _oldest_covered(path: str) -> str:
+    """The number of the oldest version that a version stands for, which is mostly its own."""
+    own, merged_from = re.search(rf"{VERSION_NAME}$", path).groups()
+    return merged_from or own
+
+
 class Versions:
     """The numbered sub-folders of one location, such as `0000000003-full`."""
 
@@ -73,31 +85,47 @@ class Versions:
         self.folder = Folder(spark, path)
 
     def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.partition("-")[0].isdigit()]
+        return [name for name in self.folder.names() if re.fullmatch(VERSION_NAME, name)]
 
     def current(self) -> list[str]:
-        """The paths of the newest committed full version and of the change sets after it."""
+        """The paths of the newest committed full version and of the change sets that follow it."""
         paths = []
         for name in reversed(self._names()):
-            if self.folder.contains(f"{name}/{COMMIT_MARKER}"):
+            is_covered = paths and name >= _oldest_covered(paths[-1])
+            if not is_covered and self.folder.contains(f"{name}/{COMMIT_MARKER}"):
                 paths.append(self.folder.child(name))
                 if name.endswith(FULL):
                     break
         return paths[::-1]
 
     def superseded(self) -> list[str]:
-        """Paths older than the current full version, which a retention policy may remove."""
-        oldest_needed = min(self.current(), default="")
-        return [path for path in map(self.folder.child, self._names()) if path < oldest_needed]
+        """The paths that no new reader needs, oldest first, which a retention policy may remove."""
+        current = self.current()
+        paths = map(self.folder.child, self._names())
+        return [path for path in paths if path < max(current, default="") and path not in current]
+
+    def newest_is_tagged(self, tag: str) -> bool:
+        names = [path.rpartition("/")[2] for path in self.current()]
+        return bool(names) and self.folder.contains(f"{names[-1]}/_TAG-{tag}")
 
     @contextmanager
-    def create(self, kind: str = FULL) -> Iterator[str]:
+    def create(self, kind: str = FULL, tag: str | None = None) -> Iterator[str]:
         """Give the path of the next version, and commit it if the block ends without an error."""
         last = max((int(name.partition("-")[0]) for name in self._names()), default=0)
         name = f"{last + 1:010d}-{kind}"
-        yield self.folder.child(name)
+        yield self.folder.claim(name)
+        if tag:
+            self.folder.write_text(f"{name}/_TAG-{tag}", "")
         self.folder.write_text(f"{name}/{COMMIT_MARKER}", "")
 
+    def prune(self, keep: int) -> None:
+        """Remove the superseded versions that this object wrote, except for the newest `keep`.
+
+        Those are left for readers that are still at work. Versions of earlier runs are not touched.
+        """
+        for path in self.superseded()[::-1][keep:]:
+            self.folder.remove_if_claimed(path)
+
 
 class Table:
     """A table that is replaced as a whole."""
@@ -124,10 +152,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.versions.folder.uri}")
         return self.file_format.read(self.spark, self.schema, *paths)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
-        with self.versions.create() as path:
-            return self.file_format.write(rows, path, partition_by)
+        with self.versions.create(FULL, tag) as path:
+            return self.file_format.write(rows, path)
 
 
 class KeyedTable(Table):
@@ -135,7 +163,8 @@ class KeyedTable(Table):
 
     A change writes only the changed keys, as a change set beside the last full version, so its
     cost follows the batch and not the table. The newest change set that names a key supplies all
-    rows of that key. Every `MAX_CHANGE_SETS` changes, the sets are folded into a full version.
+    rows of that key. To keep the sets few, small ones are merged with each other, and the full
+    version is rewritten only when they have grown to `REWRITE_SHARE` of it.
     """
 
     def __init__(
@@ -169,22 +198,33 @@ class KeyedTable(Table):
         aged = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
         return aged.where("_age = 1").drop("_set", "_age")
 
-    def merge(self, changes: DataFrame) -> DataFrame:
+    def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Apply rows of the table's columns plus `deleted`, which turns a row into a removal.
 
         Settle competing changes of one key first, for example with `ranking.latest`. Returns the
         changes as read back, so that they can be used again without being computed again.
         """
         changes = changes.selectExpr(*self._empty.columns, "deleted")
-        versions = len(self.versions.current())
-        if not versions:
-            first = self.replace(changes.where("NOT deleted").drop("deleted"))
+        paths = self.versions.current()
+        if not paths:
+            first = self.replace(changes.where("NOT deleted").drop("deleted"), tag)
             return first.withColumn("deleted", F.lit(False))
-        with self.versions.create(CHANGES) as path:
-            written = self.file_format.write(changes, path)
-        if versions >= MAX_CHANGE_SETS:
+        if len(paths) >= MAX_CHANGE_SETS:
+            self._make_room(*paths)
+        with self.versions.create(CHANGES, tag) as path:
+            return self.file_format.write(changes, path)
+
+    def _make_room(self, full: str, *change_sets: str) -> None:
+        """Merge the newest change sets, back to one that is much larger than they are together."""
+        sizes = [Folder(self.spark, path).size() for path in change_sets]
+        if sum(sizes) >= REWRITE_SHARE * Folder(self.spark, full).size():
             self.compact()
-        return written
+            return
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        with self.versions.create(f"{CHANGES}-from-{_oldest_covered(change_sets[first])}") as path:
+            self.file_format.write(self._newest_changes(change_sets[first:]), path)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add `rows`. They wholly replace stored rows with the same key, and other keys stay."""

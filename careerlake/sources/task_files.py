@@ -4,12 +4,23 @@ The module travels inside each task, so executors do not need this package insta
 """
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import batched
+from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Files are written here and then moved into place, so that no reader sees half of one.
+STAGING_FOLDER = "_careerlake_staging"
+BYTES_PER_BATCH = 2**25
+ENTRIES_PER_BATCH = 10_000
+
+Batches = Iterable[pa.RecordBatch]
+
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system behind a fully qualified Hadoop path, and the path within it."""
@@ -17,3 +28,59 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), location
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def list_entries(uri: str, folders: Batches, limit: int) -> Iterator[pa.RecordBatch]:
+    """The files below some folders. After `limit` entries, deeper folders are only named."""
+    files, base = open_location(uri)
+
+    def walk(path: str) -> Iterator[fs.FileInfo]:
+        nonlocal limit
+        for entry in files.get_file_info(fs.FileSelector(path)):
+            limit -= 1
+            if entry.type == fs.FileType.Directory and limit > 0:
+                yield from walk(entry.path)
+            elif entry.type in (fs.FileType.Directory, fs.FileType.File):
+                yield entry
+
+    paths = (f"{base}/{key}" for batch in folders for key in batch["object_key"].to_pylist())
+    present = (path for path in paths if files.get_file_info(path).type == fs.FileType.Directory)
+    for listed in batched((entry for path in present for entry in walk(path)), ENTRIES_PER_BATCH):
+        yield pa.record_batch(
+            {
+                "object_key": [entry.path[len(base) :].lstrip("/") for entry in listed],
+                "size_bytes": pa.array([entry.size for entry in listed], pa.int64()),
+                "modified_at": pa.array([entry.mtime for entry in listed], pa.timestamp("us")),
+                "is_file": [entry.is_file for entry in listed],
+            }
+        )
+
+
+def read_contents(uri: str, listed: Batches) -> Iterator[pa.RecordBatch]:
+    """Add the `content` of each listed file, holding about `BYTES_PER_BATCH` at a time."""
+    files, base = open_location(uri)
+    for batch in listed:
+        contents, held = [], 0
+        for done, key in enumerate(batch["object_key"].to_pylist(), 1):
+            with files.open_input_stream(f"{base}/{key}", compression=None) as stream:
+                contents.append(stream.read())
+            held += len(contents[-1])
+            if held >= BYTES_PER_BATCH or done == len(batch):
+                rows = batch[done - len(contents) : done]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def write_contents(uri: str, objects: Batches) -> Iterator[pa.RecordBatch]:
+    """Write each object as a file, wholly or not at all, and count those `written`."""
+    files, base = open_location(uri)
+    for batch in objects:
+        paths = [f"{base}/{key}" for key in batch["object_key"].to_pylist()]
+        draft = f"{base}/{STAGING_FOLDER}/{uuid4().hex}"
+        for parent in {path.rpartition("/")[0] for path in (*paths, draft)}:
+            files.create_dir(parent)
+        for path, content in zip(paths, batch["content"]):
+            with files.open_output_stream(draft, compression=None) as stream:
+                stream.write(content.as_py())
+            files.move(draft, path)
+        yield pa.record_batch({"written": [len(paths)]})

@@ -14,11 +14,11 @@ from careerlake.operators.crawl import (
     SUCCEEDED,
 )
 from careerlake.operators.extraction import BASE_URL
-from careerlake.operators.joins import lookup
+from careerlake.operators.joins import lookup, prefilter, union_all
 from careerlake.operators.ranking import latest
 from careerlake.sources.inputs import Inputs, read_stream, read_table, spread
 from careerlake.sources.store import Store
-from careerlake.streaming.runner import cached, once_each, run_stream
+from careerlake.streaming.runner import cached, each_batch, once_each, run_stream
 
 HEALTH_MEASURES = {
     "attempts": "count(*)",
@@ -46,24 +46,24 @@ def stream_ingest_to_bronze(
     base_url: str = BASE_URL,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Extract pages as the crawl delivers them, and keep each player's newest record in bronze.
 
-    The stream's state is one extracted record for each URL, never a page, so a late page is
-    recognized as old without reading the layer.
+    The stream's state is one extracted record for each roster player, never a page, so a late page
+    is recognized as old without reading the layer.
     """
     store = Store(spark, store_root)
     layer = store.bronze()
     lines = read_stream(spark, inputs, "fetch_log", files_per_batch)
     pages = lines.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS} AND {SUCCEEDED}")
-    pages = spread(pages.select("url", "html", *LINE_ORDER), read_table(spark, inputs, "fetch_log"))
-    records = (
-        latest(extraction.extract_fields(pages), ["url"], LINE_ORDER)
-        .join(extraction.with_urls(read_table(spark, inputs, "roster"), base_url), "url")
-        .withColumnRenamed("fetched_at", "scraped_at")
-    )
-    run_stream(records, store, "ingest", lambda batch, _: layer.upsert(batch), every)
-    return layer.read()
+    roster = extraction.with_urls(read_table(spark, inputs, "roster"), base_url)
+    pages = prefilter(pages.select("url", "html", *LINE_ORDER), roster.select("url"))
+    fields = extraction.extract_fields(spread(pages, read_table(spark, inputs, "fetch_log")))
+    newest = latest(fields.join(roster, "url", "left_semi"), ["url"], LINE_ORDER)
+    records = newest.join(roster, "url").withColumnRenamed("fetched_at", "scraped_at")
+    run_stream(records, store, "ingest", each_batch(layer.upsert), every, keep_versions)
+    return layer.records()
 
 
 def stream_fetch_health(
@@ -72,19 +72,19 @@ def stream_fetch_health(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep `monitoring/fetch_health` current: each hour's errors, blocks, speed and late lines."""
     store = Store(spark, store_root)
     used = [*LINE_ORDER, "status", "elapsed_ms", "logged_at"]
     lines = read_stream(spark, inputs, "fetch_log", files_per_batch, used)
     hours = (
-        once_each(lines, LINE_KEY, "logged_at", forget_after)
+        once_each(lines, LINE_KEY)
         .groupBy(hour_start("fetched_at"))
         .agg(*(F.expr(measure).alias(name) for name, measure in HEALTH_MEASURES.items()))
     )
     table = store.keyed_table("monitoring/fetch_health", hours.schema.toDDL(), ["hour_start"])
-    run_stream(hours, store, "fetch_health", lambda batch, _: table.upsert(batch), every)
+    run_stream(hours, store, "fetch_health", each_batch(table.upsert), every, keep_versions)
     return table.read()
 
 
@@ -94,12 +94,14 @@ def stream_url_status(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep `monitoring/url_status` current: each page's last success and its failures since.
 
     A late success can land amid a run of failures, so the run's lines have to be remembered. They
     are rows of `monitoring/open_lines` and not one state value, as a page may fail without end.
-    Lines older than a page's last success no longer matter and are removed.
+    Lines older than a page's last success no longer matter and are removed. A batch writes only the
+    lines that it adds or removes.
     """
     store = Store(spark, store_root)
     open_lines = store.keyed_table("monitoring/open_lines", LINE_SCHEMA, LINE_KEY)
@@ -107,16 +109,22 @@ def stream_url_status(
 
     def save(batch: DataFrame, _: int) -> None:
         remembered = lookup(open_lines.read(), batch.select("url").distinct(), ["url"], "semi")
-        with cached(_mark_outdated(remembered.unionByName(batch).distinct())) as lines:
-            open_lines.merge(lines)
+        with cached(_mark_outdated(_mark_new(batch, remembered))) as lines:
+            open_lines.merge(lines.where("is_new != deleted"))
             statuses.upsert(_url_statuses(lines.where("NOT deleted")))
 
     used = [*LINE_ORDER, "url", "status"]
     stream = read_stream(spark, inputs, "fetch_log", files_per_batch, used)
-    run_stream(stream, store, "url_status", save, every)
+    run_stream(stream, store, "url_status", save, every, keep_versions)
     return statuses.read()
 
 
+def _mark_new(batch: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Each line of either side once, and whether it `is_new`."""
+    sides = batch.withColumn("is_new", F.lit(True)), remembered.withColumn("is_new", F.lit(False))
+    return union_all(sides).groupBy(*batch.columns).agg(F.every("is_new").alias("is_new"))
+
+
 def _mark_outdated(lines: DataFrame) -> DataFrame:
     """Mark as `deleted` the lines that come before their URL's last success."""
     successes = lines.where(SUCCEEDED).groupBy("url").agg(F.expr(f"max({_PLACE}) AS last_ok"))

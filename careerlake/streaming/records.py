@@ -7,10 +7,10 @@ from careerlake.functions.times import WEEK_SECONDS, week_start
 from careerlake.operators import changes, quality, warehouse
 from careerlake.operators.ranking import top_k
 from careerlake.operators.standings import GROUP_PLACES
-from careerlake.schemas import BRONZE_SCHEMA, INPUT_SCHEMAS
+from careerlake.schemas import INPUT_SCHEMAS
 from careerlake.sources.inputs import Inputs, read_stream, read_table
 from careerlake.sources.store import Store
-from careerlake.streaming.runner import cached, once_each, run_stream
+from careerlake.streaming.runner import cached, each_batch, once_each, run_stream
 
 WRITE_SCHEMA = INPUT_SCHEMAS["record_changes"]
 QUARANTINE_SCHEMA = f"{WRITE_SCHEMA}, failed_rules array<string>"
@@ -41,6 +41,7 @@ def stream_bronze_changes(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep the bronze layer current from a stream of writes and deletes.
 
@@ -48,10 +49,9 @@ def stream_bronze_changes(
     arrives late neither replaces a newer record nor brings a deleted one back.
     """
     store = Store(spark, store_root)
-    initial = read_table(spark, inputs, "bronze_players")
-    layer = store.bronze(initial, schema=f"{BRONZE_SCHEMA}, change_id bigint")
+    layer = store.bronze(initial=read_table(spark, inputs, "bronze_players"))
     winners = changes.winning_changes(read_stream(spark, inputs, "record_changes", files_per_batch))
-    run_stream(winners, store, "bronze_changes", lambda batch, _: layer.merge(batch), every)
+    run_stream(winners, store, "bronze_changes", each_batch(layer.merge), every, keep_versions)
     return layer.read()
 
 
@@ -61,7 +61,7 @@ def stream_validation(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Validate writes as they arrive, and count each week's violations by rule.
 
@@ -80,8 +80,8 @@ def stream_validation(
             weeks.replace(_add_counts(weeks.read(), checked, batch_id))
 
     writes = changes.writes(read_stream(spark, inputs, "record_changes", files_per_batch))
-    new_writes = once_each(writes, ["change_id"], "received_at", forget_after)
-    run_stream(new_writes, store, "validation", save, every)
+    new_writes = once_each(writes, ["change_id"])
+    run_stream(new_writes, store, "validation", save, every, keep_versions)
     return weeks.read().drop("last_batch")
 
 
@@ -105,6 +105,7 @@ def stream_era_leaders(
     places: int = GROUP_PLACES,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Publish each era's leaders in win shares to `gold/era_leaders` after every batch.
 
@@ -132,7 +133,7 @@ def stream_era_leaders(
         publish(contenders.replace(_as_contenders(initial).where("NOT deleted").drop("deleted")))
     stream = read_stream(spark, inputs, "record_changes", files_per_batch)
     winners = changes.winning_changes(_as_contenders(stream, *changes.CHANGE_ORDER))
-    run_stream(winners, store, "era_leaders", save, every)
+    run_stream(winners, store, "era_leaders", save, every, keep_versions)
     return boards.read()
 
 
@@ -149,7 +150,7 @@ def stream_fresh_spells(
     store_root: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep `monitoring/fresh_spells` current: when each player's data was at most a week old.
 
@@ -157,10 +158,10 @@ def stream_fresh_spells(
     for each player and week. Spells are chained from those rows, however busy the player is.
     """
     store = Store(spark, store_root)
-    used = ["change_id", "changed_at", "received_at", "deleted", "player_id"]
+    used = ["change_id", "changed_at", "deleted", "player_id"]
     writes = changes.writes(read_stream(spark, inputs, "record_changes", files_per_batch, used))
     weekly = (
-        once_each(writes, ["change_id"], "received_at", forget_after)
+        once_each(writes, ["change_id"])
         .groupBy("player_id", week_start("changed_at"))
         .agg(
             F.min("changed_at").alias("first_at"),
@@ -177,7 +178,7 @@ def stream_fresh_spells(
         touched = weeks.upsert(batch)
         spells.upsert(_chain_spells(weeks.read().join(touched, "player_id", "left_semi")))
 
-    run_stream(weekly, store, "fresh_spells", save, every)
+    run_stream(weekly, store, "fresh_spells", save, every, keep_versions)
     return spells.read()
 
 

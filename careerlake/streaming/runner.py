@@ -3,8 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from careerlake.sources.store import Store
 
@@ -15,18 +16,26 @@ def run_stream(
     name: str,
     save: Callable[[DataFrame, int], object],
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> None:
     """Hand each micro-batch of new or updated rows to `save`.
 
     Without `every`, this returns once it has caught up with the input. With an interval such as
     `1 minute` it keeps running. Progress and state are kept in `checkpoints/<name>`, so the next
     run goes on where this one stopped. It may repeat the last batch, which `save` must tolerate.
+    With `keep_versions`, each table keeps only that many of the old versions that this run wrote.
     """
+
+    def save_and_prune(batch: DataFrame, batch_id: int) -> None:
+        save(batch, batch_id)
+        if keep_versions is not None:
+            store.prune(keep_versions)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .foreachBatch(save)
+        .foreachBatch(save_and_prune)
         .trigger(**trigger)
         .start()
     )
@@ -36,19 +45,25 @@ def run_stream(
         query.stop()
 
 
-def once_each(
-    stream: DataFrame, key: Sequence[str], arrived_at: str, forget_after: str | None = None
-) -> DataFrame:
-    """Drop the repeats of a `key`, which by default is remembered forever.
+def each_batch(write: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], object]:
+    """A `save` for a write that is harmless to repeat, and so has no use for the batch's number."""
+    return lambda batch, _: write(batch)
+
 
-    `forget_after`, such as `30 days`, bounds that memory. A row whose `arrived_at` is that far
-    behind the newest is then ignored, so use it only for a log that is read in order of arrival.
+def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the repeats of a `key`, which is remembered forever so that a row may come at any time.
+
+    Spark sends all copies of a key to one task, so each task first drops those that it holds twice.
     """
-    if not forget_after:
-        return stream.dropDuplicates(list(key))
-    timed = stream.withColumn("_arrived", F.col(arrived_at).cast("timestamp"))
-    recent = timed.withWatermark("_arrived", forget_after)
-    return recent.dropDuplicates([*key, "_arrived"]).drop("_arrived")
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
 
 
 @contextmanager

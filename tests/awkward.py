@@ -120,4 +120,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
             [(n, pick(MOMENTS), skewed_id(), pick([None, "x", *IDS])) for n in range(200)]
         ),
         "player_vectors": [(player_id, embedding()) for player_id in some_ids()],
+        "fetcher_attempts": with_copies(
+            [
+                (n, 1, pick([None, 0, 0, 1, n]), "u", pick([None, 200, 403]), pick(MOMENTS), None)
+                for n in range(400)
+            ]
+        ),
     }

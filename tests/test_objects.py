@@ -15,6 +15,7 @@ from careerlake.plans.warehouse.jobs import json_store_to_silver
 from careerlake.schemas import RECORD_TYPES
 from careerlake.sources.files import read_files, write_files
 from careerlake.sources.inputs import read_table
+from careerlake.sources.object_store import ObjectStore
 from careerlake.sources.store import Store
 from tests.support import MONDAY, assert_same_rows, dicts, frame, read_input, tuples, write_inputs
 
@@ -52,6 +53,7 @@ def test_a_field_needs_its_own_json_type(spark):
     values += ['"82"', '""']
     values += ['"NaN"', "NaN", "Infinity", "-Infinity", "null", "true", "[1]", '{"name": "x"}']
     values += [str(2**63 - 1), str(2**63), str(-(2**63)), "9" * 45, r'"é\n\"😀 NaN"']
+    values += ['{"a": 1, "a": 2}', "0." + "3" * 1200, "7" * 1200 + ".5", '"|1"', '"a|"', '"|"']
     template = '{"name": %s, "games_played": %s, "win_shares": %s, "url": "kept"}'
     assert_decoded_like_python(spark, [(template % ((value,) * 3)).encode() for value in values])
 
@@ -63,6 +65,7 @@ def test_a_file_must_be_exactly_one_json_object(spark):
     texts += ['{"a": +Infinity}', '{"a": -NaN}', '{"a": INF}', '{"a": "\n"}', '{"a": "\\x"}']
     texts += ['{"Name": "a", "source": {"name": "b", "x": 1, "x": 2}}', '{"url": "a", "url": "a"}']
     texts += ['{"_seal": 1, "_error": "e", "items": []}', '{},{"_seal": 1}]}', "{}\u00a0", "{}\0"]
+    texts += ["{1: 2}", '{"a": 1 2}', "{NaN : 1}", '{"a": 1.}', '{"a": 1e}', '{"name|": "a"}']
     others = [b'{"name": "\xe9"}', '{"name": "a"}'.encode("utf-16")]
     assert_decoded_like_python(spark, [text.encode() for text in texts] + others)
 
@@ -102,8 +105,9 @@ def test_files_come_back_with_their_keys_and_bytes(spark, tmp_path):
     root = str(tmp_path / "my [store]")
     rows = frame(spark, "lake_objects", stored(data | not_data | not_paths))
     assert write_files(rows, root) == len(data | not_data)
-    assert dict(tuples(read_files(spark, root, "raw").drop("modified_at"))) == data
-    assert read_files(spark, root).count() == len(data) + 1
+    assert dict(tuples(read_files(spark, root).drop("modified_at"))) == data | not_data
+    pages = objects.as_pages(read_files(spark, root, "raw"))
+    assert {key for key, *_ in tuples(pages)} == data.keys()
     assert read_files(spark, root, "missing").isEmpty()
     assert [path.name for path in tmp_path.iterdir()] == ["my [store]"]
 
@@ -120,7 +124,7 @@ def test_a_page_is_text_only_if_it_is_valid_utf8(spark, tmp_path):
 def test_a_migration_finishes_a_partial_copy_and_can_be_repeated(spark, tiny, tmp_path):
     source = read_input(tiny, "lake_objects")
     partial = [*source[1:20], {**source[0], "content": b"cut short"}]
-    target = Store(spark, str(tmp_path)).objects()
+    target = ObjectStore(Store(spark, str(tmp_path))).packed
     target.replace(frame(spark, "lake_objects", partial))
     for _ in range(2):
         assert jobs.store_migration(spark, tiny, str(tmp_path)).count() == len(source)
@@ -128,7 +132,8 @@ def test_a_migration_finishes_a_partial_copy_and_can_be_repeated(spark, tiny, tm
 
 
 def test_a_migration_refuses_a_target_that_holds_other_keys(spark, tiny, tmp_path):
-    Store(spark, str(tmp_path)).objects().replace(frame(spark, "lake_objects", stored({"x": b""})))
+    target = ObjectStore(Store(spark, str(tmp_path))).packed
+    target.replace(frame(spark, "lake_objects", stored({"x": b""})))
     with pytest.raises(QualityError):
         jobs.store_migration(spark, tiny, str(tmp_path))
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from careerlake import catalog
-from careerlake.operators import extraction
-from careerlake.operators.joins import lookup
+from careerlake.operators import crawl, extraction
+from careerlake.operators.joins import lookup, prefilter
 from careerlake.sources.inputs import read_tables, spread
+from careerlake.sources.scratch import materialize
 from tests.support import assert_matches_sql
 
 
@@ -46,6 +47,16 @@ def test_pages_are_parsed_once_in_the_jvm_and_never_shuffled(spark, tiny, plan_o
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_an_ingest_neither_shuffles_nor_sorts_any_page(spark, tiny, plan_of, monkeypatch):
+    roster, fetch_log = read_tables(spark, tiny, "roster", "fetch_log")
+    in_many_files = materialize(spread(fetch_log), "log")
+    monkeypatch.setattr(crawl, "materialize", lambda rows, _: rows)
+    plan = plan_of(crawl.newest_records(roster, in_many_files), "formatted")
+    moved = re.findall(r"\) (?:\w*Exchange|Sort)\nInput.*", plan)
+    assert moved and not any("html" in columns for columns in moved)
+    assert plan.count("</(?i:table)>") == len(extraction.MARKERS)
+
+
 def test_a_scan_with_enough_splits_is_not_dealt_out_again(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows
@@ -83,6 +94,12 @@ def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_prefilter_keeps_every_match_and_hardly_another_row(spark):
+    kept = prefilter(spark.range(500_000), spark.range(0, 500_000, 10))
+    matches, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 50_000 and others < 50
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,5 +1,7 @@
 """What the jobs leave in the store, and that running them again does no harm."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,18 +13,23 @@ from careerlake.plans.gold import jobs as gold
 from careerlake.plans.lake.jobs import bronze_scan
 from careerlake.plans.quality import jobs as checks
 from careerlake.plans.warehouse import jobs as warehouse
+from careerlake.sources.object_store import ObjectStore
 from careerlake.sources.store import Store
 from tests.support import (
+    MONDAY,
     assert_matches_sql,
     assert_same_rows,
     change,
     dicts,
+    duck,
     read_input,
     record,
     tuples,
     write_inputs,
 )
 
+ERA = {"years_active": "1990-1999"}
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -34,20 +41,21 @@ def test_ingest_reports_its_tally_and_stores_the_same_records_again(spark, tiny,
     summary = crawl.ingest_summary(spark, tiny).select("successful", "failed")
     assert [store.read_report("ingest")] == dicts(summary)
     bronze.ingest_roster_to_bronze(spark, tiny, store.root)
-    assert_same_rows(store.bronze().read(), first.drop("action"))
+    assert_same_rows(store.bronze().records(), first.drop("action"))
 
 
 def test_a_resumed_ingest_has_nothing_left_to_save(spark, tiny, store):
     first = bronze.ingest_resume(spark, tiny, store.root)
-    counts, saved = store.read_report("ingest_resume"), store.objects().read()
-    assert saved.count() == len(read_input(tiny, "lake_objects")) + counts["written"]
+    counts, saved = store.read_report("ingest_resume"), ObjectStore(store).read()
+    keys = [row["object_key"] for row in read_input(tiny, "lake_objects")]
+    assert saved.count() == sum(k.startswith("bronze/players/") for k in keys) + counts["written"]
     second = bronze.ingest_resume(spark, tiny, store.root)
     finished = counts["skipped"] + counts["repaired"] + counts["written"]
     assert finished > counts["skipped"]
     nothing_new = counts | {"skipped": finished, "repaired": 0, "written": 0}
     assert store.read_report("ingest_resume") == nothing_new
     assert_same_rows(second.drop("action"), first.drop("action"))
-    assert_same_rows(store.objects().read(), saved)
+    assert_same_rows(ObjectStore(store).read(), saved)
 
 
 def test_a_validated_load_repeats_without_changing_layer_or_quarantine(spark, tiny, store):
@@ -117,21 +125,65 @@ def test_a_refresh_stopped_after_the_merge_still_shows_who_moved(spark, tiny, st
     assert_matches_sql(gold.weekly_refresh(spark, tiny, store.root), "weekly_refresh", tiny)
 
 
-def test_the_next_refresh_compares_with_the_last(spark, store, tmp_path):
-    def refresh(week: str, changed: dict) -> list[tuple]:
+@pytest.fixture
+def refresh(spark, store, tmp_path_factory):
+    """Refresh a store that starts with `a` ahead of `b`, and give each player's two places."""
+
+    def run(*batch: dict) -> list[tuple]:
         inputs = write_inputs(
-            tmp_path / week,
-            bronze_players=[record(p, win_shares=ws, **era) for p, ws in (("a", 2.0), ("b", 1.0))],
+            tmp_path_factory.mktemp("week"),
+            bronze_players=[record(p, win_shares=ws, **ERA) for p, ws in (("a", 2.0), ("b", 1.0))],
             weight_sets=[("baseline", "win_shares", 1.0)],
-            record_changes=[changed],
+            record_changes=batch,
         )
         moved = gold.weekly_refresh(spark, inputs, store.root)
         return sorted(tuples(moved.select("player_id", "place", "previous_place")))
 
-    era = {"years_active": "1990-1999"}
-    first = refresh("one", change(1, "c", win_shares=9.0, **era))
-    assert first == [("a", 2, 1), ("b", 3, 2), ("c", 1, None)]
-    assert refresh("two", change(2, "a", deleted=True)) == [("b", 2, 3), ("c", 1, 1)]
+    return run
+
+
+def test_the_next_refresh_compares_with_the_last(refresh):
+    newcomer = change(1, "c", win_shares=9.0, **ERA)
+    assert refresh() == [("a", 1, 1), ("b", 2, 2)]
+    for delivery in ([newcomer], [newcomer, newcomer]):
+        assert refresh(*delivery) == [("a", 2, 1), ("b", 3, 2), ("c", 1, None)]
+    assert refresh() == [("a", 2, 2), ("b", 3, 3), ("c", 1, 1)]
+    assert refresh(change(2, "a", deleted=True)) == [("b", 2, 3), ("c", 1, 1)]
+
+
+def test_an_older_change_in_a_later_batch_undoes_nothing(refresh):
+    refresh(change(1, "a", hours=5, deleted=True), change(5, "c", hours=5, win_shares=9.0, **ERA))
+    late = change(3, "a", hours=4, win_shares=5.0, **ERA), change(4, "c", hours=5, deleted=True)
+    assert refresh(*late) == [("b", 2, 2), ("c", 1, 1)]
+
+
+def test_each_week_of_a_backfill_is_a_refresh_with_what_had_arrived(spark, dataset, store):
+    arrivals = (row["received_at"] for row in read_input(dataset, "record_changes"))
+    weeks = sorted({at - (at - MONDAY) % timedelta(weeks=1) for at in arrivals})
+    expected, places = [], None
+    for week in weeks:
+        sql = f"""WITH arrived AS (
+                FROM record_changes WHERE received_at < TIMESTAMP '{week + timedelta(weeks=1)}'
+            ) FROM (
+                WITH record_changes AS (FROM arrived) FROM ({catalog.plain_sql("weekly_refresh")})
+            )"""
+        standings_then = tuples(duck(dataset, sql))
+        for player_id, era, score, place, at_first in standings_then:
+            before = at_first if places is None else places.get(player_id)
+            gained = before and place and before - place
+            expected.append((week, player_id, era, score, place, before, gained))
+        places = {row[0]: row[3] for row in standings_then}
+    for _ in range(2):
+        gold.backfill_ranking_history(spark, dataset, store.root)
+    assert_same_rows(store.table("gold/ranking_history").read(), expected)
+    assert not store.bronze().exists() and not store.silver().exists()
+
+
+def test_a_run_from_saved_pages_removes_no_stored_record(spark, tiny, store):
+    ingested = bronze.ingest_roster_to_bronze(spark, tiny, store.root)
+    board = gold.pages_to_leaderboard(spark, tiny, store.root)
+    assert_matches_sql(board, "pages_to_leaderboard", tiny)
+    assert ingested.join(store.bronze().read(), "player_id", "left_anti").isEmpty()
 
 
 def test_validation_stores_both_sides_and_counts_every_rule(spark, store, tmp_path):
@@ -148,3 +200,10 @@ def test_each_test_stores_as_many_rows_as_it_has_failures(spark, tiny, store):
     stored = store.table("test_results").read().groupBy("test_name").count()
     assert_same_rows(stored, failing.select("test_name", "failures"))
     assert store.read_report("quality_test_run")["all_passed"] is False
+
+
+def test_a_clean_test_run_leaves_a_readable_empty_table(spark, store, tmp_path):
+    inputs = write_inputs(tmp_path, roster=[("a1", "n")], bronze_players=[record("a1")])
+    assert checks.quality_test_run(spark, inputs, store.root).where("NOT passed").isEmpty()
+    stored = store.table("test_results").read()
+    assert stored.columns == ["player_id", "test_name"] and stored.isEmpty()

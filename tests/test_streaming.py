@@ -1,6 +1,8 @@
 """Streams give the same result however their input is ordered, batched, repeated or interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from careerlake import catalog
+from careerlake.plans.bronze.jobs import delete_keys
 from careerlake.schemas import INPUT_SCHEMAS
 from careerlake.sources import tables
 from careerlake.sources.store import Store
@@ -43,16 +46,17 @@ class Feed:
         self.inputs = {name: f"{others}/{name}.parquet" for name in INPUT_SCHEMAS}
         self.inputs[table] = str(self.folder)
 
-    def deliver(self, *rows) -> None:
+    def deliver(self, *rows, days_old: int = 0) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
         pq.write_table(arrow_table(self.table, rows), self.folder / name)
+        os.utime(self.folder / name, (time.time() - days_old * 86_400,) * 2)
 
     def run(self, spark, job, **options):
         return job(spark, self.inputs, self.store_root, files_per_batch=1, **options)
 
 
 @pytest.mark.parametrize(("name", "table"), SOURCES.items())
-def test_shuffled_repeated_and_interrupted_input(spark, tiny, tmp_path, monkeypatch, name, table):
+def test_shuffled_repeated_old_or_stopped_input(spark, tiny, tmp_path, monkeypatch, name, table):
     job, feed = catalog.jobs()[name], Feed(tmp_path, table, tiny)
     rows = read_input(tiny, table)
     rows += rows[::4]
@@ -62,37 +66,56 @@ def test_shuffled_repeated_and_interrupted_input(spark, tiny, tmp_path, monkeypa
 
     run_stream = crawl.run_stream
 
-    def stop_before_the_checkpoint(stream, store, label, save, every):
+    def stop_before_the_checkpoint(stream, store, label, save, *options):
         def save_then_stop(batch, batch_id):
             save(batch, batch_id)
             raise RuntimeError("stopped")
 
-        run_stream(stream, store, label, save_then_stop, every)
+        run_stream(stream, store, label, save_then_stop, *options)
 
     feed.deliver(*rows[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(f"{job.__module__}.run_stream", stop_before_the_checkpoint)
         feed.run(spark, job)
 
-    feed.deliver(*rows[2::3])
+    feed.deliver(*rows[2::3], days_old=30)
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
-    assert_matches_sql(feed.run(spark, job), name, tiny)
+    assert_matches_sql(feed.run(spark, job, keep_versions=0), name, tiny)
 
 
 @pytest.mark.parametrize(
     "name", ["stream_fetch_health", "stream_validation", "stream_fresh_spells"]
 )
-def test_a_log_in_order_of_arrival_needs_only_a_short_memory(spark, tiny, tmp_path, name):
+def test_a_backfill_of_the_whole_log_counts_old_rows_and_no_repeat(spark, tiny, tmp_path, name):
     feed = Feed(tmp_path, SOURCES[name], tiny)
     rows = read_input(tiny, feed.table)
     rows.sort(key=lambda row: row.get("logged_at") or row["received_at"])
-    half = len(rows) // 2
-    for delivery in (rows[:half], rows):
-        feed.deliver(*delivery)
-        result = feed.run(spark, catalog.jobs()[name], forget_after="2 days")
+    for delivery, days_old in ((rows[len(rows) // 2 :], 0), (rows, 15_000)):
+        feed.deliver(*delivery, days_old=days_old)
+        result = feed.run(spark, catalog.jobs()[name])
     assert_matches_sql(result, name, tiny)
 
 
+def test_the_winning_change_id_survives_a_rewrite_by_a_batch_job(spark, tmp_path, monkeypatch):
+    feed = Feed(tmp_path, "record_changes", write_inputs(tmp_path))
+    feed.deliver(change(7, "a"))
+    feed.run(spark, records.stream_bronze_changes)
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    unknown = write_inputs(tmp_path / "other", record_changes=[change(8, "x", deleted=True)])
+    delete_keys(spark, unknown, feed.store_root)
+    layer = Store(spark, feed.store_root).bronze()
+    assert layer.versions.current()[0].endswith("3-full")
+    assert tuples(layer.read().select("player_id", "change_id")) == [("a", 7)]
+
+
+def test_a_stream_can_remove_the_old_versions_that_it_wrote(spark, tmp_path):
+    feed = Feed(tmp_path, "record_changes", write_inputs(tmp_path))
+    for change_id in range(4):
+        feed.deliver(change(change_id, "a1"))
+    assert feed.run(spark, records.stream_validation, keep_versions=1).first().writes == 4
+    assert len(list(Path(feed.store_root, "monitoring/validation").iterdir())) == 2
+
+
 def test_a_late_write_does_not_bring_a_deleted_record_back(spark, tmp_path):
     stored = write_inputs(tmp_path, bronze_players=[record("a"), record("b")])
     feed = Feed(tmp_path, "record_changes", stored)
@@ -137,6 +160,9 @@ def test_a_late_success_shortens_a_run_of_failures(spark, tmp_path):
     feed.deliver(line(2, 200), line(1, 500))
     expected = [("u", None, after(hours=4), after(hours=2), 2)]
     assert tuples(feed.run(spark, crawl.stream_url_status)) == expected
+    (change_set,) = Path(feed.store_root).glob("monitoring/open_lines/*-changes")
+    written = pq.read_table(change_set, columns=["request_id", "deleted"])
+    assert sorted(tuples(written)) == [(1, True), (2, False)]
 
 
 def test_each_write_lands_once_in_the_valid_table_or_the_quarantine(spark, tmp_path):

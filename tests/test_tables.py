@@ -1,5 +1,6 @@
 import json
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -35,7 +36,7 @@ def test_text_formats_return_every_value_unchanged(spark, store, file_format):
 
 def test_bronze_is_sparse_json_with_exact_times(spark, store, tmp_path):
     records = frame(spark, "bronze_players", [record("a", scraped_at=after(microseconds=123456))])
-    assert_same_rows(store.bronze(records).read(), records)
+    assert_same_rows(store.bronze(records).records(), records)
     (written,) = tmp_path.glob("bronze/players/*/*.json")
     assert list(json.loads(written.read_text())) == ["player_id", "name", "url", "scraped_at"]
 
@@ -58,6 +59,36 @@ def test_a_keyed_table_behaves_like_a_dict_through_many_changes(spark, store):
     assert tuples(table.read()) == tuples(table.compact()) == []
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, store, tmp_path):
+    table, model = store.keyed_table("t", SCHEMA, ["k"]), {}
+    table.replace(spark.range(100_000).selectExpr("md5(string(id)) AS k", "-1 AS v"))
+    first = table.read().first().k
+    table.delete(frame(spark, "k string", [(first,)]))
+    for step in range(30):
+        batch = {f"new{step}": step, f"again{step % 4}": step}
+        table.upsert(frame(spark, SCHEMA, batch.items()))
+        model |= batch
+    assert_same_rows(table.read().where("v >= 0"), list(model.items()))
+    assert table.read().count() == 99_999 + len(model)
+    assert len(table.versions.current()) <= tables.MAX_CHANGE_SETS
+
+    def size(versions: str) -> int:
+        return sum(file.stat().st_size for file in tmp_path.glob(f"t/{versions}/*"))
+
+    assert len(list(tmp_path.glob("t/*-full"))) == 1
+    assert size("*-changes*") < size("*-full") / 20
+
+
+def test_pruning_removes_only_old_versions_that_this_run_wrote(spark, store, tmp_path):
+    Store(spark, store.root).table("t").replace(frame(spark, SCHEMA, [("earlier run", 0)]))
+    table = store.table("t")
+    for step in range(4):
+        table.replace(frame(spark, SCHEMA, [("a", step)]))
+    store.prune(keep=1)
+    assert [int(path.name[:10]) for path in sorted(Path(tmp_path, "t").iterdir())] == [1, 4, 5]
+    assert tuples(table.read()) == [("a", 3)]
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, store):
     table = store.keyed_table("t", SCHEMA, ["k"])
     for batch in ([("a", 1), ("b", 1)], [("a", 2), ("a", 3), ("a", 4)], [("a", 5), ("a", 6)]):
