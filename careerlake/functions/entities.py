@@ -3,6 +3,7 @@
 It takes two steps, so that tags can be deleted in between without mistaking text for one.
 """
 
+from functools import cache
 from html import unescape
 from html.entities import html5
 
@@ -14,16 +15,14 @@ from careerlake.functions.values import let
 # The characters that make up tags. The ampersand comes last, so that nothing is decoded twice.
 MARKUP = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
-_REFERENCE = "&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]++);"
-# Every named reference followed by its characters. As one text it adds little to a query plan.
-_NAMED = "".join(f"\0&{name}{text}" for name, text in html5.items() if name.endswith(";"))
+_ENTITY = "&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]++);"
 # Browsers read the numbers of these control characters as Windows-1252.
 _CONTROLS = range(0x80, 0xA0)
 
 
-def _numbered(reference: Column) -> Column:
-    digits = F.regexp_extract(reference, "(?i)&#x?0*([^;]{1,8})", 1)
-    code = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
+def _numbered(entity: Column) -> Column:
+    digits = F.regexp_extract(entity, "(?i)&#x?0*([^;]{1,8})", 1)
+    code = F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
 
     def character(code: Column) -> Column:
         is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
@@ -33,13 +32,24 @@ def _numbered(reference: Column) -> Column:
     return F.translate(let(code, character), "".join(map(chr, _CONTROLS)), meant)
 
 
-def _named(reference: Column) -> Column:
+@cache
+def _names_by_initial() -> list[Column]:
+    """For each ASCII code from 1, a text that lists ` &name;characters` for the names it begins."""
+    texts = [" "] * ord("z")
+    for name, characters in html5.items():
+        if name.endswith(";"):
+            texts[ord(name[0]) - 1] += f"&{name}{characters} "
+    return list(map(F.lit, texts))
+
+
+def _named(entity: Column) -> Column:
     """An unknown name stays as it is."""
 
     def characters(rest: Column) -> Column:
-        return F.when(rest.startswith("\0"), reference).otherwise(F.substring_index(rest, "\0", 1))
+        return F.when(rest.startswith(" "), entity).otherwise(F.substring_index(rest, " ", 1))
 
-    return let(F.call_function("substring_index", F.lit(_NAMED), reference, F.lit(-1)), characters)
+    listed = F.elt(F.ascii(F.substring(entity, 2, 1)), *_names_by_initial())
+    return let(F.call_function("substring_index", listed, entity, F.lit(-1)), characters)
 
 
 def decode_except_markup(text: Column) -> Column:
@@ -56,7 +66,7 @@ def decode_except_markup(text: Column) -> Column:
             .otherwise(characters)
         )
 
-    pieces = F.regexp_extract_all(text, F.lit(f"{_REFERENCE}|&|[^&]++"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"{_ENTITY}|&|[^&]++"), 0)
     return F.array_join(F.transform(pieces, decode), "")
 
 

@@ -1,11 +1,17 @@
 WITH derived AS (
     SELECT player_id, sum(g)::DOUBLE AS games_played,
-           weighted_avg(pts_per_g, g) FILTER (isfinite(pts_per_g)) AS points_per_game,
-           weighted_avg(trb_per_g, g) FILTER (isfinite(trb_per_g)) AS rebounds_per_game,
-           weighted_avg(ast_per_g, g) FILTER (isfinite(ast_per_g)) AS assists_per_game,
-           weighted_avg(ts_pct, mp) FILTER (isfinite(ts_pct) AND mp > 0) AS true_shooting_pct,
-           weighted_avg(per, mp) FILTER (isfinite(per) AND mp > 0) AS player_efficiency_rating,
-           weighted_avg(bpm, mp) FILTER (isfinite(bpm) AND mp > 0) AS box_plus_minus,
+           sum(pts_per_g * g) FILTER (isfinite(pts_per_g))
+               / sum(g) FILTER (isfinite(pts_per_g)) AS points_per_game,
+           sum(trb_per_g * g) FILTER (isfinite(trb_per_g))
+               / sum(g) FILTER (isfinite(trb_per_g)) AS rebounds_per_game,
+           sum(ast_per_g * g) FILTER (isfinite(ast_per_g))
+               / sum(g) FILTER (isfinite(ast_per_g)) AS assists_per_game,
+           sum(ts_pct * mp) FILTER (isfinite(ts_pct) AND mp > 0)
+               / sum(mp) FILTER (isfinite(ts_pct) AND mp > 0) AS true_shooting_pct,
+           sum(per * mp) FILTER (isfinite(per) AND mp > 0)
+               / sum(mp) FILTER (isfinite(per) AND mp > 0) AS player_efficiency_rating,
+           sum(bpm * mp) FILTER (isfinite(bpm) AND mp > 0)
+               / sum(mp) FILTER (isfinite(bpm) AND mp > 0) AS box_plus_minus,
            sum(ws) FILTER (isfinite(ws)) AS win_shares,
            48 * sum(ws) FILTER (isfinite(ws) AND mp > 0) / sum(mp) FILTER (isfinite(ws) AND mp > 0)
                AS win_shares_per_48,

@@ -168,7 +168,7 @@ def test_each_week_of_a_backfill_is_a_refresh_with_what_had_arrived(spark, datas
                 WITH record_changes AS (FROM arrived) FROM ({catalog.plain_sql("weekly_refresh")})
             )"""
         standings_then = tuples(duck(dataset, sql))
-        for player_id, era, score, place, at_first in standings_then:
+        for player_id, era, score, place, at_first, _ in standings_then:
             before = at_first if places is None else places.get(player_id)
             gained = before and place and before - place
             expected.append((week, player_id, era, score, place, before, gained))
