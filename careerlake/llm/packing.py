@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careerlake.llm import arrays
 from careerlake.llm.packing_plan import Run, plan_runs
-from careerlake.llm.tokenizing import ID_TYPE, document_encoder
+from careerlake.llm.tokenizing import ID_TYPE, document_encoder, encodable
 from careerlake.operators.windows import SplitWindow, sum_before
 from careerlake.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) ->
                 }
             )
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
+    return encodable(documents).mapInArrow(cut, _PIECES)
 
 
 def _place(pieces: DataFrame, runs: list[Run], window: int) -> DataFrame:

@@ -11,18 +11,21 @@ The Parquet table `manifest` beside the files lists them in order. Every task at
 names of its own and only listed files count, so a lost or repeated task cannot spoil the set.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.llm import arrays
-from careerlake.llm.tokenizing import ID_TYPE, document_encoder, vocabulary_size
+from careerlake.llm.tokenizing import ID_TYPE, document_encoder, encodable, vocabulary_size
 from careerlake.operators.windows import SplitWindow, sum_before
 from careerlake.sources.filesystem import Folder
 from careerlake.sources.scratch import materialize
@@ -97,11 +100,8 @@ def write_token_files(
                     sequences += len(batch)
             yield pa.record_batch({"file": [name], "tokens": [tokens], "sequences": [sequences]})
 
-    ordered = (
-        documents.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    in_ranges = encodable(documents).repartitionByRange("doc_id")
+    ordered = in_ranges.sortWithinPartitions("doc_id", "text")
     written = materialize(ordered.mapInArrow(write, _WRITTEN), "token-files")
     manifest = SplitWindow(written, [], ["file"]).over(
         written,
@@ -198,3 +198,21 @@ class TokenFile:
         number, row = divmod(range(self._length)[index], len(self._batches[0]))
         batch = self._batches[number]
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
+
+
+class TokenDataset:
+    """Random access to all sequences in a local folder. Files are mapped as they are needed."""
+
+    def __init__(self, folder: str, open_files: int = 1024):
+        manifest = pq.read_table(f"{folder}/{MANIFEST}").sort_by("first_sequence").to_pydict()
+        self._paths = [f"{folder}/{name}" for name in manifest["file"]]
+        self._firsts, self._length = manifest["first_sequence"], sum(manifest["sequences"])
+        self._open = lru_cache(open_files)(TokenFile)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        index = range(self._length)[index]
+        number = bisect_right(self._firsts, index) - 1
+        return self._open(self._paths[number])[index - self._firsts[number]]

@@ -13,7 +13,8 @@ from itertools import compress, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from careerlake.llm.arrays import flat_bytes, flat_values
@@ -49,6 +50,11 @@ def vocabulary_size(path: str) -> int:
     return Tokenizer.from_file(path).get_vocab_size()
 
 
+def encodable(documents: DataFrame) -> DataFrame:
+    """The integer `doc_id` and the `text`, in which bytes that are not UTF-8 become U+FFFD."""
+    return documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+
+
 def document_encoder(spark: SparkSession, path: str, end_id: int) -> Encode:
     """A function for tasks that gives the flat ids and bounds of texts, each ended by `end_id`.
 

@@ -40,19 +40,25 @@ def test_odd_rows_over_many_files_and_batches(spark, tmp_path, monkeypatch, end_
     expected = expected_rows(rows, end_id)
     assert_same_rows(token_files.read_documents(spark, str(folder)), expected)
 
-    entries, unmasked = sorted(dicts(manifest), key=lambda entry: entry["first_token"]), []
-    assert len(entries) > 3
-    for entry in entries:
-        file = token_files.TokenFile(folder / entry["file"])
-        assert (len(unmasked), len(file)) == (entry["first_sequence"], entry["sequences"])
-        for ids, mask in file:
-            assert (len(ids), len(mask), ids.dtype) == (16, 16, width)
-            unmasked.append(ids[mask.to_numpy(zero_copy_only=False)])
+    dataset, unmasked = token_files.TokenDataset(folder, open_files=2), []
+    for ids, mask in dataset:
+        assert (len(ids), len(mask), ids.dtype) == (16, 16, width)
+        unmasked.append(ids[mask.to_numpy(zero_copy_only=False)])
+    assert len(dataset) == len(unmasked)
+    assert 3 < sum(len(ids) < 16 for ids in unmasked) <= manifest.count()
     assert bytes(np.concatenate(unmasked, dtype="<u4")) == b"".join(row[3] for row in expected)
     with pytest.raises(FileExistsError):
         token_files.write_token_files(documents, str(folder), WORD_BPE, end_id)
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path):
+    # The broken text is made up for the test.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(x'61FF62') AS text")
+    token_files.write_token_files(broken, str(tmp_path), WORD_BPE, 2)
+    found = token_files.read_documents(spark, str(tmp_path))
+    assert_same_rows(found, expected_rows([(0, "a\ufffdb")], 2))
+
+
 def test_random_access_copies_nothing(spark, tmp_path):
     documents = table(spark, "documents", [(1, prose(1, 5000))])
     (entry,) = dicts(token_files.write_token_files(documents, str(tmp_path), WORD_BPE, 2))
