@@ -1,5 +1,6 @@
 """Folder trees with one file per object, read as rows of `object_key` and `content` and back."""
 
+import logging
 import math
 from functools import partial, reduce
 
@@ -10,6 +11,8 @@ from careerlake.sources import task_files
 from careerlake.sources.filesystem import Folder
 from careerlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_NAME_BYTES = 255
 
 # A task that has listed this many entries leaves the remaining folders to other tasks.
@@ -70,9 +73,13 @@ def read_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
 def write_files(objects: DataFrame, root: str) -> int:
     """Write each object to `<root>/<object_key>` from the executors, and return their number.
 
-    Keys that cannot be file paths are left out. A retried task writes the same bytes again.
+    Keys that cannot be file paths are left out, and so, with a warning, are those that have a file
+    or folder in their way. A retried task writes the same bytes again.
     """
     write = partial(task_files.write_contents, Folder(objects.sparkSession, root).uri)
     writable = objects.where(is_file_path()).select("object_key", "content")
-    counts = writable.mapInArrow(write, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    counts = writable.mapInArrow(write, "written bigint, blocked bigint")
+    written, blocked = counts.groupBy().sum().first()
+    if blocked:
+        log.warning("%d keys under %s have a file or folder in their way", blocked, root)
+    return written or 0

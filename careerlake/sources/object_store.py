@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careerlake.operators.joins import union_all
 from careerlake.operators.objects import record_key, record_objects
 from careerlake.schemas import INPUT_SCHEMAS, RECORD_FOLDER
-from careerlake.sources.files import in_folder, is_file_path, list_files, read_listed, write_files
+from careerlake.sources.files import in_folder, list_files, read_listed, write_files
 from careerlake.sources.filesystem import Folder
 from careerlake.sources.inputs import Inputs, read_table, spread
 from careerlake.sources.scratch import materialize
@@ -80,9 +80,9 @@ class ObjectStore:
 
     def unpack(self, folder: str) -> None:
         """Give the packed objects under a folder files of their own. A stop loses none of them."""
-        packed = self.packed.read().where(in_folder(folder) & is_file_path())
+        packed = self.packed.read().where(in_folder(folder))
         if self.packed.exists() and write_files(spread(packed), self.store.root):
-            self.packed.delete(packed)
+            self.packed.delete(self.files(folder).join(packed, "object_key", "left_semi"))
 
     def save_records(self, records: DataFrame) -> DataFrame:
         """Save records in the first layout that the store has, and read them back as objects."""

@@ -5,7 +5,8 @@ The module travels inside each task, so executors do not need this package insta
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from functools import lru_cache
+from itertools import accumulate, batched
 from uuid import uuid4
 
 import pyarrow as pa
@@ -71,16 +72,29 @@ def read_contents(uri: str, listed: Batches) -> Iterator[pa.RecordBatch]:
                 contents, held = [], 0
 
 
+def _is_blocked(files: fs.FileSystem, path: str) -> bool:
+    """Whether the path is that of a folder, or leads through a file."""
+    steps = accumulate(path.split("/"), "{}/{}".format)
+    *above, own = files.get_file_info(list(filter(None, steps)))
+    return own.type == fs.FileType.Directory or any(entry.is_file for entry in above)
+
+
 def write_contents(uri: str, objects: Batches) -> Iterator[pa.RecordBatch]:
-    """Write each object as a file, wholly or not at all, and count those `written`."""
+    """Write each object as a file, wholly or not at all. Counts those `written` and `blocked`."""
     files, base = open_location(uri)
+    draft, make_folder = f"{base}/{STAGING_FOLDER}/{uuid4().hex}", lru_cache(files.create_dir)
     for batch in objects:
-        paths = [f"{base}/{key}" for key in batch["object_key"].to_pylist()]
-        draft = f"{base}/{STAGING_FOLDER}/{uuid4().hex}"
-        for parent in {path.rpartition("/")[0] for path in (*paths, draft)}:
-            files.create_dir(parent)
-        for path, content in zip(paths, batch["content"]):
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_py())
-            files.move(draft, path)
-        yield pa.record_batch({"written": [len(paths)]})
+        make_folder(f"{base}/{STAGING_FOLDER}")
+        blocked = 0
+        for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
+            path = f"{base}/{key}"
+            try:
+                make_folder(path.rpartition("/")[0])
+                with files.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_py())
+                files.move(draft, path)
+            except OSError:
+                if not _is_blocked(files, path):
+                    raise
+                blocked += 1
+        yield pa.record_batch({"written": [len(batch) - blocked], "blocked": [blocked]})

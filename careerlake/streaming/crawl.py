@@ -60,8 +60,8 @@ def stream_ingest_to_bronze(
     roster = extraction.with_urls(read_table(spark, inputs, "roster"), base_url)
     pages = prefilter(pages.select("url", "html", *LINE_ORDER), roster.select("url"))
     fields = extraction.extract_fields(spread(pages, read_table(spark, inputs, "fetch_log")))
-    newest = latest(fields.join(roster, "url", "left_semi"), ["url"], LINE_ORDER)
-    records = newest.join(roster, "url").withColumnRenamed("fetched_at", "scraped_at")
+    newest = latest(fields.join(roster, "url"), ["url"], LINE_ORDER)
+    records = newest.withColumnRenamed("fetched_at", "scraped_at")
     run_stream(records, store, "ingest", each_batch(layer.upsert), every, keep_versions)
     return layer.records()
 

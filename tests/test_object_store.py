@@ -142,6 +142,13 @@ def test_an_export_adds_indented_files_and_nothing_else(spark, inputs, tree):
     assert on_disk(tree) == written
 
 
+def test_a_key_with_a_file_or_folder_in_its_way_does_not_stop_the_others(spark, tree, caplog):
+    keys = ["bronze/players/d1.json", "_SUCCESS/a/b", "new/file"]
+    rows = frame(spark, "lake_objects", [(key, b"new", MONDAY) for key in keys]).coalesce(1)
+    assert files.write_files(rows, tree) == 1 and "2 keys" in caplog.text
+    assert on_disk(tree) == TREE | {"new/file": b"new"}
+
+
 def test_a_deleted_file_is_gone_from_the_store_until_it_is_written_again(spark, inputs, tree):
     def stored_players() -> list[tuple]:
         stored = jobs.keys_exist(spark, inputs, tree).where("is_stored")
