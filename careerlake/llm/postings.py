@@ -33,8 +33,8 @@ def terms_of(text: Column | str) -> Column:
     return F.transform(_raw_words(text), ascii_lower)
 
 
-def _with_terms(postings: DataFrame, terms: DataFrame, how: str = "inner") -> DataFrame:
-    return postings.join(broadcast_if_small(terms, F.octet_length("term")), "term", how)
+def _with_terms(rows: DataFrame, terms: DataFrame, how: str = "inner") -> DataFrame:
+    return rows.join(broadcast_if_small(terms, F.octet_length("term")), "term", how)
 
 
 class PositionalIndex:
@@ -100,9 +100,10 @@ class PositionalIndex:
             "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
         )
         wanted = _with_terms(self.postings, terms.select("term").distinct(), "semi")
+        counts = materialize(wanted.groupBy("term").count(), "term-counts")
         by_count = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return (
-            terms.join(wanted.groupBy("term").count(), "term", "left")
+            _with_terms(terms, counts, "left")
             .withColumn("rarity", F.row_number().over(by_count))
             .withColumn("count", F.first("count").over(by_count))
             .dropna(subset="count")
