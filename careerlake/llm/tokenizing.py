@@ -9,10 +9,11 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import compress, count, repeat
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,8 +21,9 @@ from tokenizers import Tokenizer
 from careerlake.llm.arrays import flat_bytes, flat_values
 
 ID_TYPE = np.dtype("<u4")
-MAX_KNOWN_WORDS = 1_300_000
-MAX_KNOWN_BYTES = 2**26
+# A worker remembers words and their ids up to this size, and finds them through so many slots.
+MAX_KNOWN_BYTES = 3 * 2**24
+WORD_SLOTS = 2**23
 
 # Split patterns, besides the byte-level default, under which a token never runs on from a word
 # into white space, nor from a letter into punctuation.
@@ -130,32 +132,39 @@ class MemoizingEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._row_of: dict[str, int] = {}
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        self._known_bytes = 0
+        """Start anew. Every slot then leads to row 0, the empty word, which matches no other."""
+        self._row_at = np.zeros(WORD_SLOTS, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the bounds of each text among them."""
-        if len(self._row_of) > MAX_KNOWN_WORDS or self._known_bytes > MAX_KNOWN_BYTES:
+        if self._words.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
             self._forget()
         data, text_bounds = flat_bytes(texts)
         cuts = _word_bounds(data, text_bounds) if self.word_by_word else np.unique(text_bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         coded = words.dictionary_encode()
-        rows = self._rows(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        rows = self._rows(coded.dictionary)
         ids, word_bounds = flat_values(self._ids.take(rows).take(coded.indices))
         return ids.astype(ID_TYPE, copy=False), word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _rows(self, words: list[str]) -> np.ndarray:
-        """Where the ids of some distinct words are kept, after encoding those that are new."""
-        rows = np.fromiter(map(self._row_of.get, words, repeat(-1)), np.int64, len(words))
-        is_new = rows < 0
-        if new := list(compress(words, is_new.tolist())):
+    def _rows(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of some distinct words are kept, after encoding those that are new.
+
+        Of two words with one slot, the later takes it and the other is encoded again if it recurs.
+        """
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        slots = np.fromiter(map(hash, texts), np.int64, len(texts)) % WORD_SLOTS
+        rows = self._row_at[slots]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        if new := list(compress(texts, is_new.tolist())):
             encoded = pa.array(map(self._encode_word, new), self._ids.type, size=len(new))
-            rows[is_new] = len(self._ids) + np.arange(len(new))
-            self._row_of.update(zip(new, count(len(self._ids))))
-            self._ids = pa.concat_arrays([self._ids, encoded])
-            self._known_bytes += encoded.nbytes + sum(map(len, new))
+            rows[is_new] = self._row_at[slots[is_new]] = len(self._ids) + np.arange(len(new))
+            # Arrow's own pool would hold on to the memory of each array that is outgrown.
+            pool = pa.system_memory_pool()
+            self._words = pa.concat_arrays([self._words, words.filter(is_new)], pool)
+            self._ids = pa.concat_arrays([self._ids, encoded], pool)
         return rows
 
     def _encode_word(self, word: str) -> list[int]:

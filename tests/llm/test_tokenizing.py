@@ -34,8 +34,9 @@ def test_remembered_words_give_the_ids_of_the_whole_text(path):
     assert assert_encodes_as_a_whole(Tokenizer.from_file(path), *batches).word_by_word
 
 
-def test_a_full_memory_is_emptied_without_changing_any_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 50)
+@pytest.mark.parametrize("limit", ["MAX_KNOWN_BYTES", "WORD_SLOTS"])
+def test_a_memory_that_is_too_small_changes_no_id(monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 50)
     assert_encodes_as_a_whole(Tokenizer.from_file(BYTE_BPE), *([prose(n, 90)] for n in range(4)))
 
 
