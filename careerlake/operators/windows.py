@@ -105,9 +105,11 @@ class SplitWindow:
         self.by = list(by)
         self.order = list(order)
         self._group = F.struct(*by) if by else F.lit(0)
-        self._key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
-        keys = like.select(self._key.alias("key"))
-        self._key_type = keys.schema["key"].dataType
+        key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
+        keys = like.select(key.alias("key"))
+        # The cuts are nullable throughout. Keys of the same type need no cast in every comparison.
+        self._key_type = keys.schema.toNullable()["key"].dataType
+        self._key = key.cast(self._key_type)
         self._cuts = _choose_cuts(keys)
 
     def _literal(self, cuts: Sequence[str]) -> Column:
