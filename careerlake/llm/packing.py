@@ -42,7 +42,7 @@ def pack_documents(
     depend on partitioning: pieces of equal length are placed in order of `doc_id` and `start`.
     """
     pieces = _cut(documents, tokenizer_path, end_id, window)
-    # The serial number lets even a crowd of repeated rows be split over tasks.
+    # The serial number tells even the pieces of repeated rows apart.
     pieces = pieces.withColumn("serial", F.monotonically_increasing_id())
     pieces = materialize(pieces, "pieces", "zstd")
     histogram = np.zeros(window + 1, np.int64)
@@ -76,22 +76,25 @@ def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) ->
 
 
 def _place(pieces: DataFrame, runs: list[Run], window: int) -> DataFrame:
-    """Number the pieces of each length, and read each one's position from the run that holds it."""
+    """Number the pieces of each length, and read each one's position from the run that holds it.
+
+    The ids stay out of that, and join their positions evenly over any number of tasks.
+    """
     columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
     # The plan's size is bounded by the window: a few combinations for each length.
     plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(columns), Run._fields)))
     by_length = SplitWindow(pieces, ["length"], ["doc_id", "start", "doc_tokens", "serial"])
     position = "position + (nth DIV together) * stride + nth % together * length"
     sequences = f"sequence(at DIV {window}, (at + length - 1) DIV {window})"
-    positioned = (
+    positions = (
         by_length.over(pieces, rank=sum_before(F.lit(1)))
         .join(plan, "length")
         .where("rank >= first AND rank < end")
         .withColumn("nth", F.expr("rank - first"))
-        .withColumn("at", F.expr(position))
-        .withColumn("sequence_id", F.explode(F.expr(sequences)))
+        .selectExpr("serial", f"{position} AS at")
     )
-    parts = positioned.withColumns(
+    positioned = pieces.join(positions, "serial")
+    parts = positioned.withColumn("sequence_id", F.explode(F.expr(sequences))).withColumns(
         {
             "low": F.expr(f"greatest(at, sequence_id * {window}) - at"),
             "high": F.expr(f"least(at + length, (sequence_id + 1) * {window}) - at"),
