@@ -8,6 +8,7 @@ and fill it from `lake_objects` if it is new.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlake.functions.values import unrepeated
 from careerlake.operators import extraction, objects, quality
 from careerlake.operators.extraction import BASE_URL
 from careerlake.schemas import PAGE_FOLDER, RECORD_FIELDS, RECORD_FOLDER
@@ -87,7 +88,9 @@ def saved_pages_to_records(
     )
     action = """CASE WHEN player_id IS NULL THEN 'unmatched' WHEN unreadable THEN 'unreadable'
         WHEN is_stored THEN 'replaced' ELSE 'inserted' END"""
-    found = extraction.extract_fields(pages).join(roster, "page", "left")
+    # Left in one plan with the store's layouts and the join, the parser takes minutes to optimize.
+    pages = pages.withColumn("html", unrepeated(F.col("html")))
+    found = materialize(extraction.extract_fields(pages), "fields").join(roster, "page", "left")
     found = materialize(found.withColumn("action", F.expr(action)), "extracted")
 
     saved = stored.save_records(found.where("action IN ('replaced', 'inserted')"))
