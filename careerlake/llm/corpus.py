@@ -2,10 +2,11 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.sources.inputs import Inputs, table_path
+from careerlake.sources.scratch import materialize
 
 TABLES = ("documents", "benchmark", "pages", "embeddings", "conversations")
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -18,9 +19,17 @@ def read_corpus(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out the rows without an id, and keep the least of the rows that share one."""
-    nth = F.row_number().over(Window.partitionBy(key).orderBy(*rows.columns))
-    return rows.dropna(subset=key).withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+    """Leave out the rows without an id, and keep the least of the rows that share one.
+
+    Repeats are looked for in the ids alone, so a table that has none is not shuffled.
+    """
+    rows = rows.dropna(subset=key)
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated-ids")
+    if repeated.isEmpty():
+        return rows
+    shared = rows.join(repeated, key, "semi").groupBy(key)
+    least = shared.agg(F.min(F.struct(*rows.columns)).alias("least")).select("least.*")
+    return least.unionByName(rows.join(repeated, key, "anti"))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -2,8 +2,11 @@
 
 Equal vectors are searched once. Each distinct vector is a member of its nearest list, as a code,
 and a query to as many lists as the wanted recall takes. Table lookups on the codes rule out nearly
-all members, and the exact cosine decides about the rest. A crowded list is cut into blocks, and
-tasks hand on link counts and a spanning forest rather than the links themselves.
+all members, and the exact cosine decides about the rest.
+
+Neighbouring lists are searched together as a bundle, so a vector travels once to all of them that
+it probes. A crowded bundle is cut into blocks, and tasks hand on link counts and a spanning forest
+rather than the links themselves.
 """
 
 from collections.abc import Iterator
@@ -14,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careerlake.functions.kernels import as_matrix, merge_roots, unit_rows
+from careerlake.functions.kernels import MAX_MATRIX_ENTRIES, as_matrix, merge_roots, unit_rows
+from careerlake.functions.values import unrepeated
 from careerlake.llm import arrays
 from careerlake.llm.corpus import one_row_per_id, uniform
-from careerlake.llm.quantizer import BRANCHES, Quantizer
+from careerlake.llm.quantizer import BRANCHES, CODEWORDS, Quantizer
 from careerlake.operators.components import component_roots
 from careerlake.operators.joins import broadcast_if_small, lookup
 from careerlake.sources.scratch import materialize
@@ -26,7 +30,9 @@ THRESHOLD = 0.93
 
 # Only vectors of one label and one length are compared.
 _SCOPE = ["label", "width"]
-_LIST = [*_SCOPE, "list"]
+_BUNDLE = [*_SCOPE, "bundle"]
+# A bundle has more queries than members, so a block of queries is this many times as long.
+_QUERIES_PER_MEMBER = 4
 # Room for the rounding of single-precision distances.
 _SLACK = 1e-3
 
@@ -36,7 +42,7 @@ def near_duplicate_vectors(
     threshold: float = THRESHOLD,
     recall: float = 0.99,
     list_size: int = 2048,
-    block_size: int = 1024,
+    block_size: int = 8192,
     max_sample: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
@@ -46,13 +52,15 @@ def near_duplicate_vectors(
     links lead to) and `kept` (it is that one). No link is below the threshold. Probes are set so
     that the share `recall` of links right at the threshold is found, and more of closer ones. The
     quantiser is fitted on at most `max_sample` vectors, and every vector is indexed and searched.
-    A label gets so many lists that they average at most `list_size` vectors.
+    A label gets so many lists that they average at most `list_size` vectors, and a task searches
+    up to about `block_size` members at a time.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     has a null label, and never with one of another length. Rows without an id get no row, and of
     rows that share one the least counts. Other columns are ignored, and no rows give no rows.
     """
-    vectors = materialize(_with_digests(embeddings), "vectors")
+    vectors = _with_digests(embeddings)
+    digests = materialize(vectors.select("vec_id", "digest"), "vector-digests")
     equal = vectors.dropna(subset="digest").withColumn("width", F.size("embedding"))
     distinct = equal.groupBy("digest", *_SCOPE).agg(
         F.min("vec_id").cast("bigint").alias("node"),
@@ -61,8 +69,7 @@ def near_duplicate_vectors(
     )
     distinct = materialize(distinct, "distinct-vectors")
 
-    depth = F.expr(f"int(greatest(ceil(log({BRANCHES}, count / {list_size})), 1))")
-    scopes = materialize(distinct.groupBy(*_SCOPE).count().withColumn("depth", depth), "scopes")
+    scopes = materialize(_scopes(distinct, list_size, block_size), "scopes")
     total, deepest = scopes.agg(F.expr("nvl(sum(count), 1)"), F.expr("nvl(max(depth), 1)")).first()
     sample, random = _sample(distinct, total, max_sample, seed), np.random.default_rng(seed)
     quantizer = Quantizer.fit(sample, deepest, random)
@@ -81,8 +88,8 @@ def near_duplicate_vectors(
         .selectExpr("digest", "copies - 1 + nvl(links, 0) AS links", "nvl(root, node) AS root")
     )
     # Unusable vectors skip the join, where they would all share one key.
-    linked = lookup(vectors.dropna(subset="digest"), groups, ["digest"])
-    alone = vectors.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
+    linked = lookup(digests.dropna(subset="digest"), groups, ["digest"])
+    alone = digests.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
     result = linked.selectExpr("vec_id", "links AS n_links", "root AS component_id").union(alone)
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
@@ -93,7 +100,23 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))"""
     digest = "struct(xxhash64(0, label, embedding) AS high, xxhash64(1, label, embedding) AS low)"
-    return rows.withColumn("digest", F.expr(f"IF({usable}, {digest}, NULL)"))
+    return rows.withColumn("digest", unrepeated(F.expr(f"IF({usable}, {digest}, NULL)")))
+
+
+def _scopes(distinct: DataFrame, list_size: int, block_size: int) -> DataFrame:
+    """Each scope's `count` of vectors, the `depth` of its lists, and the `span` of them in a bundle.
+
+    A span is a power of two, which keeps the lists of one parent together, and an average bundle
+    fills at most half a block, so that only crowded ones are cut.
+    """
+    depth = f"int(greatest(ceil(log({BRANCHES}, count / {list_size})), 1))"
+    fitting = f"{block_size} / 2 * pow({BRANCHES}, depth) / count"
+    return (
+        distinct.groupBy(*_SCOPE)
+        .count()
+        .withColumn("depth", F.expr(depth))
+        .withColumn("span", F.expr(f"shiftleft(1L, int(log2(greatest({fitting}, 1))))"))
+    )
 
 
 def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -130,68 +153,91 @@ def _index(vectors: DataFrame, quantizer: Quantizer, probes: dict[int, int]) ->
                     .append_column("error", pa.array(errors))
                 )
 
-    given = vectors.select(*_SCOPE, "depth", "node", "copies", "embedding")
+    given = vectors.select(*_SCOPE, "depth", "span", "node", "copies", "embedding")
     added = "lists array<bigint>, code array<tinyint>, error float"
     return given.mapInArrow(route, f"{given.schema.toDDL()}, {added}")
 
 
-def _search(index: DataFrame, quantizer: Quantizer, threshold: float, block_size: int) -> DataFrame:
-    """Meet each list's members with its queries. Returns `node`, some of its `links`, and a `root`.
+def _cells(index: DataFrame, block_size: int) -> DataFrame:
+    """Send each vector to every bundle that it probes, with those of its `lists` that lie there.
 
-    A pair is looked at from its lesser node only, so no link is counted twice.
+    The blocks of a bundle form a grid of cells. A vector `is_query` in all the cells of its row,
+    and in its own bundle it is a member, with its `code`, in all the cells of its column.
     """
-    visits = index.select("*", F.posexplode("lists").alias("nth", "list")).drop("lists")
-    needed = visits.groupBy(*_LIST).agg(
+    bundles = F.expr("array_distinct(transform(lists, list -> list DIV span))")
+    visits = index.select("*", F.posexplode(bundles).alias("nth", "bundle"))
+    needed = visits.groupBy(*_BUNDLE).agg(
         F.expr(f"greatest(ceil(count_if(nth = 0) / {block_size}), 1) AS member_blocks"),
-        F.expr(f"ceil(count(*) / {block_size}) AS query_blocks"),
+        F.expr(f"ceil(count(*) / {_QUERIES_PER_MEMBER * block_size}) AS query_blocks"),
     )
-    crowded = broadcast_if_small(materialize(needed.where("query_blocks > 1"), "crowded-lists"))
-    # The blocks of a list form a grid: a query goes to all of its row, a member to its column.
+    crowded = materialize(needed.where("member_blocks * query_blocks > 1"), "crowded-bundles")
     row, column = "pmod(xxhash64(node), query_blocks)", "pmod(xxhash64(node, 1), member_blocks)"
     as_query = f"transform(sequence(0, member_blocks - 1), c -> {row} * member_blocks + c)"
     as_member = f"transform(sequence(0, query_blocks - 1), r -> r * member_blocks + {column})"
     wanted = f"array_union({as_query}, IF(nth = 0, {as_member}, array()))"
-    cells = (
-        lookup(visits, crowded, _LIST)
+    return (
+        lookup(visits, broadcast_if_small(crowded), _BUNDLE)
         .fillna({"member_blocks": 1, "query_blocks": 1})
+        .withColumn("lists", F.expr("filter(lists, list -> list DIV span = bundle)"))
         .withColumn("cell", F.explode(F.expr(wanted)))
         .withColumn("is_query", F.expr(f"cell DIV member_blocks = {row}"))
         .withColumn("code", F.expr(f"IF(nth = 0 AND cell % member_blocks = {column}, code, NULL)"))
-        .drop("nth", "member_blocks", "query_blocks")
+        .drop("span", "nth", "member_blocks", "query_blocks")
     )
 
+
+def _search(index: DataFrame, quantizer: Quantizer, threshold: float, block_size: int) -> DataFrame:
+    """Meet each list's members with its queries. Returns `node`, some of its `links`, and a `root`.
+
+    A pair is looked at from its lesser node only, so no link is counted twice.
+    """
+
     def search(cell: pa.Table) -> pa.Table:
-        left, right = _linked_rows(cell, quantizer, threshold)
+        cell = cell.sort_by("node")
         nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(cell))
-        links = (links + np.bincount(right, copies[left], len(cell))).astype(np.int64)
-        root = merge_roots(np.arange(len(cell)), left, right)
+        links, root = np.zeros(len(cell), np.int64), np.arange(len(cell))
+        for left, right in _linked_rows(cell, quantizer, threshold):
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            root = merge_roots(root, left, right)
         return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
-    grouped = cells.groupBy(*_LIST, "cell")
+    grouped = _cells(index, block_size).groupBy(*_BUNDLE, "cell")
     return grouped.applyInArrow(search, "node bigint, links bigint, root bigint")
 
 
+def _meetings(cell: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each list of a cell, with the rows of its members and of a bounded run of its queries."""
+    lists, bounds = arrays.flat_values(cell["lists"].combine_chunks())
+    visitors, is_query = arrays.row_of_each(bounds), cell["is_query"].to_numpy()
+    coded = np.flatnonzero(cell["code"].is_valid().to_numpy())
+    homes = lists[bounds[coded]]
+    for home in np.unique(homes):
+        members, queries = coded[homes == home], visitors[lists == home]
+        queries = queries[is_query[queries]]
+        step = max(1, MAX_MATRIX_ENTRIES // max(len(members), CODEWORDS))
+        for start in range(0, len(queries), step):
+            yield home, members[members > queries[start]], queries[start : start + step]
+
+
 def _linked_rows(
     cell: pa.Table, quantizer: Quantizer, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of each member and query that link, within one block of one list."""
-    members = np.flatnonzero(cell["code"].is_valid().to_numpy())
-    queries = np.flatnonzero(cell["is_query"].to_numpy())
-    if not len(members) or not len(queries):
-        return members[:0], queries[:0]
-    vectors, nodes = _scaled(cell["embedding"]), cell["node"].to_numpy()
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the members and earlier queries of a cell that link, some at a time."""
+    vectors, errors = _scaled(cell["embedding"]), cell["error"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    place = cell["depth"][0].as_py(), cell["list"][0].as_py()
-    residuals = quantizer.residuals(vectors[queries] / norms[queries], *place)
-    codes = pc.list_flatten(cell["code"]).to_numpy().view(np.uint8).reshape(len(members), -1)
-
-    # A code is off by its member's `error` at most, so this reach loses no link of the list.
-    reach = np.sqrt(2 - 2 * threshold) + cell["error"].to_numpy()[members, None] + _SLACK
-    likely = quantizer.squared_distances(residuals, codes) <= reach**2
-    likely &= nodes[queries] < nodes[members, None]
-    rows, columns = likely.any(axis=1), likely.any(axis=0)
-    members, queries, likely = members[rows], queries[columns], likely[np.ix_(rows, columns)]
-    cosines = vectors[members] @ vectors[queries].T / (norms[members] * norms[queries].T)
-    member, query = np.nonzero(likely & (cosines >= threshold))
-    return members[member], queries[query]
+    depth = cell["depth"][0].as_py()
+    for home, members, queries in _meetings(cell):
+        residuals = quantizer.residuals(vectors[queries] / norms[queries], depth, home)
+        codes = pc.list_flatten(cell["code"].take(members)).to_numpy().view(np.uint8)
+        codes = codes.reshape(len(members), len(quantizer.codebooks))
+
+        # A code is off by its member's `error` at most, so this reach loses no link of the list.
+        reach = np.sqrt(2 - 2 * threshold) + errors[members, None] + _SLACK
+        likely = quantizer.squared_distances(residuals, codes) <= reach**2
+        likely &= queries < members[:, None]
+        rows, columns = likely.any(axis=1), likely.any(axis=0)
+        members, queries, likely = members[rows], queries[columns], likely[np.ix_(rows, columns)]
+        cosines = vectors[members] @ vectors[queries].T / (norms[members] * norms[queries].T)
+        member, query = np.nonzero(likely & (cosines >= threshold))
+        yield members[member], queries[query]

@@ -67,6 +67,20 @@ def test_copies_clumps_and_chains_with_lists_cut_into_blocks(spark):
     assert_same_rows(found, groups_by_all_pairs(matrix, labels))
 
 
+def test_bundles_and_blocks_do_not_change_the_links(spark):
+    random = np.random.default_rng(3)
+    points = unit_rows(random.normal(size=(600, 64)))
+    matrix = np.vstack([points, turned(points, 0.9301, random)])
+    vectors = as_table(spark, matrix, np.zeros(1200, int))
+    whole, *cut = (
+        tuples(near_duplicate_vectors(vectors, recall=0.8, list_size=16, block_size=block_size))
+        for block_size in (8192, 160, 4)
+    )
+    assert 0.8 * 0.9 * 1200 < sum(row[1] for row in whole) < 1200
+    for found in cut:
+        assert_same_rows(found, whole)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, INF]]
     rows = [(at, embedding, 1) for at, embedding in enumerate(lonely * 2)]
