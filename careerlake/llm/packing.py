@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careerlake.llm import arrays
 from careerlake.llm.packing_plan import Run, plan_runs
-from careerlake.llm.tokenizing import ID_TYPE, document_encoder, encodable
+from careerlake.llm.tokenizing import ID_TYPE, compact_id_type, document_encoder, encodable
 from careerlake.operators.windows import SplitWindow, sum_before
 from careerlake.sources.scratch import materialize
 
@@ -41,17 +41,32 @@ def pack_documents(
     `end_id` alone, other columns are ignored, and no rows give no pieces. The result does not
     depend on partitioning: pieces of equal length are placed in order of `doc_id` and `start`.
     """
-    pieces = _cut(documents, tokenizer_path, end_id, window)
+    id_type = compact_id_type(tokenizer_path, end_id)
+    pieces = _cut(documents, tokenizer_path, end_id, window, id_type)
     # The serial number tells even the pieces of repeated rows apart.
     pieces = pieces.withColumn("serial", F.monotonically_increasing_id())
     pieces = materialize(pieces, "pieces", "zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    return _place(pieces, plan_runs(histogram, depth, int(max_padding * window)), window)
+    runs = plan_runs(histogram, depth, int(max_padding * window))
+    return _widened(_place(pieces, runs, window, id_type.itemsize), id_type)
 
 
-def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
+def _widened(pieces: DataFrame, id_type: np.dtype) -> DataFrame:
+    """Ids are stored and shuffled as `id_type`, and get their full width only in the result."""
+
+    @F.arrow_udf("binary")
+    def widen(ids: pa.Array) -> pa.Array:
+        data, bounds = arrays.flat_bytes(ids)
+        return arrays.binary_column(data.view(id_type).astype(ID_TYPE), bounds // id_type.itemsize)
+
+    return pieces if id_type == ID_TYPE else pieces.withColumn("ids", widen("ids"))
+
+
+def _cut(
+    documents: DataFrame, tokenizer_path: str, end_id: int, window: int, id_type: np.dtype
+) -> DataFrame:
     encode = document_encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +82,7 @@ def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) ->
                     "doc_id": batch["doc_id"].take(document),
                     "start": start,
                     "length": np.diff(cuts),
-                    "ids": arrays.binary_column(ids, cuts),
+                    "ids": arrays.binary_column(ids.astype(id_type, copy=False), cuts),
                     "doc_tokens": tokens[document],
                 }
             )
@@ -75,10 +90,11 @@ def _cut(documents: DataFrame, tokenizer_path: str, end_id: int, window: int) ->
     return encodable(documents).mapInArrow(cut, _PIECES)
 
 
-def _place(pieces: DataFrame, runs: list[Run], window: int) -> DataFrame:
+def _place(pieces: DataFrame, runs: list[Run], window: int, width: int) -> DataFrame:
     """Number the pieces of each length, and read each one's position from the run that holds it.
 
-    The ids stay out of that, and join their positions evenly over any number of tasks.
+    The ids, of `width` bytes each, stay out of that. They join their positions evenly over any
+    number of tasks, and are never sorted.
     """
     columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
     # The plan's size is bounded by the window: a few combinations for each length.
@@ -93,14 +109,13 @@ def _place(pieces: DataFrame, runs: list[Run], window: int) -> DataFrame:
         .withColumn("nth", F.expr("rank - first"))
         .selectExpr("serial", f"{position} AS at")
     )
-    positioned = pieces.join(positions, "serial")
+    positioned = pieces.join(positions.hint("shuffle_hash"), "serial")
     parts = positioned.withColumn("sequence_id", F.explode(F.expr(sequences))).withColumns(
         {
             "low": F.expr(f"greatest(at, sequence_id * {window}) - at"),
             "high": F.expr(f"least(at + length, (sequence_id + 1) * {window}) - at"),
         }
     )
-    width = ID_TYPE.itemsize
     return parts.selectExpr(
         "doc_id",
         "start + low AS start",

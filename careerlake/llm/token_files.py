@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlake.llm import arrays
-from careerlake.llm.tokenizing import ID_TYPE, document_encoder, encodable, vocabulary_size
+from careerlake.llm.tokenizing import ID_TYPE, compact_id_type, document_encoder, encodable
 from careerlake.operators.windows import SplitWindow, sum_before
 from careerlake.sources.filesystem import Folder
 from careerlake.sources.scratch import materialize
@@ -67,10 +67,10 @@ def write_token_files(
         raise FileExistsError(target.child(MANIFEST))
     uri = target.uri
     encode = document_encoder(spark, tokenizer_path, end_id)
-    narrow = max(vocabulary_size(tokenizer_path), end_id + 1) <= 2**16
+    id_type = pa.from_numpy_dtype(compact_id_type(tokenizer_path, end_id))
     schema = pa.schema(
         {
-            "input_ids": pa.list_(pa.uint16() if narrow else pa.uint32(), sequence_length),
+            "input_ids": pa.list_(id_type, sequence_length),
             "attention_mask": pa.list_(pa.bool_(), sequence_length),
             "doc_ids": pa.list_(pa.int64()),
             "doc_ends": pa.list_(pa.int32()),

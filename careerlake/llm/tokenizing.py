@@ -48,8 +48,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
-def vocabulary_size(path: str) -> int:
-    return Tokenizer.from_file(path).get_vocab_size()
+def compact_id_type(path: str, end_id: int) -> np.dtype:
+    """16-bit integers if they hold `end_id` and all the tokenizer's ids, and else `ID_TYPE`."""
+    greatest = max(end_id, *Tokenizer.from_file(path).get_vocab().values())
+    return np.dtype("<u2") if greatest < 2**16 else ID_TYPE
 
 
 def encodable(documents: DataFrame) -> DataFrame:

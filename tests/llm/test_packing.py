@@ -107,3 +107,11 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words,
     (sequence,) = dicts(packing.assemble_sequences(pieces, -1, 8))
     assert sequence["input_ids"] == [257] * words + [0] + [-1] * padding
     assert (sequence["doc_ids"], sequence["lengths"]) == ([1], [words + 1])
+
+
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_come_back_at_full_width_whether_or_not_they_fit_16_bits(spark, end_id):
+    documents = table(spark, "documents", [(1, " a" * 10)])
+    pieces = packing.pack_documents(documents, BYTE_BPE, end_id, 8).orderBy("start")
+    ids = np.frombuffer(b"".join(piece["ids"] for piece in dicts(pieces)), "<u4")
+    assert ids.tolist() == [257] * 10 + [end_id]
