@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careerlake.operators.joins import lookup
-from careerlake.sources.scratch import materialize
+from careerlake.sources.scratch import Relay
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    steps = Relay(links.sparkSession, "edges")
     while True:
-        edges = materialize(edges.where("node != root").distinct(), "edges")
+        edges = steps.advance(edges.where("node != root").distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

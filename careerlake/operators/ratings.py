@@ -9,7 +9,7 @@ from careerlake.operators.joins import lookup
 from careerlake.operators.matrices import sum_over_batches
 from careerlake.operators.seasons import TEAM_SEASON, distinct_lines
 from careerlake.operators.windows import SplitWindow, sum_before
-from careerlake.sources.scratch import materialize
+from careerlake.sources.scratch import Relay, materialize
 
 ITERATIONS = 20
 DAMPING = 0.85
@@ -115,15 +115,17 @@ def teammate_rank(
 
     # `weight` is a rating times the number of players, so its mean is always 1.
     start = _vote_counts(window, ballots).withColumn("weight", F.lit(1.0))
-    players, count, idle_share = _store_players(start)
+    steps = Relay(lines.sparkSession, "ratings")
+    players, count, idle_share = _store_players(steps, start)
     inflow = sum_before(F.expr("IF(gives, try_divide(weight, votes_cast), NULL)"))
     for _ in range(iterations):
         weight = 1 - damping + damping * (F.sum("inflow") + idle_share)
         players, count, idle_share = _store_players(
+            steps,
             window.over(ballots.join(players, "player_id", "left"), inflow=inflow)
             .where("receives")
             .groupBy("player_id", "votes_received", "votes_cast")
-            .agg(weight.alias("weight"))
+            .agg(weight.alias("weight")),
         )
     rating = F.col("weight") / max(count, 1)
     return players.select("player_id", "votes_received", rating.alias("rating"))
@@ -161,9 +163,9 @@ def _vote_counts(window: SplitWindow, ballots: DataFrame) -> DataFrame:
     )
 
 
-def _store_players(players: DataFrame) -> tuple[DataFrame, int, float]:
+def _store_players(steps: Relay, players: DataFrame) -> tuple[DataFrame, int, float]:
     """Write one iteration's players, and measure their count and the rating of non-voters."""
     totals = Observation()
     idle = F.expr("nvl(avg(IF(votes_cast = 0, weight, 0)), 0) AS idle")
-    stored = materialize(players.observe(totals, F.count("*").alias("count"), idle), "ratings")
+    stored = steps.advance(players.observe(totals, F.count("*").alias("count"), idle))
     return stored, totals.get["count"], totals.get["idle"]

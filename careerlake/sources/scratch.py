@@ -1,6 +1,7 @@
 """Scratch space that outlives any executor, inside the folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and read from there, cutting the lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label), compression)
+
+
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """Scratch tables for a chain of steps, of which each needs only the result of the one before.
+
+    However long the chain is, it never takes more room than two of its tables.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Folder(spark, scratch_path(spark, label))
+        self._steps = count()
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. Once `rows` are stored, the table of the call before is removed."""
+        path = self._folder.claim(f"step-{next(self._steps)}")
+        stored = _stored(rows, path)
+        if self._latest:
+            self._folder.remove_if_claimed(self._latest)
+        self._latest = path
+        return stored

@@ -116,6 +116,18 @@ def test_a_batch_that_is_appended_again_is_not_doubled(spark, store):
     assert_same_rows(log.read(), [("a", 0), ("a", 1)])
 
 
+def test_a_relay_removes_a_table_only_once_the_next_is_stored(spark):
+    steps = scratch.Relay(spark, "test")
+    first = steps.advance(spark.range(3, numPartitions=1))
+    (written,) = (Path(uri.removeprefix("file:")) for uri in first.inputFiles())
+    with pytest.raises(PySparkException):
+        steps.advance(first.selectExpr("1 DIV id AS id"))
+    assert written.exists()
+    second = steps.advance(first.selectExpr("id + 1 AS id"))
+    assert not written.parent.exists()
+    assert_same_rows(second, [(1,), (2,), (3,)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (written,) = scratch.materialize(spark.range(3, numPartitions=1), "test").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in written
