@@ -81,9 +81,11 @@ def dicts(rows: DataFrame) -> list[dict]:
 
 
 def duck(folder: str, sql: str) -> pa.Table:
+    """Run a statement over those tables of a folder that it names."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 
