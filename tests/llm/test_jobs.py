@@ -8,6 +8,7 @@ from careerlake import catalog, cli
 from careerlake.llm import decontamination, jobs, postings, sharding
 from careerlake.llm.corpus import TABLES
 from tests.llm.support import write_corpus
+from tests.support import assert_matches_sql
 
 JOBS = catalog.jobs_in(jobs)
 
@@ -17,6 +18,11 @@ def test_job_runs_on_empty_tables(spark, no_corpus, name):
     assert JOBS[name](spark, no_corpus).collect() == []
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & catalog.sql_files()))
+def test_job_matches_its_sql(spark, sample, name):
+    assert_matches_sql(JOBS[name](spark, sample), name, sample)
+
+
 @pytest.mark.parametrize("name", ["benchmark_overlap", "chat_windows", "stratified_shards"])
 def test_sql_operators_use_neither_python_nor_cross_joins(spark, tiny, capsys, monkeypatch, name):
     def explained(rows, _):
