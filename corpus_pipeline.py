@@ -45,14 +45,13 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group, and one row of a repeated id.
+    """Keep one row of a repeated id, and then the document with the least id of each SimHash group.
 
     Null and empty texts are duplicates of each other.
     """
-    docs = _identified(docs)
+    docs = one_row_per_id(_identified(docs), "doc_id")
     groups = simhash.near_duplicate_groups(docs, simhash.SHINGLE_WORDS, simhash.RADIUS)
-    first = groups.where("doc_id = component_id")
-    return one_row_per_id(docs, "doc_id").join(first, "doc_id", "left_semi")
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
