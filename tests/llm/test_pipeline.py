@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from careerlake.llm.corpus import DOCUMENT_COLUMNS
+from careerlake.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from tests.llm.support import BYTE_BPE, encoded, odd_documents, prose, table, write_corpus
 from tests.support import assert_same_rows, tuples
 
@@ -51,5 +51,19 @@ def test_a_filtering_stage_on_odd_rows(spark, corpus, name, kept):
     assert sorted(tuples(result)) == [(key, dict(rows)[key], None, None, None) for key in kept]
 
 
+def test_a_text_stays_when_its_first_copy_loses_to_another_row_of_that_id(spark, corpus):
+    lesser, greater = sorted([prose(1, 50), prose(2, 50)])
+    docs = table(spark, "documents", [(1, lesser), (1, greater), (2, greater)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, corpus)
+    assert_same_rows(kept.select("doc_id", "text"), [(1, lesser), (2, greater)])
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark, corpus, capsys):
+    docs = read_corpus(spark, corpus, "documents")
+    corpus_pipeline.drop_near_duplicates(spark, docs, corpus).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_no_documents_give_no_pieces(spark, no_corpus):
     assert corpus_pipeline.run(spark, no_corpus).isEmpty()
