@@ -104,7 +104,7 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
 
 
 def _scopes(distinct: DataFrame, list_size: int, block_size: int) -> DataFrame:
-    """Each scope's `count` of vectors, the `depth` of its lists, and the `span` of them in a bundle.
+    """Each scope's `count` of vectors, the `depth` of its lists, and a bundle's `span` of lists.
 
     A span is a power of two, which keeps the lists of one parent together, and an average bundle
     fills at most half a block, so that only crowded ones are cut.
