@@ -13,7 +13,7 @@ from careerlake.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_corpus
 from careerlake.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER
 from careerlake.llm.tokenizing import tokenizer_file
 from careerlake.sources.inputs import spread
-from careerlake.sources.scratch import materialize
+from careerlake.sources.scratch import Relay, materialize
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -79,8 +79,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet, read by the next stage, and removed once that one is done.
+    """
+    docs, results = read_corpus(spark, sf_dir, "documents"), Relay(spark, "stages")
+    for _, stage in STAGES:
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
