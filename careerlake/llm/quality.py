@@ -101,15 +101,24 @@ def fit_quality_model(
 
     share = min(sample_rows / max(counts.sum(), 1), sample_words / max(words.sum(), 1))
     drawn = texts.withColumn("draw", uniform(seed, "text")).where(F.col("draw") < float(share))
-    sample = (
-        _with_votes(drawn.distinct(), labellers, with_features=True)
-        .orderBy("draw")
-        .limit(sample_rows)
-        .toArrow()
-    )
-    sample_votes = arrays.flat_values(sample["votes"].combine_chunks())[0]
-    targets = labels.posterior(sample_votes.reshape(-1, len(labellers)))
-    return QualityModel(labels, *_fit_scorer(sample, targets))
+    featured = _with_votes(drawn.distinct(), labellers, with_features=True)
+    return _with_scorer(labels, featured.orderBy("draw").limit(sample_rows))
+
+
+def _with_scorer(labels: LabelModel, sample: DataFrame) -> QualityModel:
+    """Train in the task that holds the bounded sample, so that only the weights are collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            votes, _ = arrays.flat_values(rows["votes"].combine_chunks())
+            weights, bias = _fit_scorer(rows, labels.posterior(votes.reshape(len(rows), -1)))
+            yield pa.record_batch({"weights": [weights.tobytes()], "bias": [bias]})
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, bias double").collect()
+    if not fitted:
+        return QualityModel(labels, np.zeros(2**FEATURE_BITS, np.float32), 0.0)
+    return QualityModel(labels, np.frombuffer(fitted[0].weights, np.float32), fitted[0].bias)
 
 
 def _with_votes(texts: DataFrame, labellers: Labellers, with_features: bool = False) -> DataFrame:
