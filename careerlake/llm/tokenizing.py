@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Callable
 from itertools import compress, count
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,11 @@ def tokenizer_file(name: str) -> str:
 
 def compact_id_type(path: str, end_id: int) -> np.dtype:
     """16-bit integers if they hold `end_id` and all the tokenizer's ids, and else `ID_TYPE`."""
-    greatest = max(end_id, *Tokenizer.from_file(path).get_vocab().values())
+    settings = json.loads(Path(path).read_bytes())
+    vocabulary = settings["model"]["vocab"]
+    # A unigram model lists its pieces in order of their ids, and the others map pieces to ids.
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    greatest = max(end_id, *ids, *(token["id"] for token in settings["added_tokens"]))
     return np.dtype("<u2") if greatest < 2**16 else ID_TYPE
 
 
@@ -65,7 +70,7 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> Encode:
     Only the machine that runs the application needs the file. A null text is empty. The string of
     a special token within a text becomes that token, as it does by default in `tokenizers`.
     """
-    shared = spark.sparkContext.broadcast({"definition": Tokenizer.from_file(path).to_str()})
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A worker keeps a broadcast value from task to task, and with it the words that it knows.

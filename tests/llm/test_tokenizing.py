@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, normalizers, pre_tokenizers
 
 from careerlake.llm import tokenizing
 from tests.llm.support import BYTE_BPE, WORD_BPE, odd_documents, prose
@@ -51,3 +51,15 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(change):
         tokenizer.normalizer = normalizers.Strip()
     texts = ["a the Word, b.", *tricky_texts()[:300]]
     assert not assert_encodes_as_a_whole(tokenizer, texts).word_by_word
+
+
+@pytest.mark.parametrize("kind", ["mapping", "list"])
+@pytest.mark.parametrize(("added", "width"), [([], 2), (["<extra>"], 4)])
+def test_ids_are_narrow_only_if_every_token_fits(tmp_path, kind, added, width):
+    pieces = {f"p{number}": number for number in range(2**16)}
+    scored = [(piece, -1.0) for piece in pieces]
+    tokenizer = Tokenizer(models.BPE(pieces, []) if kind == "mapping" else models.Unigram(scored))
+    tokenizer.add_special_tokens(added)
+    path = str(tmp_path / "tokenizer.json")
+    tokenizer.save(path)
+    assert tokenizing.compact_id_type(path, 0).itemsize == width
