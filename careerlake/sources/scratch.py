@@ -1,5 +1,6 @@
 """Scratch space that outlives any executor, inside the folder named by `spark.checkpoint.dir`."""
 
+import gc
 import tempfile
 from itertools import count
 from uuid import uuid4
@@ -45,6 +46,16 @@ def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Have Spark drop the broadcasts and shuffle files that no DataFrame refers to any more.
+
+    Spark notices those only when its JVM collects old garbage, which it asks for itself just once
+    in `spark.cleaner.periodicGC.interval`. A chain of many queries would hold them all until then.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 class Relay:
     """Scratch tables for a chain of steps, of which each needs only the result of the one before.
 

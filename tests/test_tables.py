@@ -128,6 +128,13 @@ def test_a_relay_removes_a_table_only_once_the_next_is_stored(spark):
     assert_same_rows(second, [(1,), (2,), (3,)])
 
 
+def test_releasing_finished_work_spares_what_is_still_in_use(spark):
+    joined = spark.range(6).repartition(2).join(spark.range(2).hint("broadcast"), "id")
+    assert sorted(joined.collect()) == [(0,), (1,)]
+    scratch.release_finished_work(spark)
+    assert sorted(joined.collect()) == [(0,), (1,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (written,) = scratch.materialize(spark.range(3, numPartitions=1), "test").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in written
