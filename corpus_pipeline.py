@@ -13,7 +13,7 @@ from careerlake.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_corpus
 from careerlake.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER
 from careerlake.llm.tokenizing import tokenizer_file
 from careerlake.sources.inputs import spread
-from careerlake.sources.scratch import Relay, materialize
+from careerlake.sources.scratch import Relay, materialize, release_finished_work
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -21,8 +21,13 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first, so that Spark knows their size and moves no text for a few."""
-    return docs.join(materialize(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
+    """The ids are stored first, so that Spark knows their size and moves no text for a few.
+
+    The broadcasts and shuffles that led to them are then of no more use, and are let go.
+    """
+    ids = materialize(rejected.select("doc_id"), "rejected")
+    release_finished_work(docs.sparkSession)
+    return docs.join(ids, "doc_id", "left_anti")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
