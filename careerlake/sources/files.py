@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 MAX_NAME_BYTES = 255
 
-# A task that has listed this many entries leaves the remaining folders to other tasks.
+# A task that has listed this many entries only names the others, for other tasks to examine.
 ENTRIES_PER_TASK = 20_000
 # A task reads this many bytes, and opening a file costs as much as reading the second number.
 BYTES_PER_TASK, BYTES_PER_OPENING = 2**27, 2**14
@@ -47,7 +47,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     passes = []
     while True:
         passes.append(materialize(waiting.mapInArrow(walk, _ENTRIES), "listing"))
-        waiting = passes[-1].where("NOT is_file")
+        waiting = passes[-1].where("NOT is_file").select("object_key")
         if waiting.isEmpty():
             break
         waiting = waiting.repartition(spark.sparkContext.defaultParallelism)

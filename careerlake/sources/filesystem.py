@@ -3,6 +3,8 @@
 The scheme of a path (`file:`, `hdfs:`, `s3a:` and so on) picks the backend.
 """
 
+import fnmatch
+import os
 import re
 
 from pyspark.sql import SparkSession
@@ -13,12 +15,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _local_names(path: str, pattern: str) -> list[str]:
+    """What Hadoop would list, so no checksum files, without examining or holding every entry."""
+    with os.scandir(path) as entries:
+        names = fnmatch.filter((entry.name for entry in entries), pattern)
+    return [name for name in names if not (name.startswith(".") and name.endswith(".crc"))]
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._to_filter = getattr(context._jvm, "org.apache.hadoop.fs.GlobFilter")
         given = self._to_path(str(path))
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
@@ -36,11 +46,18 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._to_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's direct entries. A missing folder has none."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """Sorted names of the direct entries that fit a glob pattern. A missing folder has none.
+
+        Fetching a name from the JVM takes several calls, so the others are dropped before that.
+        """
+        scheme, _, location = self.uri.partition(":")
+        if scheme == "file" and os.path.isdir(location):
+            return sorted(_local_names(location, pattern))
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path, self._to_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """The bytes of all files in the folder, at any depth."""

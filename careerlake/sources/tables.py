@@ -21,6 +21,8 @@ COMMIT_MARKER = "_COMMITTED"
 FULL, CHANGES = "full", "changes"
 # A version's number, its kind and, for a merged change set, the oldest set that it stands for.
 VERSION_NAME = rf"([0-9]{{10}})-(?:{FULL}|{CHANGES}(?:-from-([0-9]{{10}}))?)"
+# Picks versions out of a folder that may also hold a file for every record.
+_VERSION_GLOB = "[0-9]" * 10 + "-*"
 
 MAX_CHANGE_SETS = 8
 # The full version is rewritten only once the change sets have grown to this share of its size.
@@ -85,7 +87,8 @@ class Versions:
         self.folder = Folder(spark, path)
 
     def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(VERSION_NAME, name)]
+        numbered = self.folder.names(_VERSION_GLOB)
+        return [name for name in numbered if re.fullmatch(VERSION_NAME, name)]
 
     def current(self) -> list[str]:
         """The paths of the newest committed full version and of the change sets that follow it."""

@@ -3,8 +3,10 @@
 The module travels inside each task, so executors do not need this package installed.
 """
 
+import os
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import accumulate, batched
 from uuid import uuid4
@@ -31,28 +33,47 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def list_entries(uri: str, folders: Batches, limit: int) -> Iterator[pa.RecordBatch]:
-    """The files below some folders. After `limit` entries, deeper folders are only named."""
+def _children(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+    """The paths in a folder, with their details where the file system lists those at no cost.
+
+    On a mounted disk Arrow would examine and hold every entry before it returns the first.
+    """
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder.encode()) as entries:
+            yield from ((entry.path.decode(), None) for entry in entries)
+    else:
+        yield from ((entry.path, entry) for entry in files.get_file_info(fs.FileSelector(folder)))
+
+
+def list_entries(uri: str, keys: Batches, limit: int) -> Iterator[pa.RecordBatch]:
+    """The files at or below some keys.
+
+    After `limit` entries of folders, whatever is not yet known to be a file is only named.
+    """
     files, base = open_location(uri)
 
-    def walk(path: str) -> Iterator[fs.FileInfo]:
+    def walk(entry: fs.FileInfo) -> Iterator[tuple]:
         nonlocal limit
-        for entry in files.get_file_info(fs.FileSelector(path)):
-            limit -= 1
-            if entry.type == fs.FileType.Directory and limit > 0:
-                yield from walk(entry.path)
-            elif entry.type in (fs.FileType.Directory, fs.FileType.File):
-                yield entry
-
-    paths = (f"{base}/{key}" for batch in folders for key in batch["object_key"].to_pylist())
-    present = (path for path in paths if files.get_file_info(path).type == fs.FileType.Directory)
-    for listed in batched((entry for path in present for entry in walk(path)), ENTRIES_PER_BATCH):
+        if entry.is_file:
+            yield entry.path, entry.size, entry.mtime, True
+        elif entry.type == fs.FileType.Directory:
+            for path, child in _children(files, entry.path):
+                limit -= 1
+                if limit > 0 or (child and child.is_file):
+                    yield from walk(child or files.get_file_info(path))
+                else:
+                    yield path, None, None, False
+
+    starts = (f"{base}/{key}" for batch in keys for key in batch["object_key"].to_pylist())
+    found = (row for path in starts for row in walk(files.get_file_info(path)))
+    for listed in batched(found, ENTRIES_PER_BATCH):
+        paths, sizes, times, is_file = zip(*listed)
         yield pa.record_batch(
             {
-                "object_key": [entry.path[len(base) :].lstrip("/") for entry in listed],
-                "size_bytes": pa.array([entry.size for entry in listed], pa.int64()),
-                "modified_at": pa.array([entry.mtime for entry in listed], pa.timestamp("us")),
-                "is_file": [entry.is_file for entry in listed],
+                "object_key": [path[len(base) :].lstrip("/") for path in paths],
+                "size_bytes": pa.array(sizes, pa.int64()),
+                "modified_at": pa.array(times, pa.timestamp("us")),
+                "is_file": pa.array(is_file, pa.bool_()),
             }
         )
 
@@ -79,22 +100,39 @@ def _is_blocked(files: fs.FileSystem, path: str) -> bool:
     return own.type == fs.FileType.Directory or any(entry.is_file for entry in above)
 
 
+@contextmanager
+def _drafts(files: fs.FileSystem, base: str, contents: pa.Array) -> Iterator[list[str]]:
+    """Write each content to a new folder and give the paths. The folder is removed afterwards.
+
+    Creating or moving a file locks its folder. Tasks that shared one, or took turns at the target
+    folder after every file, would mostly wait for each other.
+    """
+    folder = f"{base}/{STAGING_FOLDER}/{uuid4().hex}"
+    paths = [f"{folder}/{number}" for number in range(len(contents))]
+    files.create_dir(folder)
+    try:
+        for path, content in zip(paths, contents):
+            with files.open_output_stream(path, compression=None) as stream:
+                stream.write(content.as_py())
+        yield paths
+    finally:
+        files.delete_dir(folder)
+
+
 def write_contents(uri: str, objects: Batches) -> Iterator[pa.RecordBatch]:
     """Write each object as a file, wholly or not at all. Counts those `written` and `blocked`."""
     files, base = open_location(uri)
-    draft, make_folder = f"{base}/{STAGING_FOLDER}/{uuid4().hex}", lru_cache(files.create_dir)
+    make_folder = lru_cache(files.create_dir)
     for batch in objects:
-        make_folder(f"{base}/{STAGING_FOLDER}")
         blocked = 0
-        for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-            path = f"{base}/{key}"
-            try:
-                make_folder(path.rpartition("/")[0])
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                files.move(draft, path)
-            except OSError:
-                if not _is_blocked(files, path):
-                    raise
-                blocked += 1
+        with _drafts(files, base, batch["content"]) as drafts:
+            for key, draft in zip(batch["object_key"].to_pylist(), drafts):
+                path = f"{base}/{key}"
+                try:
+                    make_folder(path.rpartition("/")[0])
+                    files.move(draft, path)
+                except OSError:
+                    if not _is_blocked(files, path):
+                        raise
+                    blocked += 1
         yield pa.record_batch({"written": [len(batch) - blocked], "blocked": [blocked]})
