@@ -115,16 +115,18 @@ def export_record_files(
     layer = stored.layer
     records = layer.read() if layer.exists() else read_table(spark, inputs, "bronze_players")
     exported = objects.record_objects(records, F.col("scraped_at"))
-    actions = objects.with_is_stored(exported, stored.files(RECORD_FOLDER)).selectExpr(
-        "object_key", "IF(is_stored, 'replaced', 'inserted') AS action"
-    )
+    before = stored.files(RECORD_FOLDER)
     write_files(spread(exported), stored.store.root)
-    files = read_listed(objects.record_files(stored.files(RECORD_FOLDER)), stored.store.root)
-    return (
-        objects.decode_records(files)
-        .join(actions, "object_key", "left")
-        .selectExpr("object_key", "nvl(action, 'kept') AS action", "status", *RECORD_FIELDS)
-    )
+
+    def with_action(listed: DataFrame) -> DataFrame:
+        saved = exported.selectExpr("object_key", "true AS is_saved")
+        flagged = objects.with_is_stored(listed, before).join(saved, "object_key", "left")
+        action = "IF(is_saved, IF(is_stored, 'replaced', 'inserted'), 'kept') AS action"
+        return flagged.selectExpr("object_key", action)
+
+    after = objects.record_files(stored.files(RECORD_FOLDER))
+    files = read_listed(after, stored.store.root, label=with_action)
+    return objects.decode_records(files).select("object_key", "action", "status", *RECORD_FIELDS)
 
 
 def delete_objects(

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,14 +56,22 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     return files.where(~in_folder(task_files.STAGING_FOLDER))
 
 
-def read_listed(listed: DataFrame, root: str) -> DataFrame:
-    """Read some files of a `list_files` result, as `object_key`, `content` and `modified_at`."""
+def read_listed(
+    listed: DataFrame, root: str, label: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Read some files of a `list_files` result, whose `size_bytes` gives way to `content`.
+
+    `label` may add or drop columns before any file is read. It gets the listing already dealt out
+    to the reading tasks by `object_key`, so a join on that key moves neither it nor any content.
+    """
     spark = listed.sparkSession
     cost = listed.agg(F.sum(F.col("size_bytes") + BYTES_PER_OPENING)).first()[0] or 0
     tasks = max(math.ceil(cost / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
     read = partial(task_files.read_contents, Folder(spark, root).uri)
-    files = listed.repartition(tasks).mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
-    return files.select("object_key", "content", "modified_at")
+    wanted = listed.drop("size_bytes")
+    wanted = label(wanted.repartition(tasks, "object_key")) if label else wanted.repartition(tasks)
+    files = wanted.mapInArrow(read, f"{wanted.schema.toDDL()}, content binary")
+    return files.select("object_key", "content", *wanted.drop("object_key").columns)
 
 
 def read_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:

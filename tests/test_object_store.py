@@ -142,6 +142,15 @@ def test_an_export_adds_indented_files_and_nothing_else(spark, inputs, tree):
     assert on_disk(tree) == written
 
 
+def test_an_export_of_repeated_null_and_unusable_ids(spark, tmp_path):
+    records = [record("a1"), record("b1")] * 2 + [record(None), record("../x"), record("sub/x")]
+    stored = [(f"bronze/players/{name}.json", b"", MONDAY) for name in ("a1", "c1")]
+    inputs = write_inputs(tmp_path, bronze_players=records, lake_objects=stored)
+    exported = jobs.export_record_files(spark, inputs).select("player_id", "action", "status")
+    saved = [("a1", "replaced", "ok"), ("b1", "inserted", "ok")]
+    assert_same_rows(exported, [*saved, *saved, (None, "kept", "corrupt")])
+
+
 def test_a_key_with_a_file_or_folder_in_its_way_does_not_stop_the_others(spark, tree, caplog):
     keys = ["bronze/players/d1.json", "_SUCCESS/a/b", "new/file"]
     rows = frame(spark, "lake_objects", [(key, b"new", MONDAY) for key in keys]).coalesce(1)

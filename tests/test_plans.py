@@ -57,6 +57,13 @@ def test_an_ingest_neither_shuffles_nor_sorts_any_page(spark, tiny, plan_of, mon
     assert plan.count("</(?i:table)>") == len(extraction.MARKERS)
 
 
+def test_an_export_reads_its_files_back_without_shuffling_a_record(spark, tiny, plan_of):
+    plan = plan_of(catalog.jobs()["export_record_files"](spark, tiny), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert len(shuffled) == 3
+    assert set(re.findall(r"(\w+)#", "".join(shuffled))) == {"object_key", "is_stored", "is_saved"}
+
+
 def test_a_scan_with_enough_splits_is_not_dealt_out_again(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows
