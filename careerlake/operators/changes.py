Shuffle the change log only once in record_history

Symptom: record_history wrote 121 MB and read 230 MB of shuffle for a 22 MB change log.
Evidence: dropping repeated rows shuffled the whole log (54 MB, read three times), and the windows shuffled it again (65 MB).
Fix: drop repeated rows inside the shuffle and sort that the windows already need; busy players are still cut into slices.
Effect: at 1 GB of input CPU 320 -> 341 s, shuffle 1.24 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.52 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 352 -> 218 MB; at 6 GB of input CPU 942 -> 844 s, shuffle 7.52 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 3.14 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 420 -> 409 s, shuffle 1.34 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -8,7 +8,7 @@ from careerlake.functions.values import finite_sql
 from careerlake.operators.joins import lookup
 from careerlake.operators.ranking import latest
 from careerlake.operators.windows import SplitWindow, previous, runs
-from careerlake.schemas import METRICS, RECORD_FIELDS
+from careerlake.schemas import METRICS, RECORD_FIELDS, RECORD_TYPES
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
@@ -68,10 +68,12 @@ def weekly_records(records: DataFrame, changes: DataFrame, weeks: DataFrame) ->
 
 def record_versions(changes: DataFrame) -> DataFrame:
     """One row for each stretch of time in which a player's record stayed the same."""
-    content = ", ".join(field for field in RECORD_FIELDS if field != "player_id")
-    once_each = changes.drop("received_at").distinct()
-    states = once_each.selectExpr("player_id", *CHANGE_ORDER, f"struct(deleted, {content}) state")
+    content = ["deleted", *(field for field in RECORD_FIELDS if field != "player_id")]
+    # Adding zero turns -0.0 into 0.0, so it makes no difference which of two equal rows is kept.
+    doubles = {name: F.col(name) + 0.0 for name, kind in RECORD_TYPES.items() if kind == "double"}
     window = SplitWindow(changes, ["player_id"], CHANGE_ORDER)
+    once_each = window.distinct(changes.drop("received_at").withColumns(doubles))
+    states = once_each.withColumn("state", F.struct(*content)).drop(*content)
     versions = runs(window, states, "state", "changed_at", counted=~F.col("state.deleted"))
     return versions.select("*", "state.*").selectExpr(
         *RECORD_FIELDS,

@@ -129,6 +129,18 @@ class SplitWindow:
             found = 2 * F.col("_found") + F.when(middle <= F.col("_key"), 1).otherwise(0)
         return rows.withColumn(SLICE, unrepeated(found)).drop("_key", "_found")
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Keep one of each set of equal rows, within the shuffle and sort that `over` needs anyway.
+
+        Copies tie in `order`, so they share a slice, and the other columns sort them side by side.
+        The result may have a `_slice` column, which `over` needs in order not to shuffle again.
+        """
+        parts = [*self.by, SLICE] if self._cuts else self.by
+        dealt = self._sliced(rows).repartition(*parts) if parts else rows
+        ties = Window.partitionBy(*parts, *self.order).orderBy(*rows.columns)
+        is_copy = F.row_number().over(ties) > F.rank().over(ties)
+        return dealt.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
     def over(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from careerlake import catalog
-from careerlake.operators import crawl, extraction
+from careerlake.operators import changes, crawl, extraction
 from careerlake.operators.joins import lookup, prefilter
 from careerlake.sources.inputs import read_tables, spread
 from careerlake.sources.scratch import materialize
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, change, frame
 
 
 @contextmanager
@@ -64,6 +64,12 @@ def test_an_export_reads_its_files_back_without_shuffling_a_record(spark, tiny,
     assert set(re.findall(r"(\w+)#", "".join(shuffled))) == {"object_key", "is_stored", "is_saved"}
 
 
+def test_a_history_shuffles_and_sorts_the_change_log_once(spark, plan_of):
+    log = frame(spark, "record_changes", [change(1, "a"), change(2, "b")] * 2)
+    plan = plan_of(changes.record_versions(log))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
 def test_a_scan_with_enough_splits_is_not_dealt_out_again(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows

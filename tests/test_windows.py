@@ -1,5 +1,7 @@
 """Split windows give what plain windows give, without putting a large group in one task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from careerlake.operators.windows import (
     sum_before,
 )
 from careerlake.sources.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 ROWS = 12_000
 IN_ORDER = "PARTITION BY team ORDER BY at, id"
@@ -62,6 +64,13 @@ def test_no_piece_of_a_large_group_is_large(rows):
     assert numbered.groupBy("team", SLICE).count().agg(F.max("count")).first()[0] < ROWS / 12
 
 
+def test_copies_go_and_rows_that_only_tie_stay(rows):
+    repeated = rows.select("team", "at", "score", "state")
+    found = SplitWindow(repeated, ["team"], ["at"]).distinct(repeated)
+    assert SLICE in found.columns
+    assert Counter(tuples(found.drop(SLICE))) == Counter(tuples(repeated.distinct()))
+
+
 def test_runs_continue_across_slices(rows):
     found = runs(SplitWindow(rows, ["team"], ["id"]), rows, "state", "id")
     by_id = "OVER (PARTITION BY team ORDER BY id)"

@@ -135,6 +135,25 @@ def test_record_history(run):
     )
 
 
+def test_record_history_of_a_busy_player_among_odd_rows(run):
+    log = [change(n, "busy", n, games_played=n // 100) for n in range(200)]
+    log += [change(200, None, 0, win_shares=-0.0), change(201, None, 1, win_shares=0.0)]
+    log += [change(202, "a") | {"changed_at": None}, change(None, "a", 1), change(202, "a", 2)]
+    log += [change(203, "a", 3, deleted=None), change(204, "a", 4)]
+    late_copies = [row | {"received_at": after(days=30)} for row in log]
+    found = run("record_history", record_changes=log + late_copies)
+    assert_same_rows(
+        found.selectExpr("player_id", "string(win_shares)", *found.columns[-5:]),
+        [
+            ("busy", None, 1, after(), after(hours=100), False, 100),
+            ("busy", None, 2, after(hours=100), None, True, 100),
+            (None, "0.0", 1, after(), None, True, 2),
+            ("a", None, 1, None, after(hours=3), False, 3),
+            ("a", None, 2, after(hours=4), None, True, 1),
+        ],
+    )
+
+
 def test_record_field_changes(run):
     log = [change(7, "a", 0, games_played=10, win_shares=2.0, box_plus_minus=NAN)]
     log += [change(1, "a", 1, deleted=True), change(2, "a", 2, games_played=11, win_shares=INF)] * 2
