Pack documents without shuffling their token ids

Symptom: packed_pieces, like every caller of pack_documents, shuffled 1.09 times its input.
Evidence: on 0.51 GB of documents, 545 of 558 MB of shuffle were token ids, moved only to be joined with their positions.
Fix: send each position to the task that reads its piece back and stream the stored ids there through Arrow, which must be able to open spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 361 -> 341 s, shuffle 0.65 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.62 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1865 -> 1768 s, shuffle 6.54 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 6.19 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 225 -> 216 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,9 +1,11 @@
 """Pack tokenized documents into training sequences of one length, with little padding."""
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from careerlake.llm.packing_plan import Run, plan_runs
 from careerlake.llm.tokenizing import ID_TYPE, compact_id_type, document_encoder, encodable
 from careerlake.operators.windows import SplitWindow, sum_before
 from careerlake.sources.scratch import materialize
+from careerlake.sources.task_files import open_location
 
 WINDOW = 1024
 
@@ -50,18 +53,16 @@ def pack_documents(
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
     runs = plan_runs(histogram, depth, int(max_padding * window))
-    return _widened(_place(pieces, runs, window, id_type.itemsize), id_type)
+    return _place(pieces, runs, window, id_type)
 
 
-def _widened(pieces: DataFrame, id_type: np.dtype) -> DataFrame:
-    """Ids are stored and shuffled as `id_type`, and get their full width only in the result."""
-
-    @F.arrow_udf("binary")
-    def widen(ids: pa.Array) -> pa.Array:
-        data, bounds = arrays.flat_bytes(ids)
-        return arrays.binary_column(data.view(id_type).astype(ID_TYPE), bounds // id_type.itemsize)
-
-    return pieces if id_type == ID_TYPE else pieces.withColumn("ids", widen("ids"))
+def _widened(pieces: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:
+    """Ids are stored as `id_type`, and get their full width only when they are read back."""
+    if id_type == ID_TYPE:
+        return pieces
+    data, bounds = arrays.flat_bytes(pieces["ids"])
+    ids = arrays.binary_column(data.view(id_type).astype(ID_TYPE), bounds // id_type.itemsize)
+    return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", ids)
 
 
 def _cut(
@@ -90,11 +91,10 @@ def _cut(
     return encodable(documents).mapInArrow(cut, _PIECES)
 
 
-def _place(pieces: DataFrame, runs: list[Run], window: int, width: int) -> DataFrame:
+def _place(pieces: DataFrame, runs: list[Run], window: int, id_type: np.dtype) -> DataFrame:
     """Number the pieces of each length, and read each one's position from the run that holds it.
 
-    The ids, of `width` bytes each, stay out of that. They join their positions evenly over any
-    number of tasks, and are never sorted.
+    The ids stay out of that, and are neither shuffled nor sorted.
     """
     columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
     # The plan's size is bounded by the window: a few combinations for each length.
@@ -109,7 +109,7 @@ def _place(pieces: DataFrame, runs: list[Run], window: int, width: int) -> DataF
         .withColumn("nth", F.expr("rank - first"))
         .selectExpr("serial", f"{position} AS at")
     )
-    positioned = pieces.join(positions.hint("shuffle_hash"), "serial")
+    positioned, width = _read_positioned(pieces, positions, window, id_type), ID_TYPE.itemsize
     parts = positioned.withColumn("sequence_id", F.explode(F.expr(sequences))).withColumns(
         {
             "low": F.expr(f"greatest(at, sequence_id * {window}) - at"),
@@ -127,6 +127,42 @@ def _place(pieces: DataFrame, runs: list[Run], window: int, width: int) -> DataF
     )
 
 
+def _read_positioned(
+    pieces: DataFrame, positions: DataFrame, window: int, id_type: np.dtype
+) -> DataFrame:
+    """Read the stored pieces back, each with the position `at` that belongs to its `serial`.
+
+    A join would shuffle every id, and the positions are too many to broadcast. So each task gets
+    the paths and positions of what one task stored, and streams those files in order of `serial`.
+    """
+    batch_rows = max(1, arrays.CHUNK_BYTES // (window * ID_TYPE.itemsize))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        in_order = pa.Table.from_batches(received).sort_by("serial")
+        places = in_order["at"].drop_null().combine_chunks()
+        for uri in in_order["file_path"].drop_null().to_pylist():
+            for batch in _stored_batches(unquote(uri), batch_rows):
+                yield _widened(batch, id_type).append_column("at", places[: len(batch)])
+                places = places[len(batch) :]
+
+    paths = pieces.where("_metadata.row_index = 0").select("serial", "_metadata.file_path")
+    # `monotonically_increasing_id` keeps the number of the task in the upper 31 bits.
+    writer = F.shiftright("serial", 33).cast("int")
+    tasks = 1 + (pieces.agg(F.max(writer)).first()[0] or 0)
+    dealt = positions.unionByName(paths, allowMissingColumns=True).repartitionById(tasks, writer)
+    return dealt.mapInArrow(read, f"{pieces.schema.toDDL()}, at bigint")
+
+
+def _stored_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Stream a Parquet file from inside a task, without holding a whole row group."""
+    files, path = open_location(uri)
+    with files.open_input_file(path) as source:
+        stored = pq.ParquetFile(source, buffer_size=arrays.CHUNK_BYTES, pre_buffer=False)
+        yield from stored.iter_batches(rows, use_threads=False)
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """Join the pieces of `pack_documents` into rows that a trainer reads.
 

@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate, combinations_with_replacement
@@ -6,11 +7,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from careerlake.llm import jobs, packing, packing_plan
+from careerlake.sources import scratch
 from tests.brute_force import grouped
 from tests.llm.support import BYTE_BPE, encoded, odd_documents, prose, table
 from tests.support import assert_same_rows, dicts, read_input
+from tests.test_plans import configured
 
 
 def sequence_lengths(pieces: list[dict], window: int) -> list[int]:
@@ -101,6 +105,25 @@ def test_odd_rows_and_a_crowd_of_copies_come_back_from_the_sequences(spark):
     assert tokens == Counter(expected)
 
 
+def test_ids_are_neither_shuffled_nor_sorted_nor_broadcast(spark, capsys):
+    documents = table(spark, "documents", [(n, prose(n, 20)) for n in range(20)])
+    packing.pack_documents(documents, BYTE_BPE, 0, window=16).explain("formatted")
+    moved = re.findall(r"\) (?:\w*Exchange|Sort)\nInput.*", capsys.readouterr().out)
+    assert moved and not any("ids#" in columns for columns in moved)
+
+
+def test_pieces_find_their_places_however_they_are_stored(spark, tmp_path, monkeypatch):
+    rows = [(None, prose(0, 30)), (1, None), (2, ""), *((n, prose(n, n)) for n in range(3, 20))]
+    documents = table(spark, "documents", rows * 2)
+    in_one_file = packing.pack_documents(documents.coalesce(1), BYTE_BPE, 0, window=16)
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "a b+é%20"))
+    with_idle_tasks = documents.repartitionById(12, F.expr("int(doc_id % 3 * 4 + 1)"))
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
+        in_many_files = packing.pack_documents(with_idle_tasks, BYTE_BPE, 0, window=16)
+    assert_same_rows(in_many_files, in_one_file)
+
+
 @pytest.mark.parametrize(("words", "padding"), [(2, 5), (3, 0), (7, 0)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words, padding):
     pieces = packing.pack_documents(table(spark, "documents", [(1, " a" * words)]), BYTE_BPE, 0, 8)
